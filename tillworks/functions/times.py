@@ -57,6 +57,11 @@ def weekday_name(time: Column) -> Column:
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(time))
 
 
+def week_start(time: Column) -> Column:
+    """The Monday of a time's week."""
+    return F.date_sub(time.cast("date"), F.weekday(time))
+
+
 def month_name(time: Column) -> Column:
     """'January' to 'December', whatever the year."""
     return F.get(F.lit(list(MONTHS)), F.month(time) - 1)

@@ -1,6 +1,6 @@
 """Orders stored in ordered ranges of product and month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import month_name, parse_time
@@ -22,16 +22,23 @@ def write_product_month_ranges(orders: DataFrame, output: str, pieces: int = 15)
     key. Files are ranged and sorted too, so their statistics lead a reader to a product's few.
     """
     rows = with_month(orders)
-    key = F.struct(*KEY)
-    bounds = [cut.bound for cut in range_cuts(rows, key, pieces).collect()]
-    passed = (key > F.struct(*(F.lit(bound[part]).cast("string") for part in KEY)) for bound in bounds)
-    piece = sum((is_past.cast("int") for is_past in passed), F.lit(0))
+    bounds = [cut.bound for cut in sorted(range_cuts(rows, F.struct(*KEY), pieces).collect())]
     spread = F.xxhash64(F.spark_partition_id(), "id", "ordered_at")
     ranged = rows.withColumn("_spread", spread).repartitionByRange(*KEY, "_spread").drop("_spread")
-    placed = ranged.withColumn("piece", piece).sortWithinPartitions("piece", *KEY)
+    placed = ranged.withColumn("piece", _piece(bounds)).sortWithinPartitions("piece", *KEY)
     write_parquet(placed, output, partition_by=["piece"])
 
 
+def _piece(bounds: list[Row], first: int = 0) -> Column:
+    """Count the ascending ``bounds`` that a row's key exceeds, by bisection."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    bound = F.struct(*(F.lit(part).cast("string") for part in bounds[middle]))
+    lower, upper = _piece(bounds[:middle], first), _piece(bounds[middle + 1 :], first + middle + 1)
+    return F.when(F.struct(*KEY) > bound, upper).otherwise(lower)
+
+
 def keys_per_piece(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of each key in each written piece."""
     stored = spark.read.schema("product_id string, month string, piece int").parquet(folder)

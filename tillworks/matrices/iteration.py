@@ -16,30 +16,37 @@ _STEPS_PER_CHECKPOINT = 5
 # If cells differ by more than this factor, several unscaled steps in a row could underflow.
 _SAFE_SPREAD = 1e30
 
+# The longest vector that may be broadcast: 16 MB of indices and weights.
+MAX_BROADCAST_WEIGHTS = 1_000_000
+
 
 @contextmanager
 def multiplier(cells: DataFrame) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
     """Lay a matrix out once, and yield ``multiply(vector, times)``, which checkpoints its result.
 
-    The matrix stays cached, partitioned and sorted by column with its hub columns salted, so a step
-    shuffles only the vector and partial sums. Absent weights are zero.
+    The matrix stays cached, with its hubs salted, and no step moves it. If it has few enough indices,
+    it lies by row and the vector is broadcast. Otherwise it lies by column, and a step shuffles the
+    vector and partial sums. A vector may name only indices of the matrix; absent weights are zero.
     """
-    hubs = HotKeys.find(cells, "col_index")
+    is_short = indices(cells).count() <= MAX_BROADCAST_WEIGHTS
+    hubs = HotKeys.find(cells, "row_index" if is_short else "col_index")
     partitions = max(cells.rdd.getNumPartitions(), cells.sparkSession.sparkContext.defaultParallelism)
-    by_column = hubs.salt(cells).repartition(partitions, *hubs.join_columns)
+    laid_out = hubs.salt(cells).repartition(partitions, *hubs.join_columns)
 
-    with cached(by_column.sortWithinPartitions(*hubs.join_columns)) as matrix:
+    with cached(laid_out.sortWithinPartitions(*hubs.join_columns)) as matrix:
         # Spark relies on the layout of a cache only once it is filled.
         matrix.count()
 
+        def weighted_cells(vector: DataFrame) -> DataFrame:
+            factors = vector.selectExpr("index AS col_index", "weight")
+            if is_short:
+                return matrix.join(F.broadcast(factors), "col_index")
+            return matrix.join(hubs.copy(factors).hint("merge"), hubs.join_columns)
+
         def multiply(vector: DataFrame, times: int) -> DataFrame:
             for _ in range(times):
-                factors = hubs.copy(vector.selectExpr("index AS col_index", "weight"))
-                vector = (
-                    matrix.join(factors.hint("merge"), hubs.join_columns)
-                    .groupBy(F.col("row_index").alias("index"))
-                    .agg(F.expr("sum(cell_value * weight) AS weight"))
-                )
+                rows = weighted_cells(vector).groupBy(F.col("row_index").alias("index"))
+                vector = rows.agg(F.expr("sum(cell_value * weight) AS weight"))
             return checkpoint(vector)
 
         yield multiply
@@ -71,22 +78,22 @@ def power_iteration(cells: DataFrame, steps: int = 20) -> DataFrame:
 
 
 def steady_state(
-    chances: DataFrame, start: DataFrame, tolerance: float = 1e-9, max_steps: int = 500
+    chances: DataFrame, start: DataFrame, tolerance: float = 1e-8, max_steps: int = 500
 ) -> DataFrame:
     """Run a Markov chain, with ``chances`` of moving from column to row, until it has settled.
 
-    That is when all weights together move by less than ``tolerance`` between two checkpoints.
+    That is when no weight moves by ``tolerance`` of its own size between two checkpoints.
     """
     vector = start
     with multiplier(chances) as multiply:
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
             previous, vector = vector, multiply(vector, _STEPS_PER_CHECKPOINT)
-            if _distance(vector, previous) < tolerance:
+            if _largest_change(vector, previous) < tolerance:
                 return vector
     raise RuntimeError(f"the chain has not settled after {max_steps} steps")
 
 
-def _distance(vector: DataFrame, other: DataFrame) -> float:
+def _largest_change(vector: DataFrame, other: DataFrame) -> float:
     both = vector.unionByName(other.withColumn("weight", -F.col("weight")))
-    differences = both.groupBy("index").agg(F.sum("weight").alias("weight"))
-    return differences.agg(F.sum(F.abs("weight"))).first()[0] or 0.0
+    change = F.try_divide(F.abs(F.sum("weight")), F.max(F.abs("weight")))
+    return both.groupBy("index").agg(change.alias("change")).agg(F.max("change")).first()[0] or 0.0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.matrices.iteration import steady_state
 from tillworks.operators.sequences import transitions
-from tillworks.operators.skew import lookup_join
+from tillworks.operators.skew import HotKeys, lookup_join
 from tillworks.plans.orders import dated_orders
 from tillworks.workspace import cached, checkpoint
 
@@ -20,43 +20,43 @@ def product_flow_rank(orders: DataFrame, damping: float = 0.85) -> DataFrame:
     with cached(purchases.select("client_id", "ordered_at", "product_id")) as events:
         links = checkpoint(
             transitions(events, "client_id", "ordered_at", "product_id")
-            .groupBy("source", "target")
+            .groupBy(F.col("source").alias("product_id"), "target")
             .agg(F.count("*").alias("times"))
         )
-        unlinked = events.select(F.col("product_id").alias("source"), F.lit(0).alias("times"))
         products = checkpoint(
-            unlinked.unionByName(links.drop("target"))
-            .groupBy("source")
+            events.select("product_id", F.lit(0).alias("times"))
+            .unionByName(links.drop("target"))
+            .groupBy("product_id")
             .agg(F.sum("times").alias("out_weight"))
+            .withColumn("index", F.monotonically_increasing_id())
         )
 
     even_share = 1 / max(products.count(), 1)
-    start = products.select(F.col("source").alias("index"), F.lit(even_share).alias("weight"))
+    start = products.select("index", F.lit(even_share).alias("weight"))
     chances = checkpoint(_chances(links, products, damping, even_share))
-    visits = steady_state(chances, start).dropna(subset="index").toDF("source", "weight")
-    return products.join(visits, "source").select(
-        F.col("source").alias("product_id"),
-        (F.col("weight") / visits.agg(F.sum("weight")).scalar()).alias("score"),
-        "out_weight",
-    )
+    visits = steady_state(chances, start).where(F.col("index") >= 0)
+    score = F.col("weight") / visits.agg(F.sum("weight")).scalar()
+    return products.join(visits, "index").select("product_id", score.alias("score"), "out_weight")
 
 
 def _chances(links: DataFrame, products: DataFrame, damping: float, even_share: float) -> DataFrame:
-    """The shopper's moves as a sparse matrix.
+    """The shopper's moves as a sparse matrix over the products' indices.
 
     Starting anew would link all products to each other. It goes through one extra state instead,
-    null, which leaves the products' shares among themselves as they are. The shopper may linger
+    -1, which leaves the products' shares among themselves as they are. The shopper may linger
     there, so that the chain settles even if every product is a dead end.
     """
 
     def moves(rows: DataFrame, source: Column, target: Column, chance: Column) -> DataFrame:
         return rows.select(target, source, chance).toDF("row_index", "col_index", "cell_value")
 
-    product, anew = F.col("source"), F.lit(None).cast("string")
+    targets = products.selectExpr("product_id AS target", "index AS target_index")
+    numbered = HotKeys.find(links, "target").join(lookup_join(links, products, "product_id"), targets)
+    product, anew = F.col("index"), F.lit(-1)
     follow = damping * F.col("times") / F.col("out_weight")
     give_up = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
     return (
-        moves(lookup_join(links, products, "source"), product, F.col("target"), follow)
+        moves(numbered, product, F.col("target_index"), follow)
         .union(moves(products, product, anew, give_up))
         .union(moves(products, anew, product, F.lit(damping * even_share)))
         .union(moves(links.sparkSession.range(1, numPartitions=1), anew, anew, F.lit(1 - damping)))

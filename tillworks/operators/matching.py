@@ -1,0 +1,34 @@
+"""Finding the rows of a large table that have certain keys, without shuffling the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Bounds the broadcast filter at 64 MB. With 30 million keys, 3% of the other rows pass it.
+_FILTER_WORDS = 1 << 22
+
+# Three bits of a 64-bit word, picked by three separate parts of a key's hash.
+_KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (32, 40, 48))
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose ``keys`` occur in ``wanted``. Here null equals null."""
+    renamed = wanted.select(*(F.col(name).alias(f"_{name}") for name in keys))
+    return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys], "left_semi")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, right at the scan, most of the rows that :func:`with_keys` would drop after a shuffle.
+
+    The wanted keys become a Bloom filter of bounded size. No matching row is ever lost; the more
+    keys there are, the more other rows pass. Both tables must give the keys the same types.
+    """
+
+    def located(table: DataFrame) -> DataFrame:
+        place = {"_word": F.pmod("_hash", _FILTER_WORDS), "_bits": F.expr(_KEY_BITS)}
+        return table.withColumn("_hash", F.xxhash64(*keys)).withColumns(place)
+
+    words = located(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    passed = located(rows).join(F.broadcast(words), "_word").where("(_set & _bits) = _bits")
+    return passed.select(*rows.columns)

@@ -69,9 +69,15 @@ def holds_lower_median(weight: Column, running: Column, total: Column) -> Column
     return (2 * running >= total) & (2 * (running - weight) < total)
 
 
-def lower_median(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Give each group's exact lower ``median``. Only distinct values are shuffled and sorted."""
-    histogram = rows.groupBy(*groups, value).agg(F.count("*").alias("weight"))
+def lower_median(
+    rows: DataFrame, groups: Sequence[str], value: str, weight: Column | None = None
+) -> DataFrame:
+    """Give each group's exact lower ``median``, counting each row once or ``weight`` times.
+
+    Only distinct values are shuffled and sorted.
+    """
+    occurrences = F.count("*") if weight is None else F.sum(weight)
+    histogram = rows.groupBy(*groups, value).agg(occurrences.alias("weight"))
     counted = running_totals(histogram, groups, [F.asc(value)], {"seen": F.col("weight")})
     is_median = holds_lower_median(F.col("weight"), F.col("seen"), F.col("seen_end"))
     return counted.where(is_median).select(*groups, F.col(value).alias("median"))

@@ -69,13 +69,13 @@ class HotKeys:
     def salt(self, rows: DataFrame) -> DataFrame:
         """Deal each hot key's rows out over its salts.
 
-        The input partition takes part in the hash, which spreads identical copies. Row order does
-        not, so a task that runs again deals the same way.
+        Each input partition starts one salt further on, which spreads identical copies. Row order
+        plays no part, so a task that runs again deals the same way.
         """
         if not self.salts:
             return rows
-        content = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn(SALT, F.pmod(content, self.salt_count()).cast("int"))
+        turn = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        return rows.withColumn(SALT, F.pmod(turn, self.salt_count()).cast("int"))
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         """Repeat each hot key's lookup row for every one of its salts."""

@@ -32,18 +32,19 @@ def registrations(clients: DataFrame) -> DataFrame:
     return client_records(clients).groupBy("client_id").agg(earliest.alias("registered_on"))
 
 
+def tidied(text: Column) -> Column:
+    """Trim spaces and go to lower case; null if nothing is left."""
+    return F.nullif(F.lower(F.trim(text)), F.lit(""))
+
+
 def client_groups(clients: DataFrame) -> DataFrame:
-    """Each listed client's ``country`` and ``gender``: trimmed, in lower case, null if empty.
+    """Each listed client's :func:`tidied` ``country`` and ``gender``.
 
     They come from the record delivered last; ties go to the greatest name, gender and country.
     """
     latest = F.max(F.struct("delivered_on", "name", "gender", "country")).alias("latest")
-
-    def tidy(field: str) -> Column:
-        return F.nullif(F.lower(F.trim(F.col("latest")[field])), F.lit("")).alias(field)
-
-    current = client_records(clients).groupBy("client_id").agg(latest)
-    return current.select("client_id", tidy("country"), tidy("gender"))
+    fields = (tidied(F.col("latest")[name]).alias(name) for name in ("country", "gender"))
+    return client_records(clients).groupBy("client_id").agg(latest).select("client_id", *fields)
 
 
 def order_sums() -> list[Column]:

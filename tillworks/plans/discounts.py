@@ -1,13 +1,12 @@
-"""The discount list, and the checks that tell whether its prices can be trusted and afforded."""
+"""The discount list, its past, and whether the shop can afford it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import discounted, divide_half_even, to_amount
 from tillworks.functions.times import month_label, month_number, months_before
-from tillworks.operators.ranking import best_first, lower_median, top_k, top_k_per_group
-from tillworks.operators.skew import lookup_join
-from tillworks.plans.orders import dated_orders, priced_orders, trailing_orders, with_cents
+from tillworks.operators.ranking import best_first, top_k, top_k_per_group
+from tillworks.plans.orders import dated_orders, is_paid, trailing_orders, with_cents
 from tillworks.workspace import checkpoint
 
 # The shop's standing offer: 10% off the ten best sellers of the last six months.
@@ -24,12 +23,12 @@ def list_order() -> list[Column]:
 def with_list_prices(products: DataFrame, percent: int) -> DataFrame:
     """Replace summed ``cents`` with the rounded unit price, and that price after the discount."""
     unit_cents = divide_half_even(F.col("cents"), F.col("total_items_sold"))
-    return (
-        products.withColumn("cents", unit_cents)
-        .withColumn("unit_product_price", to_amount(F.col("cents")))
-        .withColumn("new_unit_product_price", to_amount(discounted(F.col("cents"), percent)))
-        .drop("cents")
-    )
+    # One projection: behind two, Spark would no longer see a top list, and sort all products.
+    prices = {
+        "unit_product_price": to_amount(unit_cents),
+        "new_unit_product_price": to_amount(discounted(unit_cents, percent)),
+    }
+    return products.withColumns(prices).drop("cents")
 
 
 def discount_list(
@@ -114,58 +113,7 @@ def average_unit_cents(orders: DataFrame) -> DataFrame:
     """Each product's ``unit_cents`` over its orders with a positive quantity and total."""
     return (
         with_cents(orders)
-        .where(F.isnotnull("product_id") & (F.col("quantity") > 0) & (F.col("cents") > 0))
+        .where(is_paid())
         .groupBy("product_id")
         .agg(divide_half_even(F.sum("cents"), F.sum("quantity")).alias("unit_cents"))
     )
-
-
-def unit_price_outliers(orders: DataFrame, factor: int = 2) -> DataFrame:
-    """Orders whose unit price is over ``factor`` times above or below their product's median."""
-    sales = priced_orders(orders).select("id", "product_id", "unit_cents")
-    usual = lower_median(sales, ["product_id"], "unit_cents")
-    price, median = F.col("unit_cents"), F.col("median")
-    direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    return (
-        lookup_join(sales, usual, "product_id")
-        .where(direction.isNotNull())
-        .select(
-            F.col("id").alias("order_id"),
-            "product_id",
-            to_amount(price).alias("unit_price"),
-            to_amount(median).alias("usual_price"),
-            direction.alias("direction"),
-        )
-    )
-
-
-def discount_response_fit(
-    orders: DataFrame,
-    percent: int = DISCOUNT_PERCENT,
-    min_rows: int = 10,
-    min_spread_percent: int = 5,
-) -> DataFrame:
-    """Fit each product's price elasticity of order size, and the ``uplift`` the discount implies.
-
-    The elasticity is the least-squares slope of ln(quantity) on ln(unit price). It is null for a
-    product with too few orders, or with prices too close together, to support a slope.
-    """
-    fits = (
-        priced_orders(orders)
-        .where(F.col("unit_cents") > 0)
-        .groupBy("product_id")
-        .agg(
-            F.count("*").alias("order_rows"),
-            F.regr_slope(F.log("quantity"), F.log("unit_cents")).alias("slope"),
-            F.min("unit_cents").cast("decimal(20,0)").alias("lowest"),
-            F.max("unit_cents").cast("decimal(20,0)").alias("highest"),
-        )
-    )
-    prices_vary = F.col("highest") * 100 >= F.col("lowest") * (100 + min_spread_percent)
-    elasticity = F.when((F.col("order_rows") >= min_rows) & prices_vary, F.col("slope"))
-    return fits.select(
-        "product_id",
-        "order_rows",
-        elasticity.alias("elasticity"),
-        F.pow((100 - percent) / 100, elasticity).alias("uplift"),
-    )

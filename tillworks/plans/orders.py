@@ -31,6 +31,11 @@ def priced_orders(orders: DataFrame) -> DataFrame:
     return sales.withColumn("unit_cents", once(unit_cents)).where(F.isnotnull("unit_cents"))
 
 
+def is_paid() -> Column:
+    """Say whether an order with ``cents`` names a product, and has a positive quantity and total."""
+    return F.isnotnull("product_id") & (F.col("quantity") > 0) & (F.col("cents") > 0)
+
+
 def latest_order_time(orders: DataFrame) -> Column:
     """Find the latest usable order time, as a constant. Periods count back from it, not today."""
     latest = typed_orders(orders).agg(F.max("ordered_at").cast("string")).first()[0]

@@ -1,15 +1,17 @@
-"""How clean the deliveries are: broken rules for each day, and drift in the feed's schema."""
+"""How clean the deliveries are: broken rules, misspelt keys, late orders and schema drift."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.evaluation import let
-from tillworks.functions.times import parse_time
+from tillworks.functions.money import to_amount
+from tillworks.functions.times import month_label, month_number, parse_time
 from tillworks.operators.skew import lookup_join
-from tillworks.plans.clients import registrations
+from tillworks.plans.clients import client_records, registrations, tidied
+from tillworks.plans.orders import dated_orders, with_cents
 from tillworks.sources.json_lines import STRICT_JSON, is_object
 
 ORDER_RULES = (
@@ -99,6 +101,71 @@ def _client_and_time_counts(
     )
 
 
+def key_spelling_repairs(orders: DataFrame, stock: DataFrame, clients: DataFrame) -> DataFrame:
+    """The orders' unknown client and product ids that differ from a known one only in spelling.
+
+    Case and surrounding spaces are ignored. An id that resembles several known ones gets no repair.
+    ``order_rows`` and ``revenue`` are what the repair would move to the right client or product.
+    """
+    return _repairs(orders, client_records(clients), "client_id").union(
+        _repairs(orders, stock, "product_id")
+    )
+
+
+def _repairs(orders: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    plain = tidied(F.col(key)).alias("plain")
+    unambiguous = (
+        known.select(key)
+        .distinct()
+        .groupBy(plain)
+        .agg(F.min(key).alias("repaired_value"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") == 1)
+    )
+    return (
+        with_cents(orders)
+        .groupBy(key)
+        .agg(F.count("*").alias("order_rows"), to_amount(F.sum("cents")).alias("revenue"))
+        .select(F.lit(key).alias("key_column"), F.col(key).alias("found_value"), plain, "*")
+        .join(unambiguous, "plain")
+        .where("found_value != repaired_value")
+        .select("key_column", "found_value", "repaired_value", "order_rows", "revenue")
+    )
+
+
+def month_close_restatement(
+    orders: DataFrame, close_after_days: int = 3, settled_percent: int = 99
+) -> DataFrame:
+    """What each month's figures gained from orders that were delivered after its books had closed.
+
+    ``settled_on`` is the first day by which ``settled_percent`` of the month's rows had arrived. It
+    tells how long to wait before closing; recent months may still move it.
+    """
+    day, closed_on = F.col("delivered_on"), F.date_add("month_end", close_after_days)
+    month = Window.partitionBy("month_end")
+    arrived, expected = F.sum("rows").over(month.orderBy(day)), F.sum("rows").over(month)
+
+    def late(figure: str) -> Column:
+        return F.sum(F.when(day > closed_on, F.col(figure)).otherwise(0))
+
+    return (
+        dated_orders(orders)
+        .groupBy(F.last_day("ordered_at").alias("month_end"), day)
+        .agg(F.count("*").alias("rows"), F.zeroifnull(F.sum("cents")).alias("cents"))
+        .withColumn("is_settled", arrived * 100 >= expected * settled_percent)
+        .groupBy(
+            month_label(month_number(F.col("month_end"))).alias("order_month"),
+            closed_on.alias("closed_on"),
+        )
+        .agg(
+            F.sum("rows").alias("order_rows"),
+            late("rows").alias("late_rows"),
+            to_amount(F.sum("cents")).alias("revenue"),
+            to_amount(late("cents")).alias("late_revenue"),
+            F.min(F.when(F.col("is_settled"), day)).alias("settled_on"),
+        )
+    )
+
+
 def feed_schema(lines: DataFrame, expected: str) -> DataFrame:
     """Infer the type of each top-level field from every ``raw_line`` that is one JSON object.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import divide_half_even, to_amount
 from tillworks.functions.times import hour_label, month_label, month_number
+from tillworks.operators.as_of import as_of_join
 from tillworks.operators.ranking import best_first, running_totals
 from tillworks.operators.sketches import quantiles_per_group
 from tillworks.plans.orders import dated_orders, typed_orders, with_cents
@@ -110,3 +111,39 @@ def trailing_buyers(orders: DataFrame, months: int = 6) -> DataFrame:
         "order_rows",
         F.hll_sketch_estimate(F.hll_union_agg("buyers").over(period)).alias("buyers"),
     )
+
+
+def product_returns(orders: DataFrame) -> DataFrame:
+    """For each product with returns, how much came back and how soon. A return has negative units.
+
+    A return is traced to its client's latest purchase of the product up to that day, and is one of
+    the ``untraced_rows`` if there is none. Only purchases that some return may be traced to are sorted.
+    """
+    pair, quantity = ["client_id", "product_id"], F.col("quantity")
+    sales = dated_orders(orders.dropna(subset="product_id")).select(
+        *pair, quantity, F.col("ordered_at").cast("date").alias("day")
+    )
+    returns = (
+        sales.where(quantity < 0)
+        .groupBy(*pair, "day")
+        .agg(F.count("*").alias("rows"), F.sum(-quantity).alias("units"))
+    )
+    purchases = sales.where(quantity > 0)
+    purchase_days = purchases.select(*pair, "day").distinct().join(returns, pair, "left_semi")
+    traced = as_of_join(returns, purchase_days.withColumn("bought_on", F.col("day")), pair, "day")
+    traced_rows = F.sum(F.when(F.isnotnull("bought_on"), F.col("rows")))
+    days_kept = F.sum(F.col("rows") * F.datediff("day", "bought_on"))
+    sold_units = F.zeroifnull(F.sum(quantity))
+    return (
+        traced.unionByName(purchases.select("product_id", quantity), allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(
+            sold_units.alias("sold_units"),
+            F.sum("units").alias("returned_units"),
+            F.try_divide(F.sum("units"), sold_units).alias("return_rate"),
+            F.sum("rows").alias("return_rows"),
+            (F.sum("rows") - F.zeroifnull(traced_rows)).alias("untraced_rows"),
+            (days_kept / traced_rows).alias("mean_days_kept"),
+        )
+        .dropna(subset="return_rows")
+    )

@@ -1,10 +1,12 @@
 """What the shop bought, set against what it sold."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import divide_half_even, to_amount
-from tillworks.plans.orders import dated_orders, with_cents
+from tillworks.plans.orders import dated_orders, typed_orders, with_cents
 
 
 def movements(orders: DataFrame, stock: DataFrame, *columns: str) -> DataFrame:
@@ -98,3 +100,38 @@ def stock_shortage_periods(orders: DataFrame, stock: DataFrame) -> DataFrame:
         .where(F.col("worst_balance") < 0)
         .drop("run")
     )
+
+
+def reorder_advice(
+    orders: DataFrame,
+    stock: DataFrame,
+    history_days: int = 91,
+    lead_days: int = 14,
+    service_level: float = 0.95,
+) -> DataFrame:
+    """For each product sold in the data's last ``history_days``, how many units to buy now.
+
+    ``reorder_point`` is the stock that lasts ``lead_days`` with chance ``service_level``, if each
+    day's demand is independent and varies as it did lately, days without sales included.
+    """
+    first_day = F.date_sub(F.max("ordered_at").cast("date"), history_days - 1).cast("string")
+    is_recent = F.col("ordered_at") >= typed_orders(orders).agg(first_day).scalar()
+    mean = F.sum("units") / history_days
+    variance = F.greatest(F.sum(F.pow("units", 2)) / history_days - mean * mean, F.lit(0))
+    safety_stock = NormalDist().inv_cdf(service_level) * F.sqrt(variance * lead_days)
+    demand = (
+        dated_orders(orders.where(is_recent & (F.col("quantity") > 0)))
+        .groupBy("product_id", F.col("ordered_at").cast("date"))
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("product_id")
+        .agg(mean.alias("daily_units"), F.ceil(mean * lead_days + safety_stock).alias("reorder_point"))
+    )
+    balance = F.zeroifnull("total_bought") - F.zeroifnull("total_sold")
+    return demand.join(supply_sums(movements(orders, stock)), "product_id").select(
+        "product_id",
+        balance.alias("balance"),
+        "daily_units",
+        (F.greatest(balance, F.lit(0)) / F.col("daily_units")).alias("days_of_cover"),
+        "reorder_point",
+        F.greatest(F.col("reorder_point") - balance, F.lit(0)).alias("units_to_order"),
+    )

@@ -12,7 +12,19 @@ from tillworks.layouts import balanced, ranges, write_times
 from tillworks.loads.feeds import load_profile_lines
 from tillworks.matrices import blocks, dense, iteration, lines, low_rank, product_flow, sparse
 from tillworks.models import demand, recommendations, repeat_purchase, segments
-from tillworks.plans import clients, discounts, keys, leaderboards, profiles, quality, sales, stock
+from tillworks.plans import (
+    clients,
+    costing,
+    discounts,
+    history,
+    keys,
+    leaderboards,
+    prices,
+    profiles,
+    quality,
+    sales,
+    stock,
+)
 from tillworks.sinks.files import write_parquet
 from tillworks.sources import schemas
 from tillworks.sources.files import ALL_SHARDS, read_parquet_table
@@ -90,7 +102,12 @@ def bought_with_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.bought_with_best_sellers(_orders(spark, data_dir))
 
 
-# Discounts
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product comes back, how soon, and how often without a purchase before it."""
+    return sales.product_returns(_orders(spark, data_dir))
+
+
+# Discounts and prices
 
 
 def discount_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +127,17 @@ def discount_margin_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price elasticity, and the uplift that the discount would bring."""
-    return discounts.discount_response_fit(_orders(spark, data_dir))
+    return prices.discount_response_fit(_orders(spark, data_dir))
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders at over twice or under half their product's median unit price."""
-    return discounts.unit_price_outliers(_orders(spark, data_dir))
+    return prices.unit_price_outliers(_orders(spark, data_dir))
+
+
+def price_drop_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a product sold below its usual price, and how much more it sold then."""
+    return prices.price_drop_weeks(_orders(spark, data_dir))
 
 
 # Clients
@@ -146,6 +168,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.cohort_retention(_orders(spark, data_dir), _clients(spark, data_dir))
 
 
+def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every client's record, with the days on which it held."""
+    return history.client_history(_clients(spark, data_dir))
+
+
+def country_revenue_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the country that each buyer's record named on the day of the order."""
+    return history.country_revenue_as_ordered(_orders(spark, data_dir), _clients(spark, data_dir))
+
+
 def client_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The client table, exported as four CSV files and read back."""
     return export_csv(_clients(spark, data_dir), output or new_folder(spark, "clients"), files=4)
@@ -169,6 +201,16 @@ def stock_shortage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_shortage_periods(_orders(spark, data_dir), _stock(spark, data_dir))
 
 
+def fifo_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly margin over what its units had cost, oldest stock first."""
+    return costing.fifo_gross_margin(_orders(spark, data_dir), _stock(spark, data_dir))
+
+
+def reorder_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product's stock will last, and how many units to buy now."""
+    return stock.reorder_advice(_orders(spark, data_dir), _stock(spark, data_dir))
+
+
 # Data quality
 
 
@@ -179,6 +221,18 @@ def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def key_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown client and product ids that are a known one in another case or with spaces."""
+    return quality.key_spelling_repairs(
+        _orders(spark, data_dir), _stock(spark, data_dir), _clients(spark, data_dir)
+    )
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue that reached each month after its books had closed."""
+    return quality.month_close_restatement(_orders(spark, data_dir))
+
+
 def order_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types found in finished order files, and which of them are expected."""
     feed = read_parquet_table(spark, data_dir, "order_feed")

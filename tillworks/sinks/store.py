@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks import filesystem
+from tillworks.operators.matching import sift, with_keys
 from tillworks.operators.ranking import top_k_per_group
 from tillworks.sources.files import small_table
 from tillworks.workspace import cached
@@ -27,6 +28,9 @@ from tillworks.workspace import cached
 # Ends the name of a version that holds its whole table, so that older ones need not be read.
 _WHOLE = "-whole"
 
+# From this size on, a table costs more to shuffle than to sift for the keys that a load asks for.
+SIFT_FROM_BYTES = 1 << 30
+
 
 @dataclass(frozen=True)
 class Table:
@@ -56,9 +60,9 @@ class Store:
         rows = self._scan(table, folders)
         if matching is not None:
             shared = [name for name in table.key if name in matching.columns]
-            wanted = matching.select(*(F.col(name).alias(f"_{name}") for name in shared))
-            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in shared]
-            rows = rows.join(wanted, same_key, "left_semi")
+            if folders and self._size_in_bytes(table) >= SIFT_FROM_BYTES:
+                rows = sift(rows, matching, shared)
+            rows = with_keys(rows, matching, shared)
         return _current(table, rows) if len(folders) > 1 else rows.drop("version")
 
     def unused_folders(self, table: Table) -> list[str]:
@@ -67,6 +71,9 @@ class Store:
         names = filesystem.list_names(self.spark, f"{self.root}/{table.name}")
         return [f"{self.root}/{table.name}/{name}" for name in names if name not in live]
 
+    def _size_in_bytes(self, table: Table) -> int:
+        return filesystem.size_in_bytes(self.spark, f"{self.root}/{table.name}")
+
     def _live_folders(self, table: Table) -> list[str]:
         folders = []
         for name in filesystem.list_names(self.spark, f"{self.root}/{table.name}"):

@@ -20,11 +20,18 @@ ORDER = (
 def start(orders: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append each order to a table once, however often and however late it is resent.
 
-    Corrections differ in some value, so they pass, as do all rows without an id. Spark's state
-    remembers every order on disk, so a batch costs one lookup for each row and never reads the table.
+    Corrections differ in some value, so they pass, as do all rows without an id. Spark's state keeps
+    each order's SHA-256 on disk, so a batch costs one lookup for each row and never reads the table.
     """
     rows = orders.to(StructType.fromDDL(ORDER))
-    first_sends = _thin_copies(rows.dropna(subset="id")).dropDuplicates()
+    # Adding zero gives -0.0 and 0.0, which are equal, the same text.
+    content = F.to_json(F.struct(*rows.columns).withField("total", F.col("total") + 0.0))
+    first_sends = (
+        _thin_copies(rows.dropna(subset="id"))
+        .withColumn("digest", F.unhex(F.sha2(content, 256)))
+        .dropDuplicates(["digest"])
+        .drop("digest")
+    )
     passed = first_sends.union(rows.where(F.isnull("id")))
     return into_files(passed, output, "orders", "parquet", interval)
 

@@ -1,4 +1,8 @@
-"""The ten clients who spent most in each month of the year."""
+"""The ten clients who spent most in each month of the year.
+
+While no leader's sum falls, only the clients that a batch changed can enter the board, so its cost
+follows the batch. A refund to a leader may let any client in; that month alone is ranked anew.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +14,48 @@ from tillworks.operators.ranking import best_first, top_k_per_group
 from tillworks.plans.orders import dated_orders
 from tillworks.sinks.store import Load, Store, Table
 from tillworks.streaming.runner import into_store
+from tillworks.workspace import cached
 
-BOARD = Table("board", "month string, place int, client_id string, total_spent double")
+SUMS = Table("sums", "month string, client_id string, cents bigint", key=("month", "client_id"))
+BOARD = Table("board", "month string, place int, client_id string, total_spent double, cents bigint")
 BOARD_LENGTH = 10
 
 
 def start(orders: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Publish the monthly top ten clients by money spent after each batch.
-
-    A refund can push a client off the board and let any other return. So Spark's state holds every
-    client's monthly sums, and each state partition hands on only its own best ten.
-    """
+    """Publish the monthly top ten clients by money spent after each batch."""
     sums = (
         dated_orders(orders)
         .groupBy(month_name(F.col("ordered_at")).alias("month"), "client_id")
         .agg(F.sum("cents").alias("cents"))
     )
-    return into_store(sums, output, _publish, interval, output_mode="complete")
+    return into_store(sums, output, _publish, interval, output_mode="update")
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """The board as last published."""
-    return Store(spark, output).read(BOARD)
+    return Store(spark, output).read(BOARD).drop("cents")
+
+
+def _publish(load: Load, batch: DataFrame) -> None:
+    leaders = load.read(BOARD).drop("total_spent")
+    with cached(batch) as changed:
+        load.add(SUMS, changed)
+        is_open = F.col("month").isin(_months_with_a_fall(leaders, changed))
+        short_list = (
+            _best(changed)
+            .unionByName(leaders)
+            .groupBy(*SUMS.key)
+            .agg(F.max("cents").alias("cents"))
+        )
+        board = _best(short_list.where(~is_open).unionByName(load.read(SUMS).where(is_open)))
+        load.replace(BOARD, board.withColumn("total_spent", to_amount(F.col("cents"))))
+
+
+def _best(sums: DataFrame) -> DataFrame:
+    return top_k_per_group(sums, ["month"], best_first("cents", "client_id"), BOARD_LENGTH)
 
 
-def _publish(load: Load, sums: DataFrame) -> None:
-    board = top_k_per_group(sums, ["month"], best_first("cents", "client_id"), BOARD_LENGTH)
-    load.replace(BOARD, board.withColumn("total_spent", to_amount(F.col("cents"))))
+def _months_with_a_fall(leaders: DataFrame, changed: DataFrame) -> list[str]:
+    has_fallen = "new.month = old.month AND new.client_id <=> old.client_id AND new.cents < old.cents"
+    fallen = changed.alias("new").join(F.broadcast(leaders.alias("old")), F.expr(has_fallen), "semi")
+    return [row.month for row in fallen.collect()]

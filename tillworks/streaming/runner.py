@@ -9,11 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillworks.sinks.store import Load, apply_load
 
 # State grows with products, clients or orders, so it is kept off the heap and saved as changes.
+# Counting its rows would cost one more lookup for each write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

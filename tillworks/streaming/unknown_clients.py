@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.operators.skew import lookup_join
 from tillworks.sinks.store import Load, Store, Table
 from tillworks.streaming.runner import into_store
-from tillworks.workspace import cached
+from tillworks.workspace import cached, columnar_copy
 
 KNOWN = Table("known_clients", "client_id string, known_from date", key=("client_id",))
 ALERTS = Table(
@@ -41,30 +41,37 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _update(load: Load, batch: DataFrame) -> None:
-    stands = F.col("status") != _WITHDRAWN
-    with cached(batch) as events:
-        listed = events.where("NOT is_order").selectExpr("client_id", "delivered_on AS known_from")
-        load.accumulate(KNOWN, listed, known_from=F.min)
-        known = load.read(KNOWN, matching=events.select("client_id").distinct())
+    with cached(batch) as events, columnar_copy(_known_clients(load, events)) as known:
+        newly_known = known.where("NOT known_from <=> was_known_from")
+        load.add(KNOWN, newly_known)
 
-        orders = events.where("is_order").selectExpr(
-            "order_id", "client_id", "delivered_on AS raised_on"
-        )
-        alert_id = F.concat_ws("-", F.lit(load.id), F.monotonically_increasing_id())
-        raised = _assess(orders, known).where(stands).withColumn("alert_id", alert_id)
+        orders = events.where("is_order").withColumnRenamed("delivered_on", "raised_on")
+        earlier = load.read(ALERTS, matching=newly_known).drop("resolved_on", "status")
+        alerts = _assess(orders.unionByName(earlier, allowMissingColumns=True), known)
+        stands = F.col("status") != _WITHDRAWN
+        new_id = F.concat_ws("-", F.lit(load.id), F.monotonically_increasing_id())
+        changes = alerts.where(stands | F.isnotnull("alert_id"))
+        load.add(ALERTS, changes.withColumn("alert_id", F.coalesce("alert_id", new_id)), retain=stands)
 
-        with cached(load.read(ALERTS, matching=listed.select("client_id").distinct())) as earlier:
-            again = _assess(earlier.withColumnRenamed("resolved_on", "was_resolved_on"), known)
-            changed = again.where(~again.resolved_on.eqNullSafe(again.was_resolved_on))
-            load.add(ALERTS, raised.unionByName(changed.drop("was_resolved_on")), retain=stands)
+
+def _known_clients(load: Load, events: DataFrame) -> DataFrame:
+    """Of the clients that a batch names, the known ones: since when, after the batch and before."""
+    listed = events.where("NOT is_order").selectExpr("client_id", "delivered_on AS known_from")
+    return (
+        load.read(KNOWN, matching=events.select("client_id").distinct())
+        .withColumn("was_known_from", F.col("known_from"))
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("client_id")
+        .agg(*(F.min(day).alias(day) for day in ("known_from", "was_known_from")))
+    )
 
 
 def _assess(orders: DataFrame, known: DataFrame) -> DataFrame:
     """Set ``status`` and ``resolved_on`` by what is known of each order's client now."""
     status = (
-        F.when(F.isnull("known_from"), "open")
-        .when(F.col("known_from") > F.col("raised_on"), "resolved")
+        F.when(F.isnull("resolved_on"), "open")
+        .when(F.col("resolved_on") > F.col("raised_on"), "resolved")
         .otherwise(_WITHDRAWN)
     )
-    assessed = lookup_join(orders, known, "client_id", "left").withColumn("status", status)
-    return assessed.withColumnRenamed("known_from", "resolved_on")
+    days = known.selectExpr("client_id", "known_from AS resolved_on")
+    return lookup_join(orders, days, "client_id", "left").withColumn("status", status)
