@@ -12,10 +12,11 @@ from tillworks import workspace
 from tillworks.jobs.exports import export_csv
 from tillworks.sinks.attempts import Attempt, IfExists
 from tillworks.sinks.files import sorted_for_output, write_csv, write_json, write_parquet
-from tillworks.sources import schemas
+from tillworks.sources import files, schemas
 from tillworks.sources.files import (
     FIRST_SHARDS,
     read_csv,
+    read_lines,
     read_parquet_table,
     read_records,
     small_table,
@@ -35,13 +36,22 @@ def test_the_order_time_is_read_under_either_name(spark, tmp_path):
     assert_same_rows(orders.select("ordered_at"), [("a",), ("b",)])
 
 
+def test_the_lines_of_a_large_file_are_shared_out(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LARGE_FILE_BYTES", 500)
+    write_lines(tmp_path / "small.jsonl.gz", ["a", "b", "c"])
+    lines = read_lines(spark, write_lines(tmp_path / "large.jsonl.gz", map(str, range(1000))))
+    in_tasks = lines.withColumn("task", F.spark_partition_id()).groupBy("file_name")
+    found = in_tasks.agg(F.count("raw_line"), F.count_distinct("task"))
+    assert_same_rows(found, [("small.jsonl.gz", 3, 1), ("large.jsonl.gz", 1000, 8)])
+
+
 def test_headerless_csv_has_its_types_inferred(spark, tmp_path):
     folder = write_lines(tmp_path / "matrix.csv", ["0,1.5,2", "1,-3E0,4"])
     assert read_csv(spark, folder, header=False).collect() == [(0, 1.5, 2), (1, -3.0, 4)]
 
 
 def test_any_text_and_number_survives_csv(spark, tmp_path):
-    texts = [*ODD_TEXTS, "\r", "\n", '"', "\\", "﻿mark", "a\x00b", " ", "long " * 20_000]
+    texts = [*ODD_TEXTS, "\r", "\n", '"', "\\", "\ufeffmark", "a\x00b", " ", "long " * 20_000]
     rows = [(text, total, text) for text in texts for total in ODD_TOTALS]
     table = small_table(spark, rows, "name string, total double, again string")
     assert_same_rows(export_csv(table, f"{tmp_path}/out", files=3), rows)

@@ -43,7 +43,8 @@ def test_ranking_is_one_sorted_file(spark, as_if_large, tmp_path):
     sales = [("a", 2), ("a", 2), ("A", 9), ("A", -1), (None, 5), ("b", None), ("c", -3)]
     orders = deliver(tmp_path / "in", [order(product_id=key, quantity=units) for key, units in sales])
     product_ranking.run(spark, orders, f"{tmp_path}/out")
-    ranking = [(row.get("product_id"), row.get("orders_count")) for row in json_records(tmp_path / "out")]
+    written = json_records(tmp_path / "out")
+    ranking = [(row.get("product_id"), row.get("orders_count")) for row in written]
     assert ranking == [("A", 8), (None, 5), ("a", 4), ("c", -3), ("b", None)]
     assert len(part_files(tmp_path / "out")) == 1
     with pytest.raises(FileExistsError):
@@ -103,7 +104,8 @@ def test_audit_writes_three_reports(spark, tmp_path):
         'c2,"Bo, Jr.",other,Peru,2023-01-01,1,5.0,1',
         "c1,Ada,other,Peru,2023-01-01,1,1.0,1",
     ]
-    assert csv_records(attempt.path("invalid_clients")) == [{"invalid_client_id": "C1", "order_id": "o3"}]
+    assert text_of(attempt.path("invalid_clients"))[-2:] == ["invalid_client_id,order_id", "C1,o3"]
+    assert len(csv_records(attempt.path("invalid_clients"))) == 1
     assert text_of(attempt.path("product_stats"))[1:] == ["p1,3,3,true"]
 
 
@@ -131,7 +133,8 @@ def test_partition_study_accounts_for_every_row(spark, odd_dir, tmp_path):
     assert layouts["even_15"].largest <= 1.2 * len(sold) / 15
     assert layouts["client_range_15"].largest >= sum(row["client_id"] == "c0" for row in sold)
     assert [row[:4] for row in writes] == [(f"write_{n}", n, len(bought), n) for n in (2, 8)]
-    assert all(row.millis > 0 and len(part_files(attempt.path(row.study))) == row.asked for row in writes)
+    for row in writes:
+        assert row.millis > 0 and len(part_files(attempt.path(row.study))) == row.asked
 
 
 def test_matrix_product_is_dense_and_sorted_and_sets_bad_lines_aside(spark, odd_dir, tmp_path):

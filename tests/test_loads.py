@@ -70,7 +70,7 @@ def test_the_latest_client_record_wins_in_any_order(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize("sift_from_bytes", [store.SIFT_FROM_BYTES, 0])
-def test_product_totals_follow_the_current_orders(spark, odd_dir, tmp_path, monkeypatch, sift_from_bytes):
+def test_totals_follow_the_current_orders(spark, odd_dir, tmp_path, monkeypatch, sift_from_bytes):
     def precedence(row):
         cents = cents_of(row["total"])
         return null_lowest(row["delivered_on"], row["quantity"], cents, row["product_id"])

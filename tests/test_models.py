@@ -159,3 +159,18 @@ def test_no_orders_give_no_predictions(spark, model):
 def test_buyers_who_look_alike_share_a_segment(spark):
     orders = orders_table(spark, *(order(client_id=name) for name in "abc"))
     assert_same_rows(segments.client_segments(orders), [(name, 1, 1.0, 0, 0) for name in "abc"])
+
+
+def test_forecasting_ahead_equals_the_forecast_that_is_tested_later(spark, small_dir):
+    orders = read_parquet_table(spark, small_dir, "client_orders")
+    ahead = demand.product_demand_forecast(orders.where("ordered_at < '2024-08'"), hold_out=False)
+    assert_same_rows(ahead, demand.product_demand_forecast(orders).drop("actual_units"))
+
+
+def test_predicting_ahead_covers_every_buyer_and_favours_recent_ones(spark, medium_dir):
+    orders = read_parquet_table(spark, medium_dir, "client_orders")
+    found = repeat_purchase.repeat_purchase_model(orders, hold_out=False).collect()
+    rows = grouped(dated_orders(medium_dir, "client_id"), lambda row: row["client_id"])
+    assert_same_rows((row[:2] for row in found), [(client, len(own)) for client, own in rows.items()])
+    is_recent = np.array([any(one["time"].year == 2024 for one in rows[row[0]]) for row in found])
+    assert area_under_curve([row.probability for row in found], is_recent) > 0.9

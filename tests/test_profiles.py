@@ -12,6 +12,11 @@ def pictures(data_dir):
     return [(profile, picture_of((profile["image"] or {}).get("data"))) for profile in profiles]
 
 
+def test_every_profile_has_a_header_or_a_reason(spark, data_dir):
+    wanted = [(row["record_id"], *one.header, one.error) for row, one in pictures(data_dir)]
+    assert_same_rows(queries.image_headers(spark, data_dir), wanted)
+
+
 def test_formats_are_summarised_by_state(spark, data_dir):
     headers = [((row["address"] or {}).get("state"), *one.header) for row, one in pictures(data_dir)]
     wanted = []

@@ -119,12 +119,12 @@ def test_alerts_are_raised_resolved_and_withdrawn(spark, tmp_path):
         return "o1", client_id, date(2024, 1, 2), resolved_on, "resolved" if resolved_on else "open"
 
     replay = Replay(spark, tmp_path, unknown_clients, CLIENT_ORDERS, SHOP_CLIENTS)
-    march, april = date(2024, 3, 1), date(2024, 4, 1)
+    same_day, march, april = date(2024, 1, 2), date(2024, 3, 1), date(2024, 4, 1)
     strangers = ["late", "late", "lagging", None]
     orders = [order(client_id=name) for name in ("c1", *strangers)]
     assert_same_rows(replay.send(orders, [client(), client(id=None)]), map(alert, strangers))
 
-    listed = [client(id="late", delivered_on=april), client(id="lagging", delivered_on=date(2024, 1, 2))]
+    listed = [client(id="late", delivered_on=april), client(id="lagging", delivered_on=same_day)]
     assert_same_rows(replay.send([order()], listed), [alert(None), *[alert("late", april)] * 2])
 
     relisted = [client(id="late", delivered_on=march), client(delivered_on=april)]
@@ -136,7 +136,7 @@ def test_alerts_are_raised_resolved_and_withdrawn(spark, tmp_path):
 @pytest.mark.parametrize(
     ("stream", "figure"), [(hourly_spending, "order_rows"), (month_top_clients, "total_spent")]
 )
-def test_a_batch_that_is_stopped_counts_once(spark, tmp_path, monkeypatch, stream, figure, is_committed):
+def test_a_stopped_batch_counts_once(spark, tmp_path, monkeypatch, stream, figure, is_committed):
     commit = Load.commit
 
     def stop(load):

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from enum import EnumType
@@ -38,6 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A refusal, such as of an existing output, gives one line and status 1."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(tillworks.__name__).setLevel(logging.INFO)
     try:
         COMMANDS[name](get_session(name), **options)
     except (FileExistsError, ValueError, AnalysisException) as refusal:

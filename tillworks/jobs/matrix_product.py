@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import filesystem
-from tillworks.matrices import dense, lines
+from tillworks.matrices import lines
 from tillworks.sinks.files import sorted_for_output, write_csv
 from tillworks.workspace import cached
 
@@ -30,30 +30,17 @@ def run(
     """
     filesystem.claim(spark, output)
     with cached(_read(spark, left)) as left_lines, cached(_read(spark, right)) as right_lines:
-        left_width = left_width or lines.usual_width(left_lines)
-        right_width = right_width or lines.usual_width(right_lines)
-        right_height = _height(right_lines, right_width)
-        if left_width != right_height:
-            raise ValueError(f"{left} has {left_width} columns, but {right} has {right_height} rows")
-
-        product = dense.multiply(
-            lines.to_matrix(left_lines, left_width), lines.to_matrix(right_lines, right_width)
-        )
-        rows = product.with_zero_rows(_height(left_lines, left_width)).to_columns()
-        ordered = sorted_for_output(rows, [F.asc("index")], single_file=not in_parts)
+        factors = {
+            "left": lines.MatrixFile(left_lines, left_width or lines.usual_width(left_lines)),
+            "right": lines.MatrixFile(right_lines, right_width or lines.usual_width(right_lines)),
+        }
+        product = lines.multiply(**factors).to_columns()
+        ordered = sorted_for_output(product, [F.asc("index")], single_file=not in_parts)
         write_csv(ordered, output, header=False, mark_complete=False)
-        for name, parsed, width in (
-            ("left", left_lines, left_width),
-            ("right", right_lines, right_width),
-        ):
-            bad_lines = parsed.where(~lines.is_good(width)).select("raw_line")
-            bad_lines.write.text(f"{output}/{SET_ASIDE}/{name}")
+        for side, factor in factors.items():
+            factor.bad_lines().write.text(f"{output}/{SET_ASIDE}/{side}")
     filesystem.mark_complete(spark, output)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
     return lines.parse_lines(spark.read.text(path).toDF("raw_line"))
-
-
-def _height(parsed: DataFrame, width: int) -> int:
-    return parsed.where(lines.is_good(width)).agg(F.max("row_index") + 1).first()[0] or 0

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks import filesystem
 from tillworks.layouts.ranges import with_month

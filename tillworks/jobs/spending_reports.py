@@ -1,8 +1,9 @@
 """Spending per hour, the discount list and the distribution of purchases per client."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.plans.discounts import discount_list
+from tillworks.plans.discounts import DISCOUNT_PERCENT, PERIOD_MONTHS, discount_list
 from tillworks.plans.sales import hour_spending, purchase_histogram
 from tillworks.sinks.attempts import Attempt, IfExists
 from tillworks.sources import schemas
@@ -16,15 +17,22 @@ def run(
     output: str,
     attempt: int,
     *,
+    months: int = PERIOD_MONTHS,
+    percent: int = DISCOUNT_PERCENT,
     pattern: str = ALL_SHARDS,
     if_exists: IfExists = IfExists.REFUSE,
 ) -> Attempt:
-    """Write hourly spending, the discount list and purchases per client as three CSV reports."""
-    delivered = read_records(spark, orders, schemas.CLIENT_ORDERS, pattern).drop("delivered_on")
-    with Attempt(spark, output, attempt, if_exists) as reports, columnar_copy(delivered) as rows:
+    """Write hourly spending, the discount list and purchases per client as three CSV reports.
+
+    The list takes ``percent`` off the best sellers of the last ``months`` months.
+    """
+    delivered = read_records(spark, orders, schemas.CLIENT_ORDERS, pattern)
+    # The ids would be the largest column of the copy, and only their presence is counted.
+    needed = delivered.drop("delivered_on").withColumn("id", F.when(F.isnotnull("id"), ""))
+    with Attempt(spark, output, attempt, if_exists) as reports, columnar_copy(needed) as rows:
         reports.write("hours", hour_spending(rows).orderBy("average_spending", "hour"))
-        reports.write("discount", discount_list(rows).orderBy("total_items_sold", "product_id"))
-        reports.write(
-            "distribution", purchase_histogram(rows).orderBy("clients_count", "purchases_count")
-        )
+        offers = discount_list(rows, months, percent=percent)
+        reports.write("discount", offers.orderBy("total_items_sold", "product_id"))
+        histogram = purchase_histogram(rows)
+        reports.write("distribution", histogram.orderBy("clients_count", "purchases_count"))
     return reports

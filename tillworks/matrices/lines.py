@@ -1,10 +1,12 @@
 """Matrices stored as headerless CSV: each line is a row index, then that row's cells."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.evaluation import once
-from tillworks.matrices.dense import DenseMatrix
+from tillworks.matrices import dense
 
 # An index of up to nine digits, then only characters of decimal numbers. The cast checks the rest.
 _LINE = r"^\d{1,9}(?:,[\d,.eE+-]*+)?\z"
@@ -28,20 +30,41 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("numbers", once(parsed)).withColumns(columns).drop("numbers")
 
 
-def is_good(width: int) -> Column:
-    """Say whether a parsed line is a row of a matrix with ``width`` columns."""
-    return F.isnotnull("row_index") & F.col("width").eqNullSafe(width)
-
-
 def usual_width(parsed: DataFrame) -> int:
     """The most common width among parsed lines, ties to the larger; 0 if all are empty."""
     widths = parsed.dropna(subset="width").groupBy("width").count()
     return widths.agg(F.max_by("width", F.struct("count", "width"))).first()[0] or 0
 
 
-def to_matrix(parsed: DataFrame, width: int) -> DenseMatrix:
-    """The matrix of the good parsed lines. Lines with one index add up."""
-    return DenseMatrix.from_addends(parsed.where(is_good(width)), width)
+@dataclass(frozen=True)
+class MatrixFile:
+    """``parsed`` lines, of which the good ones are an index and exactly ``width`` cells."""
+
+    parsed: DataFrame
+    width: int
+
+    def matrix(self) -> dense.DenseMatrix:
+        """The matrix of the good lines. Lines with one index add up."""
+        return dense.DenseMatrix.from_addends(self.parsed.where(self._is_good()), self.width)
+
+    def height(self) -> int:
+        """Find the highest good index plus one."""
+        return self.parsed.where(self._is_good()).agg(F.max("row_index") + 1).first()[0] or 0
+
+    def bad_lines(self) -> DataFrame:
+        """Each other ``raw_line``."""
+        return self.parsed.where(~self._is_good()).select("raw_line")
+
+    def _is_good(self) -> Column:
+        return F.isnotnull("row_index") & F.col("width").eqNullSafe(self.width)
+
+
+def multiply(left: MatrixFile, right: MatrixFile) -> dense.DenseMatrix:
+    """The product, with every row spelt out. Shapes that do not fit raise ValueError at once."""
+    right_height = right.height()
+    if left.width != right_height:
+        raise ValueError(f"the left matrix has {left.width} columns, but the right {right_height} rows")
+    return dense.multiply(left.matrix(), right.matrix()).with_zero_rows(left.height())
 
 
 def file_check(left_lines: DataFrame, right_lines: DataFrame) -> DataFrame:

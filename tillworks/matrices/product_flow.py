@@ -9,6 +9,9 @@ from tillworks.operators.skew import HotKeys, lookup_join
 from tillworks.plans.orders import dated_orders
 from tillworks.workspace import cached, checkpoint
 
+# The chance of waiting a step before starting anew. It changes only how fast the scores settle.
+_LINGER = 0.4
+
 
 def product_flow_rank(orders: DataFrame, damping: float = 0.85) -> DataFrame:
     """Give each product's ``score``, and ``out_weight``: how often another product followed it.
@@ -58,6 +61,6 @@ def _chances(links: DataFrame, products: DataFrame, damping: float, even_share:
     return (
         moves(numbered, product, F.col("target_index"), follow)
         .union(moves(products, product, anew, give_up))
-        .union(moves(products, anew, product, F.lit(damping * even_share)))
-        .union(moves(links.sparkSession.range(1, numPartitions=1), anew, anew, F.lit(1 - damping)))
+        .union(moves(products, anew, product, F.lit((1 - _LINGER) * even_share)))
+        .union(moves(links.sparkSession.range(1, numPartitions=1), anew, anew, F.lit(_LINGER)))
     )

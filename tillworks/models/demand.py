@@ -5,8 +5,8 @@ the month, which carries the season. It is then drawn down from a mean towards a
 median has the lower absolute error. Smoothing and drawing down are chosen by a backtest.
 """
 
+import itertools
 from collections import Counter
-from itertools import product as combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +34,12 @@ class _Setting(NamedTuple):
         return F.expr(f"greatest({mean} * {self.scale}D - {self.offset}D, 0D)")
 
 
-def product_demand_forecast(orders: DataFrame) -> DataFrame:
-    """Forecast the data's last month from the months before it, next to what was really sold."""
+def product_demand_forecast(orders: DataFrame, hold_out: bool = True) -> DataFrame:
+    """Forecast the data's last month from the months before it, next to what was really sold.
+
+    Without ``hold_out``, forecast the month after it, which has no ``actual_units`` yet. The data
+    should then end with a whole month.
+    """
     monthly = checkpoint(
         dated_orders(orders.where(F.isnotnull("product_id") & (F.col("quantity") > 0)))
         .groupBy("product_id", month_number(F.col("ordered_at")).alias("month"))
@@ -43,15 +47,15 @@ def product_demand_forecast(orders: DataFrame) -> DataFrame:
     )
     # One entry for each calendar month.
     volumes = Counter(dict(monthly.groupBy("month").agg(F.sum("order_rows")).collect()))
-    test_month = max(volumes, default=0)
-    volumes.pop(test_month, None)
+    month = max(volumes, default=0) + (0 if hold_out else 1)
+    volumes.pop(month, None)
 
-    targets = range(test_month - _BACKTEST_MONTHS, test_month + 1)
-    outlooks = checkpoint(_outlooks(monthly, volumes, targets))
-    setting = _best_setting(outlooks.where(F.col("target") < test_month))
-    return outlooks.where(F.col("target") == test_month).select(
+    outlooks = checkpoint(_outlooks(monthly, volumes, range(month - _BACKTEST_MONTHS, month + 1)))
+    setting = _best_setting(outlooks.where(F.col("target") < month))
+    forecasts = outlooks.where(F.col("target") == month).select(
         "product_id", "previous_units", "actual_units", setting.forecast().alias("forecast_units")
     )
+    return forecasts if hold_out else forecasts.drop("actual_units")
 
 
 def _expected_volume(volumes: Counter, month: int) -> float:
@@ -95,7 +99,7 @@ def _outlooks(monthly: DataFrame, volumes: Counter, targets: range) -> DataFrame
 
 def _best_setting(backtests: DataFrame) -> _Setting:
     """The setting with the least absolute error; the first one if nothing speaks against it."""
-    settings = [_Setting(*values) for values in combinations(_DECAYS, _SCALES, _OFFSETS)]
+    settings = [_Setting(*values) for values in itertools.product(_DECAYS, _SCALES, _OFFSETS)]
     actual = F.col("actual_units")
     errors = backtests.agg(*(F.sum(F.abs(one.forecast() - actual)) for one in settings)).first()
     return min(zip(settings, errors), key=lambda scored: round(scored[1] or 0.0, 6))[0]

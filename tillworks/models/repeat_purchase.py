@@ -10,13 +10,15 @@ from tillworks.plans.orders import dated_orders, latest_order_time
 from tillworks.workspace import checkpoint
 
 
-def repeat_purchase_model(orders: DataFrame, months: int = 6) -> DataFrame:
+def repeat_purchase_model(orders: DataFrame, months: int = 6, hold_out: bool = True) -> DataFrame:
     """Predict, as of ``months`` months before the data's end, who orders in the time that is left.
 
     A logistic regression learns from the same question asked another ``months`` months earlier, so
     that neither its features nor its labels see the held-out time. ``ordered_again`` is the outcome.
+    Without ``hold_out``, predict the ``months`` months after the data's end, which have no outcome yet.
     """
-    cut = months_before(latest_order_time(orders), months)
+    latest = latest_order_time(orders)
+    cut = months_before(latest, months) if hold_out else latest + F.expr("INTERVAL 1 SECOND")
     training_cut = months_before(cut, months)
     time = F.col("ordered_at")
     clients = checkpoint(
@@ -39,12 +41,13 @@ def repeat_purchase_model(orders: DataFrame, months: int = 6) -> DataFrame:
     else:
         # With one outcome or none there is nothing to tell apart; this is the rule of succession.
         probability = F.lit((returned + 1) / (example_count + 2))
-    return cases.select(
+    predictions = cases.select(
         "client_id",
         F.col("now.rows").alias("earlier_rows"),
         "ordered_again",
         probability.alias("probability"),
     )
+    return predictions if hold_out else predictions.drop("ordered_again")
 
 
 def _history(moment: Column, months: int) -> Column:

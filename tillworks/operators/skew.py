@@ -4,6 +4,7 @@ Spark splits a skewed join by itself only if both sides come straight from a shu
 that was just aggregated does not, so hot keys are found and salted here instead.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.sketches import frequent_values
 
+log = logging.getLogger(__name__)
+
 SALT = "_salt"
 
 # A key with fewer rows delays no task enough to be worth splitting.
@@ -22,6 +25,9 @@ MIN_HOT_ROWS = 10_000
 # Bounds the number of hot keys, and the size of the sketch that finds them, on any cluster.
 _MIN_HOT_SHARE = 0.0005
 
+# The share of rows from which hot keys are guessed. A wrong guess costs balance, never a row.
+_PROBE_SHARE = 0.02
+
 # Salts land on partitions at random, so several small ones balance better than one large one.
 _SALTS_PER_PARTITION = 8
 
@@ -43,11 +49,14 @@ class HotKeys:
         """Scan the key once for values that would fill more than half of an average task."""
         partitions = shuffle_partitions(rows.sparkSession)
         min_share = max(0.5 / partitions, _MIN_HOT_SHARE)
-        frequent = frequent_values(rows, [key], min_share, error=min_share / 4)
+        probe = rows.select(key).sample(_PROBE_SHARE, seed=0)
+        frequent = frequent_values(probe, [key], min_share, error=min_share / 4)
         salts = {}
-        for hot in frequent.where(F.col("estimated_rows") >= MIN_HOT_ROWS).collect():
+        for hot in frequent.where(F.col("estimated_rows") >= MIN_HOT_ROWS * _PROBE_SHARE).collect():
             wanted = hot.estimated_rows / hot.table_rows * partitions * _SALTS_PER_PARTITION
             salts[hot.value] = 2 ** math.ceil(math.log2(wanted))
+        if salts:
+            log.info("%d hot value(s) of %s get %d salts", len(salts), key, sum(salts.values()))
         return cls(key, salts)
 
     @property

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import to_amount
 from tillworks.functions.times import month_label, month_number, parse_date
-from tillworks.operators.ranking import best_first, top_k
+from tillworks.operators.ranking import best_first, top_k, top_k_per_group
 from tillworks.operators.skew import lookup_join
 from tillworks.plans.orders import dated_orders, typed_orders, with_cents
 
@@ -108,27 +108,21 @@ def country_gender_spending(orders: DataFrame, clients: DataFrame) -> DataFrame:
 
 def client_lifetime_summary(orders: DataFrame, clients: DataFrame) -> DataFrame:
     """Totals, first and last order and most often ordered product of every listed client."""
-    per_product = (
+    totals = (
         typed_orders(orders)
-        .groupBy("client_id", "product_id")
+        .groupBy("client_id")
         .agg(
             *order_sums(),
-            F.count("product_id").alias("order_rows"),
             F.min("ordered_at").alias("first_order_at"),
             F.max("ordered_at").alias("last_order_at"),
         )
     )
-    # Orders without a product count 0 rows, so they win only where there is nothing else.
-    favourite = F.min(F.struct(-F.col("order_rows"), "product_id"))["product_id"]
-    per_client = per_product.groupBy("client_id").agg(
-        *(F.sum(name).alias(name) for name in ("total_transactions", "cents", "total_products")),
-        F.min("first_order_at").alias("first_order_at"),
-        F.max("last_order_at").alias("last_order_at"),
-        favourite.alias("favourite_product"),
-    )
+    bought = orders.dropna(subset="product_id").groupBy("client_id", "product_id").count()
+    favourites = top_k_per_group(bought, ["client_id"], best_first("count", "product_id"), 1)
     return (
         listed_clients(clients)
-        .join(per_client, "client_id", "left")
+        .join(totals, "client_id", "left")
+        .join(favourites, "client_id", "left")
         .select(
             "client_id",
             F.zeroifnull("total_transactions").alias("total_transactions"),
@@ -136,7 +130,7 @@ def client_lifetime_summary(orders: DataFrame, clients: DataFrame) -> DataFrame:
             F.zeroifnull("total_products").alias("total_products"),
             "first_order_at",
             "last_order_at",
-            "favourite_product",
+            F.col("product_id").alias("favourite_product"),
         )
     )
 

@@ -20,6 +20,9 @@ from tillworks.plans.clients import client_groups
 from tillworks.plans.orders import dated_orders
 from tillworks.workspace import checkpoint
 
+# The measure that is counted in cents.
+_MONEY = "total_spent"
+
 
 class Board(NamedTuple):
     """A top list of ``key`` by ``measure``, kept for each bucket of a calendar."""
@@ -36,7 +39,7 @@ class Board(NamedTuple):
 
     def figure(self, measure: Column) -> Column:
         """Show a measure of :func:`calendar_boards` under its own name, money as an amount."""
-        return (to_amount(measure) if self.measure == "total_spent" else measure).alias(self.measure)
+        return (to_amount(measure) if self.measure == _MONEY else measure).alias(self.measure)
 
 
 BOARDS = (
@@ -89,6 +92,13 @@ def calendar_boards(orders: DataFrame, k: int = 10) -> DataFrame:
     return leaders.select("board", "bucket", "place", "entity_id", "measure")
 
 
+def calendar_top_ten(orders: DataFrame) -> DataFrame:
+    """The :func:`calendar_boards` for reading as one table, with money as an amount."""
+    measure, is_money = F.col("measure"), F.col("board").endswith(_MONEY)
+    shown = F.when(is_money, to_amount(measure)).otherwise(measure)
+    return calendar_boards(orders).withColumn("measure", shown)
+
+
 def country_top_products(orders: DataFrame, clients: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with most units in each country; unknown clients have a null country."""
     sales = orders.select("client_id", "product_id", "quantity").dropna(

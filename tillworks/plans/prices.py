@@ -35,14 +35,16 @@ def unit_price_outliers(orders: DataFrame, factor: int = 2) -> DataFrame:
 def price_drop_weeks(orders: DataFrame, min_drop_percent: int = 5) -> DataFrame:
     """The weeks in which most of a product's paid orders were clearly below its median price.
 
-    ``lift`` is the week's units over the mean of the product's other weeks, counting those without
-    sales between its first and last one. It is null if the product never sold in another week.
+    ``lift`` is the week's units over the mean of the product's other weeks, or null without any. Only
+    orders show a price, so weeks without sales count on neither side.
     """
     prices = checkpoint(
         priced_orders(dated_orders(orders))
         .where(is_paid())
         .groupBy("product_id", week_start(F.col("ordered_at")).alias("week_start"), "unit_cents")
-        .agg(F.count("*").alias("rows"), F.sum("quantity").alias("units"), F.sum("cents").alias("cents"))
+        .agg(
+            F.count("*").alias("rows"), F.sum("quantity").alias("units"), F.sum("cents").alias("cents")
+        )
     )
     usual = lower_median(prices, ["product_id"], "unit_cents", weight=F.col("rows"))
     drop = (F.col("median") - F.col("unit_cents")).cast("decimal(20,0)")
@@ -57,11 +59,8 @@ def price_drop_weeks(orders: DataFrame, min_drop_percent: int = 5) -> DataFrame:
             (F.sum(F.when(is_low, 1).otherwise(-1) * F.col("rows")) > 0).alias("is_drop"),
         )
     )
-    product = Window.partitionBy("product_id")
-    span = F.datediff(F.max("week_start").over(product), F.min("week_start").over(product))
-    other_weeks = span / 7 + 1 - F.count_if("is_drop").over(product)
-    other_units = F.sum(F.when(~F.col("is_drop"), F.col("units"))).over(product)
-    lift = F.col("units") * other_weeks / other_units
+    ordinary_units = F.avg(F.when(~F.col("is_drop"), F.col("units")))
+    lift = F.col("units") / ordinary_units.over(Window.partitionBy("product_id"))
     return weeks.withColumn("lift", lift).where("is_drop").drop("is_drop")
 
 

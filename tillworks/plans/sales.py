@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import divide_half_even, to_amount
 from tillworks.functions.times import hour_label, month_label, month_number
 from tillworks.operators.as_of import as_of_join
+from tillworks.operators.matching import sift
 from tillworks.operators.ranking import best_first, running_totals
 from tillworks.operators.sketches import quantiles_per_group
 from tillworks.plans.orders import dated_orders, typed_orders, with_cents
@@ -117,7 +118,7 @@ def product_returns(orders: DataFrame) -> DataFrame:
     """For each product with returns, how much came back and how soon. A return has negative units.
 
     A return is traced to its client's latest purchase of the product up to that day, and is one of
-    the ``untraced_rows`` if there is none. Only purchases that some return may be traced to are sorted.
+    the ``untraced_rows`` if there is none. Most purchases concern no return, and are not shuffled.
     """
     pair, quantity = ["client_id", "product_id"], F.col("quantity")
     sales = dated_orders(orders.dropna(subset="product_id")).select(
@@ -129,7 +130,7 @@ def product_returns(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.sum(-quantity).alias("units"))
     )
     purchases = sales.where(quantity > 0)
-    purchase_days = purchases.select(*pair, "day").distinct().join(returns, pair, "left_semi")
+    purchase_days = sift(purchases.select(*pair, "day"), returns, pair).distinct()
     traced = as_of_join(returns, purchase_days.withColumn("bought_on", F.col("day")), pair, "day")
     traced_rows = F.sum(F.when(F.isnotnull("bought_on"), F.col("rows")))
     days_kept = F.sum(F.col("rows") * F.datediff("day", "bought_on"))

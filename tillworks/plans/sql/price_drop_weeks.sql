@@ -20,15 +20,8 @@ weeks AS (
     JOIN medians USING (product_id)
     GROUP BY product_id, week_start, usual
 ),
-ordinary AS (
-    SELECT
-        product_id,
-        sum(units) FILTER (NOT is_drop) AS other_units,
-        (max(week_start) - min(week_start)) // 7 + 1 - count(*) FILTER (is_drop) AS other_weeks
-    FROM weeks
-    GROUP BY product_id
-)
-SELECT weeks.* EXCLUDE (is_drop), units / (other_units / other_weeks) AS lift
+ordinary AS (SELECT product_id, avg(units) FILTER (NOT is_drop) AS usual_units FROM weeks GROUP BY 1)
+SELECT weeks.* EXCLUDE (is_drop), units / usual_units AS lift
 FROM weeks
 JOIN ordinary USING (product_id)
 WHERE is_drop

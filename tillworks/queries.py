@@ -30,8 +30,8 @@ from tillworks.sources import schemas
 from tillworks.sources.files import ALL_SHARDS, read_parquet_table
 from tillworks.workspace import checkpoint, new_folder
 
-# Number of columns of the tall matrix in matrix_left.
-TALL_WIDTH = 32
+# Number of columns of the tall matrix in matrix_left, and of its factor in matrix_right.
+MATRIX_WIDTHS = {"left": 32, "right": 16}
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +54,28 @@ def _sparse_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparse.to_cells(read_parquet_table(spark, data_dir, "matrix_entries"))
 
 
+def _matrix_file(spark: SparkSession, data_dir: str, side: str) -> lines.MatrixFile:
+    parsed = lines.parse_lines(read_parquet_table(spark, data_dir, f"matrix_{side}"))
+    return lines.MatrixFile(parsed, MATRIX_WIDTHS[side])
+
+
 def _tall_matrix(spark: SparkSession, data_dir: str) -> dense.DenseMatrix:
-    parsed = lines.parse_lines(read_parquet_table(spark, data_dir, "matrix_left"))
-    return lines.to_matrix(parsed, TALL_WIDTH)
+    return _matrix_file(spark, data_dir, "left").matrix()
 
 
 # Sales
 
 
+def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units sold of every product."""
+    return sales.product_ranking(_orders(spark, data_dir))
+
+
+def calendar_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten products per weekday and clients per month, each by two measures."""
+    return leaderboards.calendar_top_ten(_orders(spark, data_dir))
+
+
 def hour_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average, lowest and highest order amount per hour of day."""
     return sales.hour_spending(_orders(spark, data_dir))
@@ -286,10 +300,15 @@ def write_partition_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape and defects of the two matrix files, and whether they can be multiplied."""
-    left, right = (read_parquet_table(spark, data_dir, f"matrix_{side}") for side in ("left", "right"))
+    left, right = (read_parquet_table(spark, data_dir, f"matrix_{side}") for side in MATRIX_WIDTHS)
     return lines.file_check(left, right)
 
 
+def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The left matrix times the right one, with a row for every index."""
+    return lines.multiply(*(_matrix_file(spark, data_dir, side) for side in MATRIX_WIDTHS)).to_columns()
+
+
 def sparse_matrix_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse matrix times itself, as cells."""
     cells = checkpoint(_sparse_matrix(spark, data_dir))
@@ -309,7 +328,8 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_low_rank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tall matrix's rows along its four strongest directions, which are stored as well."""
-    matrix = dense.DenseMatrix(checkpoint(_tall_matrix(spark, data_dir).rows), TALL_WIDTH)
+    tall = _tall_matrix(spark, data_dir)
+    matrix = dense.DenseMatrix(checkpoint(tall.rows), tall.width)
     directions = low_rank.strongest_directions(matrix, rank=4)
     write_parquet(directions.to_table(spark), output or new_folder(spark, "directions"))
     return low_rank.project(matrix, directions)
@@ -362,6 +382,12 @@ def profile_phone_rows(spark: SparkSession, data_dir: str, output: str | None =
     return export_csv(contacts, output or new_folder(spark, "contacts"))
 
 
+def image_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile picture's header, or the reason why it cannot be read."""
+    described = profiles.with_image_metadata(_profiles(spark, data_dir))
+    return described.select("record_id", "image.metadata.*", "parse_error")
+
+
 def image_format_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and size of the profile pictures, by state and format."""
     return profiles.image_format_summary(_profiles(spark, data_dir))

@@ -1,5 +1,7 @@
 """Numbered attempts: each run of a job writes its reports under ``<output>/attempt-<number>``."""
 
+import logging
+import time
 from collections.abc import Callable
 from enum import StrEnum
 
@@ -8,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks import filesystem
 from tillworks.sinks.files import write_csv
 
+log = logging.getLogger(__name__)
+
 
 class IfExists(StrEnum):
     """What to do when an attempt's folder is there already."""
@@ -53,8 +57,11 @@ class Attempt:
         """Call ``writer(rows, path, **options)``, unless an earlier start completed the report."""
         path = self.path(report)
         if filesystem.is_complete(self.spark, path):
+            log.info("kept %s from an earlier start", path)
             return
+        started = time.perf_counter()
         filesystem.claim(self.spark, path, overwrite=True)
         writer(rows, path, **options)
         filesystem.mark_complete(self.spark, path)
         self.written.append(report)
+        log.info("wrote %s in %.1f s", path, time.perf_counter() - started)

@@ -10,6 +10,7 @@ Readers see only versions that have a marker. A stopped load therefore leaves al
 were, and a repeated one is known by its marker. One process at a time may write to a store.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,7 +24,9 @@ from tillworks import filesystem
 from tillworks.operators.matching import sift, with_keys
 from tillworks.operators.ranking import top_k_per_group
 from tillworks.sources.files import small_table
-from tillworks.workspace import cached
+from tillworks.workspace import columnar_copy
+
+log = logging.getLogger(__name__)
 
 # Ends the name of a version that holds its whole table, so that older ones need not be read.
 _WHOLE = "-whole"
@@ -130,7 +133,7 @@ class Load(Store):
         if not self._live_folders(table):
             self.add(table, combine(rows))
             return
-        with cached(combine(rows)) as arrived:
+        with columnar_copy(combine(rows)) as arrived:
             self.add(table, combine(self.read(table, matching=arrived).unionByName(arrived)))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -153,9 +156,11 @@ def apply_load(
     """Run ``update(load, rows)`` and commit it; return False if the store has that load already."""
     load = Load(rows.sparkSession, root, load_id)
     if load.is_repeat:
+        log.info("%s has load %s already", root, load_id)
         return False
     update(load, rows)
     load.commit()
+    log.info("committed load %s to %s", load_id, root)
     return True
 
 

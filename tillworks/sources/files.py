@@ -23,6 +23,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The lines of a larger file are dealt out to other tasks for parsing.
+LARGE_FILE_BYTES = 64 << 20
+
 Reader = DataFrameReader | DataStreamReader
 
 
@@ -54,15 +57,20 @@ def stream_records(
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = ALL_SHARDS) -> DataFrame:
-    """Read the matching files under ``folder`` unparsed, as ``file_name`` and ``raw_line``."""
-    return _lines(spark.read, folder, pattern)
+    """Read the matching files under ``folder`` unparsed, as ``file_name`` and ``raw_line``.
+
+    Only one task can unpack a gzip file. It does not have to parse a large one alone, too.
+    """
+    text = _text(spark.read, folder, pattern)
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    return _lines(text.where(~is_large)).union(_lines(text.where(is_large)).hint("rebalance"))
 
 
 def stream_lines(
     spark: SparkSession, folder: str, pattern: str = ALL_SHARDS, files_per_batch: int | None = None
 ) -> DataFrame:
     """Watch a folder for the files that :func:`read_lines` would read."""
-    return _lines(_stream_reader(spark, files_per_batch), folder, pattern)
+    return _lines(_text(_stream_reader(spark, files_per_batch), folder, pattern))
 
 
 def read_csv(
@@ -111,9 +119,10 @@ def _records(reader: Reader, folder: str, schema: str | None, pattern: str) -> D
     return records.withColumn("ordered_at", F.coalesce("ordered_at", "timestamp")).drop("timestamp")
 
 
-def _lines(reader: Reader, folder: str, pattern: str) -> DataFrame:
-    lines = _matching(reader, pattern).text(folder, lineSep="\n")
+def _text(reader: Reader, folder: str, pattern: str) -> DataFrame:
+    return _matching(reader, pattern).text(folder, lineSep="\n")
+
+
+def _lines(text: DataFrame) -> DataFrame:
     escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.select(
-        F.url_decode(escaped_name).alias("file_name"), F.col("value").alias("raw_line")
-    )
+    return text.select(F.url_decode(escaped_name).alias("file_name"), F.col("value").alias("raw_line"))
