@@ -6,6 +6,7 @@ One client, one product, one order's copies and one matrix column each hold a la
 import base64
 import json
 import random
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -167,6 +168,15 @@ ODD_PROFILE_LINES = [
 ]
 
 
+def mutations(chance: random.Random, texts: list[str], insertions: Iterable[str], count: int) -> list:
+    """Corrupt texts at random, each by putting something in, swapping a character or dropping one."""
+    pieces, corrupted = ["", *insertions], []
+    for text in chance.choices(texts, k=count):
+        at = chance.randint(0, len(text))
+        corrupted.append(text[:at] + chance.choice(pieces) + text[at + chance.randint(0, 1) :])
+    return corrupted
+
+
 def write(folder: Path, empty: bool = False) -> str:
     """Write every table to ``folder``, with its rows or without any."""
     chance = random.Random(7)

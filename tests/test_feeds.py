@@ -1,11 +1,35 @@
 """Raw order and profile lines, against Python's own JSON parser."""
 
+import random
+
+import pytest
+
 from tests import brute_force
 from tests.brute_force import fits, object_of, status_of, text_of
+from tests.odd_tables import ODD_PROFILE_LINES, ORDER_LINES, mutations
 from tests.support import assert_same_rows, deliver_feed, records, write_lines
 from tillworks import queries
 from tillworks.jobs import product_ranking
 from tillworks.loads import feeds
+from tillworks.sources import schemas
+from tillworks.sources.files import small_table
+from tillworks.sources.json_lines import parse_lines
+
+
+@pytest.mark.parametrize(
+    ("samples", "schema", "types"),
+    [
+        (ORDER_LINES, schemas.ORDER_FEED, brute_force.ORDER_TYPES),
+        (ODD_PROFILE_LINES, schemas.PROFILE_FEED, brute_force.PROFILE_TYPES),
+    ],
+    ids=["orders", "profiles"],
+)
+def test_corrupted_lines_get_the_right_status(spark, samples, schema, types):
+    insertions = [*'{}[]",:\\-+.e0 \t\x00/', '""', "[]", "{}", "null", "},{", "/**/"]
+    texts = mutations(random.Random(6), samples, insertions, 20_000)
+    found = parse_lines(small_table(spark, zip(texts), "raw_line string"), schema)
+    wanted = [(text, status_of(text, types)) for text in texts if text.strip()]
+    assert_same_rows(found.select("raw_line", "status"), wanted)
 
 
 def test_every_order_line_is_loaded_or_quarantined(spark, data_dir, tmp_path):
