@@ -30,6 +30,14 @@ def test_files_are_chosen_by_name_and_their_schema_inferred(spark, tmp_path):
     assert_same_rows(read_records(spark, folder, pattern=FIRST_SHARDS), [(0,)])
 
 
+def test_a_folder_without_matching_files_is_refused(spark, tmp_path):
+    folder = write_lines(tmp_path / "a.json", ["{}"])
+    with pytest.raises(FileNotFoundError):
+        read_records(spark, folder, schemas.SHOP_CLIENTS)
+    write_lines(tmp_path / "empty.jsonl.gz", [])
+    assert read_records(spark, folder, schemas.SHOP_CLIENTS).isEmpty()
+
+
 def test_the_order_time_is_read_under_either_name(spark, tmp_path):
     folder = write_lines(tmp_path / "a.jsonl.gz", ['{"timestamp": "a"}', '{"ordered_at": "b"}'])
     orders = read_records(spark, folder, schemas.CLIENT_ORDERS)

@@ -20,7 +20,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description=tillworks.__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
-        text = inspect.getdoc(function).replace("``", "")
+        text = inspect.getdoc(function).replace("``", "'")
         subparser = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(tillworks.__name__).setLevel(logging.INFO)
     try:
         COMMANDS[name](get_session(name), **options)
-    except (FileExistsError, ValueError, AnalysisException) as refusal:
+    except (FileExistsError, FileNotFoundError, ValueError, AnalysisException) as refusal:
         print(f"tillworks {name}: {refusal}", file=sys.stderr)
         return 1
     return 0

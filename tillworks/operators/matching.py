@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the broadcast filter at 64 MB. With 30 million keys, 3% of the other rows pass it.
+# Bounds the rows of the broadcast filter. With 30 million keys, about 3% of the other rows pass it.
 _FILTER_WORDS = 1 << 22
 
 # Three bits of a 64-bit word, picked by three separate parts of a key's hash.

@@ -23,8 +23,8 @@ def top_k_per_group(
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies the limit before the shuffle too, so a group arrives as at most ``k`` rows for
-    each input task, however large it is.
+    Spark applies a limit of up to 1,000 before the shuffle too, so a group arrives as at most ``k``
+    rows for each input task, however large it is.
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)

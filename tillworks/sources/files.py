@@ -40,9 +40,13 @@ def read_records(
     """Read the files under ``folder`` whose names match ``pattern``; no others are opened.
 
     They are JSON lines, or Parquet if the pattern ends in ``.parquet``. A JSON value that does not
-    fit the schema becomes null. Without a schema, Spark infers one in an extra pass.
+    fit the schema becomes null. Without a schema, Spark infers one in an extra pass. Finding no file
+    is an error, so that a wrong folder or pattern does not pass for an empty delivery.
     """
-    return _records(spark.read, folder, schema, pattern)
+    records = _records(spark.read, folder, schema, pattern)
+    if records.rdd.getNumPartitions() == 0:
+        raise FileNotFoundError(f"{folder} has nothing to read in files named {pattern}")
+    return records
 
 
 def stream_records(
