@@ -1,12 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.support import assert_same_rows, client, csv_records, deliver, order
+from tests.support import client, csv_records, deliver, order
 from tillworks import cli
-from tillworks.commands import COMMANDS
-from tillworks.loads import current_clients
-from tillworks.streaming import supply_check
+from tillworks.commands import COMMANDS, MENUS
 
 
 @pytest.fixture
@@ -19,7 +19,15 @@ def run(spark, monkeypatch):
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command, "--help"])
-    assert f"usage: tillworks {command}" in capsys.readouterr().out
+    text = capsys.readouterr().out
+    assert f"usage: tillworks {command}" in text
+    assert all(f"\n{name} " in text for name in MENUS.get(command, {}))
+
+
+def test_the_readme_names_everything_that_can_be_run():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*COMMANDS, *(name for menu in MENUS.values() for name in menu)]
+    assert [name for name in names if f"`{name}`" not in readme] == []
 
 
 def test_a_job_refuses_its_attempt_unless_told_to_overwrite(run, tmp_path, capsys):
@@ -37,16 +45,19 @@ def test_a_report_is_explained_and_written(run, small_dir, tmp_path, capsys):
     assert len(csv_records(tmp_path / "out")) == 10
 
 
-def test_a_repeated_load_says_so(run, spark, tmp_path, capsys):
+def test_a_repeated_load_says_so(run, tmp_path, capsys):
     delivery = deliver(tmp_path / "in", [client()])
     for _ in range(2):
         assert run("load", "current-clients", delivery, tmp_path / "table", "monday") == 0
     assert capsys.readouterr().out == "monday: loaded\nmonday: loaded before, nothing to do\n"
-    assert current_clients.read_clients(spark, f"{tmp_path}/table").count() == 1
+    assert run("read", "current-clients", tmp_path / "table") == 0
+    assert capsys.readouterr().out.count("Ada") == 1
 
 
-def test_a_stream_needs_all_its_folders(run, spark, tmp_path):
+def test_a_stream_needs_all_its_folders(run, tmp_path):
     orders, stock = (deliver(tmp_path / name, [order()]) for name in ("orders", "stock"))
     assert run("stream", "supply-check", orders, tmp_path / "out") == 1
     assert run("stream", "supply-check", orders, stock, tmp_path / "out") == 0
-    assert_same_rows(supply_check.read(spark, f"{tmp_path}/out"), [("p1", 1, 1, True)])
+    options = ("--output", tmp_path / "copy", "--file-format", "csv")
+    assert run("read", "supply-check", tmp_path / "out", *options) == 0
+    assert [[*row.values()] for row in csv_records(tmp_path / "copy")] == [["p1", "1", "1", "true"]]

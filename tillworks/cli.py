@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import EnumType
 from typing import Literal, get_args, get_origin
 
 from pyspark.errors import AnalysisException
 
 import tillworks
-from tillworks.commands import COMMANDS
+from tillworks.commands import COMMANDS, MENUS
 from tillworks.session import get_session
 
 
@@ -20,18 +20,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description=tillworks.__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
-        text = inspect.getdoc(function).replace("``", "'")
-        subparser = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
+        menu = MENUS.get(name, {})
+        subparser = subparsers.add_parser(
+            name,
+            help=_summary(function),
+            description=inspect.getdoc(function).replace("``", "'"),
+            epilog="\n".join(f"{choice:28}{_summary(menu[choice])}" for choice in menu),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
-            settings = _value_settings(parameter.annotation)
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                flag = "--" + parameter.name.replace("_", "-")
-                hint = "default: %(default)s" if parameter.default else None
-                subparser.add_argument(flag, default=parameter.default, help=hint, **settings)
-            else:
-                hint = "one of: %(choices)s" if "choices" in settings else None
-                subparser.add_argument(parameter.name, metavar=parameter.name, help=hint, **settings)
+            _add_argument(subparser, parameter)
     return parser
 
 
@@ -49,6 +48,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "'")
+
+
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    settings = _value_settings(parameter.annotation)
+    if parameter.kind is parameter.KEYWORD_ONLY:
+        flag = "--" + parameter.name.replace("_", "-")
+        hint = "default: %(default)s" if parameter.default else None
+        parser.add_argument(flag, default=parameter.default, help=hint, **settings)
+    else:
+        choices = "see below" if parser.epilog else "one of: %(choices)s"
+        hint = choices if "choices" in settings else None
+        parser.add_argument(parameter.name, metavar=parameter.name, help=hint, **settings)
+
+
 def _value_settings(annotation) -> dict:
     origin, parts = get_origin(annotation), get_args(annotation)
     if annotation is bool:

@@ -2,9 +2,9 @@
 
 import inspect
 from collections.abc import Callable
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import queries
 from tillworks.jobs import (
@@ -33,33 +33,40 @@ from tillworks.streaming import (
     unknown_clients,
 )
 
-REPORTS = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
 
-WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
+class Kept(NamedTuple):
+    """How a stored result is updated and read, and its inputs' schemas; None stands for raw lines."""
+
+    update: Callable
+    read: Callable[[SparkSession, str], DataFrame]
+    inputs: tuple[str | None, ...] = (CLIENT_ORDERS,)
+
 
-# Each stored table's loading function, and the schema of its deliveries.
 LOADS = {
-    "month-folders": (month_folders.add_load, CLIENT_ORDERS),
-    "current-orders": (current_orders.add_load, CLIENT_ORDERS),
-    "current-clients": (current_clients.add_load, SHOP_CLIENTS),
+    "month-folders": Kept(month_folders.add_load, month_folders.read_orders),
+    "current-orders": Kept(current_orders.add_load, current_orders.read_product_totals),
+    "current-clients": Kept(current_clients.add_load, current_clients.read_clients, (SHOP_CLIENTS,)),
 }
 
-# Each stream's starting function, and the schemas of its inputs; None stands for raw lines.
 STREAMS = {
-    "feed-ranking": (feed_ranking.start, [None]),
-    "hourly-spending": (hourly_spending.start, [CLIENT_ORDERS]),
-    "month-top-clients": (month_top_clients.start, [CLIENT_ORDERS]),
-    "discount-list": (discount_list.start, [CLIENT_ORDERS]),
-    "distinct-orders": (distinct_orders.start, [CLIENT_ORDERS]),
-    "supply-check": (supply_check.start, [CLIENT_ORDERS, STOCK_ORDERS]),
-    "unknown-clients": (unknown_clients.start, [CLIENT_ORDERS, SHOP_CLIENTS]),
-    "profile-feed": (profile_feed.start, [None]),
+    "feed-ranking": Kept(feed_ranking.start, feed_ranking.read, (None,)),
+    "hourly-spending": Kept(hourly_spending.start, hourly_spending.read),
+    "month-top-clients": Kept(month_top_clients.start, month_top_clients.read),
+    "discount-list": Kept(discount_list.start, discount_list.read),
+    "distinct-orders": Kept(distinct_orders.start, distinct_orders.read),
+    "supply-check": Kept(supply_check.start, supply_check.read, (CLIENT_ORDERS, STOCK_ORDERS)),
+    "unknown-clients": Kept(unknown_clients.start, unknown_clients.read, (CLIENT_ORDERS, SHOP_CLIENTS)),
+    "profile-feed": Kept(profile_feed.start, profile_feed.read, (None,)),
 }
 
+REPORTS = {
+    name: query
+    for name, query in vars(queries).items()
+    if inspect.getmodule(query) is queries and not name.startswith("_")
+}
+
+WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
+
 
 def report(
     spark: SparkSession,
@@ -83,10 +90,7 @@ def report(
     rows = query(spark, data_dir) if store is None else query(spark, data_dir, store)
     if explain:
         rows.explain("formatted")
-    if output is None:
-        rows.show(truncate=40)
-    else:
-        WRITERS[file_format](rows, output, overwrite=overwrite)
+    _hand_over(rows, output, file_format, overwrite)
 
 
 def load(
@@ -99,8 +103,8 @@ def load(
     pattern: str = ALL_SHARDS,
 ) -> None:
     """Add a folder of delivered files to a stored table, unless that load id is there already."""
-    add_load, schema = LOADS[table]
-    is_new = add_load(read_records(spark, delivery, schema, pattern), root, load_id)
+    (schema,) = LOADS[table].inputs
+    is_new = LOADS[table].update(read_records(spark, delivery, schema, pattern), root, load_id)
     print(f"{load_id}: {'loaded' if is_new else 'loaded before, nothing to do'}")
 
 
@@ -119,7 +123,7 @@ def stream(
     With an ``interval``, such as '5 minutes', it runs until it is stopped. Without one, it ends when
     it has caught up, and goes on from there the next time.
     """
-    start, inputs = STREAMS[name]
+    start, _, inputs = STREAMS[name]
     if len(folders) != len(inputs):
         raise ValueError(f"{name} watches {len(inputs)} folder(s), not {len(folders)}")
     sources = (
@@ -131,6 +135,26 @@ def stream(
     start(*sources, output, interval).awaitTermination()
 
 
+def read(
+    spark: SparkSession,
+    name: Literal[*LOADS, *STREAMS],
+    root: str,
+    *,
+    output: str | None = None,
+    file_format: Literal[*WRITERS] = "parquet",
+    overwrite: bool = False,
+) -> None:
+    """Write the current result of a load or stream as plain files, or show its first rows."""
+    _hand_over((LOADS | STREAMS)[name].read(spark, root), output, file_format, overwrite)
+
+
+def _hand_over(rows: DataFrame, output: str | None, file_format: str, overwrite: bool) -> None:
+    if output is None:
+        rows.show(truncate=40)
+    else:
+        WRITERS[file_format](rows, output, overwrite=overwrite)
+
+
 COMMANDS: dict[str, Callable] = {
     "product-ranking": product_ranking.run,
     "ranking-preview": product_ranking.run_preview,
@@ -147,5 +171,13 @@ COMMANDS: dict[str, Callable] = {
     "load-profile-feed": feeds.load_profile_files,
     "load": load,
     "stream": stream,
+    "read": read,
     "report": report,
 }
+
+# For the commands that take a name, the function that describes each name.
+MENUS: dict[str, dict[str, Callable]] = {
+    "load": {name: kept.update for name, kept in LOADS.items()},
+    "stream": {name: kept.update for name, kept in STREAMS.items()},
+    "report": REPORTS,
+}

@@ -9,49 +9,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.matrices.sparse import indices
-from tillworks.operators.skew import MIN_HOT_ROWS, lookup_join
+from tillworks.operators.skew import MIN_HOT_ROWS, HotKeys, lookup_join
 from tillworks.workspace import checkpoint, scratch_folder
 
 
 def independent_blocks(cells: DataFrame) -> DataFrame:
     """Give each ``index`` its block's smallest index as ``block_id``, and the ``block_size``."""
     cells = checkpoint(cells.select("row_index", "col_index"))
-    members = indices(cells).withColumn("label", F.col("index"))
     with scratch_folder(cells.sparkSession, "blocks") as folder:
-        labels = _labels(cells.toDF("a", "b"), folder, step=0)
-        if labels is not None:
-            linked = members.drop("label").join(labels, "index", "left")
-            members = linked.withColumn("label", F.coalesce("label", "index"))
-        members = checkpoint(members)
+        linked = indices(cells).join(_labels(cells.toDF("a", "b"), folder, step=0), "index", "left")
+        members = checkpoint(linked.withColumn("label", F.coalesce("label", "index")))
     blocks = members.groupBy("label").agg(
         F.min("index").alias("block_id"), F.count("*").alias("block_size")
     )
     return lookup_join(members, blocks, "label").drop("label")
 
 
-def _labels(links: DataFrame, folder: str, step: int) -> DataFrame | None:
-    """Label each linked ``index`` with one member of its block; None if nothing is linked."""
-    distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    # A written table has a known size. A checkpoint would hand on estimates that grow at each join.
-    path = f"{folder}/links-{step}"
-    distinct.write.parquet(path)
-    links = links.sparkSession.read.schema(distinct.schema).parquet(path)
+def _labels(links: DataFrame, folder: str, step: int) -> DataFrame:
+    """Give each linked ``index`` one member of its block as its ``label``."""
+    links = _stored(links, f"{folder}/links-{step}")
     link_count = links.count()
     if link_count == 0:
-        return None
-    join = lookup_join if link_count >= MIN_HOT_ROWS else DataFrame.join
+        return links.toDF("index", "label")
 
     lower = F.expr(f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b)")
-    leaders = checkpoint(
-        links.select(F.explode(F.array("a", "b")).alias("index"), lower.alias("leader"))
-        .groupBy("index")
-        .agg(F.min_by("leader", F.xxhash64(F.lit(step), "leader")).alias("leader"))
-    )
-    half_merged = join(links, leaders.toDF("a", "leader"), "a").selectExpr("leader AS a", "b")
-    merged = join(half_merged, leaders.toDF("b", "leader"), "b").selectExpr("a", "leader AS b")
-
-    later = _labels(merged, folder, step + 1)
-    if later is None:
-        return leaders.toDF("index", "label")
-    followed = join(leaders, later.toDF("leader", "label"), "leader", "left")
-    return followed.select("index", F.coalesce("label", "leader").alias("label"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("index"), lower.alias("label"))
+    lowest = F.min_by("label", F.xxhash64(F.lit(step), "label"))
+    leaders = checkpoint(ends.groupBy("index").agg(lowest.alias("label")))
+    # Only an index with many links can be hot, whether as either end or as a leader.
+    salts = HotKeys.find(ends, "index").salts if link_count >= MIN_HOT_ROWS else {}
+
+    def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+        joined = HotKeys(column, salts).join(rows, labels.toDF(column, "new"), "left")
+        return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
+
+    merged = relabel(relabel(links, "a", leaders), "b", leaders)
+    return relabel(leaders, "label", _labels(merged, folder, step + 1))
+
+
+def _stored(links: DataFrame, path: str) -> DataFrame:
+    """Write each link between two different indices once.
+
+    A written table has a known size. A checkpoint would hand on estimates that grow at each join.
+    """
+    distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    distinct.write.parquet(path)
+    return links.sparkSession.read.schema(distinct.schema).parquet(path)

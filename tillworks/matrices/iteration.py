@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.matrices.sparse import indices
-from tillworks.operators.skew import HotKeys
-from tillworks.workspace import cached, checkpoint
+from tillworks.operators.skew import laid_out
+from tillworks.workspace import checkpoint
 
 # Multiplications that run as one plan, between two checkpoints.
 _STEPS_PER_CHECKPOINT = 5
@@ -29,19 +29,13 @@ def multiplier(cells: DataFrame) -> Iterator[Callable[[DataFrame, int], DataFram
     vector and partial sums. A vector may name only indices of the matrix; absent weights are zero.
     """
     is_short = indices(cells).count() <= MAX_BROADCAST_WEIGHTS
-    hubs = HotKeys.find(cells, "row_index" if is_short else "col_index")
-    partitions = max(cells.rdd.getNumPartitions(), cells.sparkSession.sparkContext.defaultParallelism)
-    laid_out = hubs.salt(cells).repartition(partitions, *hubs.join_columns)
-
-    with cached(laid_out.sortWithinPartitions(*hubs.join_columns)) as matrix:
-        # Spark relies on the layout of a cache only once it is filled.
-        matrix.count()
+    with laid_out(cells, "row_index" if is_short else "col_index") as matrix:
 
         def weighted_cells(vector: DataFrame) -> DataFrame:
             factors = vector.selectExpr("index AS col_index", "weight")
             if is_short:
-                return matrix.join(F.broadcast(factors), "col_index")
-            return matrix.join(hubs.copy(factors).hint("merge"), hubs.join_columns)
+                return matrix.rows.join(F.broadcast(factors), "col_index")
+            return matrix.join(factors)
 
         def multiply(vector: DataFrame, times: int) -> DataFrame:
             for _ in range(times):

@@ -6,13 +6,15 @@ they lie within the first n + k places, so the exact top k costs about as much a
 Clients are never crossed with the catalogue, nor products paired within a basket.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import months_before
 from tillworks.matrices.dense import sum_of_rows
 from tillworks.operators.ranking import best_first, running_totals, top_k_per_group
-from tillworks.operators.skew import HotKeys, lookup_join
+from tillworks.operators.skew import LaidOut, laid_out, lookup_join
 from tillworks.plans.orders import dated_orders, latest_order_time
 from tillworks.workspace import checkpoint
 
@@ -41,15 +43,16 @@ def recommend(sales: DataFrame, k: int = 10, groups: int = 12, steps: int = 3) -
 
     ``score`` is the chance that a purchase by somebody of the client's taste is that product.
     """
-    purchases = _Purchases(checkpoint(sales.select("client_id", "product_id").distinct()), groups)
-    members = purchases.first_groups()
-    for _ in range(steps):
-        members = purchases.regroup(purchases.group_shares(members))
-    members = checkpoint(members)
-
-    shares = purchases.group_shares(members).select(
-        "product_id", "shop_share", F.posexplode("shares").alias("group", "share")
-    )
+    purchases = checkpoint(sales.select("client_id", "product_id").distinct())
+    with laid_out(purchases, "client_id") as by_client, laid_out(purchases, "product_id") as by_product:
+        tastes = _Tastes(by_client, by_product, groups)
+        members = tastes.first_groups()
+        for _ in range(steps):
+            members = tastes.regroup(tastes.group_shares(members))
+        members = checkpoint(members)
+        products = tastes.group_shares(members)
+
+    shares = products.select("*", F.posexplode("shares").alias("group", "share"))
     score = _GROUP_WEIGHT * F.col("share") + (1 - _GROUP_WEIGHT) * F.col("shop_share")
     scores = shares.select("group", "product_id", score.alias("score"))
     ranked = running_totals(scores, ["group"], best_first("score", "product_id"), {"rank": F.lit(1)})
@@ -59,7 +62,7 @@ def recommend(sales: DataFrame, k: int = 10, groups: int = 12, steps: int = 3) -
         _first_places(members, F.col("basket") + k).select("client_id", slot),
         ranked.select(slot, "product_id", "score"),
         "slot",
-    ).join(purchases.pairs, ["client_id", "product_id"], "left_anti")
+    ).join(purchases, ["client_id", "product_id"], "left_anti")
     best = top_k_per_group(offers, ["client_id"], [F.asc("slot")], k)
     return best.select("client_id", "place", "product_id", "score")
 
@@ -72,19 +75,19 @@ def _first_places(members: DataFrame, last: Column) -> DataFrame:
     return pieces.withColumn("rank", F.explode(ranks))
 
 
-class _Purchases:
-    """Distinct pairs of client and product, and the two alternating steps that cluster them."""
+@dataclass(frozen=True)
+class _Tastes:
+    """The two alternating steps that cluster clients, over their distinct purchases."""
 
-    def __init__(self, pairs: DataFrame, groups: int):
-        self.pairs = pairs
-        self.groups = groups
-        self.by_client = HotKeys.find(pairs, "client_id")
-        self.by_product = HotKeys.find(pairs, "product_id")
+    by_client: LaidOut
+    by_product: LaidOut
+    groups: int
 
     def first_groups(self) -> DataFrame:
         """Start clients in one group if the best-known product that they bought is the same."""
-        products = self.pairs.groupBy("product_id").agg(F.count("*").alias("buyers"))
+        products = self.by_product.rows.groupBy("product_id").agg(F.count("*").alias("buyers"))
         group = F.pmod(F.xxhash64("product_id"), self.groups)
+        # One number orders by buyers and carries the group, so that a plain maximum picks both.
         fame = products.select("product_id", (F.col("buyers") * self.groups + group).alias("fame"))
         return self._members(fame, F.max("fame") % self.groups)
 
@@ -93,7 +96,7 @@ class _Purchases:
         weight = f"least(1D, {_FULL_WEIGHT_BASKET} / basket)"
         sums = ", ".join(f"sum(if(`group` = {one}, {weight}, 0D))" for one in range(self.groups))
         products = checkpoint(
-            self.by_client.join(self.pairs, members)
+            self.by_client.join(members)
             .groupBy("product_id")
             .agg(F.expr(f"array({sums}) AS cells"), F.count("*").alias("buyers"))
         )
@@ -114,5 +117,5 @@ class _Purchases:
         return self._members(products.select("product_id", lifts.alias("cells")), best_group)
 
     def _members(self, products: DataFrame, group: Column) -> DataFrame:
-        baskets = self.by_product.join(self.pairs, products).groupBy("client_id")
+        baskets = self.by_product.join(products).groupBy("client_id")
         return baskets.agg(group.alias("group"), F.count("*").alias("basket"))

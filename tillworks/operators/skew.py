@@ -7,13 +7,15 @@ that was just aggregated does not, so hot keys are found and salted here instead
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.sketches import frequent_values
+from tillworks.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -106,3 +108,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     ``rows`` at once, so pass a scan, or rows that are cached or checkpointed.
     """
     return HotKeys.find(rows, key).join(rows, lookup, how)
+
+
+@dataclass(frozen=True)
+class LaidOut:
+    """Cached ``rows`` that are salted, partitioned and sorted for joins on one key."""
+
+    rows: DataFrame
+    hot: HotKeys
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """An inner :func:`lookup_join` in which only the lookup is shuffled."""
+        return self.rows.join(self.hot.copy(lookup).hint("merge"), self.hot.join_columns).drop(SALT)
+
+
+@contextmanager
+def laid_out(rows: DataFrame, key: str) -> Iterator[LaidOut]:
+    """Shuffle checkpointed ``rows`` once, for all the joins on ``key`` inside a ``with`` block."""
+    hot = HotKeys.find(rows, key)
+    partitions = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    placed = hot.salt(rows).repartition(partitions, *hot.join_columns)
+    with cached(placed.sortWithinPartitions(*hot.join_columns)) as in_place:
+        # Spark relies on the layout of a cache only once it is filled.
+        in_place.count()
+        yield LaidOut(in_place, hot)

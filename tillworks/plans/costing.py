@@ -19,14 +19,14 @@ def fifo_gross_margin(orders: DataFrame, stock: DataFrame) -> DataFrame:
     day, month = F.col("ordered_at").cast("date"), month_number(F.col("ordered_at"))
     lots = _cumulated(stock, day).selectExpr(
         "product_id",
-        "units_so_far - units AS units_so_far",
         "units_so_far - units AS units_before",
         "cents_so_far - cents AS cents_before",
         "units AS lot_units",
         "cents AS lot_cents",
     )
-    # Each month meets the lot that its sales have reached.
-    months = as_of_join(_cumulated(orders, month), lots, ["product_id"], "units_so_far")
+    # A lot comes into use once as many units have been sold as were bought before it.
+    in_use = lots.withColumn("units_so_far", F.col("units_before"))
+    months = as_of_join(_cumulated(orders, month), in_use, ["product_id"], "units_so_far")
     taken = F.least(F.col("units_so_far") - F.col("units_before"), "lot_units")
     taken_cents = divide_half_even(taken.cast("decimal(19,0)") * F.col("lot_cents"), F.col("lot_units"))
 
