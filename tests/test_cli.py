@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import client, csv_records, deliver, order
+from tests.support import client, csv_records, deliver, json_records, order, part_files
 from tillworks import cli
 from tillworks.commands import COMMANDS, MENUS
 
@@ -45,6 +45,18 @@ def test_a_report_is_explained_and_written(run, small_dir, tmp_path, capsys):
     assert len(csv_records(tmp_path / "out")) == 10
 
 
+def test_a_preview_is_written_best_first(run, tmp_path):
+    rows = [order(), order(product_id="second shard"), order(product_id="p2", quantity=3)]
+    assert run("ranking-preview", deliver(tmp_path / "in", rows), tmp_path / "out") == 0
+    assert [row["product_id"] for row in json_records(tmp_path / "out")] == ["p2", "p1"]
+
+
+def test_an_export_has_the_asked_number_of_files(run, tmp_path):
+    export = ("export-clients", deliver(tmp_path / "in", [client()]), tmp_path / "out")
+    assert (run(*export), run(*export), run(*export, "--files", 2, "--overwrite")) == (0, 1, 0)
+    assert len(part_files(tmp_path / "out")) == 2 and len(csv_records(tmp_path / "out")) == 1
+
+
 def test_a_repeated_load_says_so(run, tmp_path, capsys):
     delivery = deliver(tmp_path / "in", [client()])
     for _ in range(2):

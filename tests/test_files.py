@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_TEXTS, ODD_TOTALS
 from tests.support import assert_same_rows, csv_records, part_files, snapshot, write_lines
-from tillworks import workspace
+from tillworks import filesystem, workspace
 from tillworks.jobs.exports import export_csv
 from tillworks.sinks.attempts import Attempt, IfExists
-from tillworks.sinks.files import sorted_for_output, write_csv, write_json, write_parquet
+from tillworks.sinks.files import write_csv, write_json, write_parquet, write_sorted
 from tillworks.sources import files, schemas
 from tillworks.sources.files import (
     FIRST_SHARDS,
@@ -78,12 +78,16 @@ def test_nested_rows_survive_json(spark, odd_dir, tmp_path):
     assert_same_rows(*(rows.select(F.to_json(F.struct("*"))) for rows in (read_back, profiles)))
 
 
-@pytest.mark.parametrize("single_file", [True, False])
-def test_sorted_output_is_in_order_across_ranges(spark, as_if_large, tmp_path, single_file):
-    rows = spark.range(5000).repartition(5)
-    write_csv(sorted_for_output(rows, [F.desc("id")], single_file), f"{tmp_path}/out")
-    assert [int(row["id"]) for row in csv_records(tmp_path / "out")] == list(range(5000))[::-1]
-    assert (len(part_files(tmp_path / "out")) == 1) == single_file
+@pytest.mark.parametrize("in_parts", [False, True])
+@pytest.mark.parametrize(("file_format", "line"), [("csv", "%d, a"), ("json", '{"id":%d,"text":" a"}')])
+def test_sorted_output_is_in_order(spark, as_if_large, tmp_path, in_parts, file_format, line):
+    rows = spark.range(5000).repartition(5).withColumn("text", F.lit(" a"))
+    write_sorted(rows, f"{tmp_path}/out", [F.desc("id")], file_format, in_parts=in_parts)
+    parts = part_files(tmp_path / "out")
+    written = "".join(part.read_text() for part in parts).splitlines()
+    assert written == [line % number for number in reversed(range(5000))]
+    assert (len(parts) > 1) == in_parts and {part.suffix for part in parts} == {f".{file_format}"}
+    assert (tmp_path / "out" / "_SUCCESS").exists()
 
 
 @pytest.mark.parametrize("write", [write_csv, write_json, write_parquet])
@@ -133,6 +137,14 @@ def test_a_complete_attempt_runs_again_only_to_overwrite(spark, tmp_path):
     assert snapshot(other) == before
 
 
+def test_listing_gives_plain_names_without_the_hidden_ones(spark, tmp_path):
+    assert filesystem.list_names(spark, str(tmp_path)) == []
+    assert filesystem.list_names(spark, f"{tmp_path}/absent") == []
+    for name in ("b=1", "a, %20+", "_hidden", ".hidden"):
+        (tmp_path / name).touch()
+    assert filesystem.list_names(spark, str(tmp_path)) == ["a, %20+", "b=1"]
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = snapshot(folder)

@@ -53,6 +53,15 @@ def test_a_stopped_load_is_invisible_and_can_run_again(spark, tmp_path, monkeypa
     assert_same_rows(Store(spark, str(tmp_path)).read(COUNTS), [("a", 11)])
 
 
+def test_a_load_that_was_overtaken_is_not_committed(spark, tmp_path):
+    slow = Load(spark, str(tmp_path), "slow")
+    slow.accumulate(COUNTS, small_table(spark, [("a", 10)], COUNTS.schema))
+    add_counts(spark, tmp_path, "fast", ("a", 1))
+    with pytest.raises(RuntimeError, match="another load"):
+        slow.commit()
+    assert_same_rows(Store(spark, str(tmp_path)).read(COUNTS), [("a", 1)])
+
+
 def test_the_latest_client_record_wins_in_any_order(spark, odd_dir, tmp_path):
     rows, root = records(odd_dir, "shop_clients"), str(tmp_path)
     loads = shuffled_loads(rows) | {"same rows again": rows[:50]}

@@ -1,7 +1,9 @@
 """Streams, checked after every batch and restarted between batches."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +18,8 @@ from tests.support import (
     records,
     write_lines,
 )
-from tillworks.sinks.store import Load, Store
+from tillworks.sinks import store
+from tillworks.sinks.store import Load, Store, Table
 from tillworks.sources.files import stream_lines, stream_records
 from tillworks.sources.schemas import CLIENT_ORDERS, SHOP_CLIENTS, STOCK_ORDERS
 from tillworks.streaming import (
@@ -52,6 +55,17 @@ class Replay:
         return self.stream.read(self.spark, self.output)
 
 
+@pytest.fixture(params=["young", "old"])
+def table_age(request, monkeypatch):
+    """Old tables are large enough to be sifted, and have their versions folded at every batch."""
+    if request.param == "old":
+        monkeypatch.setattr(store, "SIFT_FROM_BYTES", 0)
+        for stream in (discount_list, month_top_clients, unknown_clients):
+            for name, table in list(vars(stream).items()):
+                if isinstance(table, Table):
+                    monkeypatch.setattr(stream, name, replace(table, max_versions=1))
+
+
 def test_late_orders_correct_past_hours(spark, tmp_path):
     replay = Replay(spark, tmp_path, hourly_spending, CLIENT_ORDERS)
     first, later = datetime(2024, 1, 1, 10), datetime(2025, 3, 9, 2)
@@ -63,7 +77,7 @@ def test_late_orders_correct_past_hours(spark, tmp_path):
     assert_same_rows(Store(spark, replay.output).read(hourly_spending.WITHOUT_TIME), [untimed.values()])
 
 
-def test_a_refund_lets_another_client_back_onto_the_board(spark, tmp_path):
+def test_a_refund_lets_another_client_back_onto_the_board(spark, tmp_path, table_age):
     def january(board):
         return [row.client_id for row in sorted(board.where("month = 'January'").collect())]
 
@@ -78,7 +92,7 @@ def test_a_refund_lets_another_client_back_onto_the_board(spark, tmp_path):
     assert_same_rows(board.where("month = 'May'"), [("May", 1, "c1", -1.0)])
 
 
-def test_orders_fall_out_of_the_discount_period(spark, tmp_path):
+def test_orders_fall_out_of_the_discount_period(spark, tmp_path, table_age):
     replay = Replay(spark, tmp_path, discount_list, CLIENT_ORDERS)
     assert replay.send([order(ordered_at=None)]).isEmpty()
 
@@ -114,7 +128,7 @@ def test_supply_counts_rows_from_before_the_other_stream_had_the_product(spark,
     assert_same_rows(products, [("p1", 4, 4, True), ("p2", None, 1, None)])
 
 
-def test_alerts_are_raised_resolved_and_withdrawn(spark, tmp_path):
+def test_alerts_are_raised_resolved_and_withdrawn(spark, tmp_path, table_age):
     def alert(client_id, resolved_on=None):
         return "o1", client_id, date(2024, 1, 2), resolved_on, "resolved" if resolved_on else "open"
 
@@ -175,3 +189,15 @@ def test_no_profile_line_stops_the_stream(spark, data_dir, tmp_path):
     profiles = profile_feed.read(spark, output, origin="line_id bigint")
     found = profiles.select("line_id", "image.metadata.*", "parse_error")
     assert_same_rows(found, brute_force.feed_pictures(feed))
+
+
+def test_a_stream_with_an_interval_keeps_watching(spark, tmp_path):
+    folder, output = deliver(tmp_path / "in", [order()]), f"{tmp_path}/out"
+    query = hourly_spending.start(stream_records(spark, folder, CLIENT_ORDERS), output, "1 second")
+    try:
+        query.processAllAvailable()
+        Path(deliver(tmp_path / "upload", [order()])).rename(tmp_path / "in" / "later")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert hourly_spending.read(spark, output).first().order_rows == 2

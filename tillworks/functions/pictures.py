@@ -15,25 +15,41 @@ _GAP = r"(?:\s++|#[^\n\x80-\xff]*+)"
 _TOKEN = r"[^\s#\x80-\xff]++"
 _HEADER = rf"^{_GAP}*+{_TOKEN}(?:{_GAP}++{_TOKEN}){{3}}"
 
+# Nearly all headers end within this many bytes. The others are read on, however long they are.
+_USUAL_HEADER_BYTES = 128
+
 
 def decode_base64(text: Column) -> Column:
     """Decode standard Base64, with optional padding and line breaks; null if it is anything else.
 
     Spark's decoder also skips spaces and tabs. Comparing lengths finds those far more cheaply than
-    matching every character against the alphabet.
+    matching every character against the alphabet, and only then need line breaks be taken out.
     """
 
     def strictly(encoded: Column) -> Column:
-        letters = F.octet_length(F.substring_index(encoded, "=", 1))
+        padding = F.when(encoded.endswith("=="), 2).when(encoded.endswith("="), 1).otherwise(0)
+        letters = F.octet_length(encoded) - padding
         decoded = F.try_to_binary(encoded, F.lit("base64"))
         return let(decoded, lambda data: F.when(F.ceil(F.length(data) / 0.75) == letters, data))
 
-    return let(F.replace(F.replace(text, F.lit("\n")), F.lit("\r")), strictly)
+    unwrapped = F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
+    return F.coalesce(strictly(text), let(unwrapped, strictly))
 
 
 def header_text(picture: Column) -> Column:
-    """Return a picture's bytes up to the end of its fourth token, as text; empty if it has none."""
-    return F.regexp_extract(F.decode(picture, "ISO-8859-1"), _HEADER, 0)
+    """Return a picture's bytes up to the end of its fourth token, as text; empty if it has none.
+
+    Pixels are not turned into text if the header is seen to end before them.
+    """
+
+    def search(data: Column) -> Column:
+        return F.regexp_extract(F.decode(data, "ISO-8859-1"), _HEADER, 0)
+
+    def finish(found: Column) -> Column:
+        has_ended = F.length(found).between(1, _USUAL_HEADER_BYTES - 1)
+        return F.when(has_ended, found).otherwise(search(picture))
+
+    return let(search(F.substring(picture, 1, _USUAL_HEADER_BYTES)), finish)
 
 
 def header_tokens(header: Column) -> Column:

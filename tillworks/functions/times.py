@@ -52,11 +52,6 @@ def months_before(time: Column, months: int) -> Column:
     return time - F.make_ym_interval(months=F.lit(months))
 
 
-def weekday_name(time: Column) -> Column:
-    """'Monday' to 'Sunday'."""
-    return F.get(F.lit(list(WEEKDAYS)), F.weekday(time))
-
-
 def week_start(time: Column) -> Column:
     """The Monday of a time's week."""
     return F.date_sub(time.cast("date"), F.weekday(time))

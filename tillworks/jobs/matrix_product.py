@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks import filesystem
 from tillworks.matrices import lines
-from tillworks.sinks.files import sorted_for_output, write_csv
+from tillworks.sinks.files import write_sorted
 from tillworks.workspace import cached
 
 # Readers of the output folder skip this one, as its name starts with an underscore.
@@ -35,8 +35,7 @@ def run(
             "right": lines.MatrixFile(right_lines, right_width or lines.usual_width(right_lines)),
         }
         product = lines.multiply(**factors).to_columns()
-        ordered = sorted_for_output(product, [F.asc("index")], single_file=not in_parts)
-        write_csv(ordered, output, header=False, mark_complete=False)
+        write_sorted(product, output, [F.asc("index")], "csv", in_parts=in_parts, mark_complete=False)
         for side, factor in factors.items():
             factor.bad_lines().write.text(f"{output}/{SET_ASIDE}/{side}")
     filesystem.mark_complete(spark, output)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks import filesystem
 from tillworks.operators.ranking import best_first
 from tillworks.plans.sales import product_ranking
-from tillworks.sinks.files import sorted_for_output, write_json
+from tillworks.sinks.files import write_sorted
 from tillworks.sources import schemas
 from tillworks.sources.files import ALL_SHARDS, FIRST_SHARDS, read_lines, read_records
 from tillworks.sources.json_lines import parse_lines
@@ -26,8 +26,7 @@ def run(
     """
     filesystem.claim(spark, output)
     ranking = product_ranking(read_records(spark, orders, schemas.CLIENT_ORDERS, pattern))
-    order = best_first("orders_count", "product_id")
-    write_json(sorted_for_output(ranking, order, single_file=not in_parts), output)
+    write_sorted(ranking, output, best_first("orders_count", "product_id"), "json", in_parts=in_parts)
 
 
 def preview(spark: SparkSession, feed: str, pattern: str = FIRST_SHARDS) -> DataFrame:
@@ -48,4 +47,4 @@ def preview(spark: SparkSession, feed: str, pattern: str = FIRST_SHARDS) -> Data
 def run_preview(spark: SparkSession, feed: str, output: str, *, pattern: str = FIRST_SHARDS) -> None:
     """Rank products from only the first shard of each delivery, as sorted JSON lines."""
     ranking = preview(spark, feed, pattern)
-    write_json(ranking.orderBy(*best_first("orders_count", "product_id")), output)
+    write_sorted(ranking, output, best_first("orders_count", "product_id"), "json", in_parts=True)

@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import to_amount
-from tillworks.functions.times import (
-    MONTHS,
-    WEEKDAYS,
-    month_label,
-    month_name,
-    month_number,
-    weekday_name,
-)
+from tillworks.functions.times import MONTHS, WEEKDAYS, month_label, month_number
 from tillworks.operators.ranking import best_first, top_k, top_k_per_group
 from tillworks.operators.skew import lookup_join
 from tillworks.plans.clients import client_groups
@@ -54,42 +47,35 @@ def calendar_boards(orders: DataFrame, k: int = 10) -> DataFrame:
     """All :data:`BOARDS`, with the years merged, from one scan and one aggregation.
 
     Returns ``board``, ``bucket``, ``place``, ``entity_id`` and the exact ``measure``: units, orders
-    that have an id, or cents.
+    that have an id, or cents. Until the end, boards and buckets go by number, which shuffles less.
     """
-    time = F.col("ordered_at")
-    groupings = [
-        F.struct(
-            F.lit(calendar).alias("calendar"), bucket.alias("bucket"), F.col(key).alias("entity_id")
-        )
-        for calendar, bucket, key in (
-            ("weekday", weekday_name(time), "product_id"),
-            ("month", month_name(time), "client_id"),
-        )
-    ]
+    time, bucket = F.col("ordered_at"), F.col("bucket")
+    bucket_names = [*WEEKDAYS, *MONTHS]
+    weekday, month = F.weekday(time), F.month(time) - 1 + len(WEEKDAYS)
+    both_calendars = F.stack(F.lit(2), weekday, "product_id", month, "client_id")
     totals = (
         dated_orders(orders)
-        .select(F.inline(F.array(*groupings)), "id", "quantity", "cents")
-        .groupBy("calendar", "bucket", "entity_id")
+        .select(both_calendars.alias("bucket", "entity_id"), "id", "quantity", "cents")
+        .groupBy("bucket", "entity_id")
         .agg(
             F.sum("quantity").alias("total_items"),
             F.count("id").alias("total_orders"),
             F.sum("cents").alias("total_spent"),
         )
     )
-
-    def entries(calendar: str) -> Column:
-        return F.array(
-            *(
-                F.struct(F.lit(board.name).alias("board"), F.col(board.measure).alias("measure"))
-                for board in BOARDS
-                if board.calendar == calendar
-            )
-        )
-
-    on_boards = F.when(F.col("calendar") == "month", entries("month")).otherwise(entries("weekday"))
-    contenders = totals.select("bucket", "entity_id", F.inline(on_boards))
+    measures = F.posexplode(F.array(*(board.measure for board in BOARDS))).alias("board", "measure")
+    is_monthly_board = F.get(F.lit([board.buckets == MONTHS for board in BOARDS]), "board")
+    contenders = totals.select("bucket", "entity_id", measures).where(
+        is_monthly_board == (bucket >= len(WEEKDAYS))
+    )
     leaders = top_k_per_group(contenders, ["bucket", "board"], best_first("measure", "entity_id"), k)
-    return leaders.select("board", "bucket", "place", "entity_id", "measure")
+    return leaders.select(
+        F.get(F.lit([board.name for board in BOARDS]), "board").alias("board"),
+        F.get(F.lit(bucket_names), bucket).alias("bucket"),
+        "place",
+        "entity_id",
+        "measure",
+    )
 
 
 def calendar_top_ten(orders: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Report files. Every writer refuses an existing path unless it is told to overwrite."""
 
 from collections.abc import Iterable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -15,16 +16,6 @@ BUCKET = "bucket"
 _UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
-def sorted_for_output(rows: DataFrame, order: Sequence[Column], single_file: bool) -> DataFrame:
-    """Sort rows for one of the writers below, as ordered parts or as one file.
-
-    One file needs one writing task. The rows are computed and sorted in parallel first, so that
-    this task only streams the finished ranges through, one after another.
-    """
-    ordered = rows.orderBy(*order)
-    return checkpoint(ordered).coalesce(1) if single_file else ordered
-
-
 def write_csv(
     rows: DataFrame,
     path: str,
@@ -75,6 +66,35 @@ def write_json(rows: DataFrame, path: str, *, overwrite: bool = False) -> None:
     rows.write.json(path)
 
 
+def write_sorted(
+    rows: DataFrame,
+    path: str,
+    order: Sequence[Column],
+    file_format: Literal["json", "csv"],
+    *,
+    in_parts: bool = False,
+    mark_complete: bool = True,
+) -> None:
+    """Write sorted JSON lines or headerless CSV, as one file or as parts in the order of their names.
+
+    One file needs one writing task. The rows are computed, sorted and turned into text in parallel
+    first, so that this task only copies the finished lines, one range after another.
+    """
+    spark = rows.sparkSession
+    filesystem.claim(spark, path)
+    to_line, dialect = (F.to_csv, CSV_DIALECT) if file_format == "csv" else (F.to_json, {})
+    ordered = rows.orderBy(*order)
+    if in_parts:
+        ordered.write.options(**dialect, **_UNMARKED).save(path, file_format)
+    else:
+        lines = checkpoint(ordered.select(to_line(F.struct("*"), dialect)))
+        lines.coalesce(1).write.options(**_UNMARKED).text(path)
+        (name,) = filesystem.list_names(spark, path)
+        filesystem.move(spark, f"{path}/{name}", f"{path}/part-00000.{file_format}")
+    if mark_complete:
+        filesystem.mark_complete(spark, path)
+
+
 def write_parquet(
     rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), overwrite: bool = False
 ) -> None:

@@ -141,7 +141,9 @@ class Load(Store):
         self._write(table, rows, self._version + _WHOLE)
 
     def commit(self) -> None:
-        """Show readers everything that this load has written."""
+        """Show readers everything that this load has written, unless another one has overtaken it."""
+        if len(filesystem.list_names(self.spark, f"{self.root}/_loads")) >= len(self._load_ids):
+            raise RuntimeError(f"{self.root} took another load while {self.id} ran; run it again")
         marker = f"{self._version}.{quote(self.id, safe='')}"
         filesystem.create_marker(self.spark, f"{self.root}/_loads/{marker}")
 

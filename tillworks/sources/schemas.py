@@ -1,4 +1,8 @@
-"""Declared schemas of the shop's inputs. Declaring them saves a pass over the files."""
+"""Declared schemas of the shop's inputs. Declaring them saves a pass over the files.
+
+Any value may be missing, except ``delivered_on``: the day on which a row's file arrived. Loads and
+streams go by it to tell which version of a row is the later one.
+"""
 
 CLIENT_ORDERS = (
     "id string, client_id string, product_id string, quantity bigint, total double, "
