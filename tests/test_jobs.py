@@ -119,10 +119,12 @@ def test_unit_reports_refuse_a_complete_attempt(spark, tmp_path):
         unit_reports.run(spark, *arguments)
 
 
-def test_partition_study_accounts_for_every_row(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("move_rows", [False, True])
+def test_partition_study_accounts_for_every_row(spark, odd_dir, tmp_path, move_rows):
     sold, bought = records(odd_dir, "client_orders"), records(odd_dir, "stock_orders")
     folders = deliver(tmp_path / "orders", sold), deliver(tmp_path / "stock", bought)
-    attempt = partition_study.run(spark, *folders, f"{tmp_path}/out", 1, file_counts=[2, 8])
+    output = f"{tmp_path}/out"
+    attempt = partition_study.run(spark, *folders, output, 1, file_counts=[2, 8], move_rows=move_rows)
     summary = read_csv(spark, attempt.path("summary"), partition_study.SUMMARY).collect()
     layouts, writes = {row.study: row for row in summary[:5]}, summary[5:]
 

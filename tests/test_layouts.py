@@ -60,6 +60,17 @@ def test_empty_partitions_have_size_zero(spark):
     assert_same_rows(sizes.partition_sizes(one_key, 15), [(200,), *[(0,)] * 14])
 
 
+@pytest.mark.parametrize("pieces", [1, 2, 5, 8, 200])
+def test_distinct_keys_fill_their_ranges_evenly(spark, pieces):
+    assert_same_rows(sizes.range_sizes(spark.range(400), ["id"], pieces), [(400 // pieces,)] * pieces)
+
+
+@pytest.mark.parametrize("move_rows", [False, True])
+def test_a_range_never_splits_a_key(spark, move_rows):
+    rows = spark.range(40).select(F.when(F.col("id") >= 30, F.col("id")).alias("key"))
+    assert_same_rows(sizes.range_sizes(rows, ["key"], 2, move_rows), [(30,), (10,)])
+
+
 @pytest.mark.parametrize(
     ("medians", "wanted"), [({2: 300, 8: 105, 16: 100}, 8), ({2: 300, 8: 120, 16: 100}, 16)]
 )

@@ -5,8 +5,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import filesystem
-from tillworks.layouts.ranges import with_month
-from tillworks.layouts.sizes import file_sizes, partition_sizes
+from tillworks.layouts.ranges import PRODUCT_MONTH, with_month
+from tillworks.layouts.sizes import file_sizes, partition_sizes, range_sizes
 from tillworks.layouts.write_times import timed_write
 from tillworks.sinks.attempts import Attempt, IfExists
 from tillworks.sources import schemas
@@ -29,13 +29,15 @@ def run(
     attempt: int,
     *,
     file_counts: Sequence[int] = FILE_COUNTS,
+    move_rows: bool = False,
     pattern: str = ALL_SHARDS,
     overwrite: bool = False,
 ) -> Attempt:
     """List the orders' partition sizes under five layouts, and time writing the stock orders.
 
-    The rows are really moved, since how Spark spreads them is what is being studied; but only their
-    keys travel. The report ``summary`` has a row for each layout and write, with its duration.
+    Key ranges are sized without a shuffle, so the skew that they reveal does not slow the study.
+    ``move_rows`` really partitions the keys by range. The report ``summary`` has a row for each layout
+    and write, with the write's duration.
     """
     if_exists = IfExists.OVERWRITE if overwrite else IfExists.REFUSE
     sold = with_month(read_records(spark, orders, schemas.CLIENT_ORDERS, pattern))
@@ -44,8 +46,8 @@ def run(
     with Attempt(spark, output, attempt, if_exists) as reports:
         # A cache keeps the partitions as they were read, which is the first layout.
         with cached(sold.select("id", "client_id", "product_id", "month")) as keys:
-            for study, asked, layout in _layouts(keys):
-                sizes = _descending(partition_sizes(layout, asked or keys.rdd.getNumPartitions()))
+            for study, asked, counted in _layouts(keys, move_rows):
+                sizes = _descending(counted)
                 listing = small_table(spark, zip(sizes), "partition_size bigint")
                 reports.write(study, listing.coalesce(1))
                 summary.append((study, asked, *_figures(sizes), None))
@@ -58,12 +60,13 @@ def run(
     return reports
 
 
-def _layouts(keys: DataFrame) -> Iterator[tuple[str, int | None, DataFrame]]:
-    yield "default", None, keys
-    yield "id_range_200", 200, keys.repartitionByRange(200, "id")
-    yield "even_15", 15, keys.repartition(15)
-    yield "client_range_15", 15, keys.repartitionByRange(15, "client_id")
-    yield "product_month_range_15", 15, keys.repartitionByRange(15, "product_id", "month")
+def _layouts(keys: DataFrame, move_rows: bool) -> Iterator[tuple[str, int | None, DataFrame]]:
+    """Each layout's name, the number of partitions asked for, and their sizes."""
+    yield "default", None, partition_sizes(keys, keys.rdd.getNumPartitions())
+    yield "id_range_200", 200, range_sizes(keys, ["id"], 200, move_rows)
+    yield "even_15", 15, partition_sizes(keys.repartition(15), 15)
+    yield "client_range_15", 15, range_sizes(keys, ["client_id"], 15, move_rows)
+    yield "product_month_range_15", 15, range_sizes(keys, PRODUCT_MONTH, 15, move_rows)
 
 
 def _descending(sizes: DataFrame) -> list[int]:

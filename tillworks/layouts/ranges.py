@@ -1,13 +1,43 @@
-"""Orders stored in ordered ranges of product and month."""
+"""Ordered ranges of a key, and the orders stored in such ranges of product and month."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillworks.functions.times import month_name, parse_time
 from tillworks.operators.sketches import range_cuts
 from tillworks.sinks.files import write_parquet
 
-KEY = ("product_id", "month")
+PRODUCT_MONTH = ("product_id", "month")
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """``pieces`` ranges of a key, with a constant array of their inclusive upper ``bounds``."""
+
+    key: Sequence[str]
+    pieces: int
+    bounds: Column
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: Sequence[str], pieces: int) -> "KeyRanges":
+        """Cut ranges that hold about equally many of the rows, as far as no key is split."""
+        cuts = sorted(range_cuts(rows, F.struct(*key), pieces).collect())
+        bounds = F.array(*(F.struct(*map(F.lit, cut.bound)) for cut in cuts))
+        return cls(key, pieces, bounds.cast(ArrayType(rows.select(*key).schema.toNullable())))
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add each row's range as ``piece``, counted from 0, by bisection. No row is moved."""
+        piece = F.col("piece")
+        rows = rows.withColumn("piece", F.lit(0))
+        for power in reversed(range((self.pieces - 1).bit_length())):
+            further = piece + 2**power
+            is_past = F.struct(*self.key) > F.get(self.bounds, further - 1)
+            rows = rows.withColumn("piece", F.when(is_past, further).otherwise(piece))
+        return rows
 
 
 def with_month(orders: DataFrame) -> DataFrame:
@@ -22,24 +52,14 @@ def write_product_month_ranges(orders: DataFrame, output: str, pieces: int = 15)
     key. Files are ranged and sorted too, so their statistics lead a reader to a product's few.
     """
     rows = with_month(orders)
-    bounds = [cut.bound for cut in sorted(range_cuts(rows, F.struct(*KEY), pieces).collect())]
+    ranges = KeyRanges.find(rows, PRODUCT_MONTH, pieces)
     spread = F.xxhash64(F.spark_partition_id(), "id", "ordered_at")
-    ranged = rows.withColumn("_spread", spread).repartitionByRange(*KEY, "_spread").drop("_spread")
-    placed = ranged.withColumn("piece", _piece(bounds)).sortWithinPartitions("piece", *KEY)
+    moved = rows.withColumn("_spread", spread).repartitionByRange(*PRODUCT_MONTH, "_spread")
+    placed = ranges.number(moved.drop("_spread")).sortWithinPartitions("piece", *PRODUCT_MONTH)
     write_parquet(placed, output, partition_by=["piece"])
 
 
-def _piece(bounds: list[Row], first: int = 0) -> Column:
-    """Count the ascending ``bounds`` that a row's key exceeds, by bisection."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    bound = F.struct(*(F.lit(part).cast("string") for part in bounds[middle]))
-    lower, upper = _piece(bounds[:middle], first), _piece(bounds[middle + 1 :], first + middle + 1)
-    return F.when(F.struct(*KEY) > bound, upper).otherwise(lower)
-
-
 def keys_per_piece(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of each key in each written piece."""
     stored = spark.read.schema("product_id string, month string, piece int").parquet(folder)
-    return stored.groupBy(*KEY, "piece").agg(F.count("*").alias("row_count"))
+    return stored.groupBy(*PRODUCT_MONTH, "piece").agg(F.count("*").alias("row_count"))
