@@ -1,57 +1,20 @@
-"""The independent blocks of a sparse matrix: the connected components of its cells.
-
-They are found by randomised contraction (Bögeholz, Brand and Todor, 2020). In each step, every index
-joins whichever of itself and its neighbours has the lowest hash. That shrinks chains and hubs alike
-by a constant factor, so the steps grow with the logarithm of a block's size, not with its length.
-"""
+"""The independent blocks of a sparse matrix: the connected components of its cells."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.matrices.sparse import indices
-from tillworks.operators.skew import MIN_HOT_ROWS, HotKeys, lookup_join
-from tillworks.workspace import checkpoint, scratch_folder
+from tillworks.operators.components import connected_components
+from tillworks.operators.skew import lookup_join
+from tillworks.workspace import checkpoint
 
 
 def independent_blocks(cells: DataFrame) -> DataFrame:
     """Give each ``index`` its block's smallest index as ``block_id``, and the ``block_size``."""
     cells = checkpoint(cells.select("row_index", "col_index"))
-    with scratch_folder(cells.sparkSession, "blocks") as folder:
-        linked = indices(cells).join(_labels(cells.toDF("a", "b"), folder, step=0), "index", "left")
-        members = checkpoint(linked.withColumn("label", F.coalesce("label", "index")))
+    linked = indices(cells).join(connected_components(cells).toDF("index", "label"), "index", "left")
+    members = checkpoint(linked.withColumn("label", F.coalesce("label", "index")))
     blocks = members.groupBy("label").agg(
         F.min("index").alias("block_id"), F.count("*").alias("block_size")
     )
     return lookup_join(members, blocks, "label").drop("label")
-
-
-def _labels(links: DataFrame, folder: str, step: int) -> DataFrame:
-    """Give each linked ``index`` one member of its block as its ``label``."""
-    links = _stored(links, f"{folder}/links-{step}")
-    link_count = links.count()
-    if link_count == 0:
-        return links.toDF("index", "label")
-
-    lower = F.expr(f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b)")
-    ends = links.select(F.explode(F.array("a", "b")).alias("index"), lower.alias("label"))
-    lowest = F.min_by("label", F.xxhash64(F.lit(step), "label"))
-    leaders = checkpoint(ends.groupBy("index").agg(lowest.alias("label")))
-    # Only an index with many links can be hot, whether as either end or as a leader.
-    salts = HotKeys.find(ends, "index").salts if link_count >= MIN_HOT_ROWS else {}
-
-    def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-        joined = HotKeys(column, salts).join(rows, labels.toDF(column, "new"), "left")
-        return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
-
-    merged = relabel(relabel(links, "a", leaders), "b", leaders)
-    return relabel(leaders, "label", _labels(merged, folder, step + 1))
-
-
-def _stored(links: DataFrame, path: str) -> DataFrame:
-    """Write each link between two different indices once.
-
-    A written table has a known size. A checkpoint would hand on estimates that grow at each join.
-    """
-    distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    distinct.write.parquet(path)
-    return links.sparkSession.read.schema(distinct.schema).parquet(path)

@@ -52,6 +52,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` now, as a Parquet table in the shared folder that goes when Spark ends.
+
+    Unlike a checkpoint, the table is read column by column and has a known size. Spark therefore
+    broadcasts it only if it is small, and can split a hot key in a join with it.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.parquet(folder)
+    system, location = hadoop_path(spark, folder)
+    system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside a ``with`` block."""
