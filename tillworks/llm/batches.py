@@ -36,8 +36,11 @@ def map_texts(
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut rows into runs of about ``SLICE_BYTES`` of text. No text is cut, however long it is."""
-    _, bounds = flatten(texts)
+    """Cut texts, or lists of their 32-bit ids, into runs of about ``SLICE_BYTES``. No text is cut."""
+    if pa.types.is_list(texts.type):
+        bounds = 4 * texts.offsets.to_numpy().astype(np.int64)
+    else:
+        _, bounds = flatten(texts)
     firsts = np.flatnonzero(np.diff(bounds[:-1] // SLICE_BYTES, prepend=-1))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 

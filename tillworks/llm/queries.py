@@ -4,11 +4,14 @@ Each query takes ``(spark, data_dir)``. The folder holds ``documents.parquet``,
 ``benchmark.parquet``, ``embeddings.parquet`` and ``pages.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import decontamination, packing, sharding, simhash
+from tillworks.llm import decontamination, packing, secret_scan, sharding, simhash, toxicity
 from tillworks.llm.batches import whole_text
+from tillworks.llm.embedding_dedup import embedding_groups
+from tillworks.llm.html_text import extract_text
+from tillworks.llm.piece_sampling import encode_pieces
 from tillworks.llm.token_counts import count_tokens
 from tillworks.llm.tokenizer import vocabulary_path
 from tillworks.sources.files import read_parquet_table
@@ -27,6 +30,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_table(spark, data_dir, "documents")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept from the models, to test them on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as packed matrices of token ids, and return the written sequences."""
     output = output or new_folder(spark, "packed")
@@ -35,6 +43,27 @@ def packed_sequences(spark: SparkSession, data_dir: str, output: str | None = No
     return packing.read_packed(spark, output)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, how many of each known shape, and the costliest to guess."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda secret: secret.kind == kind)).cast("bigint")
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end))
+        return F.array_join(spans, ",")
+
+    shapes = ["assign", "access", "hex"]
+    by_shape = F.filter("secrets", lambda secret: secret.kind.isin(shapes))
+    return secret_scan.find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in shapes),
+        F.sha2(listed(by_shape), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.array_max("secrets.bits").alias("max_guess_bits"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     items = read_parquet_table(spark, data_dir, "benchmark")
@@ -57,6 +86,29 @@ def token_counts(spark: SparkSession, data_dir: str, output: str | None = None)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by models that have not seen the held-out labels."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.fit(docs, read_parquet_table(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted, "log_ratio")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one to keep."""
+    return embedding_groups(read_parquet_table(spark, data_dir, "embeddings"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled SentencePiece encoding of each document, checked by decoding it."""
+    return encode_pieces(_documents(spark, data_dir), vocabulary_path(PIECE_VOCABULARY))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's title and laid-out visible text."""
+    return extract_text(read_parquet_table(spark, data_dir, "pages"))
+
+
 def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal row counts and equal mixtures of sources."""
     content = whole_text().cast("binary")
