@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 
 # Classes of elements, as the HTML standard and its default style sheet have them.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -22,7 +23,7 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 LISTS = {"dir", "menu", "ol", "ul"}
 CELLS = {"td", "th"}
 ROW_GROUPS = {"tbody", "tfoot", "thead"}
-TABLE_PARTS = {"caption", "col", "colgroup", "tr", *ROW_GROUPS, *CELLS}
+TABLE_PARTS = {"caption", "tr", *ROW_GROUPS, *CELLS}
 PARAGRAPH_ENDERS = HEADINGS | LISTS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure"
     " footer form header hgroup hr li main nav p pre search section summary table xmp".split()
@@ -33,22 +34,25 @@ INPUTS_WITHOUT_TEXT = set("checkbox color file hidden image password radio range
 # Deeper elements lose their own box, as in browsers. Their text and line breaks stay.
 MAX_DEPTH = 100
 
+# All that belongs in the head is hidden by its own tag, and anything else starts the body.
+_WITHOUT_EFFECT = {"html", "head", "body", "colgroup"}
+
 _SCOPE = {"button", "caption", "object", "table", "template", *CELLS}
 _TABLE_SCOPE = {"table", "template"}
 _TABLE_FRAME = {"table", "tr", *ROW_GROUPS}
-_TABLE_SECTIONS = {"caption", "colgroup", *ROW_GROUPS}
+_TABLE_SECTIONS = {"caption", *ROW_GROUPS}
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look.
 _IMPLIED_ENDS = {
     "li": ({"li"}, _SCOPE | LISTS),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"optgroup"}, {"select"}),
-    "tr": ({"tr", "caption", "colgroup"}, _TABLE_SCOPE),
+    "tr": ({"tr", "caption"}, _TABLE_SCOPE),
     "a": ({"a"}, BLOCKS),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _SCOPE | {"dl"})),
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, {"ruby"})),
     **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS)),
-    **dict.fromkeys(CELLS, (CELLS | {"caption", "colgroup"}, _TABLE_SCOPE)),
+    **dict.fromkeys(CELLS, (CELLS | {"caption"}, _TABLE_SCOPE)),
     **dict.fromkeys(_TABLE_SECTIONS, (_TABLE_SECTIONS, _TABLE_SCOPE)),
 }
 
@@ -93,7 +97,8 @@ def parse(html: str) -> tuple[str | None, Element]:
             builder.start(tag, _attributes(attributes), closes_itself=attributes.endswith("/"))
         if text:
             builder.text(text.removeprefix("\n") if tag in ("pre", "textarea") else text)
-    title = next((text for tag, _, text in tokens if tag == "title"), None)
+    before_drawings = takewhile(lambda token: token[0] != "svg", tokens)
+    title = next((text for tag, _, text in before_drawings if tag == "title"), None)
     return title and " ".join(title.split()), builder.body
 
 
@@ -102,7 +107,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     tag, attributes, start = "", "", 0
     while True:
         text_end = start
-        if tag in RAW_TEXT:
+        if tag in RAW_TEXT and not attributes.endswith("/"):
             closing = _RAW_TEXT_ENDS[tag].search(html, start)
             text_end = closing.start() if closing else len(html)
         markup = _MARKUP.search(html, text_end)
@@ -157,7 +162,7 @@ class _TreeBuilder:
 
     def start(self, tag: str, attributes: dict[str, str], closes_itself: bool = False) -> None:
         """Open an element, after ending and starting those that it implies."""
-        if tag in ("html", "head", "body") or (tag in TABLE_PARTS and not self._strays):
+        if tag in _WITHOUT_EFFECT or (tag in TABLE_PARTS and not self._strays):
             return
         if tag in PARAGRAPH_ENDERS:
             self._close({"p"}, _SCOPE)
@@ -173,7 +178,8 @@ class _TreeBuilder:
         self._push(self._styled(tag, attributes))
         if tag == "input" and attributes.get("type", "").lower() not in INPUTS_WITHOUT_TEXT:
             self.text(f" {attributes.get('value', '')} ")
-        if tag in VOID or (closes_itself and (self._open_tags["svg"] or self._open_tags["math"])):
+        may_close_itself = tag in RAW_TEXT or self._open_tags["svg"] or self._open_tags["math"]
+        if tag in VOID or (closes_itself and may_close_itself):
             self._pop()
 
     def end(self, tag: str) -> None:

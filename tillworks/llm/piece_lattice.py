@@ -4,8 +4,8 @@ Forward filtering sums the weights of all spellings up to each position. Backwar
 from the end, and draws each piece in proportion to the weight that reaches it. That is an exact draw
 from the distribution over whole spellings.
 
-No piece reaches across two bytes that stand together in no piece. Texts are cut there into short
-runs, and a slice of texts shares one lattice for each distinct run.
+No piece reaches across two characters whose adjoining bytes stand together in no piece. Texts are cut
+there into short runs, and a slice of texts shares one lattice for each distinct run.
 """
 
 from functools import cached_property
@@ -66,7 +66,7 @@ class Pieces:
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self._lengths = np.array(list(map(len, surfaces)))
         self._is_character = np.array([len(texts.get(piece, "")) == 1 for piece in ids])
-        self._is_inner_pair = np.zeros(1 << 16, bool)
+        self._is_inner_pair = _continues_character(np.arange(1 << 16))
         self._is_inner_pair[[a << 8 | b for text in spelled.values() for a, b in pairwise(text)]] = True
         self._trie_steps, self._piece_at = _suffix_trie(spelled)
 
@@ -156,7 +156,7 @@ class Pieces:
                 break
         end, piece = np.concatenate(ends), np.concatenate(pieces)
 
-        character = np.cumsum(data & 0xC0 != 0x80)[last_byte]
+        character = np.cumsum(~_continues_character(data))[last_byte]
         is_piece = np.zeros(len(data) + 1, bool)
         is_piece[character[end[self._is_character[piece]]]] = True
         fallback = np.flatnonzero(~is_piece[character])
@@ -166,6 +166,10 @@ class Pieces:
         return end[in_order], piece[in_order]
 
 
+def _continues_character(byte: np.ndarray) -> np.ndarray:
+    return byte & 0xC0 == 0x80
+
+
 def _log_probabilities(scores: np.ndarray, ranked: list[int]) -> np.ndarray:
     if (scores != scores.round()).any():
         return scores
