@@ -1,33 +1,41 @@
-"""Exact money. Amounts are whole cents in 64-bit integers, so no sum depends on row order."""
+"""Exact money. Amounts are whole cents in decimals, so no sum overflows or depends on row order."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CENTS = "decimal(38,0)"
+
 # Below this amount a double tells every cent apart, with room to spare.
 _EXACT_IN_DOUBLE = 1e12
 
+# From this amount on, the 38 digits would leave too little room for sums and quotients.
+_TOO_LARGE = 1e28
+
 
 def to_cents(amount: Column) -> Column:
-    """Round a double half-up to cents; null for NaN, infinity and absurd amounts from 10^16 on.
+    """Round a double half-up to cents; null for NaN and infinity, and an error from 10^28 on.
 
-    Nearly all amounts are whole cents already. They skip the decimal cast, which goes through text
-    and is several times slower.
+    Nearly all amounts are whole cents already. They skip the cast from double to decimal, which goes
+    through text and is several times slower.
     """
-    scaled = F.rint(amount * 100)
-    is_whole_cents = (F.abs(amount) < _EXACT_IN_DOUBLE) & (scaled / 100 == amount)
-    rounded = amount.try_cast("decimal(18,2)") * 100
-    return F.when(is_whole_cents, scaled.cast("bigint")).otherwise(rounded.cast("bigint"))
+    size, scaled = F.abs(amount), F.rint(amount * 100)
+    refusal = F.format_string("the amount %s is too large to be counted in cents", amount)
+    return (
+        F.when((size < _EXACT_IN_DOUBLE) & (scaled / 100 == amount), scaled.cast("bigint").cast(CENTS))
+        .when(size < _TOO_LARGE, (amount.cast("decimal(30,2)") * 100).cast(CENTS))
+        .when(size < float("inf"), F.raise_error(refusal))
+    )
 
 
 def to_amount(cents: Column) -> Column:
-    """Turn cents back into a double, for output."""
-    return cents / 100
+    """Turn cents back into the nearest double, for output."""
+    return (cents / 100).cast("double")
 
 
 def divide_half_even(dividend: Column, divisor: Column) -> Column:
-    """Divide two integers exactly, rounding half to even; null if the divisor is 0."""
-    divisor = F.when(divisor != 0, divisor)
-    truncated = F.call_function("div", dividend, divisor)
+    """Divide two whole numbers exactly, rounding half to even; null if the divisor is 0."""
+    dividend, divisor = dividend.cast(CENTS), F.when(divisor != 0, divisor).cast(CENTS)
+    truncated = ((dividend - dividend % divisor) / divisor).cast(CENTS)
     remainder = F.abs(dividend % divisor)
     missing = F.abs(divisor) - remainder
     away_from_zero = (remainder > missing) | ((remainder == missing) & (truncated % 2 != 0))
@@ -37,4 +45,4 @@ def divide_half_even(dividend: Column, divisor: Column) -> Column:
 
 def discounted(cents: Column, percent: int) -> Column:
     """Take a whole percentage off a price, rounding half to even."""
-    return divide_half_even(cents.cast("decimal(20,0)") * (100 - percent), F.lit(100))
+    return divide_half_even(cents.cast(CENTS) * (100 - percent), F.lit(100))

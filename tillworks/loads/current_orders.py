@@ -3,28 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import to_amount
-from tillworks.plans.orders import with_cents
+from tillworks.functions.money import CENTS, to_amount
+from tillworks.plans.orders import PRECEDENCE, with_cents
 from tillworks.sinks.store import Load, Store, Table, apply_load
 from tillworks.sources import schemas
 from tillworks.workspace import columnar_copy
 
 ORDERS = Table(
     "orders",
-    "id string, client_id string, product_id string, quantity bigint, cents bigint, "
+    f"id string, client_id string, product_id string, quantity bigint, cents {CENTS}, "
     "ordered_at string, delivered_on date",
     key=("id",),
 )
 TOTALS = Table(
     "product_totals",
-    "product_id string, order_count bigint, units bigint, cents bigint",
+    f"product_id string, order_count bigint, units bigint, cents {CENTS}",
     key=("product_id",),
 )
 WITHOUT_ID = Table("without_id", schemas.CLIENT_ORDERS)
 
-# Of the rows with one id, the greatest by these columns is current. Null is lowest.
-_PRECEDENCE = ("delivered_on", "quantity", "cents", "product_id", "client_id", "ordered_at")
-
 
 def add_load(orders: DataFrame, root: str, load_id: str) -> bool:
     """Merge a delivery into the orders and totals; return False if it is there already.
@@ -43,7 +40,7 @@ def read_product_totals(spark: SparkSession, root: str) -> DataFrame:
 def _update(load: Load, orders: DataFrame) -> None:
     load.add(WITHOUT_ID, orders.where(F.isnull("id")))
     arrived = with_cents(orders.dropna(subset="id"))
-    content = F.struct(*_PRECEDENCE)
+    content = F.struct(*PRECEDENCE)
     newest = arrived.groupBy("id").agg(F.max(content).alias("new"))
     stored = load.read(ORDERS, matching=newest.select("id")).select("id", content.alias("old"))
     is_change = F.isnull("old") | (F.col("new") > F.col("old"))

@@ -28,7 +28,7 @@ def fifo_gross_margin(orders: DataFrame, stock: DataFrame) -> DataFrame:
     in_use = lots.withColumn("units_so_far", F.col("units_before"))
     months = as_of_join(_cumulated(orders, month), in_use, ["product_id"], "units_so_far")
     taken = F.least(F.col("units_so_far") - F.col("units_before"), "lot_units")
-    taken_cents = divide_half_even(taken.cast("decimal(19,0)") * F.col("lot_cents"), F.col("lot_units"))
+    taken_cents = divide_half_even(taken * F.col("lot_cents"), F.col("lot_units"))
 
     def in_month(so_far: Column) -> Column:
         before = F.lag(so_far).over(Window.partitionBy("product_id").orderBy("units_so_far"))

@@ -32,7 +32,8 @@ class Board(NamedTuple):
 
     def figure(self, measure: Column) -> Column:
         """Show a measure of :func:`calendar_boards` under its own name, money as an amount."""
-        return (to_amount(measure) if self.measure == _MONEY else measure).alias(self.measure)
+        shown = to_amount(measure) if self.measure == _MONEY else measure.cast("bigint")
+        return shown.alias(self.measure)
 
 
 BOARDS = (

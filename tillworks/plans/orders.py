@@ -7,6 +7,9 @@ from tillworks.functions.evaluation import once
 from tillworks.functions.money import divide_half_even, to_cents
 from tillworks.functions.times import months_before, parse_time, time_text
 
+# Of the rows with one id, the greatest by these columns is current. Null is lowest.
+PRECEDENCE = ("delivered_on", "quantity", "cents", "product_id", "client_id", "ordered_at")
+
 
 def with_cents(orders: DataFrame) -> DataFrame:
     """Add ``cents``, the exact form of ``total``."""

@@ -47,7 +47,7 @@ def price_drop_weeks(orders: DataFrame, min_drop_percent: int = 5) -> DataFrame:
         )
     )
     usual = lower_median(prices, ["product_id"], "unit_cents", weight=F.col("rows"))
-    drop = (F.col("median") - F.col("unit_cents")).cast("decimal(20,0)")
+    drop = F.col("median") - F.col("unit_cents")
     is_low = drop * 100 >= F.col("median") * min_drop_percent
     weeks = (
         lookup_join(prices, usual, "product_id")
@@ -82,8 +82,8 @@ def discount_response_fit(
         .agg(
             F.count("*").alias("order_rows"),
             F.regr_slope(F.log("quantity"), F.log("unit_cents")).alias("slope"),
-            F.min("unit_cents").cast("decimal(20,0)").alias("lowest"),
-            F.max("unit_cents").cast("decimal(20,0)").alias("highest"),
+            F.min("unit_cents").alias("lowest"),
+            F.max("unit_cents").alias("highest"),
         )
     )
     prices_vary = F.col("highest") * 100 >= F.col("lowest") * (100 + min_spread_percent)

@@ -1,7 +1,7 @@
 -- Client orders with exact cents, and their time if it is usable.
 SELECT
     *,
-    try_cast(try_cast(total::VARCHAR AS DECIMAL(18, 2))::DECIMAL(24, 2) * 100 AS BIGINT) AS cents,
+    (try_cast(total::VARCHAR AS DECIMAL(30, 2)) * 100)::HUGEINT AS cents,
     CASE
         WHEN regexp_full_match(ordered_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:\d\d){2}(\.\d{1,6})?')
             AND ordered_at >= '0001'

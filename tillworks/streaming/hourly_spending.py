@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.functions.money import CENTS
 from tillworks.functions.times import hour_start, parse_time
 from tillworks.plans.orders import with_cents
 from tillworks.plans.sales import spending_figures, spending_sums
@@ -14,8 +15,8 @@ from tillworks.workspace import cached
 
 HOURS = Table(
     "hours",
-    "hour_start timestamp_ntz, order_rows bigint, priced_rows bigint, cents bigint, "
-    "min_cents bigint, max_cents bigint",
+    f"hour_start timestamp_ntz, order_rows bigint, priced_rows bigint, cents {CENTS}, "
+    f"min_cents {CENTS}, max_cents {CENTS}",
     key=("hour_start",),
 )
 WITHOUT_TIME = Table("without_time", schemas.CLIENT_ORDERS)

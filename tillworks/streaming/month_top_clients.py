@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.money import to_amount
+from tillworks.functions.money import CENTS, to_amount
 from tillworks.functions.times import month_name
 from tillworks.operators.ranking import best_first, top_k_per_group
 from tillworks.plans.orders import dated_orders
@@ -16,8 +16,8 @@ from tillworks.sinks.store import Load, Store, Table
 from tillworks.streaming.runner import into_store
 from tillworks.workspace import cached
 
-SUMS = Table("sums", "month string, client_id string, cents bigint", key=("month", "client_id"))
-BOARD = Table("board", "month string, place int, client_id string, total_spent double, cents bigint")
+SUMS = Table("sums", f"month string, client_id string, cents {CENTS}", key=("month", "client_id"))
+BOARD = Table("board", f"month string, place int, client_id string, total_spent double, cents {CENTS}")
 BOARD_LENGTH = 10
 
 
