@@ -32,6 +32,16 @@ def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
     return groups
 
 
+def null_lowest(*values) -> list[tuple]:
+    return [(value is not None, value) for value in values]
+
+
+def total_of(values: Iterable) -> int | None:
+    """A sum that skips nulls, and is null without values."""
+    present = [value for value in values if value is not None]
+    return sum(present) if present else None
+
+
 def time_of(text: str | None) -> datetime | None:
     if not re.fullmatch(r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?", text or "", re.A):
         return None
@@ -60,7 +70,7 @@ def month_of(row: dict) -> int:
 class Picture(NamedTuple):
     error: str | None
     header: tuple = (None, None, None, None)
-    payload_bytes: int | None = None
+    payload: bytes = b""
 
 
 def picture_of(data: str | None) -> Picture:
@@ -79,7 +89,7 @@ def picture_of(data: str | None) -> Picture:
     magic, *numbers = (token[0].decode() for token in tokens)
     if not all(re.fullmatch(r"[+-]?\d+", number) and fits(int(number), int) for number in numbers):
         return Picture("bad_number")
-    return Picture(None, (magic, *map(int, numbers)), max(len(content) - tokens[3].end() - 1, 0))
+    return Picture(None, (magic, *map(int, numbers)), content[tokens[3].end() + 1 :])
 
 
 def object_of(line: str) -> dict | None:
@@ -168,3 +178,11 @@ def matrix_rows(data_dir: str, table: str, width: int) -> dict[int, np.ndarray]:
             if np.isfinite(cells).all():
                 rows[int(index)] += cells
     return dict(rows)
+
+
+def sparse_cells(data_dir: str) -> dict[tuple[int, int], float]:
+    cells = defaultdict(float)
+    for row, column, value in (entry.values() for entry in records(data_dir, "matrix_entries")):
+        if None not in (row, column, value) and math.isfinite(value):
+            cells[row, column] += value
+    return {cell: value for cell, value in cells.items() if value}

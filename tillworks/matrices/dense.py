@@ -7,6 +7,8 @@ this package installed.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import shuffle_partitions
+from tillworks.workspace import stored
 
 # The largest matrix that may be collected or broadcast: 32 MB of doubles.
 MAX_LOCAL_CELLS = 4_000_000
@@ -166,30 +169,27 @@ def _tiles(matrix: DenseMatrix, side: int) -> DataFrame:
 def gram(matrix: DenseMatrix) -> DataFrame:
     """The transpose times the matrix, as ``col_a``, ``col_b`` and ``dot_product``.
 
-    Each task reduces its rows to one triangle of partial sums, so what is shuffled does not grow
-    with the rows in a partition.
+    The columns are cut into panels whose product fits into a task. For each two panels, a task reduces
+    its rows to one block of partial sums, so what is shuffled does not grow with its rows.
     """
-    width = matrix.width
-    if width * width > MAX_LOCAL_CELLS:
-        raise ValueError(f"{width} columns are too many for a task to hold their Gram matrix")
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            block = batch["cells"].flatten().to_numpy().reshape(batch.num_rows, width)
-            total += block.T @ block
-        low, high = np.triu_indices(width)
-        yield pa.record_batch({"low": low, "high": high, "dot_product": total[low, high]})
-
-    partial = matrix.rows.select("cells").mapInArrow(
-        partial_sums, "low bigint, high bigint, dot_product double"
+    width, side = matrix.width, max(math.isqrt(MAX_LOCAL_CELLS), 1)
+    panels = [range(first, min(first + side, width)) for first in range(0, width, side)]
+    rows = matrix.rows.select(
+        *(
+            F.slice("cells", panel.start + 1, len(panel)).alias(f"from_{panel.start}")
+            for panel in panels
+        )
     )
+    if len(panels) > 1:
+        rows = stored(rows, "panels")
+    blocks = (_panel_products(rows, *pair) for pair in combinations_with_replacement(panels, 2))
     # A matrix without rows has no partition that could report its zeros.
-    zeros = matrix.rows.sparkSession.range(width * width, numPartitions=1).selectExpr(
+    zeros = rows.sparkSession.range(width * width, numPartitions=len(panels) ** 2 or 1).selectExpr(
         f"id div {width} AS low", f"id % {width} AS high", "0D AS dot_product"
     )
     return (
-        partial.union(zeros.where("low <= high"))
+        reduce(DataFrame.union, blocks, zeros)
+        .where("low <= high")
         .groupBy("low", "high")
         .agg(F.sum("dot_product").alias("dot_product"))
         .withColumn("col_a", F.explode(F.array_distinct(F.array("low", "high"))))
@@ -197,6 +197,21 @@ def gram(matrix: DenseMatrix) -> DataFrame:
     )
 
 
+def _panel_products(rows: DataFrame, left: range, right: range) -> DataFrame:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(left), len(right)))
+        for batch in batches:
+            first, second = (
+                cells.flatten().to_numpy().reshape(len(batch), -1) for cells in batch.columns
+            )
+            total += first.T @ second
+        low, high = np.repeat(left, len(right)), np.tile(right, len(left))
+        yield pa.record_batch({"low": low, "high": high, "dot_product": total.ravel()})
+
+    pairs = rows.selectExpr(f"from_{left.start} AS first", f"from_{right.start} AS second")
+    return pairs.mapInArrow(partial_sums, "low bigint, high bigint, dot_product double")
+
+
 def column_similarities(matrix: DenseMatrix) -> DataFrame:
     """The :func:`gram` matrix with each pair's ``cosine``, which is null for a column of zeros."""
     length = F.max(F.when(F.col("col_a") == F.col("col_b"), F.sqrt("dot_product")))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.matrices.dense import DenseMatrix, gram
+from tillworks.matrices.dense import MAX_LOCAL_CELLS, DenseMatrix, gram
 from tillworks.sources.files import small_table
 
 
@@ -27,6 +27,8 @@ def strongest_directions(matrix: DenseMatrix, rank: int) -> Directions:
 
     The matrix is neither centred nor scaled. Each vector's largest component is made positive.
     """
+    if matrix.width**2 > MAX_LOCAL_CELLS:
+        raise ValueError(f"the Gram matrix of {matrix.width} columns is too large to be fetched")
     products = gram(matrix).toArrow()
     square = np.zeros((matrix.width, matrix.width))
     square[products["col_a"], products["col_b"]] = products["dot_product"]

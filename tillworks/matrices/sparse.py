@@ -1,7 +1,5 @@
 """Products of sparse matrices in which some rows and columns are hubs."""
 
-import sys
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +7,19 @@ from tillworks.matrices.dense import DenseMatrix, sum_of_rows
 from tillworks.operators.ranking import best_first, top_k
 from tillworks.operators.skew import lookup_join, shuffle_partitions
 
-# A sum this small, relative to the size of its terms, is what rounding leaves when they cancel.
-_ROUNDING_RESIDUE = 2 * sys.float_info.epsilon
-
 # Bounds the broadcast of hubs. Any index beyond them causes under 1/100,000 of the work, and is
 # multiplied without being tiled.
 _MAX_HUBS = 100_000
 
 
-def to_cells(entries: DataFrame) -> DataFrame:
-    """Add raw entries up to the cells other than 0, skipping null and non-finite ones."""
+def to_cells(entries: DataFrame, tolerance: float = 0) -> DataFrame:
+    """Add raw entries up to the cells other than 0, skipping null and non-finite ones.
+
+    With a ``tolerance``, a sum also counts as 0 if it is at most that share of the size of its terms,
+    as is what rounding leaves of 0.1 + 0.2 - 0.3.
+    """
     is_usable = F.isnotnull("row_index") & F.isnotnull("col_index")
-    return _add_up(entries.where(is_usable & (F.abs("cell_value") < float("inf"))))
+    return _add_up(entries.where(is_usable & (F.abs("cell_value") < float("inf"))), tolerance)
 
 
 def indices(cells: DataFrame) -> DataFrame:
@@ -72,10 +71,10 @@ def multiply_dense(cells: DataFrame, matrix: DenseMatrix) -> DenseMatrix:
     return DenseMatrix(rows, matrix.width)
 
 
-def _add_up(terms: DataFrame) -> DataFrame:
+def _add_up(terms: DataFrame, tolerance: float = 0) -> DataFrame:
+    residue = F.sum(F.abs("cell_value") * tolerance) if tolerance else F.lit(0)
     sums = terms.groupBy("row_index", "col_index").agg(
-        F.sum("cell_value").alias("cell_value"),
-        F.sum(F.abs("cell_value") * _ROUNDING_RESIDUE).alias("residue"),
+        F.sum("cell_value").alias("cell_value"), residue.alias("residue")
     )
     return sums.where(F.abs("cell_value") > F.col("residue")).drop("residue")
 
