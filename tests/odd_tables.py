@@ -108,6 +108,8 @@ ORDER_LINES = [
     _GOOD_ORDER + ', "gift": false, "tags": [1, "a"], "box": {"a": [1]}, "mixed": [1]}',
     '{"weight": 1, "points": -9223372036854775808, "huge": 9223372036854775808, "whole": 2.0}',
     '{"weight": 1e2, "points": 0}',
+    '{"id":"b","quantity":"x","extra":{"k":1,"k":2}}',
+    '{"quoted": "1", "braces": "{}", "word": "true", "a.b": 1e999, "": [], "`": "\\"\\\\"}',
     '  {"id": 7, "product_id": 70, "client_id": true, "total": 4}\t',
     '{"product_id": {"a":[1,2]}, "quantity": -1}',
     '{"product_id": "", "quantity": null, "total": null}',
@@ -127,6 +129,8 @@ ORDER_LINES = [
     _GOOD_ORDER + "}," + _GOOD_ORDER + "}",
     _GOOD_ORDER + "} trailing",
     _GOOD_ORDER + "}]}",
+    '{"id":"a"},{"_tillworks_end_of_line":true}]} junk',
+    '{"id":"a"}],"items":[{"id":"b"}',
     "[" + _GOOD_ORDER + "}]",
     "{'id': 'o1'}",
     '{"quantity": 01}',

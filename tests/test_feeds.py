@@ -32,6 +32,20 @@ def test_corrupted_lines_get_the_right_status(spark, samples, schema, types):
     assert_same_rows(found.select("raw_line", "status"), wanted)
 
 
+def test_numbers_in_text_fields_stay_as_they_are_written(spark):
+    orders = [
+        '{"id": 1.50, "client_id": "1.50 \\" 2", "product_id": [1e2,{"id":-0.10}], "total": 1.50}'
+    ]
+    parsed = parse_lines(small_table(spark, zip(orders), "raw_line string"), schemas.ORDER_FEED)
+    assert parsed.first().record == ("1.50", '1.50 " 2', '[1e2,{"id":-0.10}]', None, 1.5, None)
+
+    profiles = [
+        '{"age": 7, "address": {"c\\u0069ty": 1E2}, "phoneNumbers": [null, {"number": 555.0100}]}'
+    ]
+    parsed = parse_lines(small_table(spark, zip(profiles), "raw_line string"), schemas.PROFILE_FEED)
+    assert parsed.first().record[3:] == (7, (None, "1E2", None, None), [None, (None, "555.0100")], None)
+
+
 def test_every_order_line_is_loaded_or_quarantined(spark, data_dir, tmp_path):
     feed = records(data_dir, "order_feed")
     loaded = feeds.load_order_files(spark, deliver_feed(tmp_path / "in", feed), f"{tmp_path}/out")

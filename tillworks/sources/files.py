@@ -26,6 +26,8 @@ CSV_DIALECT = {
 # The lines of a larger file are dealt out to other tasks for parsing.
 LARGE_FILE_BYTES = 64 << 20
 
+BROKEN_LINE = "broken_line"
+
 Reader = DataFrameReader | DataStreamReader
 
 
@@ -49,6 +51,16 @@ def read_records(
     return records
 
 
+def read_delivery(
+    spark: SparkSession, folder: str, schema: str, pattern: str = ALL_SHARDS
+) -> DataFrame:
+    """Like :func:`read_records`, but with the text of each line that does not fit in ``broken_line``.
+
+    That is a line which is no JSON object, or has a value of the wrong type in a column that is read.
+    """
+    return read_records(spark, folder, f"{schema}, {BROKEN_LINE} string", pattern)
+
+
 def stream_records(
     spark: SparkSession,
     folder: str,
@@ -84,14 +96,15 @@ def read_csv(
 
     Without a schema, Spark infers the types in an extra pass.
     """
-    # Spark turns empty fields into nullValue, then all that equals nullValue into null. A value
-    # that occurs nowhere therefore keeps empty text apart from null.
-    reader = spark.read.options(
-        header=header, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST", **CSV_DIALECT
-    )
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.csv(path, schema=schema, enforceSchema=False)
+        return _csv_reader(spark, header).csv(path, inferSchema=True)
+    return _csv_reader(spark, header).csv(path, schema=schema, enforceSchema=False)
+
+
+def read_csv_fields(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """Read CSV as ``count`` columns of text, ``field_0`` and so on, whatever its header calls them."""
+    schema = ", ".join(f"field_{number} string" for number in range(count))
+    return _csv_reader(spark, header=True).csv(path, schema=schema)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -101,6 +114,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _csv_reader(spark: SparkSession, header: bool) -> DataFrameReader:
+    # Spark turns empty fields into nullValue, then all that equals nullValue into null. A value
+    # that occurs nowhere therefore keeps empty text apart from null.
+    return spark.read.options(
+        header=header, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST", **CSV_DIALECT
+    )
+
+
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     if files_per_batch is None:
         return spark.readStream
@@ -113,7 +134,9 @@ def _matching(reader: Reader, pattern: str) -> Reader:
 
 def _records(reader: Reader, folder: str, schema: str | None, pattern: str) -> DataFrame:
     file_format = "parquet" if pattern.endswith(".parquet") else "json"
-    reader = _matching(reader, pattern).format(file_format)
+    reader = _matching(reader, pattern).format(file_format).option(
+        "columnNameOfCorruptRecord", BROKEN_LINE
+    )
     if schema is None:
         return reader.load(folder)
     if "ordered_at" not in StructType.fromDDL(schema).names:

@@ -1,7 +1,11 @@
 """Strict parsing of raw JSON lines, which tells a broken line from a mistyped one."""
 
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tillworks.functions.evaluation import let, once
 
@@ -12,35 +16,34 @@ BAD_TYPE = "bad_type"
 # Turns off the liberties that Spark's parser takes with the JSON standard.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_END_FIELD = "_tillworks_end_of_line"
+# Drawn anew for each run, so that no line can imitate the marks that are made with it.
+_MARK = f"m{uuid.uuid4().hex[:16]}"
 _ERROR_FIELD = "_unparsed"
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
 
 def parse_object(line: Column, schema: str) -> Column:
     """Parse a line that is exactly one JSON object of the given types; null for any other line.
 
-    ``from_json`` stops after the first value and would not notice what follows, such as a second
-    record after a lost line feed. So the line is parsed inside a list, ahead of an end marker that
-    has to come out as the list's second and last item.
+    A text field takes any value as its JSON text. Spark would respell the numbers in it, 1.50 as
+    1.5, so the few lines that have such a value are parsed again with their numbers in quotes.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END_FIELD}":true}}]}}')),
-        f"items array<struct<{schema}, {_END_FIELD} boolean>>, {_ERROR_FIELD} string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": _ERROR_FIELD},
-    )
+    fields = StructType.fromDDL(schema)
+    names = "|".join(rf"\Q{name}\E" for name in sorted(set(_text_names(fields))))
+    may_be_respelt = line.rlike(rf'"(?:{names})"\s*:\s*[-\d\[{{]') | line.contains(r"\u00")
 
-    def unwrap(parsed: Column) -> Column:
-        items = parsed["items"]
-        is_whole = (F.size(items) == 2) & F.get(items, 1)[_END_FIELD]
-        record = F.get(items, 0).dropFields(_END_FIELD)
-        return F.when(parsed[_ERROR_FIELD].isNull() & is_whole, record)
+    def with_literal_numbers(record: Column) -> Column:
+        as_text = F.from_json(_quote_numbers(line), _all_text(fields))
+        exact = let(as_text, lambda texts: _with_texts(record, texts, fields))
+        return F.when(record.isNotNull() & may_be_respelt, exact).otherwise(record)
 
-    return let(envelope, unwrap)
+    return let(_parse_strictly(line, schema), with_literal_numbers)
 
 
 def is_object(line: Column) -> Column:
     """Say whether a line is exactly one JSON object, whatever its fields."""
-    return parse_object(line, "_any string").isNotNull()
+    return _parse_strictly(line, "_any string").isNotNull()
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
@@ -48,7 +51,7 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
 
     The status is 'ok', 'malformed' (not one JSON object) or 'bad_type' (a value of another JSON
     type than declared), and only 'ok' lines have a record. Absent fields are null and extra fields
-    are ignored. A text field takes any value, as its JSON text. Good lines are parsed once.
+    are ignored. A text field takes any value, as its JSON text.
     """
     line = F.col("raw_line")
     status = (
@@ -59,3 +62,101 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
         .withColumn("record", once(parse_object(line, schema)))
         .withColumn("status", status)
     )
+
+
+def field_texts(line: Column) -> Column:
+    """Map the top-level fields of a JSON object to their strings, or else to their JSON text."""
+    return F.transform_values(_fields(_quote_numbers(line)), lambda _, text: _unquote_numbers(text))
+
+
+def field_kinds(line: Column) -> Column:
+    """Map the top-level fields of a JSON object to the kinds of their values, or to null.
+
+    The kinds are 'string', 'struct', 'array', 'boolean', 'bigint' and, for other numbers, 'double'.
+    """
+
+    def kind(_: Column, text: Column) -> Column:
+        return (
+            F.when(text.startswith("s"), "string")
+            .when(text.startswith("{"), "struct")
+            .when(text.startswith("["), "array")
+            .when(text.isin("true", "false"), "boolean")
+            .when(text.contains("."), "double")
+            .when(text.try_cast("bigint").isNotNull(), "bigint")
+            .when(text.isNotNull(), "double")
+        )
+
+    # Once every string starts with an s, none looks like the JSON text of another value.
+    fields = _fields(F.regexp_replace(line, f'"({_STRING_CONTENT})"', '"s$1"'))
+    return F.transform_keys(F.transform_values(fields, kind), lambda name, _: F.substr(name, F.lit(2)))
+
+
+def _parse_strictly(line: Column, schema: str) -> Column:
+    """Parse a line inside a list, ahead of a mark that has to come out as its second and last item.
+
+    ``from_json`` alone stops after the first value, and would not notice what follows, such as a
+    second record after a lost line feed.
+    """
+    envelope = F.from_json(
+        F.concat(F.lit(f'{{"{_MARK}":['), line, F.lit(f',{{"{_MARK}":true}}]}}')),
+        f"{_MARK} array<struct<{schema}, {_MARK} boolean>>, {_ERROR_FIELD} string",
+        {**STRICT_JSON, "columnNameOfCorruptRecord": _ERROR_FIELD},
+    )
+
+    def unwrap(parsed: Column) -> Column:
+        items = parsed[_MARK]
+        is_whole = (F.size(items) == 2) & F.get(items, 1)[_MARK]
+        return F.when(parsed[_ERROR_FIELD].isNull() & is_whole, F.get(items, 0).dropFields(_MARK))
+
+    return let(envelope, unwrap)
+
+
+def _fields(line: Column) -> Column:
+    """Parse an object as a map of texts. Of a field that is named twice, the later value stands."""
+
+    def last_of_each(entries: Column) -> Column:
+        backwards = F.reverse(entries["key"])
+        is_unique = F.size(F.array_distinct(entries["key"])) == F.size(entries)
+
+        def is_last(entry: Column, position: Column) -> Column:
+            return F.array_position(backwards, entry["key"]) == F.size(entries) - position
+
+        return F.when(is_unique, entries).otherwise(F.filter(entries, is_last))
+
+    entries = F.map_entries(F.from_json(line, "map<string, string>", STRICT_JSON))
+    return F.map_from_entries(let(entries, last_of_each))
+
+
+def _quote_numbers(line: Column) -> Column:
+    up_to_number = rf'(?:"{_STRING_CONTENT}"|[^"\d-]++)*+'
+    return F.regexp_replace(line, rf"\G({up_to_number})([\d-][\d.eE+-]*+)", f'$1"{_MARK}$2"')
+
+
+def _unquote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_MARK}([^"]*)"|^{_MARK}', "$1")
+
+
+def _text_names(kind: DataType, name: str = "") -> Iterator[str]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _text_names(field.dataType, field.name)
+    elif isinstance(kind, ArrayType):
+        yield from _text_names(kind.elementType, name)
+    elif isinstance(kind, StringType):
+        yield name
+
+
+def _all_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _all_text(field.dataType)) for field in kind])
+    return ArrayType(_all_text(kind.elementType)) if isinstance(kind, ArrayType) else StringType()
+
+
+def _with_texts(value: Column, texts: Column, kind: DataType) -> Column:
+    """Take a value's text fields, at any depth, from ``texts``."""
+    if isinstance(kind, StructType):
+        fields = (_with_texts(value[f.name], texts[f.name], f.dataType).alias(f.name) for f in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.zip_with(value, texts, lambda item, text: _with_texts(item, text, kind.elementType))
+    return _unquote_numbers(texts) if isinstance(kind, StringType) else value

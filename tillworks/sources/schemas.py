@@ -38,3 +38,14 @@ PROFILE_FEED = (
     "phoneNumbers array<struct<type: string, number: string>>, "
     "image struct<data: string>"
 )
+
+# Takes a profile under either set of names. The others stay null, and JSON leaves nulls out.
+ANY_PROFILE = (
+    "record_id bigint, first_name string, firstName string, last_name string, lastName string, "
+    "is_alive boolean, isAlive boolean, age bigint, "
+    "address struct<street_address: string, streetAddress: string, city: string, state: string, "
+    "postal_code: bigint, postalCode: bigint>, "
+    "phone_numbers array<struct<type: string, number: string>>, "
+    "phoneNumbers array<struct<type: string, number: string>>, "
+    "image struct<data: string>"
+)
