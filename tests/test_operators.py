@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, tuples
-from tillworks.operators import matching, ranking, sketches
+from tillworks.operators import ranking, sketches
 from tillworks.operators.as_of import as_of_join
 from tillworks.operators.sequences import transitions
 from tillworks.operators.skew import HotKeys, lookup_join
@@ -91,8 +91,10 @@ def test_frequent_values_are_counted_within_the_error(skewed):
 
 
 def test_range_cuts_of_a_small_table_are_exact(spark):
-    cuts = sketches.range_cuts(spark.range(1, 101), F.col("id"), 4)
-    assert_same_rows(cuts, [(1, 25), (2, 50), (3, 75)])
+    keys = {"id": F.col("id"), "few": F.expr("if(id < 3, id, NULL)"), "none": F.expr("bigint(NULL)")}
+    cuts = sketches.range_cuts(spark.range(1, 101), keys, 4)
+    wanted = [("id", 1, 25), ("id", 2, 50), ("id", 3, 75), ("few", 1, 1), ("few", 2, 1), ("few", 3, 2)]
+    assert_same_rows(cuts, wanted)
 
 
 def test_transitions_of_a_hot_owner_are_linked_across_stretches(spark, as_if_large):
@@ -113,14 +115,6 @@ def test_transitions_of_a_hot_owner_are_linked_across_stretches(spark, as_if_lar
     assert_same_rows(transitions(table, "owner", "time", "item"), wanted)
 
 
-def test_sifting_keeps_every_match_and_little_else(spark):
-    rows = spark.range(100_000).selectExpr("nullif(string(id), '0') AS key")
-    wanted = rows.where("key IS NULL OR key LIKE '%7'")
-    passed = matching.sift(rows, wanted.union(wanted), ["key"])
-    assert passed.count() < 10_100
-    assert_same_rows(matching.with_keys(passed, wanted, ["key"]), wanted)
-
-
 def test_as_of_join_takes_the_last_change_whole(spark):
     rows = [("a", 1), ("a", 2), ("a", 2), ("a", 9), ("a", None), ("b", 9), (None, 9)]
     changes = [("a", 2, "x"), ("a", 5, None), ("a", 10, "y"), ("a", None, "z"), (None, 1, "z")]

@@ -38,6 +38,21 @@ def test_number_of_shuffles(spark, small_dir, as_if_large, query, shuffles):
     assert count("Exchange", plan(query(spark, small_dir))) == shuffles
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (queries.product_returns, 1),
+        (queries.order_quality_report, 2),
+        (queries.approx_range_bounds, 2),
+        (queries.reorder_advice, 2),
+    ],
+)
+def test_number_of_passes_over_the_orders(spark, small_dir, query, scans):
+    text = plan(query(spark, small_dir))
+    assert len(re.findall("Location: .*client_orders", text)) == scans
+    assert "Broadcast" not in text
+
+
 def test_only_needed_columns_are_read(spark, small_dir):
     assert "struct<id:string,client_id:string>" in plan(queries.purchase_histogram(spark, small_dir))
     nested = "struct<address:struct<state:string>,image:struct<data:string>>"

@@ -25,7 +25,7 @@ class KeyRanges:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str], pieces: int) -> "KeyRanges":
         """Cut ranges that hold about equally many of the rows, as far as no key is split."""
-        cuts = sorted(range_cuts(rows, F.struct(*key), pieces).collect())
+        cuts = sorted(range_cuts(rows, {"key": F.struct(*key)}, pieces).collect())
         bounds = F.array(*(F.struct(*map(F.lit, cut.bound)) for cut in cuts))
         return cls(key, pieces, bounds.cast(ArrayType(rows.select(*key).schema.toNullable())))
 

@@ -1,7 +1,7 @@
 """Estimates whose memory does not grow with the table: frequent values, quantiles, range cuts."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,21 +60,24 @@ def quantiles_per_group(
     )
 
 
-def range_cuts(rows: DataFrame, key: Column, pieces: int) -> DataFrame:
-    """Estimate the keys that cut the rows into equal ranges: ``cut_no`` from 1, and ``bound``.
+def range_cuts(rows: DataFrame, keys: Mapping[str, Column], pieces: int) -> DataFrame:
+    """Estimate the values that cut each key into equal ranges: its ``name``, ``cut_no`` and ``bound``.
 
-    Spark's quantile sketches take only numbers, so this draws keys at random from the whole table,
-    as range partitioning does. It suits any key that sorts, and is exact for small tables.
+    Spark's quantile sketches take only numbers, so this counts the values in one pass and draws some
+    at random in another, as range partitioning does. It suits keys of any one type that sorts, skips
+    nulls, and is exact for small tables. Cuts are numbered from 1.
     """
-    row_count = rows.agg(F.count("*")).scalar()
-    drawn = rows.where(F.rand(seed=0) * row_count < _DRAWS_FOR_CUTS).select(key.alias("key"))
-    keys = F.col("keys")
-    position = F.ceil(F.size(keys).cast("bigint") * F.col("cut_no") / pieces).cast("int")
+    value_counts = rows.agg(F.array(*map(F.count, keys.values()))).scalar()
+    values = rows.select(F.posexplode(F.array(*keys.values())).alias("number", "key"))
+    drawn = values.where(F.rand(seed=0) * F.get(value_counts, "number") < _DRAWS_FOR_CUTS)
+    in_order = F.col("in_order")
+    position = F.ceil(F.size(in_order).cast("bigint") * F.col("cut_no") / pieces).cast("int")
     return (
-        drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .where(F.size(keys) > 0)
+        drawn.groupBy(F.get(F.lit(list(keys)), "number").alias("name"))
+        .agg(F.sort_array(F.collect_list("key")).alias("in_order"))
+        .where(F.size(in_order) > 0)
         .withColumn("cut_no", F.explode(F.lit(list(range(1, pieces))).cast("array<int>")))
-        .select("cut_no", F.element_at(keys, position).alias("bound"))
+        .select("name", "cut_no", F.element_at(in_order, position).alias("bound"))
     )
 
 

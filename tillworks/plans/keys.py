@@ -1,7 +1,6 @@
 """How the orders spread over candidate partition keys, measured before any data is moved."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,13 +64,8 @@ def range_bounds(
     rows: DataFrame, columns: Sequence[str] = ("id", "client_id", "product_id"), pieces: int = PIECES
 ) -> DataFrame:
     """Estimate the cuts that split each column's non-null values into equal ranges, within 1%."""
-    cuts = (
-        range_cuts(rows.where(F.isnotnull(name)), F.col(name), pieces).select(
-            F.lit(name).alias("candidate"), "cut_no", "bound"
-        )
-        for name in columns
-    )
-    return reduce(DataFrame.unionByName, cuts)
+    cuts = range_cuts(rows, {name: F.col(name) for name in columns}, pieces)
+    return cuts.withColumnRenamed("name", "candidate")
 
 
 def heavy_keys(

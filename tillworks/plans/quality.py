@@ -1,18 +1,14 @@
 """How clean the deliveries are: broken rules, misspelt keys, late orders and schema drift."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.evaluation import let
 from tillworks.functions.money import to_amount
 from tillworks.functions.times import month_label, month_number, parse_time
-from tillworks.operators.skew import lookup_join
 from tillworks.plans.clients import client_records, registrations, tidied
 from tillworks.plans.orders import dated_orders, with_cents
-from tillworks.sources.json_lines import STRICT_JSON, is_object
+from tillworks.sources.inference import infer_fields
 
 ORDER_RULES = (
     "no_id",
@@ -32,73 +28,73 @@ def order_quality_report(
 ) -> DataFrame:
     """For each delivery day, count the order rows, and those that break each of the rules.
 
-    The rules need three different keys. Rather than carry whole rows through three joins, each
-    group of rules shuffles only its own columns and is reduced to daily counts, which are added up.
+    The orders are read twice, with only the day in common: once for their ids, and once for all else.
     """
-    parts = (
-        _field_counts(orders),
-        _id_counts(orders),
-        _product_counts(orders, stock),
-        _client_and_time_counts(orders, clients, late_after_days),
+    counts = _id_counts(orders).unionByName(
+        _other_counts(orders, stock, clients, late_after_days), allowMissingColumns=True
     )
-    counts = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
     return counts.groupBy("delivered_on").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", *ORDER_RULES))
     )
 
 
-def _count_per_day(rows: DataFrame, **rules: Column) -> DataFrame:
-    return rows.groupBy("delivered_on").agg(
-        *(F.count_if(is_broken).alias(name) for name, is_broken in rules.items())
-    )
-
-
-def _field_counts(orders: DataFrame) -> DataFrame:
-    is_good_total = (F.col("total") > 0) & (F.col("total") < float("inf"))
-    return _count_per_day(
-        orders,
-        row_count=F.lit(True),
-        no_id=F.isnull("id"),
-        shared_id=F.isnotnull("id"),
-        bad_quantity=F.isnull("quantity") | (F.col("quantity") <= 0),
-        bad_total=F.isnull("total") | ~is_good_total,
-    )
-
-
 def _id_counts(orders: DataFrame) -> DataFrame:
-    """Take the ids that occur once off ``shared_id``, which started as all rows with an id.
+    """Take rows without id and ids that occur once off ``shared_id``, which starts as all rows.
 
     Such an id has only one day, so the counts need no join back to the rows.
     """
+    has_no_id, copies = F.isnull("id"), F.col("copies")
     return (
-        orders.where(F.isnotnull("id"))
-        .groupBy("id")
+        orders.groupBy("id", F.when(has_no_id, F.col("delivered_on")))
         .agg(F.count("*").alias("copies"), F.min("delivered_on").alias("delivered_on"))
-        .where(F.col("copies") == 1)
-        .groupBy("delivered_on")
-        .agg((-F.count("*")).alias("shared_id"))
+        .where(has_no_id | (copies == 1))
+        .select("delivered_on", F.when(has_no_id, copies).alias("no_id"), (-copies).alias("shared_id"))
     )
 
 
-def _product_counts(orders: DataFrame, stock: DataFrame) -> DataFrame:
-    sales = orders.select("product_id", "delivered_on")
-    unstocked = lookup_join(sales, stock.select("product_id").distinct(), "product_id", "left_anti")
-    return _count_per_day(unstocked, unstocked_product=F.lit(True))
-
-
-def _client_and_time_counts(
-    orders: DataFrame, clients: DataFrame, late_after_days: int
+def _other_counts(
+    orders: DataFrame, stock: DataFrame, clients: DataFrame, late_after_days: int
 ) -> DataFrame:
-    ordered_on = parse_time(F.col("ordered_at")).cast("date")
-    sales = orders.select("client_id", "delivered_on", ordered_on.alias("ordered_on"))
-    listed = registrations(clients).withColumn("is_listed", F.lit(True))
-    return _count_per_day(
-        lookup_join(sales, listed, "client_id", "left"),
-        unknown_client=F.isnull("is_listed"),
-        bad_time=F.isnull("ordered_on"),
-        delivered_late=F.datediff("delivered_on", "ordered_on") > late_after_days,
-        before_registration=F.col("ordered_on") < F.col("registered_on"),
+    """Sum the orders by day, once under their client and once under their product, and judge the sums.
+
+    The known clients and products are sorted in among them. A key's window thus holds days, not orders.
+    """
+    is_client, ordered_on, rows = F.col("is_client"), F.col("ordered_on"), F.col("rows")
+    day = parse_time(F.col("ordered_at")).cast("date")
+    both_keys = F.stack(
+        F.lit(2), F.lit(True), "client_id", day, F.lit(False), "product_id", F.lit(None)
+    )
+    is_good_total = (F.col("total") > 0) & (F.col("total") < float("inf"))
+    sums = (
+        orders.select(
+            both_keys.alias("is_client", "key", "ordered_on"), "delivered_on", "quantity", "total"
+        )
+        .groupBy("is_client", "key", "ordered_on", "delivered_on")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(~is_client & (F.zeroifnull("quantity") <= 0)).alias("bad_quantity"),
+            F.count_if(~is_client & (F.isnull("total") | ~is_good_total)).alias("bad_total"),
+        )
+    )
+    listed = registrations(clients).selectExpr("true AS is_client", "client_id AS key", "registered_on")
+    known = listed.union(
+        stock.dropna(subset="product_id").selectExpr("false", "product_id", "NULL").distinct()
+    )
+    of_key = Window.partitionBy("is_client", "key")
+    is_unknown = F.bool_and(rows.isNotNull()).over(of_key)
+    rules = {
+        "row_count": is_client,
+        "shared_id": is_client,
+        "unknown_client": is_client & is_unknown,
+        "unstocked_product": ~is_client & is_unknown,
+        "bad_time": is_client & ordered_on.isNull(),
+        "delivered_late": F.datediff("delivered_on", ordered_on) > late_after_days,
+        "before_registration": ordered_on < F.min("registered_on").over(of_key),
+    }
+    judged = sums.unionByName(known, allowMissingColumns=True).withColumns(
+        {name: F.when(applies, rows) for name, applies in rules.items()}
     )
+    return judged.where(rows.isNotNull())
 
 
 def key_spelling_repairs(orders: DataFrame, stock: DataFrame, clients: DataFrame) -> DataFrame:
@@ -167,46 +163,6 @@ def month_close_restatement(
 
 
 def feed_schema(lines: DataFrame, expected: str) -> DataFrame:
-    """Infer the type of each top-level field from every ``raw_line`` that is one JSON object.
-
-    Integers and other numbers together make 'double'. Any other mix makes 'string', and so does a
-    field that is always null. ``is_expected`` says whether the ``expected`` schema has the field.
-    """
-    line = F.col("raw_line")
-    entries = F.map_entries(F.from_json(line, "map<string, variant>", STRICT_JSON))
-    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
-    kinds = (
-        lines.where(is_object(line))
-        .select(F.inline(let(entries, _last_of_each_key)))
-        .groupBy(F.col("key").alias("field_name"), F.nullif(kind, F.lit("VOID")).alias("kind"))
-        .agg(F.count("*").alias("lines"))
-    )
-
-    def all_are(*names: str) -> Column:
-        return F.bool_and(F.col("kind").isin(*names))
-
-    inferred = (
-        F.when(all_are("BIGINT"), "bigint")
-        .when(all_are("BIGINT", "DECIMAL", "DOUBLE"), "double")
-        .when(all_are("BOOLEAN"), "boolean")
-        .when(all_are("ARRAY"), "array")
-        .when(all_are("OBJECT"), "struct")
-        .otherwise("string")
-    )
-    fields = kinds.groupBy("field_name").agg(
-        inferred.alias("inferred_type"),
-        F.sum(F.when(F.isnotnull("kind"), F.col("lines")).otherwise(0)).alias("filled_lines"),
-    )
+    """Infer the fields of all raw lines, and say of each whether the ``expected`` schema has it."""
     is_expected = F.col("field_name").isin(StructType.fromDDL(expected).names)
-    return fields.withColumn("is_expected", is_expected)
-
-
-def _last_of_each_key(entries: Column) -> Column:
-    """A line may name a field twice. As when it is loaded, the later value stands."""
-    backwards = F.reverse(entries["key"])
-    is_unique = F.size(F.array_distinct(entries["key"])) == F.size(entries)
-
-    def is_last(entry: Column, position: Column) -> Column:
-        return F.array_position(backwards, entry["key"]) == F.size(entries) - position
-
-    return F.when(is_unique, entries).otherwise(F.filter(entries, is_last))
+    return infer_fields(lines).withColumn("is_expected", is_expected)

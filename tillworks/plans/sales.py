@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import divide_half_even, to_amount
 from tillworks.functions.times import hour_label, month_label, month_number
-from tillworks.operators.as_of import as_of_join
-from tillworks.operators.matching import sift
 from tillworks.operators.ranking import best_first, running_totals
 from tillworks.operators.sketches import quantiles_per_group
 from tillworks.plans.orders import dated_orders, typed_orders, with_cents
@@ -77,7 +75,7 @@ def revenue_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95)
         .agg(F.sum("cents").alias("cents"))
         .where(F.col("cents") > 0)
     )
-    sums = {"place": F.lit(1), "so_far": F.col("cents").cast("decimal(20,0)")}
+    sums = {"place": F.lit(1), "so_far": F.col("cents")}
     ranked = running_totals(revenue, [], best_first("cents", "product_id"), sums)
 
     def starts_below(percent: int) -> Column:
@@ -118,33 +116,32 @@ def product_returns(orders: DataFrame) -> DataFrame:
     """For each product with returns, how much came back and how soon. A return has negative units.
 
     A return is traced to its client's latest purchase of the product up to that day, and is one of
-    the ``untraced_rows`` if there is none. Most purchases concern no return, and are not shuffled.
+    the ``untraced_rows`` if there is none. The orders are read once and summed by day, so the window
+    of a client and product is no longer than the calendar.
     """
-    pair, quantity = ["client_id", "product_id"], F.col("quantity")
-    sales = dated_orders(orders.dropna(subset="product_id")).select(
-        *pair, quantity, F.col("ordered_at").cast("date").alias("day")
-    )
-    returns = (
-        sales.where(quantity < 0)
-        .groupBy(*pair, "day")
-        .agg(F.count("*").alias("rows"), F.sum(-quantity).alias("units"))
+    quantity, rows = F.col("quantity"), F.col("rows")
+    days = (
+        dated_orders(orders.dropna(subset="product_id").where(quantity != 0))
+        .groupBy("client_id", "product_id", F.col("ordered_at").cast("date").alias("day"))
+        .agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("sold"),
+            F.sum(F.greatest(-quantity, F.lit(0))).alias("returned"),
+            F.count_if(quantity < 0).alias("rows"),
+        )
     )
-    purchases = sales.where(quantity > 0)
-    purchase_days = sift(purchases.select(*pair, "day"), returns, pair).distinct()
-    traced = as_of_join(returns, purchase_days.withColumn("bought_on", F.col("day")), pair, "day")
-    traced_rows = F.sum(F.when(F.isnotnull("bought_on"), F.col("rows")))
-    days_kept = F.sum(F.col("rows") * F.datediff("day", "bought_on"))
-    sold_units = F.zeroifnull(F.sum(quantity))
+    purchase_day = F.when((F.col("sold") > 0) & F.isnotnull("client_id"), F.col("day"))
+    bought_on = F.max(purchase_day).over(Window.partitionBy("client_id", "product_id").orderBy("day"))
+    traced_rows = F.sum(F.when(F.isnotnull("days_kept"), rows).otherwise(0))
     return (
-        traced.unionByName(purchases.select("product_id", quantity), allowMissingColumns=True)
+        days.withColumn("days_kept", F.datediff("day", bought_on))
         .groupBy("product_id")
         .agg(
-            sold_units.alias("sold_units"),
-            F.sum("units").alias("returned_units"),
-            F.try_divide(F.sum("units"), sold_units).alias("return_rate"),
-            F.sum("rows").alias("return_rows"),
-            (F.sum("rows") - F.zeroifnull(traced_rows)).alias("untraced_rows"),
-            (days_kept / traced_rows).alias("mean_days_kept"),
+            F.sum("sold").alias("sold_units"),
+            F.sum("returned").alias("returned_units"),
+            F.try_divide(F.sum("returned"), F.sum("sold")).alias("return_rate"),
+            F.sum(rows).alias("return_rows"),
+            (F.sum(rows) - traced_rows).alias("untraced_rows"),
+            F.try_divide(F.sum(rows * F.col("days_kept")), traced_rows).alias("mean_days_kept"),
         )
-        .dropna(subset="return_rows")
+        .where("return_rows > 0")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import divide_half_even, to_amount
+from tillworks.functions.times import parse_time
 from tillworks.plans.orders import dated_orders, typed_orders, with_cents
 
 
@@ -119,17 +120,25 @@ def reorder_advice(
     mean = F.sum("units") / history_days
     variance = F.greatest(F.sum(F.pow("units", 2)) / history_days - mean * mean, F.lit(0))
     safety_stock = NormalDist().inv_cdf(service_level) * F.sqrt(variance * lead_days)
-    demand = (
-        dated_orders(orders.where(is_recent & (F.col("quantity") > 0)))
-        .groupBy("product_id", F.col("ordered_at").cast("date"))
-        .agg(F.sum("quantity").alias("units"))
+    quantity, balance = F.col("quantity"), F.col("balance")
+    is_demand = ~F.col("is_stock") & is_recent & (quantity > 0)
+    demand_day = F.when(is_demand, parse_time(F.col("ordered_at")).cast("date"))
+    products = (
+        movements(orders, stock, "ordered_at")
+        .withColumn("day", demand_day)
+        .groupBy("product_id", "day")
+        .agg(F.sum(F.when(F.col("is_stock"), quantity).otherwise(-quantity)).alias("change"))
+        .withColumn("units", F.when(F.isnotnull("day"), -F.col("change")))
         .groupBy("product_id")
-        .agg(mean.alias("daily_units"), F.ceil(mean * lead_days + safety_stock).alias("reorder_point"))
+        .agg(
+            F.sum("change").alias("balance"),
+            mean.alias("daily_units"),
+            F.ceil(mean * lead_days + safety_stock).alias("reorder_point"),
+        )
     )
-    balance = F.zeroifnull("total_bought") - F.zeroifnull("total_sold")
-    return demand.join(supply_sums(movements(orders, stock)), "product_id").select(
+    return products.dropna(subset="daily_units").select(
         "product_id",
-        balance.alias("balance"),
+        balance,
         "daily_units",
         (F.greatest(balance, F.lit(0)) / F.col("daily_units")).alias("days_of_cover"),
         "reorder_point",
