@@ -2,10 +2,12 @@
 
 import random
 from datetime import date
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.brute_force import cents_of, grouped
+from tests.brute_force import cents_of, grouped, null_lowest
 from tests.support import assert_same_rows, clients_table, order, orders_table, records, snapshot
 from tillworks import filesystem
 from tillworks.loads import current_clients, current_orders, month_folders
@@ -30,17 +32,67 @@ def shuffled_loads(rows):
     return {f"load/{number}.x": rows[number::3] for number in range(3)}
 
 
-def null_lowest(*values):
-    return [(value is not None, value) for value in values]
-
-
 def test_versions_are_folded_and_loads_count_once(spark, tmp_path):
     for number in range(4):
         assert add_counts(spark, tmp_path, f"load-{number}", (None, 1), (None, 1), (str(number), 1))
     assert not add_counts(spark, tmp_path, "load-0", (None, 1))
     tables = Store(spark, str(tmp_path))
     assert_same_rows(tables.read(COUNTS), [(None, 8), *((str(number), 1) for number in range(4))])
-    assert len(tables.unused_folders(COUNTS)) == 2
+    assert [folder.split("=")[-1][:8] for folder in tables.unused_folders(COUNTS)] == [
+        "00000001", "00000002", "00000003"
+    ]
+
+
+def test_a_one_key_load_opens_one_bucket_and_rewrites_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 20_000)
+    add_counts(spark, tmp_path, "history", *((str(number), number) for number in range(30_000)))
+    history = snapshot(tmp_path / "counts")
+    wanted = small_table(spark, [("7",)], "key string")
+    (opened,) = Store(spark, str(tmp_path)).read(COUNTS, matching=wanted).inputFiles()
+    others = {
+        path: path.read_bytes()
+        for path in tmp_path.glob("counts/*/bucket=*/part-*")
+        if str(path) not in opened
+    }
+    assert len(others) >= 7
+
+    # Made up for the test: opening any other bucket would now fail the load.
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    for number in range(4):
+        add_counts(spark, tmp_path, f"day-{number}", ("7", 1))
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    written = snapshot(tmp_path / "counts").keys() - history.keys()
+    assert sum(path.stat().st_size for path in written) < 10_000
+    totals = Store(spark, str(tmp_path)).read(COUNTS)
+    assert_same_rows(totals, ((str(number), number + 4 * (number == 7)) for number in range(30_000)))
+
+
+def test_appending_folds_only_the_small_versions(spark, tmp_path):
+    table = Table("log", "id bigint", max_versions=3)
+    for start, end in pairwise([0, *range(50_000, 50_008)]):
+        apply_load(
+            spark.range(
+                start, end, 1, 1
+            ), str(tmp_path), str(start), lambda load, rows: load.add(table, rows)
+        )
+    rows = Store(spark, str(tmp_path)).read(table)
+    assert_same_rows(rows, zip(range(50_007)))
+    assert len(rows.inputFiles()) <= 3 and any("version=00000001" in path for path in rows.inputFiles())
+
+
+def test_a_row_that_is_no_longer_needed_still_hides_its_older_version(spark, tmp_path):
+    def upsert(load, rows):
+        load.add(COUNTS, rows, retain=F.col("total") > 0)
+
+    loads = [[(str(number), 1) for number in range(20_000)], [("0", 0)], [("1", 2)]]
+    for number, rows in enumerate(loads):
+        apply_load(small_table(spark, rows, COUNTS.schema), str(tmp_path), str(number), upsert)
+    assert_same_rows(
+        Store(spark, str(tmp_path)).read(COUNTS).where("key IN ('0', '1')"), [("0", 0), ("1", 2)]
+    )
 
 
 def test_a_stopped_load_is_invisible_and_can_run_again(spark, tmp_path, monkeypatch):
@@ -78,13 +130,13 @@ def test_the_latest_client_record_wins_in_any_order(spark, odd_dir, tmp_path):
     assert_same_rows(current_clients.read_clients(spark, root), wanted)
 
 
-@pytest.mark.parametrize("sift_from_bytes", [store.SIFT_FROM_BYTES, 0])
-def test_totals_follow_the_current_orders(spark, odd_dir, tmp_path, monkeypatch, sift_from_bytes):
+@pytest.mark.parametrize("bucket_bytes", [store.BUCKET_BYTES, 2000])
+def test_totals_follow_the_current_orders(spark, odd_dir, tmp_path, monkeypatch, bucket_bytes):
     def precedence(row):
         cents = cents_of(row["total"])
         return null_lowest(row["delivered_on"], row["quantity"], cents, row["product_id"])
 
-    monkeypatch.setattr(store, "SIFT_FROM_BYTES", sift_from_bytes)
+    monkeypatch.setattr(store, "BUCKET_BYTES", bucket_bytes)
     rows, root = records(odd_dir, "client_orders"), str(tmp_path)
     for load_id, load in shuffled_loads(rows).items():
         assert current_orders.add_load(orders_table(spark, *load), root, load_id)

@@ -8,12 +8,19 @@ marker::
 
 Readers see only versions that have a marker. A stopped load therefore leaves all tables as they
 were, and a repeated one is known by its marker. One process at a time may write to a store.
+
+A load costs what it changes. A large version is split into ``bucket=<n>`` folders by a hash of the key,
+and a lookup opens only the buckets of its keys. When versions pile up, only the newest small ones are
+folded into one; a large one is left alone until the later ones together come near its size.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,32 +28,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks import filesystem
-from tillworks.operators.matching import sift, with_keys
 from tillworks.operators.ranking import top_k_per_group
 from tillworks.sources.files import small_table
 from tillworks.workspace import columnar_copy
 
 log = logging.getLogger(__name__)
 
-# Ends the name of a version that holds its whole table, so that older ones need not be read.
-_WHOLE = "-whole"
+BUCKET_BYTES = 128 << 20
+
+# Bounds the folders in a version, and the bucket numbers that a lookup fetches.
+_MAX_BUCKETS = 1 << 16
 
-# From this size on, a table costs more to shuffle than to sift for the keys that a load asks for.
-SIFT_FROM_BYTES = 1 << 30
+_VERSION_FOLDER = re.compile(r"version=(\d+-\w+)(?:(-whole)|-from(\d+)-in(\d+))?")
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. With a ``key``, a row replaces the earlier row that has the same key.
 
-    Once readers have to combine ``max_versions`` versions, the next load folds them into one.
+    Rows are looked up by the first column of the key, or by ``index`` if there is no key. Readers
+    never have to combine more than ``max_versions`` versions.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    index: str | None = None
     max_versions: int = 32
 
+    @property
+    def lookup(self) -> str | None:
+        """The column by which rows are put into buckets."""
+        return self.key[0] if self.key else self.index
+
+    def bucket(self, buckets: int) -> Column:
+        """A row's bucket. Counts are powers of two, so a smaller one's is a remainder of this."""
+        value = F.col(self.lookup).cast(StructType.fromDDL(self.schema)[self.lookup].dataType)
+        return F.pmod(F.xxhash64(value), F.lit(buckets))
+
+
+class _Version(NamedTuple):
+    """A ``folder`` written by the load ``name``. It replaces all versions from ``first`` on."""
+
+    folder: str
+    name: str
+    first: str
+    buckets: int
+
+    @classmethod
+    def parse(cls, folder: str) -> "_Version":
+        name, is_whole, first, buckets = _VERSION_FOLDER.fullmatch(folder).groups()
+        return cls(
+            folder, name, "0" if is_whole else first or name.partition("-")[0], int(buckets or 1)
+        )
+
 
 class Store:
     """The tables under one root folder, as they stood when this object was made."""
@@ -58,39 +93,53 @@ class Store:
         self._load_ids = {version: unquote(load_id) for version, _, load_id in markers}
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """Read a table's current rows: all, or those whose key columns occur in ``matching``."""
-        folders = self._live_folders(table)
-        rows = self._scan(table, folders)
+        """Read a table's current rows: all, or those whose lookup value occurs in ``matching``.
+
+        Here null matches null.
+        """
+        versions = self._live_versions(table)
+        rows = self._scan(table, versions, matching)
         if matching is not None:
-            shared = [name for name in table.key if name in matching.columns]
-            if folders and self._size_in_bytes(table) >= SIFT_FROM_BYTES:
-                rows = sift(rows, matching, shared)
-            rows = with_keys(rows, matching, shared)
-        return _current(table, rows) if len(folders) > 1 else rows.drop("version")
+            wanted = matching.select(F.col(table.lookup).alias("_wanted"))
+            rows = rows.join(wanted, F.col(table.lookup).eqNullSafe(F.col("_wanted")), "left_semi")
+        return _current(table, rows) if len(versions) > 1 else rows.drop("version")
 
     def unused_folders(self, table: Table) -> list[str]:
         """List folded versions and remains of stopped loads, for a clean-up while no load runs."""
-        live = set(self._live_folders(table))
+        live = {version.folder for version in self._live_versions(table)}
         names = filesystem.list_names(self.spark, f"{self.root}/{table.name}")
         return [f"{self.root}/{table.name}/{name}" for name in names if name not in live]
 
-    def _size_in_bytes(self, table: Table) -> int:
-        return filesystem.size_in_bytes(self.spark, f"{self.root}/{table.name}")
-
-    def _live_folders(self, table: Table) -> list[str]:
-        folders = []
-        for name in filesystem.list_names(self.spark, f"{self.root}/{table.name}"):
-            if name.removeprefix("version=").removesuffix(_WHOLE) in self._load_ids:
-                folders = [name] if name.endswith(_WHOLE) else [*folders, name]
-        return folders
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = f"{table.schema}, version string"
-        if not folders:
-            return small_table(self.spark, [], schema)
-        base = f"{self.root}/{table.name}"
+    def _live_versions(self, table: Table) -> list[_Version]:
+        live = []
+        for version in map(
+            _Version.parse, filesystem.list_names(self.spark, f"{self.root}/{table.name}")
+        ):
+            if version.name in self._load_ids:
+                live = [*(older for older in live if older.name < version.first), version]
+        return live
+
+    def _scan(
+        self, table: Table, versions: list[_Version], matching: DataFrame | None = None
+    ) -> DataFrame:
+        base, schema = f"{self.root}/{table.name}", f"{table.schema}, version string"
+        most = max((version.buckets for version in versions), default=1)
+        wanted = range(most)
+        if matching is not None and most > 1:
+            wanted = [bucket for (bucket,) in matching.select(table.bucket(most)).distinct().collect()]
+
+        small, buckets = [], []
+        for version in versions:
+            folder = f"{base}/{version.folder}"
+            if version.buckets == 1:
+                small.append(folder)
+            else:
+                names = {f"bucket={bucket % version.buckets}" for bucket in wanted}
+                present = names.intersection(filesystem.list_names(self.spark, folder))
+                buckets += (f"{folder}/{name}" for name in present)
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        scans = [reader.parquet(*folders).drop("bucket") for folders in (small, buckets) if folders]
+        return reduce(DataFrame.union, scans) if scans else small_table(self.spark, [], schema)
 
 
 class Load(Store):
@@ -106,16 +155,24 @@ class Load(Store):
     def add(self, table: Table, rows: DataFrame, retain: Column | None = None) -> None:
         """Append rows, or upsert them if the table has a key; then no key may occur twice in them.
 
-        Stored rows that fail ``retain`` are no longer needed, and go when versions are next folded.
+        Stored rows that fail ``retain`` are no longer needed, and may go when versions are folded.
         """
-        folders = self._live_folders(table)
-        if len(folders) < table.max_versions:
-            self._write(table, rows, self._version)
-            return
-        stored = self._scan(table, folders)
-        newest = rows.withColumn("version", F.lit(self._version)).select(*stored.columns)
-        folded = _current(table, stored.union(newest))
-        self.replace(table, folded if retain is None else folded.where(retain))
+        self._write(table, rows)
+        versions = self._live_versions(table)
+        folded = [versions.pop()]
+        size = self._size(table, folded[0])
+        if len(versions) >= table.max_versions:
+            while versions and (len(folded) == 1 or self._size(table, versions[-1]) <= 2 * size):
+                folded.insert(0, versions.pop())
+                size += self._size(table, folded[0])
+        buckets = min(1 << (size // BUCKET_BYTES).bit_length(), _MAX_BUCKETS) if table.lookup else 1
+        if len(folded) > 1 or buckets > 1:
+            rows = self._scan(table, folded)
+            rows = _current(table, rows) if len(folded) > 1 else rows
+            # A keyed row may hide an older one, so it can go only when no older version is left.
+            if retain is not None and not (table.key and versions):
+                rows = rows.where(retain)
+            self._write(table, rows, f"-from{folded[0].first}-in{buckets}", buckets)
 
     def accumulate(self, table: Table, rows: DataFrame, **functions: Callable[..., Column]) -> None:
         """Merge by summing every column but the key, or by the aggregate function named for it."""
@@ -130,15 +187,20 @@ class Load(Store):
 
         ``combine`` reduces rows of the table's schema to one for each key.
         """
-        if not self._live_folders(table):
+        if not self._live_versions(table):
             self.add(table, combine(rows))
             return
         with columnar_copy(combine(rows)) as arrived:
             self.add(table, combine(self.read(table, matching=arrived).unionByName(arrived)))
 
+    def added(self, table: Table) -> DataFrame:
+        """Read back only the rows that this load has added to a table, or changed in it."""
+        folder = f"{self.root}/{table.name}/version={self._version}"
+        return self.spark.read.schema(table.schema).parquet(folder)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(table, rows, self._version + _WHOLE)
+        self._write(table, rows, "-whole")
 
     def commit(self) -> None:
         """Show readers everything that this load has written, unless another one has overtaken it."""
@@ -147,9 +209,17 @@ class Load(Store):
         marker = f"{self._version}.{quote(self.id, safe='')}"
         filesystem.create_marker(self.spark, f"{self.root}/_loads/{marker}")
 
-    def _write(self, table: Table, rows: DataFrame, version: str) -> None:
+    def _size(self, table: Table, version: _Version) -> int:
+        return filesystem.size_in_bytes(self.spark, f"{self.root}/{table.name}/{version.folder}")
+
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "", buckets: int = 0) -> None:
+        """Write rows as they are partitioned, or in ``buckets`` and in files of an even size."""
         typed = rows.to(StructType.fromDDL(table.schema))
-        typed.write.parquet(f"{self.root}/{table.name}/version={version}")
+        writer = (typed.hint("rebalance") if buckets else typed).write
+        if buckets > 1:
+            placed = typed.withColumn("bucket", table.bucket(buckets)).hint("rebalance", "bucket")
+            writer = placed.sortWithinPartitions("bucket", table.lookup).write.partitionBy("bucket")
+        writer.parquet(f"{self.root}/{table.name}/version={self._version}{suffix}")
 
 
 def apply_load(
