@@ -57,9 +57,9 @@ class Replay:
 
 @pytest.fixture(params=["young", "old"])
 def table_age(request, monkeypatch):
-    """Old tables are large enough to be sifted, and have their versions folded at every batch."""
+    """Old tables are large enough to have buckets, and have their versions folded at every batch."""
     if request.param == "old":
-        monkeypatch.setattr(store, "SIFT_FROM_BYTES", 0)
+        monkeypatch.setattr(store, "BUCKET_BYTES", 1500)
         for stream in (discount_list, month_top_clients, unknown_clients):
             for name, table in list(vars(stream).items()):
                 if isinstance(table, Table):
@@ -107,6 +107,21 @@ def test_orders_fall_out_of_the_discount_period(spark, tmp_path, table_age):
     assert_same_rows(products, [("edge", 2, 2.5, 2.25), (None, 1, 1.0, 0.9), ("p1", None, None, None)])
 
 
+def test_the_discount_period_may_start_earlier_than_before(spark, tmp_path, table_age):
+    def units_after(*sales):
+        orders = [
+            order(product_id=name, quantity=units, ordered_at=f"2024-{at}:00:00")
+            for name, units, at in sales
+        ]
+        return replay.send(orders).where("product_id = 'p'").first().total_items_sold
+
+    replay = Replay(spark, tmp_path, discount_list, CLIENT_ORDERS)
+    assert units_after(("p", 100, "02-29T12"), ("p", 10, "06-01T12"), ("other", 1, "08-30T23")) == 10
+    assert units_after(("p", 1000, "02-29T06"), ("p", 5, "02-29T04")) == 10
+    assert units_after(("other", 1, "08-31T05")) == 1110
+    assert units_after(("other", 1, "09-01T05")) == 10
+
+
 def test_resends_pass_once_however_late(spark, tmp_path):
     replay = Replay(spark, tmp_path, distinct_orders, CLIENT_ORDERS)
     sparse, without_id = order(client_id=None, total=0.0), order(id=None)

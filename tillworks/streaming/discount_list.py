@@ -1,31 +1,46 @@
-"""The discount list, over a period that moves on with the latest order time seen.
+"""The discount list, over a period that moves with the latest order time seen.
 
-A batch adds its own sales to the products' totals, and takes back those that the period has just
-left behind. Its cost therefore follows what changed, not the length of the period.
+A batch adds its own sales to the products' totals, and corrects them for the stored sales that the
+period's start has just passed. The start may also move back: six months before 30 August 23:00 and
+31 August 05:00 are 23:00 and 05:00 on the last of February. Its day never does, so all sales from
+that day on are kept.
+
+The list is taken from a longer stored shortlist and the products that changed. All totals are ranked
+anew only when too many of the shortlist have fallen off it. A batch therefore costs what it changes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.functions.money import CENTS
 from tillworks.functions.times import months_before
 from tillworks.operators.ranking import top_k
 from tillworks.plans import discounts
 from tillworks.plans.orders import dated_orders
 from tillworks.sinks.store import Load, Store, Table
+from tillworks.sources.files import small_table
 from tillworks.streaming.runner import into_store
 from tillworks.workspace import cached
 
+SHORTLIST_LENGTH = 100
+
 SALES = Table(
-    "sales", "product_id string, quantity bigint, cents bigint, ordered_at timestamp_ntz, day date"
+    "sales",
+    f"product_id string, quantity bigint, cents {CENTS}, ordered_at timestamp_ntz, day date",
+    index="day",
 )
 # A sum is null without values, so each is kept with the number of values in it.
 TOTALS = Table(
     "product_totals",
     "product_id string, order_rows bigint, units bigint, unit_rows bigint, "
-    "cents bigint, priced_rows bigint",
+    f"cents {CENTS}, priced_rows bigint",
     key=("product_id",),
 )
+# No product that is left out ranks above the last row if that ``is_bound``; else none is left out.
+SHORTLIST = Table(
+    "shortlist", f"product_id string, total_items_sold bigint, cents {CENTS}, is_bound boolean"
+)
 LIST = Table(
     "list",
     "product_id string, total_items_sold bigint, unit_product_price double, "
@@ -45,26 +60,24 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _update(load: Load, batch: DataFrame) -> None:
-    time, day = F.col("ordered_at"), F.col("day")
+    time = F.col("ordered_at")
     with cached(batch) as sales:
         old_end, end = _period_ends(load.read(LIST), sales)
         old_start, start = (months_before(at, discounts.PERIOD_MONTHS) for at in (old_end, end))
-        # Sales are stored in order of day, so the filter on it skips most of them unread.
-        expired = (
-            load.read(SALES)
-            .where(day.between(old_start.cast("date"), start.cast("date")))
-            .where((time >= old_start) & (time < start))
+        old_day, day = old_start.cast("date"), start.cast("date")
+        days_passed = load.spark.range(1).select(F.explode(F.sequence(old_day, day)).alias("day"))
+        passed = load.read(SALES, matching=days_passed).where(
+            (time >= F.least(old_start, start)) & (time < F.greatest(old_start, start))
         )
-        fresh = sales.where(time >= start).withColumn("day", time.cast("date"))
-        load.accumulate(TOTALS, _amounts(fresh, 1).union(_amounts(expired, -1)))
-        load.add(SALES, fresh.sortWithinPartitions(day), retain=time >= start)
+        corrections = _amounts(passed, sign=F.when(time >= start, 1).otherwise(-1))
+        load.accumulate(TOTALS, _amounts(sales.where(time >= start), F.lit(1)).union(corrections))
+        may_count = F.col("day") >= day
+        fresh = sales.withColumn("day", time.cast("date")).where(may_count)
+        load.add(SALES, fresh.sortWithinPartitions("day"), retain=may_count)
 
-    products = load.read(TOTALS).where("order_rows > 0").selectExpr(
-        "product_id",
-        "if(unit_rows > 0, units, NULL) AS total_items_sold",
-        "if(priced_rows > 0, cents, NULL) AS cents",
-    )
-    best = top_k(products, discounts.list_order(), discounts.LIST_LENGTH)
+    shortlist = small_table(load.spark, _shortlist(load), SHORTLIST.schema).coalesce(1)
+    load.replace(SHORTLIST, shortlist)
+    best = top_k(shortlist.where("NOT is_bound"), discounts.list_order(), discounts.LIST_LENGTH)
     priced = discounts.with_list_prices(best, discounts.DISCOUNT_PERCENT)
     load.replace(LIST, priced.withColumn("period_end", end))
 
@@ -79,7 +92,7 @@ def _period_ends(published: DataFrame, sales: DataFrame) -> list[Column]:
     return [F.lit(text).cast("timestamp_ntz") for text in texts]
 
 
-def _amounts(sales: DataFrame, sign: int) -> DataFrame:
+def _amounts(sales: DataFrame, sign: Column) -> DataFrame:
     amounts = {
         "order_rows": F.lit(1),
         "units": F.col("quantity"),
@@ -88,3 +101,31 @@ def _amounts(sales: DataFrame, sign: int) -> DataFrame:
         "priced_rows": F.isnotnull("cents").cast("int"),
     }
     return sales.select("product_id", *((value * sign).alias(name) for name, value in amounts.items()))
+
+
+def _shortlist(load: Load) -> list[tuple]:
+    earlier, changed = load.read(SHORTLIST), load.added(TOTALS)
+    is_outdated = earlier.product_id.eqNullSafe(changed.product_id) & ~earlier.is_bound
+    rows = _down_to_bound(earlier.join(changed, is_outdated, "left_anti").union(_contenders(changed)))
+    if len(rows) <= discounts.LIST_LENGTH or not earlier.inputFiles():
+        return _down_to_bound(_contenders(load.read(TOTALS)))
+    return rows
+
+
+def _contenders(totals: DataFrame) -> DataFrame:
+    return totals.where("order_rows > 0").selectExpr(
+        "product_id",
+        "if(unit_rows > 0, units, NULL) AS total_items_sold",
+        "if(priced_rows > 0, cents, NULL) AS cents",
+        "false AS is_bound",
+    )
+
+
+def _down_to_bound(contenders: DataFrame) -> list[tuple]:
+    """Fetch the best rows as far as the old bound. If there are too many, the last is the new one."""
+    rows = []
+    for *figures, is_bound in top_k(contenders, discounts.list_order(), SHORTLIST_LENGTH + 1).collect():
+        rows.append((*figures, is_bound or len(rows) == SHORTLIST_LENGTH))
+        if is_bound:
+            break
+    return rows
