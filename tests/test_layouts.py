@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped, time_of
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, plan, records
 from tillworks import queries
 from tillworks.functions.times import MONTHS
+from tillworks.jobs import partition_study
 from tillworks.layouts import sizes, write_times
 from tillworks.sources import schemas
-from tillworks.sources.files import read_parquet_table
 from tillworks.workspace import shared_folder
 
 
@@ -57,18 +57,21 @@ def test_pieces_are_even_and_small_clients_whole(spark, data_dir, tmp_path):
 
 def test_empty_partitions_have_size_zero(spark):
     one_key = spark.range(200).repartition(15, F.col("id") < 0)
-    assert_same_rows(sizes.partition_sizes(one_key, 15), [(200,), *[(0,)] * 14])
+    assert sorted(sizes.partition_sizes(one_key)) == [0] * 14 + [200]
 
 
-@pytest.mark.parametrize("pieces", [1, 2, 5, 8, 200])
-def test_distinct_keys_fill_their_ranges_evenly(spark, pieces):
-    assert_same_rows(sizes.range_sizes(spark.range(400), ["id"], pieces), [(400 // pieces,)] * pieces)
-
-
-@pytest.mark.parametrize("move_rows", [False, True])
-def test_a_range_never_splits_a_key(spark, move_rows):
-    rows = spark.range(40).select(F.when(F.col("id") >= 30, F.col("id")).alias("key"))
-    assert_same_rows(sizes.range_sizes(rows, ["key"], 2, move_rows), [(30,), (10,)])
+def test_the_study_really_shuffles_by_range_and_never_splits_a_key(spark):
+    hot_key = "string(if(id < 300, 0, 1))"
+    orders = spark.range(400).selectExpr(
+        "id", f"{hot_key} AS client_id", "id < 0 AS product_id", "id % 2 AS month"
+    )
+    layouts = {name: rows for name, _, rows in partition_study.layouts(orders) if "range" in name}
+    assert [
+        f"rangepartitioning({key}" in plan(rows) for key, rows in zip(orders.columns, layouts.values())
+    ] == [True] * 3
+    found = [[size for size in sizes.partition_sizes(rows) if size] for rows in layouts.values()]
+    assert found == [[2] * 200, [300, 100], [200, 200]]
+    assert len(sizes.partition_sizes(layouts["client_range_15"])) <= 3
 
 
 @pytest.mark.parametrize(
@@ -78,16 +81,30 @@ def test_fewer_files_win_unless_clearly_slower(medians, wanted):
     assert write_times.choose_count(medians, tolerance=0.1) == wanted
 
 
-def test_candidates_grow_with_table_and_cluster():
-    assert 8 in write_times.candidate_counts(table_bytes=10**6, cores=8)
-    assert 4000 in write_times.candidate_counts(table_bytes=10**9, cores=4000)
-    assert min(write_times.candidate_counts(table_bytes=10**14, cores=4000)) > 90_000
+def test_the_first_count_grows_with_table_and_cluster():
+    assert write_times.fewest_files(table_bytes=10**6, cores=8) == 2
+    assert write_times.fewest_files(table_bytes=10**9, cores=4000) == 1000
+    assert write_times.fewest_files(table_bytes=10**14, cores=4000) > 90_000
+
+
+@pytest.mark.parametrize(
+    ("timings", "writes", "chosen"),
+    [
+        ({2: 400, 4: 200, 8: 105, 16: 100, 32: 160}, [2, 4, 8, 16, 32, 16, 8, 8, 16], 8),
+        ({2: 100, 4: 150}, [2, 4, 2], 2),
+        ({2: 100, 4: 99, 8: 101}, [2, 4, 8, 8, 4, 2, 2, 4, 8], 2),
+    ],
+)
+def test_the_search_stops_early_and_repeats_only_close_counts(timings, writes, chosen):
+    written = []
+    millis = write_times.search_counts(lambda files: written.append(files) or timings[files], 2, 3, 0.1)
+    assert written == writes
+    assert write_times.choose_count({files: times[0] for files, times in millis.items()}, 0.1) == chosen
 
 
 def test_advice_recommends_one_count_and_leaves_no_files(spark, small_dir):
-    stock = read_parquet_table(spark, small_dir, "stock_orders")
-    advice = write_times.write_advice(stock, candidates=[100, 2], trials=2).collect()
-    assert [(row.files, row.trials) for row in advice] == [(2, 2), (100, 2)]
-    assert sum(row.recommended for row in advice) == 1
+    advice = queries.write_partition_advice(spark, small_dir).collect()
+    (recommended,) = (row for row in advice if row.recommended)
+    assert len(advice) > 1 and recommended.trials > 1
     assert all(0 < row.fastest_millis <= row.median_millis <= row.slowest_millis for row in advice)
     assert not list(Path(shared_folder(spark)).glob("write-trial-*"))

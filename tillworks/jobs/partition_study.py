@@ -4,16 +4,16 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks import filesystem
 from tillworks.layouts.ranges import PRODUCT_MONTH, with_month
-from tillworks.layouts.sizes import file_sizes, partition_sizes, range_sizes
-from tillworks.layouts.write_times import timed_write
+from tillworks.layouts.sizes import file_sizes, partition_sizes
+from tillworks.layouts.write_times import FILE_COUNTS, timed_write
 from tillworks.sinks.attempts import Attempt, IfExists
-from tillworks.sources import schemas
-from tillworks.sources.files import ALL_SHARDS, read_csv, read_records, small_table
+from tillworks.sources import inference, schemas
+from tillworks.sources.deliveries import set_broken_lines_aside, sound_rows
+from tillworks.sources.files import ALL_SHARDS, read_csv_fields, read_delivery, read_lines, small_table
 from tillworks.workspace import cached
 
-FILE_COUNTS = (10, 150, 800)
+PIECES = 15
 
 SUMMARY = (
     "study string, asked int, total_rows bigint, pieces int, largest bigint, smallest bigint, "
@@ -29,55 +29,61 @@ def run(
     attempt: int,
     *,
     file_counts: Sequence[int] = FILE_COUNTS,
-    move_rows: bool = False,
+    infer_schema: bool = False,
     pattern: str = ALL_SHARDS,
     overwrite: bool = False,
 ) -> Attempt:
     """List the orders' partition sizes under five layouts, and time writing the stock orders.
 
-    Key ranges are sized without a shuffle, so the skew that they reveal does not slow the study.
-    ``move_rows`` really partitions the keys by range. The report ``summary`` has a row for each layout
-    and write, with the write's duration.
+    The report ``summary`` has a row for each layout and write, with the write's duration. With
+    ``infer_schema``, every field found in the stock files is written, not only the declared ones.
     """
     if_exists = IfExists.OVERWRITE if overwrite else IfExists.REFUSE
-    sold = with_month(read_records(spark, orders, schemas.CLIENT_ORDERS, pattern))
-    bought = read_records(spark, stock, schemas.STOCK_ORDERS, pattern)
+    sold = with_month(read_delivery(spark, orders, schemas.CLIENT_ORDERS, pattern))
     summary = []
-    with Attempt(spark, output, attempt, if_exists) as reports:
+    with Attempt(spark, output, attempt, if_exists) as reports, inference.exact_names(spark):
         # A cache keeps the partitions as they were read, which is the first layout.
-        with cached(sold.select("id", "client_id", "product_id", "month")) as keys:
-            for study, asked, counted in _layouts(keys, move_rows):
-                sizes = _descending(counted)
-                listing = small_table(spark, zip(sizes), "partition_size bigint")
-                reports.write(study, listing.coalesce(1))
+        with cached(sold.drop("quantity", "total", "ordered_at", "delivered_on")) as keys:
+            for study, asked, laid_out in layouts(sound_rows(keys)):
+                # Spark skips the shuffle of a table without rows; all its partitions are then empty.
+                sizes = sorted(partition_sizes(laid_out), reverse=True) or [0] * (asked or 0)
+                reports.write(
+                    study, small_table(spark, zip(sizes), "partition_size bigint").coalesce(1)
+                )
                 summary.append((study, asked, *_figures(sizes), None))
-
+            set_broken_lines_aside(keys, reports.folder, "orders")
+
+        if infer_schema:
+            lines = read_lines(spark, stock, pattern)
+            bought = inference.text_columns(lines, inference.field_names(inference.infer_fields(lines)))
+            set_broken_lines_aside(inference.other_lines(lines), reports.folder, "stock")
+        else:
+            delivered = read_delivery(spark, stock, schemas.STOCK_ORDERS, pattern)
+            bought = sound_rows(delivered)
+            set_broken_lines_aside(delivered, reports.folder, "stock")
         for asked in file_counts:
             study = f"write_{asked}"
             millis = timed_write(bought, reports.path(study), asked)
-            summary.append((study, asked, *_figures(_rows_per_file(reports, study)), millis))
+            sizes = file_sizes(read_csv_fields(spark, reports.path(study), len(bought.columns)))
+            summary.append((study, asked, *_figures(sizes), millis))
         reports.write("summary", small_table(spark, summary, SUMMARY).coalesce(1))
     return reports
 
 
-def _layouts(keys: DataFrame, move_rows: bool) -> Iterator[tuple[str, int | None, DataFrame]]:
-    """Each layout's name, the number of partitions asked for, and their sizes."""
-    yield "default", None, partition_sizes(keys, keys.rdd.getNumPartitions())
-    yield "id_range_200", 200, range_sizes(keys, ["id"], 200, move_rows)
-    yield "even_15", 15, partition_sizes(keys.repartition(15), 15)
-    yield "client_range_15", 15, range_sizes(keys, ["client_id"], 15, move_rows)
-    yield "product_month_range_15", 15, range_sizes(keys, PRODUCT_MONTH, 15, move_rows)
-
+def layouts(orders: DataFrame) -> Iterator[tuple[str, int | None, DataFrame]]:
+    """Each layout's name, the number of partitions asked for, and the orders' keys in that layout.
 
-def _descending(sizes: DataFrame) -> list[int]:
-    """Fetch one number for each partition or file."""
-    return sorted((row.partition_size for row in sizes.collect()), reverse=True)
+    A range never splits a key, so a hot key fills one partition. That is what the study is to show.
+    """
 
+    def in_ranges(pieces: int, *key: str) -> DataFrame:
+        return orders.select(*key).repartitionByRange(pieces, *key)
 
-def _rows_per_file(reports: Attempt, study: str) -> list[int]:
-    folder = reports.path(study)
-    sizes = _descending(file_sizes(read_csv(reports.spark, folder, schemas.STOCK_ORDERS)))
-    return sizes + [0] * (len(filesystem.list_names(reports.spark, folder)) - len(sizes))
+    yield "default", None, orders
+    yield "id_range_200", 200, in_ranges(200, "id")
+    yield "even_15", PIECES, orders.repartition(PIECES)
+    yield "client_range_15", PIECES, in_ranges(PIECES, "client_id")
+    yield "product_month_range_15", PIECES, in_ranges(PIECES, *PRODUCT_MONTH)
 
 
 def _figures(sizes: list[int]) -> tuple[int, int, int, int]:

@@ -1,36 +1,20 @@
-"""Row counts of partitions, key ranges and files."""
+"""Row counts of partitions and files. Only one number for each of them is fetched."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.layouts.ranges import KeyRanges
-
-
-def partition_sizes(rows: DataFrame, partitions: int) -> DataFrame:
-    """One ``partition_size`` for each of the ``partitions`` partitions, 0 for the empty ones."""
-    return _sizes(rows, F.spark_partition_id(), partitions)
-
-
-def range_sizes(rows: DataFrame, key: Sequence[str], pieces: int, move_rows: bool = False) -> DataFrame:
-    """The :func:`partition_sizes` of the rows in ranges of a key.
-
-    The rows are counted where they lie. ``move_rows`` sends them through Spark's own range
-    partitioning instead, which brings all rows of a hot key into one task.
-    """
-    if move_rows:
-        return partition_sizes(rows.repartitionByRange(pieces, *key), pieces)
-    return _sizes(KeyRanges.find(rows, key, pieces).number(rows), F.col("piece"), pieces)
+from tillworks.workspace import cached
 
 
-def file_sizes(rows: DataFrame) -> DataFrame:
-    """One ``partition_size`` for each file that holds any of ``rows``, which must be a file scan."""
-    files = rows.groupBy("_metadata.file_path").agg(F.count("*").alias("partition_size"))
-    return files.select("partition_size")
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """The rows in each partition that Spark makes of a table, in their order; 0 for an empty one."""
+    # Ranges are cut anew each time that a plan runs. The cache fixes them, and packs to almost nothing.
+    with cached(rows.select(F.spark_partition_id().alias("piece"))) as pieces:
+        held = dict(pieces.groupBy("piece").count().collect())
+        return [held.get(piece, 0) for piece in range(pieces.rdd.getNumPartitions())]
 
 
-def _sizes(rows: DataFrame, piece: Column, pieces: int) -> DataFrame:
-    held = rows.select(piece.alias("id"), F.lit(1).alias("rows"))
-    every = rows.sparkSession.range(pieces, numPartitions=1).withColumn("rows", F.lit(0))
-    return held.union(every).groupBy("id").agg(F.sum("rows").alias("partition_size")).drop("id")
+def file_sizes(rows: DataFrame) -> list[int]:
+    """The rows in each file of a file scan, in any order; 0 for one without any."""
+    held = [count for _, count in rows.groupBy("_metadata.file_path").count().collect()]
+    return held + [0] * (len(rows.inputFiles()) - len(held))

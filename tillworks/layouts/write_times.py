@@ -3,7 +3,7 @@
 import math
 import statistics
 import time
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,9 @@ from tillworks.sinks.files import write_csv
 from tillworks.sources.files import small_table
 from tillworks.workspace import scratch_folder
 
+# The counts that the write studies compare.
+FILE_COUNTS = (10, 150, 800)
+
 # Larger files make a single task slow to write, to repeat and to read back.
 _MAX_FILE_BYTES = 1 << 30
 
@@ -28,10 +31,34 @@ def timed_write(rows: DataFrame, path: str, files: int) -> int:
     return math.ceil((time.perf_counter() - started) * 1000)
 
 
-def candidate_counts(table_bytes: int, cores: int) -> list[int]:
-    """File counts worth timing: around the number of cores, but never with oversized files."""
-    fewest = max(1, cores // 4, math.ceil(table_bytes / _MAX_FILE_BYTES))
-    return [fewest * factor for factor in (1, 2, 4, 8, 32)]
+def fewest_files(table_bytes: int, cores: int) -> int:
+    """The first count worth timing: a fraction of the cores, but never with oversized files."""
+    return max(1, cores // 4, math.ceil(table_bytes / _MAX_FILE_BYTES))
+
+
+def search_counts(
+    time_write: Callable[[int], int], fewest: int, trials: int, tolerance: float
+) -> dict[int, list[int]]:
+    """Time as few writes as it takes to find the best count, and return each count's times.
+
+    The count doubles until the time clearly rises, or has not clearly fallen twice in a row. Then the
+    counts close to the best take turns, in alternating order, so that a passing load on the cluster
+    hits all alike. A count without a close rival is only confirmed once.
+    """
+    millis, files, idle_steps = {fewest: [time_write(fewest)]}, fewest, 0
+    while idle_steps < 2:
+        (best,), files = min(millis.values()), 2 * files
+        millis[files] = [took := time_write(files)]
+        if took > best * (1 + 2 * tolerance):
+            break
+        idle_steps = 0 if took * (1 + tolerance) < best else idle_steps + 1
+
+    (best,) = min(millis.values())
+    close = [files for files, (took,) in millis.items() if took <= best * (1 + 2 * tolerance)]
+    for trial in range(1, trials if len(close) > 1 else min(trials, 2)):
+        for files in sorted(close, reverse=trial % 2 == 1):
+            millis[files].append(time_write(files))
+    return millis
 
 
 def choose_count(medians: dict[int, float], tolerance: float) -> int:
@@ -40,34 +67,38 @@ def choose_count(medians: dict[int, float], tolerance: float) -> int:
     return min(files for files, millis in medians.items() if millis <= acceptable)
 
 
-def write_advice(
-    rows: DataFrame,
-    candidates: Sequence[int] | None = None,
-    trials: int = 3,
-    tolerance: float = 0.1,
-) -> DataFrame:
-    """Time writing the whole table with each candidate file count, and recommend one.
+def write_advice(rows: DataFrame, trials: int = 3, tolerance: float = 0.1) -> DataFrame:
+    """Time writing the whole table with the counts that :func:`search_counts` tries; recommend one.
 
-    An untimed write first warms the cluster up and measures the table. The candidates then take
-    turns, in alternating order, so that a passing load on the cluster hits all alike. Each trial's
-    files are removed before the next.
+    An untimed write first warms the cluster up and measures the table. Each trial's files are removed
+    before the next.
     """
     spark = rows.sparkSession
     with scratch_folder(spark, "write-trial") as folder:
         write_csv(rows, f"{folder}/rows")
         table_bytes = filesystem.size_in_bytes(spark, folder)
-    counts = candidates or candidate_counts(table_bytes, spark.sparkContext.defaultParallelism)
 
-    millis = {files: [] for files in sorted(counts)}
-    for trial in range(trials):
-        for files in sorted(millis, reverse=trial % 2 == 1):
-            with scratch_folder(spark, "write-trial") as folder:
-                millis[files].append(timed_write(rows, f"{folder}/rows", files))
+    def time_write(files: int) -> int:
+        with scratch_folder(spark, "write-trial") as folder:
+            return timed_write(rows, f"{folder}/rows", files)
 
+    fewest = fewest_files(table_bytes, spark.sparkContext.defaultParallelism)
+    millis = search_counts(time_write, fewest, trials, tolerance)
     medians = {files: statistics.median_low(times) for files, times in millis.items()}
-    chosen = choose_count(medians, tolerance)
+    repeats = max(map(len, millis.values()))
+    chosen = choose_count(
+        {files: medians[files] for files in millis if len(millis[files]) == repeats}, tolerance
+    )
     advice = (
-        (files, trials, medians[files], min(times), max(times), table_bytes // files, files == chosen)
+        (
+            files,
+            len(times),
+            medians[files],
+            min(times),
+            max(times),
+            table_bytes // files,
+            files == chosen,
+        )
         for files, times in millis.items()
     )
     return small_table(spark, advice, _ADVICE)
