@@ -8,7 +8,8 @@ from tillworks.plans.leaderboards import BOARDS, calendar_boards
 from tillworks.sinks.attempts import Attempt, IfExists
 from tillworks.sinks.files import write_csv_per_bucket
 from tillworks.sources import schemas
-from tillworks.sources.files import ALL_SHARDS, read_records
+from tillworks.sources.deliveries import sound_copy
+from tillworks.sources.files import ALL_SHARDS, read_delivery
 from tillworks.workspace import checkpoint
 
 
@@ -27,8 +28,9 @@ def run(
     orders are read once for all of them.
     """
     with Attempt(spark, output, attempt, if_exists) as reports:
-        rows = read_records(spark, orders, schemas.CLIENT_ORDERS, pattern)
-        leaders = checkpoint(calendar_boards(rows))
+        delivered = read_delivery(spark, orders, schemas.CLIENT_ORDERS, pattern)
+        with sound_copy(delivered.drop("delivered_on"), reports.folder, "orders") as rows:
+            leaders = checkpoint(calendar_boards(rows))
         for board in BOARDS:
             lists = leaders.where(F.col("board") == board.name).select(
                 F.col("entity_id").alias(board.key),

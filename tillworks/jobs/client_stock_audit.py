@@ -1,14 +1,22 @@
 """The best clients, the orders of unknown clients, and units bought against units sold."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.ranking import best_first
 from tillworks.plans.clients import best_clients, unknown_client_orders
 from tillworks.plans.stock import product_supply_check
 from tillworks.sinks.attempts import Attempt, IfExists
 from tillworks.sources import schemas
-from tillworks.sources.files import ALL_SHARDS, read_records
-from tillworks.workspace import columnar_copy
+from tillworks.sources.deliveries import sound_copy
+from tillworks.sources.files import ALL_SHARDS, read_delivery
+
+
+def write_reports(reports: Attempt, orders: DataFrame, stock: DataFrame, clients: DataFrame) -> None:
+    """Write, in turn, those of the three reports that the attempt still lacks."""
+    by_amount = best_first("total_amount", "total_transactions", "client_id")
+    reports.write("best_clients", best_clients(orders, clients).orderBy(*by_amount))
+    reports.write("invalid_clients", unknown_client_orders(orders, clients))
+    reports.write("product_stats", product_supply_check(orders, stock))
 
 
 def run(
@@ -23,16 +31,14 @@ def run(
     if_exists: IfExists = IfExists.REFUSE,
 ) -> Attempt:
     """Write the best clients, unknown clients' orders and the supply check as three CSV reports."""
-    delivered = read_records(spark, orders, schemas.CLIENT_ORDERS, pattern)
-    bought = read_records(spark, stock, schemas.STOCK_ORDERS, pattern)
-    listed = read_records(spark, clients, schemas.SHOP_CLIENTS, pattern)
+    sold = read_delivery(spark, orders, schemas.CLIENT_ORDERS, pattern)
+    bought = read_delivery(spark, stock, "product_id string, quantity bigint", pattern)
+    listed = read_delivery(spark, clients, schemas.SHOP_CLIENTS, pattern)
     with (
         Attempt(spark, output, attempt, if_exists) as reports,
-        columnar_copy(delivered.drop("ordered_at", "delivered_on")) as sold,
-        columnar_copy(listed.drop("delivered_on")) as records,
+        sound_copy(sold.drop("ordered_at", "delivered_on"), reports.folder, "orders") as order_rows,
+        sound_copy(bought, reports.folder, "stock") as stock_rows,
+        sound_copy(listed.drop("delivered_on"), reports.folder, "clients") as client_rows,
     ):
-        by_amount = best_first("total_amount", "total_transactions", "client_id")
-        reports.write("best_clients", best_clients(sold, records).orderBy(*by_amount))
-        reports.write("invalid_clients", unknown_client_orders(sold, records))
-        reports.write("product_stats", product_supply_check(sold, bought))
+        write_reports(reports, order_rows, stock_rows, client_rows)
     return reports

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks import filesystem
 from tillworks.sinks.files import write_csv
 from tillworks.sources import schemas
-from tillworks.sources.files import ALL_SHARDS, read_csv, read_records
+from tillworks.sources.deliveries import sound_copy
+from tillworks.sources.files import ALL_SHARDS, read_csv, read_delivery
 
 
 def export_csv(
@@ -41,8 +42,9 @@ def run_client_export(
     overwrite: bool = False,
 ) -> None:
     """Export the client files as a chosen number of CSV files in which any text survives."""
-    rows = read_records(spark, clients, schemas.SHOP_CLIENTS, pattern)
-    write_csv(rows, output, files=files, overwrite=overwrite)
+    delivered = read_delivery(spark, clients, schemas.SHOP_CLIENTS, pattern)
+    with sound_copy(delivered, output, "clients") as rows:
+        write_csv(rows, output, files=files, overwrite=overwrite)
 
 
 def run_stock_compaction(spark: SparkSession, source: str, output: str, *, files: int = 10) -> None:

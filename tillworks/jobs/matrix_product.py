@@ -1,16 +1,17 @@
 """Multiply two matrices that are stored as headerless CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import filesystem
 from tillworks.matrices import lines
 from tillworks.sinks.files import write_sorted
+from tillworks.sources.deliveries import SET_ASIDE
 from tillworks.workspace import cached
 
-# Readers of the output folder skip this one, as its name starts with an underscore.
-SET_ASIDE = "_set_aside"
-
 
 def run(
     spark: SparkSession,
@@ -29,17 +30,20 @@ def run(
     anything is written. ``in_parts`` writes ordered parts in parallel instead of one file.
     """
     filesystem.claim(spark, output)
-    with cached(_read(spark, left)) as left_lines, cached(_read(spark, right)) as right_lines:
-        factors = {
-            "left": lines.MatrixFile(left_lines, left_width or lines.usual_width(left_lines)),
-            "right": lines.MatrixFile(right_lines, right_width or lines.usual_width(right_lines)),
-        }
-        product = lines.multiply(**factors).to_columns()
+    with (
+        _parsed(spark, left, left_width) as left_file,
+        _parsed(spark, right, right_width) as right_file,
+    ):
+        product = lines.multiply(left_file, right_file).to_columns()
         write_sorted(product, output, [F.asc("index")], "csv", in_parts=in_parts, mark_complete=False)
-        for side, factor in factors.items():
-            factor.bad_lines().write.text(f"{output}/{SET_ASIDE}/{side}")
+        left_file.bad_lines().write.text(f"{output}/{SET_ASIDE}/left")
+        right_file.bad_lines().write.text(f"{output}/{SET_ASIDE}/right")
     filesystem.mark_complete(spark, output)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return lines.parse_lines(spark.read.text(path).toDF("raw_line"))
+@contextmanager
+def _parsed(spark: SparkSession, path: str, width: int | None) -> Iterator[lines.MatrixFile]:
+    text = spark.read.text(path).toDF("raw_line")
+    width = width or lines.usual_width(text)
+    with cached(lines.MatrixFile(lines.parse_lines(text), width).without_good_text()) as parsed:
+        yield lines.MatrixFile(parsed, width)

@@ -8,7 +8,8 @@ from tillworks.operators.ranking import best_first
 from tillworks.plans.sales import product_ranking
 from tillworks.sinks.files import write_sorted
 from tillworks.sources import schemas
-from tillworks.sources.files import ALL_SHARDS, FIRST_SHARDS, read_lines, read_records
+from tillworks.sources.deliveries import sound_copy
+from tillworks.sources.files import ALL_SHARDS, FIRST_SHARDS, read_delivery, read_lines
 from tillworks.sources.json_lines import parse_lines
 
 
@@ -25,8 +26,13 @@ def run(
     The folder ``output`` must not exist. ``in_parts`` writes ordered parts in parallel instead.
     """
     filesystem.claim(spark, output)
-    ranking = product_ranking(read_records(spark, orders, schemas.CLIENT_ORDERS, pattern))
-    write_sorted(ranking, output, best_first("orders_count", "product_id"), "json", in_parts=in_parts)
+    delivered = read_delivery(spark, orders, "product_id string, quantity bigint", pattern)
+    by_units = best_first("orders_count", "product_id")
+    with sound_copy(delivered, output, "orders") as rows:
+        write_sorted(
+            product_ranking(rows), output, by_units, "json", in_parts=in_parts, mark_complete=False
+        )
+    filesystem.mark_complete(spark, output)
 
 
 def preview(spark: SparkSession, feed: str, pattern: str = FIRST_SHARDS) -> DataFrame:

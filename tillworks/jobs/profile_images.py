@@ -6,7 +6,10 @@ from tillworks.plans.profiles import with_image_metadata
 from tillworks.sinks.attempts import Attempt, IfExists
 from tillworks.sinks.files import write_json
 from tillworks.sources import schemas
-from tillworks.sources.files import read_records
+from tillworks.sources.deliveries import sound_copy
+from tillworks.sources.files import read_delivery
+
+PROFILE_FILES = "*.{json,jsonl,json.gz,jsonl.gz}"
 
 
 def run(
@@ -15,16 +18,17 @@ def run(
     output: str,
     attempt: int,
     *,
-    camel_case: bool = False,
-    pattern: str = "*.{json,jsonl,json.gz,jsonl.gz}",
+    pattern: str = PROFILE_FILES,
     if_exists: IfExists = IfExists.REFUSE,
 ) -> Attempt:
     """Write the profiles as nested JSON, with ``image.metadata`` or the reason why there is none.
 
-    ``camel_case`` reads and writes the field names of the raw feed, such as ``firstName``.
+    Fields may be spelt like ``first_name`` or like ``firstName``, and are written as they came.
     """
-    schema = schemas.PROFILE_FEED if camel_case else schemas.PERSON_PROFILES
-    with Attempt(spark, output, attempt, if_exists) as reports:
-        described = with_image_metadata(read_records(spark, profiles, schema, pattern))
-        reports.write("profiles", described, write_json)
+    delivered = read_delivery(spark, profiles, schemas.ANY_PROFILE, pattern)
+    with (
+        Attempt(spark, output, attempt, if_exists) as reports,
+        sound_copy(delivered, reports.folder, "profiles") as rows,
+    ):
+        reports.write("profiles", with_image_metadata(rows), write_json)
     return reports

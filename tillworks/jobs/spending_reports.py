@@ -7,8 +7,8 @@ from tillworks.plans.discounts import DISCOUNT_PERCENT, PERIOD_MONTHS, discount_
 from tillworks.plans.sales import hour_spending, purchase_histogram
 from tillworks.sinks.attempts import Attempt, IfExists
 from tillworks.sources import schemas
-from tillworks.sources.files import ALL_SHARDS, read_records
-from tillworks.workspace import columnar_copy
+from tillworks.sources.deliveries import sound_copy
+from tillworks.sources.files import ALL_SHARDS, read_delivery
 
 
 def run(
@@ -26,10 +26,13 @@ def run(
 
     The list takes ``percent`` off the best sellers of the last ``months`` months.
     """
-    delivered = read_records(spark, orders, schemas.CLIENT_ORDERS, pattern)
+    delivered = read_delivery(spark, orders, schemas.CLIENT_ORDERS, pattern)
     # The ids would be the largest column of the copy, and only their presence is counted.
     needed = delivered.drop("delivered_on").withColumn("id", F.when(F.isnotnull("id"), ""))
-    with Attempt(spark, output, attempt, if_exists) as reports, columnar_copy(needed) as rows:
+    with (
+        Attempt(spark, output, attempt, if_exists) as reports,
+        sound_copy(needed, reports.folder, "orders") as rows,
+    ):
         reports.write("hours", hour_spending(rows).orderBy("average_spending", "hour"))
         offers = discount_list(rows, months, percent=percent)
         reports.write("discount", offers.orderBy("total_items_sold", "product_id"))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillworks.plans.clients import orders_of_unknown_clients
 from tillworks.sinks.attempts import Attempt, IfExists
 from tillworks.sources import schemas
-from tillworks.sources.files import ALL_SHARDS, read_records
-from tillworks.workspace import columnar_copy
+from tillworks.sources.deliveries import sound_copy
+from tillworks.sources.files import ALL_SHARDS, read_delivery
 
 
 def write_reports(reports: Attempt, orders: DataFrame, clients: DataFrame) -> None:
@@ -29,7 +29,12 @@ def run(
     if_exists: IfExists = IfExists.RESUME,
 ) -> Attempt:
     """Write units by product and client, and unknown clients' orders; finish a stopped attempt."""
-    delivered = read_records(spark, orders, schemas.CLIENT_ORDERS, pattern)
-    with Attempt(spark, output, attempt, if_exists) as reports, columnar_copy(delivered) as rows:
-        write_reports(reports, rows, read_records(spark, clients, schemas.SHOP_CLIENTS, pattern))
+    sold = read_delivery(spark, orders, schemas.CLIENT_ORDERS, pattern)
+    listed = read_delivery(spark, clients, "id string", pattern)
+    with (
+        Attempt(spark, output, attempt, if_exists) as reports,
+        sound_copy(sold, reports.folder, "orders") as order_rows,
+        sound_copy(listed, reports.folder, "clients") as client_rows,
+    ):
+        write_reports(reports, order_rows, client_rows)
     return reports

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.evaluation import once
 from tillworks.matrices import dense
+from tillworks.workspace import stored
 
 # An index of up to nine digits, then only characters of decimal numbers. The cast checks the rest.
 _LINE = r"^\d{1,9}(?:,[\d,.eE+-]*+)?\z"
@@ -21,18 +22,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = F.when(line.rlike(_LINE), F.split(line, ",").try_cast("array<double>"))
     # The overlap is null, not false, where a cell failed the cast.
     is_finite = ~F.arrays_overlap(numbers, F.lit([float("inf"), float("-inf")]))
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     columns = {
-        "width": F.when(line != "", F.coalesce(F.array_size(numbers) - 1, commas)),
+        "width": F.when(line != "", F.coalesce(F.array_size(numbers) - 1, _commas(line))),
         "row_index": F.when(is_finite, numbers[0].cast("bigint")),
         "cells": F.when(is_finite, F.slice(numbers, 2, F.size(numbers))),
     }
     return lines.withColumn("numbers", once(parsed)).withColumns(columns).drop("numbers")
 
 
-def usual_width(parsed: DataFrame) -> int:
-    """The most common width among parsed lines, ties to the larger; 0 if all are empty."""
-    widths = parsed.dropna(subset="width").groupBy("width").count()
+def _commas(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+
+
+def usual_width(lines: DataFrame) -> int:
+    """The most common width of a ``raw_line``, ties to the larger; 0 if all are empty."""
+    widths = lines.where("raw_line != ''").groupBy(_commas(F.col("raw_line")).alias("width")).count()
     return widths.agg(F.max_by("width", F.struct("count", "width"))).first()[0] or 0
 
 
@@ -51,6 +55,10 @@ class MatrixFile:
         """Find the highest good index plus one."""
         return self.parsed.where(self._is_good()).agg(F.max("row_index") + 1).first()[0] or 0
 
+    def without_good_text(self) -> DataFrame:
+        """The parsed lines with ``raw_line`` only where it is bad, which halves a cache of them."""
+        return self.parsed.withColumn("raw_line", F.when(~self._is_good(), F.col("raw_line")))
+
     def bad_lines(self) -> DataFrame:
         """Each other ``raw_line``."""
         return self.parsed.where(~self._is_good()).select("raw_line")
@@ -64,7 +72,10 @@ def multiply(left: MatrixFile, right: MatrixFile) -> dense.DenseMatrix:
     right_height = right.height()
     if left.width != right_height:
         raise ValueError(f"the left matrix has {left.width} columns, but the right {right_height} rows")
-    return dense.multiply(left.matrix(), right.matrix()).with_zero_rows(left.height())
+    # The product has the left side's indices, so keeping it spares parsing that side for its height.
+    rows = stored(dense.multiply(left.matrix(), right.matrix()).rows, "product")
+    (height,) = rows.agg(F.zeroifnull(F.max("row_index") + 1)).first()
+    return dense.DenseMatrix(rows, right.width).with_zero_rows(height)
 
 
 def file_check(left_lines: DataFrame, right_lines: DataFrame) -> DataFrame:
