@@ -1,5 +1,6 @@
 """The batch jobs, from delivered files to the bytes that they write."""
 
+import json
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,8 @@ from tillworks.jobs import (
     partition_study,
     product_ranking,
     profile_images,
+    profile_thumbnails,
+    sales_mart,
     spending_reports,
     unit_reports,
 )
@@ -119,24 +122,33 @@ def test_unit_reports_refuse_a_complete_attempt(spark, tmp_path):
         unit_reports.run(spark, *arguments)
 
 
-@pytest.mark.parametrize("move_rows", [False, True])
-def test_partition_study_accounts_for_every_row(spark, odd_dir, tmp_path, move_rows):
+@pytest.mark.parametrize("infer", [False, True])
+def test_partition_study_accounts_for_every_row(spark, odd_dir, tmp_path, infer):
     sold, bought = records(odd_dir, "client_orders"), records(odd_dir, "stock_orders")
+    # Inference takes only standard JSON, which has no NaN.
+    bought = [row | {"total": str(row["total"])} if infer else row for row in bought]
+    bought[0]["supplier"] = "Mill"
     folders = deliver(tmp_path / "orders", sold), deliver(tmp_path / "stock", bought)
     output = f"{tmp_path}/out"
-    attempt = partition_study.run(spark, *folders, output, 1, file_counts=[2, 8], move_rows=move_rows)
+    attempt = partition_study.run(spark, *folders, output, 1, file_counts=[2, 8], infer_schema=infer)
     summary = read_csv(spark, attempt.path("summary"), partition_study.SUMMARY).collect()
     layouts, writes = {row.study: row for row in summary[:5]}, summary[5:]
 
     for study, row in layouts.items():
         sizes = [int(line["partition_size"]) for line in csv_records(attempt.path(study))]
         assert sizes == sorted(sizes, reverse=True) and sum(sizes) == len(sold)
-        assert row[2:] == (len(sold), row.asked or 2, sizes[0], sizes[-1], None)
+        assert row[2:] == (len(sold), len(sizes), sizes[0], sizes[-1], None)
+        # Spark makes fewer ranges than asked where a key is hot, and only the last can be empty.
+        assert row.pieces <= (row.asked or 2) and sizes.count(0) <= 1
+    assert (layouts["default"].pieces, layouts["even_15"].pieces) == (2, 15)
     assert layouts["even_15"].largest <= 1.2 * len(sold) / 15
     assert layouts["client_range_15"].largest >= sum(row["client_id"] == "c0" for row in sold)
     assert [row[:4] for row in writes] == [(f"write_{n}", n, len(bought), n) for n in (2, 8)]
     for row in writes:
         assert row.millis > 0 and len(part_files(attempt.path(row.study))) == row.asked
+        assert sum(
+            line.get("supplier") == "Mill" for line in csv_records(attempt.path(row.study))
+        ) == infer
 
 
 def test_matrix_product_is_dense_and_sorted_and_sets_bad_lines_aside(spark, odd_dir, tmp_path):
@@ -162,11 +174,22 @@ def test_matrices_that_do_not_fit_leave_no_output(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_profiles_keep_their_fields_and_gain_metadata(spark, tmp_path):
-    person = {"firstName": "Zoë", "address": {"postalCode": 1}, "phoneNumbers": [{"type": "home"}]}
+@pytest.mark.parametrize(
+    "names",
+    [
+        "firstName lastName isAlive streetAddress postalCode phoneNumbers",
+        "first_name last_name is_alive street_address postal_code phone_numbers",
+    ],
+)
+def test_profiles_keep_their_fields_and_gain_metadata(spark, tmp_path, names):
+    first, last, alive, street, code, phones = names.split()
+    address = {street: "1 Mill Lane", "city": "Ely", "state": "North", code: 1}
+    person = {
+        first: "Zoë", last: "Li", alive: True, "age": 4, "address": address, phones: [{"type": "home"}]
+    }
     good, bad = (person | {"image": {"data": data}} for data in (PICTURES[0], "@@@"))
     folder = deliver(tmp_path / "in", [good, bad, person], shards=1)
-    attempt = profile_images.run(spark, folder, f"{tmp_path}/out", 0, camel_case=True)
+    attempt = profile_images.run(spark, folder, f"{tmp_path}/out", 0)
     metadata = {"magic": "P6", "width": 2, "height": 3, "max_value": 255}
     assert json_records(attempt.path("profiles")) == [
         person | {"image": {"data": PICTURES[0], "metadata": metadata}},
@@ -175,6 +198,38 @@ def test_profiles_keep_their_fields_and_gain_metadata(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "inputs", "options"),
+    [
+        (product_ranking, ["orders"], {}),
+        (calendar_top_ten, ["orders"], {"attempt": 1}),
+        (spending_reports, ["orders"], {"attempt": 1}),
+        (client_stock_audit, ["orders", "stock", "clients"], {"attempt": 1}),
+        (unit_reports, ["orders", "clients"], {"attempt": 1}),
+        (partition_study, ["orders", "stock"], {"attempt": 1, "file_counts": [1]}),
+        (profile_images, ["profiles"], {"attempt": 1}),
+        (profile_thumbnails, ["profiles"], {}),
+        (sales_mart, ["orders", "clients"], {}),
+    ],
+)
+def test_broken_lines_are_set_aside(spark, tmp_path, job, inputs, options):
+    # Made up for the test: a line that was cut off, and one that is no JSON.
+    broken = ['{"id": "o2", "product_id": "cut', "upload interrupted"]
+    folder = write_lines(tmp_path / "in" / "a.jsonl.gz", [json.dumps(order(), default=str), *broken])
+    job.run(spark, *[folder] * len(inputs), f"{tmp_path}/out", **options)
+    set_aside = {path.name: text_of(path) for path in tmp_path.glob("out/**/_set_aside/*")}
+    assert set_aside == dict.fromkeys(inputs, broken)
+
+
+def test_broken_and_mistyped_lines_do_not_count(spark, tmp_path):
+    lines = [
+        '{"product_id": "a", "quantity": 2}', '{"product_id": "b", "quantity": "x"}', '{"product_id": '
+    ]
+    product_ranking.run(spark, write_lines(tmp_path / "in" / "a.jsonl.gz", lines), f"{tmp_path}/out")
+    assert json_records(tmp_path / "out") == [{"product_id": "a", "orders_count": 2}]
+    assert text_of(tmp_path / "out" / "_set_aside" / "orders") == lines[1:]
+
+
 def test_compaction_keeps_every_row_and_the_source(spark, odd_dir, tmp_path):
     stock = read_parquet_table(spark, odd_dir, "stock_orders")
     source, output = f"{tmp_path}/in", f"{tmp_path}/out"

@@ -1,15 +1,21 @@
 """Picture reports against a plain reader of the same pictures."""
 
+import random
 import statistics
+from itertools import product
 
 from tests.brute_force import grouped, picture_of
+from tests.odd_tables import encoded
 from tests.support import assert_same_rows, records
 from tillworks import queries
+from tillworks.plans import profiles
+from tillworks.sources.files import small_table
+from tillworks.sources.schemas import PERSON_PROFILES
 
 
 def pictures(data_dir):
-    profiles = records(data_dir, "person_profiles")
-    return [(profile, picture_of((profile["image"] or {}).get("data"))) for profile in profiles]
+    rows = records(data_dir, "person_profiles")
+    return [(profile, picture_of((profile["image"] or {}).get("data"))) for profile in rows]
 
 
 def test_every_profile_has_a_header_or_a_reason(spark, data_dir):
@@ -32,7 +38,8 @@ def test_formats_are_summarised_by_state(spark, data_dir):
 
 def test_payloads_are_measured_against_their_headers(spark, data_dir):
     wanted = []
-    for profile, (_, (magic, width, height, depth), found) in pictures(data_dir):
+    for profile, (_, (magic, width, height, depth), payload) in pictures(data_dir):
+        found = len(payload)
         if magic not in ("P5", "P6") or min(width, height, depth) < 1:
             continue
         if max(width, height) <= 100_000 and depth <= 65_535:
@@ -41,3 +48,94 @@ def test_payloads_are_measured_against_their_headers(spark, data_dir):
             status = "complete" if found == expected else wrong_size
             wanted.append((profile["record_id"], magic, expected, found, status))
     assert_same_rows(queries.image_payload_check(spark, data_dir), wanted)
+
+
+def plain_thumbnail(picture):
+    _, (magic, width, height, depth), payload = picture
+    if magic not in (
+        "P2", "P3", "P5", "P6"
+    ) or min(width, height, depth) < 1 or max(width, height) > 100_000 or depth > 65_535:
+        return "unreadable", None, None
+    channels, size = 3 if magic in ("P3", "P6") else 1, 2 if depth > 255 else 1
+    if magic in ("P2", "P3"):
+        samples = [int(token) if token.isdigit() else depth + 1 for token in payload.split()]
+    else:
+        samples = [
+            int.from_bytes(payload[at : at + size]) for at in range(0, len(payload) - size + 1, size)
+        ]
+    samples = samples[: width * height * channels]
+    if len(samples) < width * height * channels or max(samples) > depth:
+        return "bad_pixels", None, None
+
+    def strips(pixel, length):
+        return [
+            at for at in range(8) if at * length < 8 * (pixel + 1) and 8 * pixel < (at + 1) * length
+        ]
+
+    areas = {place: [] for place in product(range(8), repeat=2)}
+    for sample, (y, x, _) in zip(samples, product(range(height), range(width), range(channels))):
+        for place in product(strips(y, height), strips(x, width)):
+            areas[place].append(sample)
+    return "ok", statistics.fmean(samples) / depth, [
+        255 * sum(area) // (len(area) * depth) for area in areas.values()
+    ]
+
+
+def test_every_profile_is_written_with_a_thumbnail_or_a_status(spark, data_dir, tmp_path):
+    wanted = [(row["record_id"], *plain_thumbnail(picture)) for row, picture in pictures(data_dir)]
+    assert_same_rows(queries.profile_thumbnail_job(spark, data_dir, f"{tmp_path}/out"), wanted)
+    written = spark.read.schema(PERSON_PROFILES).json(f"{tmp_path}/out").toArrow().to_pylist()
+    assert {row["record_id"]: row for row in written} == {
+        row["record_id"]: row | {"image": None} for row, _ in pictures(data_dir)
+    }
+
+
+def test_thumbnails_of_all_formats_and_small_sizes(spark):
+    chance = random.Random(8)
+    contents = [
+        b"P2 2 1 9 " + samples
+        for samples in (b"1", b"1 10", b"1 x 2", b"1 -0", b"1 2 x", b" 0000000009\n0")
+    ]
+    for magic, depth, width, height in product(
+        (2, 3, 5, 6), (200, 255, 256), (1, 3, 8, 13), (1, 9, 16)
+    ):
+        samples = chance.choices(range(depth + 1), k=width * height * 3)
+        raster = b"".join(
+            b"%d\t" % one if magic < 4 else one.to_bytes(1 + depth // 256) for one in samples
+        )
+        contents.append(b"P%d %d %d %d\n" % (magic, width, height, depth) + raster)
+    data = list(map(encoded, contents))
+    table = small_table(
+        spark, enumerate({"data": one} for one in data), "id int, image struct<data: string>"
+    )
+    wanted = [(number, *plain_thumbnail(picture_of(one))) for number, one in enumerate(data)]
+    assert_same_rows(profiles.with_thumbnails(table), wanted)
+
+
+def incomplete_profiles(spark):
+    address = {"street_address": "", "city": "Ely", "postal_code": 0}
+    phones = [{"type": "home", "number": "1"}, None, {}, {"number": ""}]
+    rows = [(1, "Zoë", "", False, 0, address, phones, {}), (2, None, "Li", True, 4, None, [], None)]
+    return small_table(spark, rows, PERSON_PROFILES)
+
+
+def test_a_missing_parent_hides_its_children_and_empty_is_not_missing(spark):
+    first = {
+        "address.state": 1,
+        "phone_numbers[]": 1,
+        "phone_numbers[].type": 2,
+        "phone_numbers[].number": 1,
+        "image.data": 1,
+    }
+    wanted = [(1, *item) for item in first.items()] + [
+        (2, path, 1) for path in ("first_name", "address", "image")
+    ]
+    assert_same_rows(profiles.missing_fields(incomplete_profiles(spark)), wanted)
+
+
+def test_every_phone_entry_has_a_row_and_so_has_a_profile_without_any(spark):
+    phones = [("home", "1"), (None, None), (None, None), (None, "")]
+    wanted = [(1, number, "Zoë", "", "Ely", None, 0, *phone) for number, phone in enumerate(phones, 1)]
+    assert_same_rows(
+        profiles.phone_rows(incomplete_profiles(spark)), [*wanted, (2, 0, None, "Li", *[None] * 5)]
+    )

@@ -1,9 +1,21 @@
 """Reports on a few rows, with figures worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 from tests.support import assert_same_rows, client, clients_table, order, orders_table
-from tillworks.plans import clients, costing, history, prices, quality, sales, stock
+from tillworks.plans import (
+    clients,
+    costing,
+    discounts,
+    history,
+    keys,
+    leaderboards,
+    prices,
+    quality,
+    sales,
+    stock,
+    visits,
+)
 
 
 def on(day: str, **values) -> dict:
@@ -108,3 +120,233 @@ def test_orders_after_the_closing_day_restate_their_month(spark):
     orders = orders_table(spark, *[order()] * 98, order(delivered_on=closing_day), late)
     wanted = ("2024-01", closing_day, 100, 1, 106.5, 7.5, closing_day)
     assert_same_rows(quality.month_close_restatement(orders), [wanted])
+
+
+def test_huge_amounts_count_exactly(spark):
+    huge = [order(total=2e16), order(total=1.0), *[order(total=9e15, ordered_at=None)] * 11]
+    assert sorted(sales.hour_spending(orders_table(spark, *huge)).drop("hour").collect()) == [
+        (9e15, 9e15, 9e15),
+        (1e16 + 0.5, 1.0, 2e16),
+    ]
+    refunded = orders_table(spark, *huge, order(total=-1.19e17), order(total=0.01))
+    assert clients.best_clients(refunded, clients_table(spark, client())).first().total_amount == 1.01
+
+
+def test_each_past_list_starts_on_its_own_capped_day(spark):
+    orders = orders_table(
+        spark,
+        on("02-29", total=0.25),
+        order(quantity=3, total=0.25, ordered_at="2024-02-29T11:59:59.999999"),
+        on("08-31", product_id=None),
+        on("08-01", product_id="q"),
+        on("09-01", product_id="r", quantity=None),
+        on("09-01", product_id=None, quantity=-1),
+    )
+    assert_same_rows(
+        discounts.discount_history(orders, k=2),
+        [
+            ("2024-02", 1, "p1", 4, 0.12, 0.11),
+            ("2024-08", 1, None, 1, 1.0, 0.9),
+            ("2024-08", 2, "p1", 1, 0.25, 0.22),
+            ("2024-09", 1, "q", 1, 1.0, 0.9),
+            ("2024-09", 2, None, 0, None, None),
+        ],
+    )
+
+
+def test_a_discounted_price_equal_to_the_cost_covers_it(spark):
+    unpaid = [order(quantity=-1), order(total=0.004), order(product_id=None)]
+    sold = orders_table(
+        spark, order(quantity=2, total=2.11), order(product_id="p2"), order(product_id="p3"), *unpaid
+    )
+    bought = orders_table(spark, order(total=0.95), order(product_id="p2", total=0.91), *unpaid)
+    assert_same_rows(
+        discounts.discount_margin_check(sold, bought),
+        [("p1", 1.06, 0.95, 0.95, 0.0, True), ("p2", 1.0, 0.91, 0.9, -0.01, False)],
+    )
+
+
+def test_a_fit_needs_ten_orders_and_prices_five_percent_apart(spark):
+    def priced(product, *offers):
+        return [
+            order(product_id=product, quantity=units, total=units * price) for units, price in offers
+        ] * 5
+
+    rows = [
+        *priced("elastic", (4, 1.0), (1, 2.0)),
+        *priced("few", (4, 1.0), (1, 2.0))[1:],
+        *priced("just apart", (1, 1.0), (1, 1.05)),
+        *priced("too close", (2, 1.0), (1, 1.04)),
+        order(product_id="few", total=0.0),
+    ]
+    assert_same_rows(
+        prices.discount_response_fit(orders_table(spark, *rows)),
+        [
+            ("elastic", 10, -2.0, 1 / 0.81),
+            ("few", 9, None, None),
+            ("just apart", 10, 0.0, 1.0),
+            ("too close", 10, None, None),
+        ],
+    )
+
+
+def test_exactly_twice_or_half_the_lower_median_is_no_outlier(spark):
+    rows = [order(id=str(total), total=total) for total in (0.99, 1.0, 2.0, 3.0, 4.0, 4.01)]
+    outliers = prices.unit_price_outliers(
+        orders_table(spark, *rows, order(quantity=0), order(total=None))
+    )
+    assert_same_rows(outliers, [("0.99", "p1", 0.99, 2.0, "low"), ("4.01", "p1", 4.01, 2.0, "high")])
+
+
+def test_a_client_counts_for_the_tidied_country_of_the_latest_record(spark):
+    later = date(2023, 5, 5)
+    listed = clients_table(
+        spark,
+        client(country="Zambia"),
+        client(country=" CHILE ", gender="Female", name="Zoe", delivered_on=later),
+        client(country="Peru", delivered_on=later),
+        client(id="idle", country="chile", gender="female "),
+        client(id="blank", country=" ", gender=None),
+        client(id=None),
+    )
+    orders = orders_table(
+        spark,
+        *(order(product_id=name, total=1.005) for name in ("b", "a", "B")),
+        order(id=None, product_id=None, quantity=9),
+        order(client_id="unlisted", quantity=2),
+        order(client_id="blank", quantity=-3, total=None),
+    )
+    assert_same_rows(
+        leaderboards.country_top_products(orders, listed, k=2),
+        [("chile", 1, "B", 1), ("chile", 2, "a", 1), (None, 1, "p1", -1)],
+    )
+    assert_same_rows(
+        clients.country_gender_spending(orders, listed),
+        [("chile", "female", 2, 1, 3, 4.03), (None, None, 1, 1, 1, 0.0)],
+    )
+
+
+def test_a_mover_may_come_from_any_place_of_the_calendar_month_before(spark):
+    december = [order(product_id=name, ordered_at="2023-12-31T23:59:59") for name in "abc"]
+    orders = orders_table(spark, *december, on("01-01", product_id="c"), on("03-01", product_id="c"))
+    assert_same_rows(
+        leaderboards.monthly_product_movers(orders, k=1),
+        [
+            ("2023-12", 1, "a", 1, None, None),
+            ("2024-01", 1, "c", 1, 3, 1),
+            ("2024-03", 1, "c", 1, None, None),
+        ],
+    )
+
+
+def test_lifetime_figures_cover_listed_clients_only(spark):
+    orders = orders_table(
+        spark,
+        on("03-01", product_id="b"),
+        on("01-01", product_id="a", id=None, quantity=None),
+        *[order(product_id=None, ordered_at="2020-02-30T00:00:00", total=None)] * 2,
+        order(client_id="unlisted"),
+    )
+    assert_same_rows(
+        clients.client_lifetime_summary(
+            orders, clients_table(spark, client(), client(), client(id="idle"))
+        ),
+        [
+            ("c1", 3, 2.0, 3, datetime(2024, 1, 1, 12), datetime(2024, 3, 1, 12), "a"),
+            ("idle", 0, 0.0, 0, None, None, None),
+        ],
+    )
+
+
+def test_a_cohort_is_the_month_of_the_earliest_real_registration(spark):
+    dates = [
+        ("c1", "2024-02-01"),
+        ("c1", "2023-12-31"),
+        ("c1", "2023-02-30"),
+        ("c2", "2023-12-01"),
+        ("c3", None),
+    ]
+    listed = clients_table(spark, *(client(id=key, registration_date=day) for key, day in dates))
+    early = [order(ordered_at=f"2023-{month}-01T00:00:00") for month in (11, 12, 12)]
+    orders = orders_table(spark, *early, *(on("02-29", client_id=key) for key in ("c1", "c2", "c3")))
+    assert_same_rows(
+        clients.cohort_retention(orders, listed), [("2023-12", 0, 2, 1, 0.5), ("2023-12", 2, 2, 2, 1.0)]
+    )
+
+
+def test_shared_buyers_count_once_and_returns_make_no_buyer(spark):
+    baskets = {"c1": "aabc", "c2": "acd", "c3": "a", "c4": "a", "c5": "bzzzzz", None: "add"}
+    rows = [
+        order(client_id=buyer, product_id=product)
+        for buyer, basket in baskets.items()
+        for product in basket
+    ]
+    orders = orders_table(spark, *rows, order(client_id="c3", product_id="d", quantity=-1))
+    assert_same_rows(
+        leaderboards.bought_with_best_sellers(orders, sellers=1, k=2),
+        [("a", 1, "c", 2, 2 / 8**0.5), ("a", 2, "b", 1, 1 / 8**0.5)],
+    )
+
+
+def test_a_key_that_exactly_fills_a_piece_is_not_oversized(spark):
+    rows = [on("01-01", id=None), on("02-01", id=None), order(id="a", ordered_at="2023-01-01T00:00:00")]
+    orders = orders_table(spark, *rows, order(id="b", client_id=None, ordered_at=None))
+    assert_same_rows(
+        keys.key_skew_report(orders, pieces=2),
+        [
+            ("id", 3, 2, 1, 0.5, 0),
+            ("client_id", 2, 3, 1, 0.75, 1),
+            ("product_id", 1, 4, 4, 1.0, 1),
+            ("product_month", 3, 2, 1, 0.5, 0),
+        ],
+    )
+
+
+def test_each_quality_rule_counts_its_own_rows(spark):
+    first, second = date(2024, 1, 8), date(2024, 1, 9)
+    orders = orders_table(
+        spark,
+        order(delivered_on=first),
+        order(id="early", ordered_at="2023-12-31T23:59:59", delivered_on=first),
+        order(delivered_on=second, quantity=0, total=float("nan"), client_id="C1", product_id="P1"),
+        *[dict.fromkeys(order()) | {"delivered_on": second}] * 2,
+    )
+    days = ("2024-01-01", "2024-05-01", "2019-13-01")
+    listed = clients_table(spark, *(client(registration_date=day) for day in days), client(id=None))
+    report = quality.order_quality_report(
+        orders, orders_table(spark, order(), order(product_id=None)), listed
+    )
+    assert_same_rows(
+        report, [(first, 2, 0, 1, 0, 0, 0, 0, 0, 1, 1), (second, 3, 2, 1, 3, 3, 3, 3, 2, 1, 0)]
+    )
+
+
+def test_every_product_gets_a_stock_status(spark):
+    def table(**units):
+        rows = (order(product_id=name, quantity=count, total=0.05) for name, count in units.items())
+        return orders_table(spark, *rows, order(product_id=None))
+
+    assert_same_rows(
+        stock.stock_reconciliation(table(a=1, c=3, d=2, e=None), table(b=-1, c=2, d=2, e=2)),
+        [
+            ("a", 0, 1, -1, "never_stocked", None, None),
+            ("b", -1, 0, -1, "never_sold", None, None),
+            ("c", 2, 3, -1, "oversold", 0.02, -0.02),
+            ("d", 2, 2, 0, "sold_out", 0.02, 0.0),
+            ("e", 2, 0, 2, "in_stock", 0.02, 0.04),
+        ],
+    )
+
+
+def test_a_visit_ends_only_after_more_than_thirty_minutes(spark):
+    times = ["01T23:15:00", "01T23:45:00", "01T23:45:00", "02T00:15:00", "02T00:45:00.000001"]
+    products = ["a", "b", None, "a", None]
+    rows = [order(ordered_at=f"2024-01-{time}", product_id=name) for time, name in zip(times, products)]
+    last = datetime(2024, 1, 2, 0, 45, 0, 1)
+    assert_same_rows(
+        visits.client_visits(orders_table(spark, *rows, order(client_id=None), order(ordered_at=None))),
+        [
+            ("c1", 1, datetime(2024, 1, 1, 23, 15), datetime(2024, 1, 2, 0, 15), 4, 2, 4, 4.0),
+            ("c1", 2, last, last, 1, 0, 1, 1.0),
+        ],
+    )

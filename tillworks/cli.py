@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from enum import EnumType
 from typing import Literal, get_args, get_origin
 
@@ -14,13 +14,15 @@ import tillworks
 from tillworks.commands import COMMANDS, MENUS
 from tillworks.session import get_session
 
+Commands = Mapping[str, Callable]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(commands: Commands, menus: Mapping[str, Commands]) -> argparse.ArgumentParser:
     """Give each command a subparser. Keyword-only parameters become options."""
     parser = argparse.ArgumentParser(prog="tillworks", description=tillworks.__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
-        menu = MENUS.get(name, {})
+    for name, function in commands.items():
+        menu = menus.get(name, {})
         subparser = subparsers.add_parser(
             name,
             help=_summary(function),
@@ -34,14 +36,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    commands: Commands = COMMANDS,
+    menus: Mapping[str, Commands] = MENUS,
+) -> int:
     """Run one command. A refusal, such as of an existing output, gives one line and status 1."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands, menus).parse_args(arguments))
     name = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(tillworks.__name__).setLevel(logging.INFO)
     try:
-        COMMANDS[name](get_session(name), **options)
+        commands[name](get_session(name), **options)
     except (FileExistsError, FileNotFoundError, ValueError, AnalysisException) as refusal:
         print(f"tillworks {name}: {refusal}", file=sys.stderr)
         return 1

@@ -3,24 +3,31 @@
 import inspect
 from collections.abc import Callable
 from typing import Literal, NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import queries
 from tillworks.jobs import (
+    attempt_diff,
     calendar_top_ten,
+    client_erasure,
     client_stock_audit,
     exports,
+    inferred_write_sweep,
     matrix_product,
     partition_study,
     product_ranking,
     profile_images,
+    profile_thumbnails,
+    sales_mart,
     spending_reports,
     unit_reports,
 )
 from tillworks.loads import current_clients, current_orders, feeds, month_folders
 from tillworks.sinks.files import write_csv, write_json, write_parquet
-from tillworks.sources.files import ALL_SHARDS, read_records, stream_lines, stream_records
+from tillworks.sources.deliveries import sound_copy
+from tillworks.sources.files import ALL_SHARDS, read_delivery, stream_lines, stream_records
 from tillworks.sources.schemas import CLIENT_ORDERS, SHOP_CLIENTS, STOCK_ORDERS
 from tillworks.streaming import (
     discount_list,
@@ -104,7 +111,9 @@ def load(
 ) -> None:
     """Add a folder of delivered files to a stored table, unless that load id is there already."""
     (schema,) = LOADS[table].inputs
-    is_new = LOADS[table].update(read_records(spark, delivery, schema, pattern), root, load_id)
+    delivered = read_delivery(spark, delivery, schema, pattern)
+    with sound_copy(delivered, root, f"load-{quote(load_id, safe='')}") as rows:
+        is_new = LOADS[table].update(rows, root, load_id)
     print(f"{load_id}: {'loaded' if is_new else 'loaded before, nothing to do'}")
 
 
@@ -161,10 +170,15 @@ COMMANDS: dict[str, Callable] = {
     "calendar-top-ten": calendar_top_ten.run,
     "spending-reports": spending_reports.run,
     "client-stock-audit": client_stock_audit.run,
+    "audit-diff": attempt_diff.run,
+    "sales-mart": sales_mart.run,
     "unit-reports": unit_reports.run,
     "partition-study": partition_study.run,
+    "inferred-write-sweep": inferred_write_sweep.run,
     "matrix-product": matrix_product.run,
     "profile-images": profile_images.run,
+    "profile-thumbnails": profile_thumbnails.run,
+    "erase-clients": client_erasure.run,
     "export-clients": exports.run_client_export,
     "compact-stock": exports.run_stock_compaction,
     "load-order-feed": feeds.load_order_files,

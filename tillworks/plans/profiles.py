@@ -8,8 +8,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillworks.functions.evaluation import once
 from tillworks.functions.pictures import decode_base64, header_metadata, header_text, header_tokens
+from tillworks.functions.thumbnails import shrink
 
-# The largest sides and sample value that the payload check takes for real.
+# The largest sides and sample value that are taken for real.
 _MAX_SIDE = 100_000
 _MAX_SAMPLE = 65_535
 
@@ -24,6 +25,12 @@ def _with_header(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _has_sound_header(*magics: str) -> Column:
+    header = F.col("_metadata")
+    has_real_sides = header.width.between(1, _MAX_SIDE) & header.height.between(1, _MAX_SIDE)
+    return header.magic.isin(*magics) & has_real_sides & header.max_value.between(1, _MAX_SAMPLE)
+
+
 def with_image_metadata(profiles: DataFrame) -> DataFrame:
     """Add each picture's header as ``image.metadata``, or say in ``parse_error`` why there is none.
 
@@ -40,6 +47,19 @@ def with_image_metadata(profiles: DataFrame) -> DataFrame:
     return described.select(*profiles.columns, "parse_error")
 
 
+def with_thumbnails(profiles: DataFrame) -> DataFrame:
+    """Replace ``image`` by a ``status``, the picture's ``brightness`` and its 8 by 8 ``thumbnail``.
+
+    The status is 'unreadable' without a sound header of a grey or colour picture, 'bad_pixels' if the
+    samples do not fit that header, and else 'ok'. Only then are the other two set. No row is lost.
+    """
+    is_sound = _has_sound_header("P2", "P3", "P5", "P6")
+    raster = F.when(is_sound, F.substr("_picture", F.length("_header") + 2))
+    status = F.when(F.isnotnull("_shrunk"), "ok").when(is_sound, "bad_pixels").otherwise("unreadable")
+    shrunk = _with_header(profiles).withColumn("_shrunk", shrink(F.col("_metadata"), raster))
+    return shrunk.select(*profiles.drop("image").columns, status.alias("status"), "_shrunk.*")
+
+
 def image_format_summary(profiles: DataFrame) -> DataFrame:
     """Count and size the pictures by state and format. Unreadable ones have a null ``magic``."""
     headers = _with_header(profiles).select("address.state", "_metadata.*")
@@ -55,15 +75,8 @@ def image_format_summary(profiles: DataFrame) -> DataFrame:
 def image_payload_check(profiles: DataFrame) -> DataFrame:
     """For each binary picture with a sound header, compare the pixel bytes announced and found."""
     found = F.greatest(F.length("_picture") - F.length("_header") - 1, F.lit(0))
-    pictures = _with_header(profiles).select(
-        "record_id", "_metadata.*", found.cast("bigint").alias("found_bytes")
-    )
-    is_sound = (
-        F.col("magic").isin("P5", "P6")
-        & F.col("width").between(1, _MAX_SIDE)
-        & F.col("height").between(1, _MAX_SIDE)
-        & F.col("max_value").between(1, _MAX_SAMPLE)
-    )
+    binary = _with_header(profiles).where(_has_sound_header("P5", "P6"))
+    pictures = binary.select("record_id", "_metadata.*", found.cast("bigint").alias("found_bytes"))
     channels = F.when(F.col("magic") == "P6", 3).otherwise(1)
     sample_bytes = F.when(F.col("max_value") > 255, 2).otherwise(1)
     expected = F.col("width") * F.col("height") * channels * sample_bytes
@@ -72,7 +85,7 @@ def image_payload_check(profiles: DataFrame) -> DataFrame:
         .when(F.col("found_bytes") < expected, "truncated")
         .otherwise("oversized")
     )
-    return pictures.where(is_sound).select(
+    return pictures.select(
         "record_id", "magic", expected.alias("expected_bytes"), "found_bytes", status.alias("status")
     )
 

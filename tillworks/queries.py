@@ -7,6 +7,7 @@ something takes an ``output`` folder too; without one it uses a new folder under
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.jobs import profile_thumbnails, sales_mart
 from tillworks.jobs.exports import export_csv
 from tillworks.layouts import balanced, ranges, write_times
 from tillworks.loads.feeds import load_profile_lines
@@ -24,6 +25,7 @@ from tillworks.plans import (
     quality,
     sales,
     stock,
+    visits,
 )
 from tillworks.sinks.files import write_parquet
 from tillworks.sources import schemas
@@ -121,6 +123,12 @@ def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_returns(_orders(spark, data_dir))
 
 
+def sales_mart_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Sales by month, country and product with all subtotals, published with the cleaned sales."""
+    output = output or new_folder(spark, "sales-mart")
+    return sales_mart.publish(_orders(spark, data_dir), _clients(spark, data_dir), output)
+
+
 # Discounts and prices
 
 
@@ -177,6 +185,11 @@ def client_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.client_lifetime_summary(_orders(spark, data_dir), _clients(spark, data_dir))
 
 
+def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's orders, grouped into visits that end after a pause of over 30 minutes."""
+    return visits.client_visits(_orders(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each registration month's clients who order in each month after it."""
     return clients.cohort_retention(_orders(spark, data_dir), _clients(spark, data_dir))
@@ -398,6 +411,13 @@ def image_payload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.image_payload_check(_profiles(spark, data_dir))
 
 
+def profile_thumbnail_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each picture's brightness and grey thumbnail, once the profiles are written with them."""
+    output = output or new_folder(spark, "thumbnails")
+    written = profile_thumbnails.write_thumbnails(_profiles(spark, data_dir), output)
+    return written.select("record_id", "status", "brightness", "thumbnail")
+
+
 # Models
 
 

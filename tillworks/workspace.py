@@ -24,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillworks-")
+        _remove_at_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -61,8 +62,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
-    system, location = hadoop_path(spark, folder)
-    system.deleteOnExit(location)
+    _remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -87,3 +87,8 @@ def columnar_copy(rows: DataFrame) -> Iterator[DataFrame]:
     with scratch_folder(spark, "columns") as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    system, location = hadoop_path(spark, own_folder)
+    system.deleteOnExit(location)
