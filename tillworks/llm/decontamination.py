@@ -132,7 +132,9 @@ class _ShingleFilter:
         word_hashes = words.hashes()
         for width in self._widths:
             hashes = _shingle_hashes(word_hashes, width)
-            passing = np.flatnonzero(self._bitmap.value[(hashes & self._mask) >> 6] >> (hashes & 63) & 1)
+            passing = np.flatnonzero(
+                self._bitmap.value[(hashes & self._mask) >> 6] >> (hashes & 63) & 1
+            )
             for at in range(0, len(passing), _PROBES_PER_BATCH):
                 first = passing[at : at + _PROBES_PER_BATCH]
                 row = np.searchsorted(words.bounds, first, "right") - 1
@@ -142,11 +144,12 @@ class _ShingleFilter:
 
 def _item_windows(items: DataFrame, window_words: int | None) -> DataFrame:
     """List each item's distinct windows: the words as one string, their number, and the shingles."""
+    width = min(window_words or SHINGLE_WORDS, SHINGLE_WORDS)
 
     def split(texts: pa.Array) -> pa.Array:
         words = ascii_words(texts)
         shingles = [
-            _shingle_hashes(hashes, min(len(hashes), SHINGLE_WORDS))
+            _shingle_hashes(hashes, min(len(hashes), width))
             for hashes in np.split(words.hashes(), words.bounds[1:-1])
         ]
         columns = [lists(words.values.cast(pa.string()), words.bounds), pa.array(shingles)]
@@ -191,7 +194,9 @@ def _prefixes(windows: DataFrame, frequencies: DataFrame, containment: float) ->
         needed,
         F.posexplode("shingles").alias("offset", "shingle"),
     )
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window").orderBy(
+        F.asc_nulls_first("frequency"), "shingle", "offset"
+    )
     return (
         elements.join(stored(frequencies, "frequencies"), "shingle", "left")
         .withColumn("place", F.row_number().over(by_rarity))
@@ -212,7 +217,9 @@ def _probes(texts: DataFrame, wanted: _ShingleFilter, reach: int) -> DataFrame:
             for rows in slices(batch["text"]):
                 keys, words = batch["key"][rows], ascii_words(batch["text"][rows])
                 n_words = np.diff(words.bounds)
-                blank = [pa.nulls(len(keys), kind) for kind in (*[pa.int64()] * 3, pa.list_(pa.string()))]
+                blank = [
+                    pa.nulls(len(keys), kind) for kind in (*[pa.int64()] * 3, pa.list_(pa.string()))
+                ]
                 yield pa.record_batch([keys, n_words, *blank], names)
                 for row, first, hashes in wanted.search(words):
                     text_start = words.bounds[row]

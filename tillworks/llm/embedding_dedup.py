@@ -56,16 +56,13 @@ def embedding_groups(
     if not (0 < min_cosine < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("the cosine and the recall must lie between 0 and 1, and the window above 0")
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"), _node().alias("node"))
-    merged = rows.dropna(subset="node").groupBy("node")
-    nodes = stored(
-        merged.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("id")),
-        "vectors",
+    distinct = rows.dropna(subset="node").groupBy("node").agg(
+        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("id")
     )
+    nodes = stored(distinct, "vectors")
     passes = range(pass_count(nodes.count(), min_cosine, window, recall))
-    links = (
-        stored(_window_links(nodes, passes[first : first + _PASSES_PER_SHUFFLE], min_cosine, window, seed), "links")
-        for first in passes[::_PASSES_PER_SHUFFLE]
-    )
+    parts = (passes[first : first + _PASSES_PER_SHUFFLE] for first in passes[::_PASSES_PER_SHUFFLE])
+    links = (stored(_window_links(nodes, part, min_cosine, window, seed), "links") for part in parts)
     members = nodes.join(connected_components(reduce(DataFrame.union, links)), "node")
     linked = _count_links(stored(members, "members"), min_cosine, tile_rows=window * _WINDOWS_PER_BLOCK)
 
@@ -98,10 +95,13 @@ def _node() -> Column:
     """A 128-bit digest of a usable vector, else null."""
     values = F.col("embedding").cast("array<double>")
     is_usable = F.forall(values, lambda x: F.abs(x) < math.inf) & F.exists(values, lambda x: x != 0)
-    return F.when(is_usable, F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), values)) for half in (0, 1))))
+    halves = (F.hex(F.xxhash64(F.lit(half), values)) for half in (0, 1))
+    return F.when(is_usable, F.concat_ws(":", *halves))
 
 
-def _window_links(nodes: DataFrame, passes: range, min_cosine: float, window: int, seed: int) -> DataFrame:
+def _window_links(
+    nodes: DataFrame, passes: range, min_cosine: float, window: int, seed: int
+) -> DataFrame:
     """Sort the nodes once for each pass, and link the neighbours that are near enough.
 
     The order is cut into blocks that overlap by one window. A block unites its verified pairs at
@@ -128,7 +128,9 @@ def _window_links(nodes: DataFrame, passes: range, min_cosine: float, window: in
 
     keys = F.posexplode(map_texts(sort_keys, "array<bigint>", F.col("vector"))).alias("pass", "key")
     keyed = stored(nodes.select("node", F.size("vector").alias("length"), keys), "sort-keys")
-    ranked = running_totals(keyed, ["pass", "length"], [F.asc("key"), F.asc("node")], {"place": F.lit(1)})
+    ranked = running_totals(
+        keyed, ["pass", "length"], [F.asc("key"), F.asc("node")], {"place": F.lit(1)}
+    )
     block_rows = window * _WINDOWS_PER_BLOCK
     blocks = F.expr(f"explode(sequence((place - {window}) div {block_rows}, place div {block_rows}))")
     return (
@@ -152,7 +154,9 @@ def _count_links(members: DataFrame, min_cosine: float, tile_rows: int) -> DataF
 
     def count_in_tiles(rows: pa.Table) -> pa.Table:
         unit, copies = _unit_rows(rows["vector"].combine_chunks()), rows["copies"].to_numpy()
-        low, high = (np.flatnonzero(rows["tile"].to_numpy() == rows[side][0].as_py()) for side in ("low", "high"))
+        low, high = (
+            np.flatnonzero(rows["tile"].to_numpy() == rows[side][0].as_py()) for side in ("low", "high")
+        )
         is_link = unit[low] @ unit[high].T >= min_cosine
         if rows["low"][0] == rows["high"][0]:
             is_link = np.triu(is_link, 1)
@@ -193,7 +197,8 @@ def _with_core_flag(members: DataFrame, min_cosine: float) -> DataFrame:
     def is_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
         cosines = np.zeros(len(vectors))
         for rows, _ in _by_length(vectors):
-            cosines[rows] = (_unit_rows(vectors.take(rows)) * _unit_rows(centres.take(rows))).sum(axis=1)
+            products = _unit_rows(vectors.take(rows)) * _unit_rows(centres.take(rows))
+            cosines[rows] = products.sum(axis=1)
         return pa.array(cosines >= core_cosine)
 
     return (

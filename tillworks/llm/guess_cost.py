@@ -102,7 +102,9 @@ class Guesser:
             if cost[end - 1] < cost[span_start] + (end - 1 - span_start) * per_character:
                 span_start = end - 1
             brute_force = Segment(span_start, end, "brute_force", (end - span_start) * per_character)
-            best = min([brute_force, *ending_at.pop(end, ())], key=lambda part: cost[part.start] + part.bits)
+            best = min(
+                [brute_force, *ending_at.pop(end, ())], key=lambda part: cost[part.start] + part.bits
+            )
             cost.append(cost[best.start] + best.bits + SEGMENT_BITS)
             last.append(best)
 
@@ -130,7 +132,9 @@ class Guesser:
             end = start + 1
             while end <= len(value) and (rank := self._ranks.get(plain[start:end])) is not None:
                 if rank:
-                    yield Segment(start, end, "word", math.log2(rank) + _spelling_bits(value[start:end]))
+                    yield Segment(
+                        start, end, "word", math.log2(rank) + _spelling_bits(value[start:end])
+                    )
                 end += 1
 
     def _repeats(self, value: str) -> Iterator[Segment]:

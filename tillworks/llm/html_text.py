@@ -113,7 +113,8 @@ class _Flow:
 
     def _add_list(self, element: Element) -> None:
         outer = self._number, self._step, self._in_list
-        self._number, self._step, self._in_list = None, -1 if "reversed" in element.attributes else 1, True
+        self._number, self._in_list = None, True
+        self._step = -1 if "reversed" in element.attributes else 1
         if element.tag == "ol":
             first = 1 if self._step > 0 else len(_children(element, "li"))
             self._number = _integer(element, "start", first)
@@ -156,7 +157,12 @@ def _hanging(marker: str, lines: list[str]) -> list[str]:
 
 
 def _table_lines(table: Element) -> list[str]:
-    rows = [row for tag in ("thead", "tbody", "tfoot") for group in _children(table, tag) for row in _grid(group)]
+    rows = [
+        row
+        for tag in ("thead", "tbody", "tfoot")
+        for group in _children(table, tag)
+        for row in _grid(group)
+    ]
     starts = _column_starts([cell for row in rows for cell in row])
     lines = [line for caption in _children(table, "caption") for line in _lines(caption)]
     for row in rows:
@@ -179,7 +185,8 @@ def _grid(group: Element) -> list[list[_Cell]]:
             end = column + max(_integer(cell, "colspan", 1), 1)
             height = _integer(cell, "rowspan", 1) or len(group.children)
             if height > 1:
-                taken_until |= dict.fromkeys(range(column, min(end, MAX_ALIGNED_WIDTH)), number + height)
+                spanned = range(column, min(end, MAX_ALIGNED_WIDTH))
+                taken_until |= dict.fromkeys(spanned, number + height)
             if lines := _lines(cell):
                 cells.append(_Cell(column, end, lines, max(map(_width, lines))))
             column = end

@@ -203,13 +203,15 @@ class _TreeBuilder:
         """Add text to the innermost open element, if it can be seen there."""
         parent = self._open[-1]
         is_between_cells = parent.tag in _TABLE_FRAME and text.isspace()
-        if parent.is_displayed and parent.is_visible and not _is_folded(parent) and not is_between_cells:
+        is_shown = parent.is_displayed and parent.is_visible and not _is_folded(parent)
+        if is_shown and not is_between_cells:
             self._siblings(is_table_part=False).append(text)
 
     def _styled(self, tag: str, attributes: dict[str, str]) -> Element:
         parent, style = self._open[-1], self._style(tag, attributes)
         is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
-        display = style.get("display") or ("none" if is_hidden else "block" if tag in BLOCKS else "inline")
+        usual_display = "block" if tag in BLOCKS else "inline"
+        display = style.get("display", "none" if is_hidden else usual_display)
         spacing = style.get("white-space") or ("pre" if tag in ("pre", "textarea", "xmp") else None)
         visibility = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"))
         is_shut_away = tag in NEVER_SHOWN or (_is_folded(parent) and tag != "summary")

@@ -71,7 +71,7 @@ class ClassModels:
         return _find(self.words, ids)
 
     def mean_log_ratios(self, texts: pa.ListArray) -> pa.Array:
-        """Give each text's log-likelihood per word in class 1 less that in class 0; null if no words."""
+        """Give each text's log-likelihood per word in class 1 less that in 0; null without words."""
         sizes = texts.value_lengths().to_numpy()
         word = self.index(texts.flatten().to_numpy())
         previous = np.roll(word, 1)
@@ -86,7 +86,10 @@ def fit_class_models(
     examples: DataFrame, max_words: int = MAX_WORDS, max_bigrams: int = MAX_BIGRAMS
 ) -> ClassModels:
     """Fit both models to all rows of ``words``, from :func:`word_ids`, and ``label``, 0 or 1."""
-    with columnar_copy(_bigram_counts(examples)) as bigrams, columnar_copy(_word_counts(bigrams)) as words:
+    with (
+        columnar_copy(_bigram_counts(examples)) as bigrams,
+        columnar_copy(_word_counts(bigrams)) as words,
+    ):
         totals = bigrams.agg(
             F.count("*").alias("types"),
             F.array(*(F.count_if(F.col(f"count_{c}") > 0) for c in _CLASSES)).alias("class_types"),
@@ -108,12 +111,16 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
     )
     counted = tokens.groupBy("previous", "word").agg(
         *(F.count_if(F.col("label") == c).alias(f"count_{c}") for c in _CLASSES),
-        *(F.expr(f"bit_or(if(label = {c}, shiftleft(1L, before & 63), 0L)) AS seen_{c}") for c in _CLASSES),
+        *(
+            F.expr(f"bit_or(if(label = {c}, shiftleft(1L, before & 63), 0L)) AS seen_{c}")
+            for c in _CLASSES
+        ),
     )
 
     def contexts(c: int) -> Column:
         # Linear counting in 64 bits. Once all are set the logarithm is null, and the count stands.
-        return F.least(f"count_{c}", F.round(-64 * F.log(1 - F.bit_count(f"seen_{c}") / 64)).cast("bigint"))
+        estimate = -64 * F.log(1 - F.bit_count(f"seen_{c}") / 64)
+        return F.least(f"count_{c}", F.round(estimate).cast("bigint"))
 
     return counted.withColumns({f"seen_{c}": contexts(c) for c in _CLASSES})
 
@@ -127,11 +134,17 @@ def _word_counts(bigrams: DataFrame) -> DataFrame:
     )
     as_first = bigrams.selectExpr("previous AS word", "count_0 + count_1 AS as_context")
     both = as_second.unionByName(as_first, allowMissingColumns=True)
-    return both.groupBy("word").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:]))
+    return both.groupBy("word").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:])
+    )
 
 
 def _estimate(
-    words: pa.Table, bigrams: pa.Table, types: np.ndarray, class_types: np.ndarray, class_tokens: np.ndarray
+    words: pa.Table,
+    bigrams: pa.Table,
+    types: np.ndarray,
+    class_types: np.ndarray,
+    class_tokens: np.ndarray,
 ) -> ClassModels:
     vocabulary, size = words["word"].to_numpy(), len(words) + 1
 

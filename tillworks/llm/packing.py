@@ -118,7 +118,7 @@ def pack_documents(
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer_path: str, length: int = 2048) -> None:
-    """Write the packed ``sequences`` as Parquet, and a ``format`` record that tells how to read them."""
+    """Write the packed ``sequences`` as Parquet, and a ``format`` record that describes them."""
     spark = docs.sparkSession
     filesystem.claim(spark, path)
     tokenizer = Tokenizer(spark, tokenizer_path)
@@ -151,7 +151,9 @@ def _encode_pool(texts: pa.Array, tokenizer: Tokenizer, dtype: np.dtype) -> tupl
     for rows in slices(texts):
         ids = tokenizer.encode(texts[rows])
         sizes = ids.value_lengths().to_numpy()
-        tokens.append(np.insert(ids.flatten().to_numpy(), sizes.cumsum(), tokenizer.end_id).astype(dtype))
+        tokens.append(
+            np.insert(ids.flatten().to_numpy(), sizes.cumsum(), tokenizer.end_id).astype(dtype)
+        )
         counts.append(sizes + 1)
     return np.concatenate(tokens), np.concatenate(counts)
 

@@ -48,7 +48,9 @@ class Pieces:
     def __init__(self, model_path: str, alpha: float):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         ids = range(model.vocab_size())
-        self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
+        self._byte_ids = np.array(
+            [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32
+        )
         if not all(map(model.is_byte, self._byte_ids.tolist())):
             raise ValueError(f"{model_path} has no byte fallback, so it cannot spell every text")
         is_special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
@@ -75,7 +77,8 @@ class Pieces:
         data, bounds = flatten(texts)
         if self.leads_with_space:
             is_filled = np.diff(bounds) > 0
-            data, bounds = np.insert(data, bounds[:-1][is_filled], ord(" ")), bounds + bounds_of(is_filled)
+            data = np.insert(data, bounds[:-1][is_filled], ord(" "))
+            bounds = bounds + bounds_of(is_filled)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._is_inner_pair[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
@@ -101,7 +104,9 @@ class Pieces:
         data, piece_bounds = flatten(self.surfaces.take(ids.flatten()))
         spelled = cut(data, piece_bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())])
         if self.leads_with_space:
-            spelled = pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled)
+            spelled = pc.if_else(
+                pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled
+            )
         return spelled.cast(pa.binary())
 
     @cached_property
@@ -129,18 +134,24 @@ class Pieces:
 
         # The extra last entry serves the start of a run.
         forward, weight = np.zeros(len(data) + 1), self.log_weights[piece]
-        for low, high in pairwise(np.flatnonzero(np.diff(depth[reached], prepend=0, append=0)).tolist()):
+        depth_bounds = np.flatnonzero(np.diff(depth[reached], prepend=0, append=0))
+        for low, high in pairwise(depth_bounds.tolist()):
             edges = slice(first_edge[low], first_edge[high])
             weight[edges] += forward[origin[edges]]
-            forward[reached[low:high]] = np.logaddexp.reduceat(weight[edges], first_edge[low:high] - edges.start)
+            forward[reached[low:high]] = np.logaddexp.reduceat(
+                weight[edges], first_edge[low:high] - edges.start
+            )
 
         chance = np.exp(weight - forward[end])
         # The shortest edge takes whatever rounding has left over.
         chance[first_edge[:-1]] = np.inf
         longest_edge = np.append(edge_bounds[1:] - 1, _RUN_START)
-        return _Lattice(piece, chance, longest_edge[origin], longest_edge[position_after[bounds[1:] - 1]])
+        run_end = position_after[bounds[1:] - 1]
+        return _Lattice(piece, chance, longest_edge[origin], longest_edge[run_end])
 
-    def _edges(self, data: np.ndarray, last_byte: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _edges(
+        self, data: np.ndarray, last_byte: np.ndarray, depth: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Match all pieces that end at each position. A character that is no piece gets its bytes."""
         ends, pieces = [], []
         end, state = np.arange(len(data)), np.zeros(len(data), np.int64)

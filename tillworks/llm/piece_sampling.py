@@ -45,5 +45,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     A null list, a null id and a control id spell nothing. Bytes that are no UTF-8 become U+FFFD, and
     an id outside the vocabulary is an error; :func:`encode_pieces` gives neither.
     """
-    spelled = map_texts(Pieces(model_path, ALPHA).decode, "binary", F.col("piece_ids").cast("array<int>"))
+    spelled = map_texts(
+        Pieces(model_path, ALPHA).decode, "binary", F.col("piece_ids").cast("array<int>")
+    )
     return encoded.select("doc_id", F.make_valid_utf8(spelled.cast("string")).alias("text"))

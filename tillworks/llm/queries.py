@@ -50,7 +50,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda secret: secret.kind == kind)).cast("bigint")
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end))
+        spans = F.transform(
+            secrets, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end)
+        )
         return F.array_join(spans, ",")
 
     shapes = ["assign", "access", "hex"]
@@ -91,7 +93,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     model = toxicity.fit(docs, read_parquet_table(spark, data_dir, "labels").where(~is_held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted, "log_ratio")
+    return model.score(docs).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "log_ratio"
+    )
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,11 @@ CREDENTIAL = Rule(
 
 # Secrets that start at the same place are listed in this order.
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
+        12,
+    ),
     Rule("access", r"(AKIA[A-Z0-9]{14,})"),
     Rule("hex", r"([0-9a-f]{16,})"),
     CREDENTIAL,
@@ -57,7 +61,7 @@ RULES = (
 # A value that only points to where the secret is kept, such as ${DB_PASSWORD} or <your key>.
 _POINTER = re.compile(r"\$?\{.*\}|\$[A-Z_]+|%\w+%|<.*>|\[.*\]|[a-z_.]+[(\[]")
 
-_SECRETS = "array<struct<kind: string, start: bigint, end: bigint, bits: double, patterns: array<string>>>"
+_SECRETS = "array<struct<kind string, start bigint, end bigint, bits double, patterns array<string>>>"
 
 
 class Secret(NamedTuple):
@@ -70,7 +74,9 @@ class Secret(NamedTuple):
     patterns: list[str] | None = None
 
 
-def find_secrets(docs: DataFrame, words: Sequence[str] | None = None, min_bits: float = MIN_BITS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, words: Sequence[str] | None = None, min_bits: float = MIN_BITS
+) -> DataFrame:
     """Give every row's ``doc_id`` and its ``secrets``, as :class:`Secret` structs in order of start.
 
     Matches of one kind never overlap; those of different kinds may. A credential counts from
@@ -89,7 +95,9 @@ def find_secrets(docs: DataFrame, words: Sequence[str] | None = None, min_bits:
     return docs.select("doc_id", map_texts(scan, _SECRETS, whole_text()).alias("secrets"))
 
 
-def redact_secrets(docs: DataFrame, words: Sequence[str] | None = None, min_bits: float = MIN_BITS) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, words: Sequence[str] | None = None, min_bits: float = MIN_BITS
+) -> DataFrame:
     """Replace what :func:`find_secrets` finds by ``MASK``, once for each stretch of overlapping spans.
 
     Every row stays. One without secrets is unchanged, also if its text is null. In the others,
@@ -122,7 +130,9 @@ def common_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> list[str]:
             for rows in slices(batch["text"]):
                 prose = pc.replace_substring_regex(batch["text"][rows], CREDENTIAL.pattern, " ")
                 word, n = unicode_words(prose).values.cast(pa.string()).value_counts().flatten()
-                is_word = pc.and_(pc.utf8_is_alpha(word), pc.less_equal(pc.utf8_length(word), MAX_PATTERN))
+                is_word = pc.and_(
+                    pc.utf8_is_alpha(word), pc.less_equal(pc.utf8_length(word), MAX_PATTERN)
+                )
                 yield pa.record_batch([word, n], ["word", "n"]).filter(is_word)
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n bigint")
@@ -136,18 +146,22 @@ def _scan(texts: pa.Array, guesser: Guesser, min_bits: float) -> list[list[Secre
     for rule in RULES:
         # Arrow's automaton tells quickly which texts match at all, but not where.
         for row in np.flatnonzero(pc.match_substring_regex(texts, rule.pattern)):
-            for match in re.finditer(rule.pattern, texts[row].as_py(), re.ASCII):
-                value, span = match[match.lastindex], match.span(match.lastindex)
-                if rule != CREDENTIAL:
-                    if len(value) >= rule.min_length:
-                        found[row].append(Secret(rule.kind, *span))
-                elif not _POINTER.fullmatch(value):
-                    segments = guesser.cheapest(value)
-                    if (bits := total_bits(segments)) >= min_bits:
-                        found[row].append(Secret(rule.kind, *span, bits, [part.pattern for part in segments]))
+            found[row] += _matches(rule, texts[row].as_py(), guesser, min_bits)
     return [sorted(secrets, key=lambda secret: secret.start) for secrets in found]
 
 
+def _matches(rule: Rule, text: str, guesser: Guesser, min_bits: float) -> Iterator[Secret]:
+    for match in re.finditer(rule.pattern, text, re.ASCII):
+        value, span = match[match.lastindex], match.span(match.lastindex)
+        if rule != CREDENTIAL:
+            if len(value) >= rule.min_length:
+                yield Secret(rule.kind, *span)
+        elif not _POINTER.fullmatch(value):
+            segments = guesser.cheapest(value)
+            if (bits := total_bits(segments)) >= min_bits:
+                yield Secret(rule.kind, *span, bits, [part.pattern for part in segments])
+
+
 def _masked(text: str, secrets: Sequence[Secret]) -> str:
     parts, done = [], 0
     for secret in secrets:

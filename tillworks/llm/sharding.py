@@ -69,7 +69,9 @@ def assign_shards(rows: DataFrame, shards: int, stratum: str = "source", seed: i
     )
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, stratum: str = "source", seed: int = 0) -> None:
+def write_shards(
+    docs: DataFrame, path: str, shards: int, stratum: str = "source", seed: int = 0
+) -> None:
     """Write whole rows with their ``slot`` under ``shard=<n>``, as files whose names follow the slots.
 
     Only digests are ranked; the rows join them afterwards.
@@ -115,6 +117,7 @@ def _ranked(
         (F.sum("weight").over(whole_group.orderBy("band")) - F.col("weight")).alias("offset"),
         F.sum("weight").over(whole_group).alias("total"),
     )
-    so_far = Window.partitionBy(*groups, "band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_band = Window.partitionBy(*groups, "band").orderBy(*order)
+    so_far = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rank = F.col("offset") + F.sum(weight).over(so_far) - weight
     return rows.join(offsets, [*groups, "band"]).withColumn("rank", rank)

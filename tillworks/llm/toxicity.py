@@ -59,7 +59,9 @@ class ToxicityModel:
         return F.zeroifnull(0.5 + F.atan((log_ratio - self.threshold) / self.spread) / math.pi)
 
 
-def fit(docs: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS) -> ToxicityModel:
+def fit(
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS
+) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     A class with more labelled ids than ``examples_per_class`` is thinned to about that many, by a hash
@@ -81,7 +83,9 @@ def _sample(labels: DataFrame, examples_per_class: int) -> DataFrame:
     per_id = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     sizes = per_id.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     class_size = F.when(F.col("label") == 0, sizes[0]).otherwise(sizes[1])
-    sample = stored(per_id.where(F.pmod(F.xxhash64("doc_id"), class_size) < examples_per_class), "labels")
+    sample = stored(
+        per_id.where(F.pmod(F.xxhash64("doc_id"), class_size) < examples_per_class), "labels"
+    )
     return F.broadcast(sample) if sample.count() <= _MAX_BROADCAST_LABELS else sample
 
 
