@@ -5,8 +5,11 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 columns that they were given. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks import filesystem
 from tillworks.llm import toxicity
 from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.piece_sampling import encode_pieces
@@ -14,8 +17,10 @@ from tillworks.llm.queries import PIECE_VOCABULARY, is_held_out
 from tillworks.llm.secret_scan import redact_secrets
 from tillworks.llm.simhash import drop_near_duplicates
 from tillworks.llm.tokenizer import vocabulary_path
+from tillworks.session import get_session
+from tillworks.sinks.files import write_parquet
 from tillworks.sources.files import read_parquet_table
-from tillworks.workspace import stored
+from tillworks.workspace import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +30,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the smallest id. Texts without words are a group."""
+    """Keep the row with the smallest id of each SimHash group. Texts without words are a group."""
     return drop_near_duplicates(docs)
 
 
@@ -53,9 +58,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, and return the last one's result.
+
+    Each result is written as Parquet to ``<output>/<stage>`` and read again. Given the ``output`` of
+    a stopped run, this goes on after the last complete stage. It defaults to a new shared folder.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = read_parquet_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        folder = f"{output}/{name}"
+        if not filesystem.is_complete(spark, folder):
+            write_parquet(stage(spark, docs, sf_dir), folder, overwrite=True)
+            filesystem.mark_complete(spark, folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder, or that of a stopped run")
+    run(get_session("corpus pipeline"), **vars(parser.parse_args()))
