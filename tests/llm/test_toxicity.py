@@ -49,6 +49,10 @@ def test_held_out_words_and_expressions(spark, model):
     assert all((score >= 0.5) == (doc_id % 5 == 0) for doc_id, score, _ in scores)
 
 
+def test_a_form_that_was_never_seen_is_known_by_its_stem(spark, model):
+    assert model.score(documents(spark, [(1, text_with(["grubniks"] * 3, 1))])).first().score > 0.5
+
+
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert model.score(documents(spark, [(1, "the kettle is boiling")])).first().score < 0.5
 
@@ -111,7 +115,7 @@ def test_without_two_classes_nothing_is_toxic(spark, labels):
 
 def test_a_large_class_is_thinned_and_may_be_joined_by_shuffle(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(toxicity, "_MAX_BROADCAST_LABELS", 0)
-    rows = [(n, f"own{n} own{n} own{n}") for n in range(1000)]
+    rows = [(n, f"w{n} w{n} w{n}") for n in range(1000)]
     labels = labels_table(spark, [(n, int(n < 20)) for n in range(1000)])
     assert 90 < len(
         toxicity.fit(documents(spark, rows), labels, examples_per_class=100).models.words

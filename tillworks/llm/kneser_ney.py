@@ -23,12 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import lists
+from tillworks.llm.batches import bounds_of, lists, ranges
 from tillworks.llm.counts import most_frequent
-from tillworks.llm.words import unicode_words
+from tillworks.llm.words import hash_each, unicode_words
 from tillworks.workspace import columnar_copy
 
 DISCOUNT = 0.75
+STEM_LETTERS = 4
 
 # These bound the two models at about 20 MB.
 MAX_WORDS = 200_000
@@ -45,9 +46,20 @@ _CLASSES = (0, 1)
 
 
 def word_ids(texts: pa.Array) -> pa.ListArray:
-    """Turn each text into 32-bit hashes of its lower-cased words."""
+    """Turn each text into 32-bit hashes of its lower-cased words.
+
+    A word longer than ``STEM_LETTERS`` counts as two, its stem and its ending. The forms of one word
+    thus pool their evidence, and a form that was never seen is still recognised.
+    """
     words = unicode_words(texts)
-    return lists(words.hashes().astype(np.int32), words.bounds)
+    coded = words.values.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.string())
+    stems = pc.utf8_slice_codeunits(distinct, 0, STEM_LETTERS)
+    endings = pc.utf8_replace_slice(distinct, 0, STEM_LETTERS, "-")
+    ids = np.column_stack([hash_each(stems), hash_each(endings)]).astype(np.int32).ravel()
+    word = coded.indices.to_numpy()
+    parts = 1 + (pc.utf8_length(distinct).to_numpy() > STEM_LETTERS)[word]
+    return lists(ids[ranges(2 * word, parts)], bounds_of(parts)[words.bounds])
 
 
 @dataclass(frozen=True)
@@ -164,6 +176,8 @@ def _estimate(
     own = _by_class(bigrams, "count")
     pooled = own.sum(axis=0)
     is_own = is_distinctive[word] | _is_distinctive(_by_class(bigrams, "seen"), class_types)
+    # One class has hardly seen what follows a distinctive word, so those counts are shared too.
+    is_own &= ~is_distinctive[previous]
     counts = np.where(is_own, own * class_tokens.sum() / np.maximum(class_tokens, 1)[:, None], pooled)
 
     def by_previous(values: np.ndarray) -> np.ndarray:

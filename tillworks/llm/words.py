@@ -26,9 +26,13 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of each word."""
         coded = self.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[coded.indices.to_numpy()]
+        return hash_each(coded.dictionary)[coded.indices.to_numpy()]
+
+
+def hash_each(values: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    strings = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings))
 
 
 def ascii_words(texts: pa.Array) -> Words:
