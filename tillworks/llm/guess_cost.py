@@ -4,13 +4,15 @@ A value is cut into words, dates, repeats, keyboard walks and brute-force spans.
 finds the cheapest such cut. Costs are in bits: the base-2 logarithm of the number of guesses.
 """
 
+import heapq
 import math
 import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 # Passwords and placeholders that are tried first, the likeliest at the front.
@@ -43,7 +45,7 @@ _YEARS = 200
 _DAY, _MONTH, _YEAR = r"(?:[12]\d|3[01]|0?[1-9])", r"(?:1[0-2]|0?[1-9])", r"(?:19|20)?\d\d"
 _DATE_ORDERS = ((_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR), (_YEAR, _MONTH, _DAY))
 _DATES = [re.compile(rf"{first}([-./_]?){second}\1{third}") for first, second, third in _DATE_ORDERS]
-_REPEATS = [re.compile(rf"(.{{1,{MAX_PATTERN}}}{shortest})\1+", re.DOTALL) for shortest in ("?", "")]
+_REPEATS = [re.compile(rf"(.{{1,{MAX_PATTERN}}}{shortest})\1++", re.DOTALL) for shortest in ("?", "")]
 _ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation + " ")
 _OTHER_CHARACTERS = 100
 _LETTER_OF = {sign: letter for signs, letter in zip(LOOKALIKES, LOOKALIKE_LETTERS) for sign in signs}
@@ -71,6 +73,18 @@ class Segment(NamedTuple):
     bits: float
 
 
+class _Cut(NamedTuple):
+    """A segmentation of a value up to ``end``: its ``last`` segment, after an ``earlier`` cut."""
+
+    bits: float
+    end: int
+    last: Segment | None
+    earlier: "_Cut | None"
+
+    def extended(self, segment: Segment) -> "_Cut":
+        return _Cut(self.bits + segment.bits + SEGMENT_BITS, segment.end, segment, self)
+
+
 def total_bits(segments: Sequence[Segment]) -> float:
     """The cost of a whole segmentation."""
     return sum(segment.bits + SEGMENT_BITS for segment in segments)
@@ -91,33 +105,34 @@ class Guesser:
 
     def cheapest(self, value: str) -> list[Segment]:
         """Cut a value into the segments with the lowest :func:`total_bits`."""
-        ending_at = defaultdict(list)
-        for match in self.matches(value):
-            ending_at[match.end].append(match)
-
         per_character = character_bits(value)
-        cost, last, span_start = [0.0], [None], 0
+        matches = self.matches(value)
+        upcoming = next(matches, None)
+        # Only the cuts that a later one may still extend are kept, so a long value takes little space.
+        best = before_span = _Cut(0.0, 0, None, None)
+        ending_at = defaultdict(list)
         for end in range(1, len(value) + 1):
-            # Brute force costs the same for every character, so only its best start is kept.
-            if cost[end - 1] < cost[span_start] + (end - 1 - span_start) * per_character:
-                span_start = end - 1
-            brute_force = Segment(span_start, end, "brute_force", (end - span_start) * per_character)
-            best = min(
-                [brute_force, *ending_at.pop(end, ())], key=lambda part: cost[part.start] + part.bits
-            )
-            cost.append(cost[best.start] + best.bits + SEGMENT_BITS)
-            last.append(best)
-
-        segments, end = [], len(value)
-        while end:
-            segments.append(last[end])
-            end = last[end].start
+            while upcoming and upcoming.start == best.end:
+                ending_at[upcoming.end].append(best.extended(upcoming))
+                upcoming = next(matches, None)
+            # Brute force costs the same for every character, so only its best start matters.
+            if best.bits < before_span.bits + (best.end - before_span.end) * per_character:
+                before_span = best
+            span = Segment(before_span.end, end, "brute_force", (end - before_span.end) * per_character)
+            best = min([before_span.extended(span), *ending_at.pop(end, ())], key=attrgetter("bits"))
+
+        segments = []
+        while best.last:
+            segments.append(best.last)
+            best = best.earlier
         return segments[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
-        """All the parts of a value that some pattern explains. They may overlap."""
-        walks = chain(_walks(value, _KEYS), _walks(value, _LETTERS))
-        return chain(self._dictionary_words(value), _dates(value), self._repeats(value), walks)
+        """All the parts of a value that some pattern explains, in order of start. They may overlap."""
+        walks = (_walks(value, layout) for layout in (_KEYS, _LETTERS))
+        repeats = (self._repeats(value, pattern) for pattern in _REPEATS)
+        found = (self._dictionary_words(value), _dates(value), *repeats, *walks)
+        return heapq.merge(*found, key=attrgetter("start"))
 
     @cached_property
     def _ranks(self) -> dict[str, int]:
@@ -137,9 +152,9 @@ class Guesser:
                     )
                 end += 1
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
+    def _repeats(self, value: str, pattern: re.Pattern) -> Iterator[Segment]:
         unit_bits = {}
-        for match in chain.from_iterable(pattern.finditer(value) for pattern in _REPEATS):
+        for match in pattern.finditer(value):
             whole, unit = match.group(0, 1)
             if unit not in unit_bits:
                 unit_bits[unit] = total_bits(self.cheapest(unit)) - SEGMENT_BITS
@@ -170,14 +185,14 @@ def _dates(value: str) -> Iterator[Segment]:
 
 def _walks(value: str, layout: dict[str, tuple[int, int, int]]) -> Iterator[Segment]:
     """Runs of three or more neighbouring keys. Each turn and each change of shift costs extra."""
-    keys = [layout.get(character) for character in value]
-    steps = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in pairwise(keys)]
-    for start in range(len(steps)):
-        bits = math.log2(len(layout))
-        for at in range(start, min(len(steps), start + MAX_PATTERN - 1)):
-            if steps[at] not in _STEPS:
+    for start in range(len(value) - 2):
+        bits, direction = math.log2(len(layout)), None
+        keys = map(layout.get, value[start : start + MAX_PATTERN])
+        for length, (key, next_key) in enumerate(pairwise(keys), 2):
+            step = key and next_key and (next_key[0] - key[0], next_key[1] - key[1])
+            if step not in _STEPS:
                 break
-            turns = at == start or steps[at] != steps[at - 1]
-            bits += turns * math.log2(len(_STEPS)) + (keys[at][2] != keys[at + 1][2])
-            if at > start:
-                yield Segment(start, at + 2, "walk", bits + math.log2(at + 2 - start))
+            bits += (step != direction) * math.log2(len(_STEPS)) + (key[2] != next_key[2])
+            direction = step
+            if length > 2:
+                yield Segment(start, start + length, "walk", bits + math.log2(length))

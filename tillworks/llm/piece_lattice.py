@@ -8,6 +8,7 @@ No piece reaches across two characters whose adjoining bytes stand together in n
 there into short runs, and a slice of texts shares one lattice for each distinct run.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import count, pairwise
 from typing import NamedTuple
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from tillworks.llm.batches import bounds_of, cut, flatten, lists, ranges
+from tillworks.llm.batches import bounds_of, cut, flatten, lists, ranges, slices
 
 # How pieces write a space.
 SPACE_MARK = "\u2581"
@@ -83,19 +84,15 @@ class Pieces:
         is_cut[1:-1] = ~self._is_inner_pair[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        runs = cut(data, cuts).dictionary_encode()
-        lattice = self._filter_forward(runs.dictionary)
 
-        edge, end = lattice.run_end[runs.indices.to_numpy()], cuts[1:]
-        stream = seeds.view(np.uint64) - bounds[:-1].view(np.uint64) * _SPLITMIX[0]
-        stream = np.repeat(stream, np.diff(np.searchsorted(cuts, bounds)))
-        ending_at = np.full(len(data) + 1, -1, np.int32)
-        while len(edge):
-            edge = _draw(lattice.chance, edge, _uniform(stream, end))
-            ending_at[end] = piece = lattice.piece[edge]
-            edge, end = lattice.origin[edge], end - self._lengths[piece]
-            unfinished = np.flatnonzero(edge != _RUN_START)
-            edge, end, stream = edge[unfinished], end[unfinished], stream[unfinished]
+        # Counting from a text's start, rather than from the slice's, is a shift of its stream.
+        streams = seeds.view(np.uint64) - bounds[:-1].view(np.uint64) * _SPLITMIX[0]
+        runs, ending_at = cut(data, cuts), np.full(len(data) + 1, -1, np.int32)
+        for part in slices(runs):
+            ends = cuts[1:][part]
+            text = bounds.searchsorted(ends) - 1
+            for end, piece in self._sample_backward(runs[part], ends, streams[text]):
+                ending_at[end] = piece
         ends = np.flatnonzero(ending_at >= 0)
         return lists(ending_at[ends], np.searchsorted(ends, bounds, "right"))
 
@@ -116,6 +113,21 @@ class Pieces:
         table[self._trie_steps] = np.arange(1, len(self._piece_at))
         return table
 
+    def _sample_backward(
+        self, runs: pa.Array, end: np.ndarray, stream: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Draw the last piece of every run, then the one before it, and so on. Give ends and pieces."""
+        coded = runs.dictionary_encode()
+        lattice = self._filter_forward(coded.dictionary)
+        edge = lattice.run_end[coded.indices.to_numpy()]
+        while len(edge):
+            edge = _draw(lattice.chance, edge, _uniform(stream, end))
+            piece = lattice.piece[edge]
+            yield end, piece
+            edge, end = lattice.origin[edge], end - self._lengths[piece]
+            unfinished = np.flatnonzero(edge != _RUN_START)
+            edge, end, stream = edge[unfinished], end[unfinished], stream[unfinished]
+
     def _filter_forward(self, runs: pa.Array) -> _Lattice:
         data, bounds = flatten(runs)
         # Positions are numbered by their depth in their run, so that each depth is one vector step.
