@@ -118,10 +118,12 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
     def word_back(steps: int) -> Column:
         return F.coalesce(F.get("words", F.col("place") - steps), F.lit(START))
 
+    # Both ids travel in one number, which makes the largest shuffle a fifth smaller.
+    bigram = F.shiftleft(word_back(1).cast("bigint"), 32) + F.pmod("word", F.lit(1 << 32))
     tokens = examples.select("label", "words", F.posexplode("words").alias("place", "word")).select(
-        "label", "word", word_back(1).alias("previous"), word_back(2).alias("before")
+        "label", bigram.alias("bigram"), word_back(2).alias("before")
     )
-    counted = tokens.groupBy("previous", "word").agg(
+    counted = tokens.groupBy("bigram").agg(
         *(F.count_if(F.col("label") == c).alias(f"count_{c}") for c in _CLASSES),
         *(
             F.expr(f"bit_or(if(label = {c}, shiftleft(1L, before & 63), 0L)) AS seen_{c}")
@@ -134,18 +136,21 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
         estimate = -64 * F.log(1 - F.bit_count(f"seen_{c}") / 64)
         return F.least(f"count_{c}", F.round(estimate).cast("bigint"))
 
-    return counted.withColumns({f"seen_{c}": contexts(c) for c in _CLASSES})
+    return counted.select(
+        F.expr("int(shiftright(bigram, 32)) AS previous"),
+        F.expr("int(shiftright(shiftleft(bigram, 32), 32)) AS word"),
+        *(f"count_{c}" for c in _CLASSES),
+        *(contexts(c).alias(f"seen_{c}") for c in _CLASSES),
+    )
 
 
 def _word_counts(bigrams: DataFrame) -> DataFrame:
     """Count each word's distinct predecessors, in all and by class, and the words that follow it."""
-    as_second = bigrams.select(
-        "word",
-        F.lit(1).alias("predecessors"),
-        *(F.least(f"count_{c}", F.lit(1)).alias(f"predecessors_{c}") for c in _CLASSES),
+    as_second = "word, 1, least(count_0, 1), least(count_1, 1), 0L"
+    as_first = "previous, 0, 0L, 0L, count_0 + count_1"
+    both = bigrams.selectExpr(f"stack(2, {as_second}, {as_first})").toDF(
+        "word", "predecessors", "predecessors_0", "predecessors_1", "as_context"
     )
-    as_first = bigrams.selectExpr("previous AS word", "count_0 + count_1 AS as_context")
-    both = as_second.unionByName(as_first, allowMissingColumns=True)
     return both.groupBy("word").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:])
     )
@@ -163,7 +168,7 @@ def _estimate(
     pooled = words["predecessors"].to_numpy()
     pooled = np.append(pooled, types - pooled.sum())
     own = np.pad(_by_class(words, "predecessors"), ((0, 0), (0, 1)))
-    is_distinctive = _is_distinctive(own, class_types)
+    is_distinctive, is_in_both = _is_distinctive(own, class_types), own.all(axis=0)
     counts = np.where(is_distinctive, own * types / np.maximum(class_types, 1)[:, None], pooled)
     kept = np.maximum(counts - DISCOUNT, 0) / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     shared = (pooled + 1) / (types + size)
@@ -176,8 +181,8 @@ def _estimate(
     own = _by_class(bigrams, "count")
     pooled = own.sum(axis=0)
     is_own = is_distinctive[word] | _is_distinctive(_by_class(bigrams, "seen"), class_types)
-    # One class has hardly seen what follows a distinctive word, so those counts are shared too.
-    is_own &= ~is_distinctive[previous]
+    # A class that never has a word cannot know what follows it, so those counts are shared too.
+    is_own &= is_in_both[previous]
     counts = np.where(is_own, own * class_tokens.sum() / np.maximum(class_tokens, 1)[:, None], pooled)
 
     def by_previous(values: np.ndarray) -> np.ndarray:
