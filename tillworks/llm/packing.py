@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillworks import filesystem
 from tillworks.llm.batches import bounds_of, cut, flatten, lists, ranges, slices, whole_text
 from tillworks.llm.tokenizer import Tokenizer
-from tillworks.operators.skew import HotKeys
+from tillworks.operators.skew import HotKeys, shuffle_partitions
 from tillworks.sinks.files import write_json, write_parquet
 from tillworks.sources.files import small_table
 
@@ -104,17 +104,20 @@ def pack_documents(
     (weight,) = texts.agg(F.sum(F.octet_length("text") + 64)).first()
     pools = math.ceil((weight or 1) / pool_bytes)
     salted = HotKeys.find(texts, "doc_id").salt(texts)
-    pool = F.pmod(F.xxhash64(*salted.columns), F.lit(pools)).alias("pool")
+    pool = F.pmod(F.xxhash64(*salted.columns), F.lit(pools)).cast("int").alias("pool")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         yield from _pack_pool(rows, tokenizer, length)
 
     schema = (
-        "pool bigint, sequence bigint, input_ids binary, position_ids binary, cu_seqlens array<int>,"
+        "pool int, sequence bigint, input_ids binary, position_ids binary, cu_seqlens array<int>,"
         f" doc_ids array<{dict(texts.dtypes)['doc_id']}>, doc_offsets array<bigint>"
     )
-    return salted.select(pool, "doc_id", "text").groupBy("pool").applyInArrow(pack, schema)
+    # Pools are dealt to tasks in turn. Hashing would give some tasks several and others none.
+    tasks = min(pools, shuffle_partitions(docs.sparkSession))
+    dealt = salted.select(pool, "doc_id", "text").repartitionById(tasks, "pool")
+    return dealt.groupBy("pool").applyInArrow(pack, schema)
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer_path: str, length: int = 2048) -> None:
@@ -162,6 +165,8 @@ def _pack_pool(rows: pa.Table, tokenizer: Tokenizer, length: int) -> Iterator[pa
     dtype = _element_type(tokenizer, length)
     tokens, counts = _encode_pool(rows["text"].combine_chunks(), tokenizer, dtype)
     doc_ids = rows["doc_id"].combine_chunks()
+    # Arrow would keep the space of the word tables, which NumPy cannot use for the matrices.
+    pa.default_memory_pool().release_unused()
 
     segment_counts = -(-counts // length)
     doc = np.repeat(np.arange(len(counts)), segment_counts)
