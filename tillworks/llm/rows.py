@@ -7,12 +7,23 @@ applied, the documents' own columns lie in one struct, where no name can clash.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.skew import SALT, HotKeys
+
 
 def row_key() -> Column:
     """Name a document by its id and a hash of its text. Keys compare equal on a null id, too."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
+def join_back(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stored ``rows`` to a ``lookup``, salting the hot values of a key of any type."""
+    hashed, hashed_lookup = (side.withColumn("_hash", F.xxhash64(key)) for side in (rows, lookup))
+    hot = HotKeys.find(hashed, "_hash")
+    if not hot.salts:
+        return rows.join(lookup, key, how)
+    return hot.salt(hashed).join(hot.copy(hashed_lookup), [key, SALT], how).drop("_hash", SALT)
+
+
 def keep_once(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Keep one row for each key in the one-column table ``wanted``.
 

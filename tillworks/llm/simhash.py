@@ -9,6 +9,8 @@ fingerprints than a ball has points. Those that meet are paired with the nearest
 with each other, which connects the same groups without quadratic output.
 """
 
+import re
+from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -17,8 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import map_texts, whole_text
-from tillworks.llm.rows import keep_once, row_key
+from tillworks.llm.batches import SLICE_BYTES, map_texts, whole_text
+from tillworks.llm.rows import join_back, keep_once, row_key
 from tillworks.operators.components import connected_components
 from tillworks.workspace import stored
 
@@ -26,6 +28,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
+# A long text is split into words one such stretch at a time.
+_STRETCH = re.compile(rb".{1,%d}\S*" % SLICE_BYTES, re.DOTALL)
+
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of a text's shingles, as a bigint.
@@ -77,7 +82,7 @@ def near_duplicate_groups(
     members = _members(docs, shingle_words, max_distance)
     names = stored(members.groupBy("label").agg(F.min("key.doc_id").alias("component_id")), "groups")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return members.join(names, "label").select("key.doc_id", digits, "component_id")
+    return join_back(members, names, "label").select("key.doc_id", digits, "component_id")
 
 
 def drop_near_duplicates(
@@ -99,17 +104,27 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     of_text = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     fingerprints = stored(docs.select(row_key(), of_text), "fingerprints")
     labels = connected_components(meeting_pairs(fingerprints, max_distance))
-    labelled = fingerprints.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
+    labelled = join_back(fingerprints, labels.toDF("fingerprint", "label"), "fingerprint", "left")
     return stored(labelled.withColumn("label", F.coalesce("label", "fingerprint")), "members")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shifted = (words[start:] for start in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).tobytes()
+    votes, count = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return np.packbits(votes > count // 2).tobytes()
+
+
+def _shingles(text: bytes, width: int) -> Iterator[Iterator[bytes]]:
+    words, count = [], 0
+    for stretch in _STRETCH.finditer(text):
+        fresh = stretch[0].lower().split()
+        words, count = words[max(len(words) - width + 1, 0) :] + fresh, count + len(fresh)
+        yield map(b" ".join, zip(*(words[start:] for start in range(width))))
+    if 0 < count < width:
+        yield iter([b" ".join(words)])
 
 
 def _masks(radius: int) -> list[int]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks import filesystem
 from tillworks.llm.batches import map_texts, whole_text
-from tillworks.llm.rows import keep_once
+from tillworks.llm.rows import join_back, keep_once
 from tillworks.llm.tokenizer import Tokenizer
 from tillworks.sources.files import small_table
 from tillworks.workspace import stored
@@ -44,7 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str) -> DataFrame:
 
     hits = _cached(spark, folder).join(wanted, "content_digest", "left_semi")
     counts = stored(hits.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens")), "counts")
-    return digests.join(counts, "content_digest", "left").select("doc_id", "n_bytes", "n_tokens")
+    return join_back(digests, counts, "content_digest", "left").select("doc_id", "n_bytes", "n_tokens")
 
 
 def _content_digest(tokenizer: Tokenizer) -> Column:
