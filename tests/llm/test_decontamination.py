@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_matches_sql, assert_same_rows
 from tillworks.definitions import sql_definitions
-from tillworks.llm import queries
+from tillworks.llm import decontamination, queries
 from tillworks.llm.decontamination import SHINGLE_WORDS, drop_contaminated, find_contamination
 from tillworks.sources.files import small_table
 
@@ -84,6 +84,14 @@ def test_texts_of_two_words_where_shingles_repeat(spark, window_words, containme
     assert_same_rows(found.drop("passages"), expected(rows, items, window_words, containment))
 
 
+def test_a_benchmark_that_is_too_large_for_one_broadcast(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 8)
+    items = [(number, prose(3 + number % 4, number)) for number in range(20)] + [(20, QUESTION)]
+    rows = [(number, f"{prose(9, 50 + number)} {text}") for number, text in items]
+    found = find_contamination(documents(spark, rows), items_table(spark, items))
+    assert_same_rows(found.drop("passages"), expected(rows, items))
+
+
 def test_bounds_of_windows_and_of_the_rule(spark):
     words, items = QUESTION.split(), items_table(spark, [(1, QUESTION)])
     rows = [

@@ -6,20 +6,26 @@ offsets. A stretch of a document that holds ``needed`` of a window's ``n`` shing
 that prefix of each window is joined. A match fixes where the window would lie. It is dropped if the
 document is too short or the window would stick out of it, and is otherwise verified word by word.
 
-The corpus is read twice and never shuffled. Its tasks hold only a bitmap of bounded size over the
-wanted hashes, so the benchmark may be of any size. Hashes only propose candidates and decide nothing.
+The corpus is read twice and never shuffled: its tasks pass on only the shingles whose hashes are
+wanted. A benchmark with too many of those for one broadcast is taken in parts, with a pass for each.
+Hashes only propose candidates and decide nothing.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.evaluation import once
 from tillworks.llm.batches import bounds_of, lists, map_texts, ranges, slices, whole_text
-from tillworks.llm.rows import drop_keys, row_key
+from tillworks.llm.rows import drop_keys, join_back, row_key
 from tillworks.llm.words import Words, ascii_words
 from tillworks.workspace import stored
 
@@ -29,7 +35,9 @@ SHINGLE_WORDS = 5
 # A document is contaminated if at least one in so many of its words is hit.
 WORDS_PER_HIT = 20
 
-_MAX_BITMAP_BITS = 1 << 28
+# Bounds a broadcast at 32 MB.
+MAX_BROADCAST_HASHES = 4_000_000
+
 _PROBES_PER_BATCH = 20_000
 _HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,23 +89,24 @@ def _find(
     width = F.least("length", F.lit(SHINGLE_WORDS))
     widths, longest = windows.agg(F.collect_set(width), F.max("length")).first()
 
-    all_shingles = _ShingleFilter(windows.select(F.explode("shingles").alias("shingle")), widths)
-    prefixes = stored(_prefixes(windows, _frequencies(texts, all_shingles), containment), "prefixes")
-    probes = stored(_probes(texts, _ShingleFilter(prefixes, widths), longest or 0), "probes")
+    all_shingles = _wanted(windows.select(F.explode("shingles").alias("shingle")), widths)
+    frequencies = _union(_frequencies(texts, part) for part in all_shingles)
+    prefixes = stored(_prefixes(windows, frequencies, containment), "prefixes")
+    probes = _union(_probes(texts, part, longest or 0) for part in _wanted(prefixes, widths))
+    probes = stored(probes, "probes")
     occurrences = stored(_verified(probes, prefixes), "occurrences")
 
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     passages = occurrences.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     sources = (
-        occurrences.join(windows.select("window", "item_id"), "window")
+        join_back(occurrences, windows.select("window", "item_id"), "window")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     n_hit = F.aggregate("passages", F.lit(0).cast("bigint"), lambda n, part: n + part.end - part.start)
+    hits = stored(_merged(passages).join(sources, "key"), "hits")
     return (
-        probes.where(F.isnull("shingle"))
-        .select("key", "n_words")
-        .join(stored(_merged(passages).join(sources, "key"), "hits"), "key", "left")
+        join_back(probes.where(F.isnull("shingle")).select("key", "n_words"), hits, "key", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("passages", "item_ids")})
         .withColumn("n_hit", n_hit)
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND {words_per_hit} * n_hit >= n_words"))
@@ -112,29 +121,24 @@ def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-class _ShingleFilter:
-    """Lets a task pass on the hashes in a table's ``shingle`` column, and few others."""
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)
 
-    def __init__(self, wanted: DataFrame, widths: Sequence[int]):
-        self._widths = widths
-        self._mask = min(1024 << wanted.count().bit_length(), _MAX_BITMAP_BITS) - 1
-        cells = (
-            wanted.groupBy(F.expr(f"shiftright(shingle & {self._mask}, 6)").alias("cell"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))").alias("bits"))
-            .toArrow()
-        )
-        bitmap = np.zeros((self._mask >> 6) + 1, np.int64)
-        bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-        self._bitmap = wanted.sparkSession.sparkContext.broadcast(bitmap)
+
+@dataclass(frozen=True)
+class _Wanted:
+    """One ``part`` of the hashes that tasks look for, among the shingles of these ``widths``."""
+
+    part: int
+    hashes: Broadcast[pd.Index]
+    widths: Sequence[int]
 
     def search(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Give the passing shingles in batches: their texts' rows, first words and hashes."""
+        """Give the wanted shingles in batches: their texts' rows, first words and hashes."""
         word_hashes = words.hashes()
-        for width in self._widths:
+        for width in self.widths:
             hashes = _shingle_hashes(word_hashes, width)
-            passing = np.flatnonzero(
-                self._bitmap.value[(hashes & self._mask) >> 6] >> (hashes & 63) & 1
-            )
+            passing = np.flatnonzero(self.hashes.value.get_indexer(hashes) >= 0)
             for at in range(0, len(passing), _PROBES_PER_BATCH):
                 first = passing[at : at + _PROBES_PER_BATCH]
                 row = np.searchsorted(words.bounds, first, "right") - 1
@@ -142,6 +146,16 @@ class _ShingleFilter:
                 yield row[in_one_text], first[in_one_text], hashes[first[in_one_text]]
 
 
+def _wanted(shingles: DataFrame, widths: Sequence[int]) -> Iterator[_Wanted]:
+    """Broadcast the distinct values of ``shingle``, in as many parts as their number requires."""
+    distinct = shingles.select("shingle").distinct()
+    parts = max(math.ceil(distinct.count() / MAX_BROADCAST_HASHES), 1)
+    for part in range(parts):
+        hashes = distinct.where(F.pmod("shingle", F.lit(parts)) == part).toArrow()["shingle"]
+        shared = shingles.sparkSession.sparkContext.broadcast(pd.Index(hashes.to_numpy()))
+        yield _Wanted(part, shared, widths)
+
+
 def _item_windows(items: DataFrame, window_words: int | None) -> DataFrame:
     """List each item's distinct windows: the words as one string, their number, and the shingles."""
     width = min(window_words or SHINGLE_WORDS, SHINGLE_WORDS)
@@ -171,7 +185,7 @@ def _item_windows(items: DataFrame, window_words: int | None) -> DataFrame:
     )
 
 
-def _frequencies(texts: DataFrame, wanted: _ShingleFilter) -> DataFrame:
+def _frequencies(texts: DataFrame, wanted: _Wanted) -> DataFrame:
     """Count the wanted shingles over the whole corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +219,7 @@ def _prefixes(windows: DataFrame, frequencies: DataFrame, containment: float) ->
     )
 
 
-def _probes(texts: DataFrame, wanted: _ShingleFilter, reach: int) -> DataFrame:
+def _probes(texts: DataFrame, wanted: _Wanted, reach: int) -> DataFrame:
     """Give a row for each wanted shingle in a text, with the words that a window there could cover.
 
     Each text also gives one row without a shingle, so that its words need not be counted again.
@@ -213,14 +227,14 @@ def _probes(texts: DataFrame, wanted: _ShingleFilter, reach: int) -> DataFrame:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "n_words", "shingle", "position", "context_start", "context"]
+        blank_types = [pa.int64()] * 3 + [pa.list_(pa.string())]
         for batch in batches:
             for rows in slices(batch["text"]):
                 keys, words = batch["key"][rows], ascii_words(batch["text"][rows])
                 n_words = np.diff(words.bounds)
-                blank = [
-                    pa.nulls(len(keys), kind) for kind in (*[pa.int64()] * 3, pa.list_(pa.string()))
-                ]
-                yield pa.record_batch([keys, n_words, *blank], names)
+                if wanted.part == 0:
+                    blank = (pa.nulls(len(keys), kind) for kind in blank_types)
+                    yield pa.record_batch([keys, n_words, *blank], names)
                 for row, first, hashes in wanted.search(words):
                     text_start = words.bounds[row]
                     start = np.maximum(first - reach + 1, text_start)
@@ -244,7 +258,7 @@ def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
         return F.slice("stretch", first, width) == F.slice("words", first, width)
 
     return (
-        probes.join(prefixes, "shingle")
+        join_back(probes.dropna(subset="shingle"), prefixes, "shingle")
         .withColumn("start", F.col("position") - F.col("offset"))
         .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
         .withColumn("stretch", once(F.expr("slice(context, int(start - context_start) + 1, length)")))
