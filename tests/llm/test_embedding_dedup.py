@@ -79,6 +79,14 @@ def test_recall_of_lone_pairs_at_the_threshold(spark):
     assert pairs <= {(n, 3000 + n) for n in range(500)} and len(pairs) >= 485
 
 
+def test_recall_holds_where_all_vectors_lean_one_way(spark):
+    draw = np.random.default_rng(2)
+    first = unit(draw.standard_normal((3000, 64)) + 2)
+    vectors = np.vstack([first, turned(first[:500], 0.951, draw)])
+    found = embedding_groups(table(spark, enumerate(vectors.tolist())), window=8, recall=0.97)
+    assert found.where("vec_id = component_id + 3000").count() >= 470
+
+
 def test_odd_rows(spark):
     unusable = [
         None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import lists, map_texts
+from tillworks.llm.rows import join_back
 from tillworks.operators.components import connected_components
 from tillworks.operators.ranking import running_totals
 from tillworks.workspace import stored
@@ -45,9 +46,8 @@ def embedding_groups(
     """Give every row's ``vec_id``, ``n_links``, ``component_id`` and whether it is the one ``kept``.
 
     Rows link if the cosine of their ``embedding`` is at least ``min_cosine``, in double precision.
-    The passes grow in number with the table, so that a lone pair at that very cosine is found with
-    probability ``recall``; closer pairs and larger groups are found more surely. A component is named
-    by its smallest id.
+    The passes grow in number with the table, and with how crowded its vectors turn out to be, so that
+    a lone pair is found with probability ``recall`` or more. A component is named by its smallest id.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing. Nor
     do vectors of different lengths link. Repeated rows each keep their row and link with each other.
@@ -60,10 +60,8 @@ def embedding_groups(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("id")
     )
     nodes = stored(distinct, "vectors")
-    passes = range(pass_count(nodes.count(), min_cosine, window, recall))
-    parts = (passes[first : first + _PASSES_PER_SHUFFLE] for first in passes[::_PASSES_PER_SHUFFLE])
-    links = (stored(_window_links(nodes, part, min_cosine, window, seed), "links") for part in parts)
-    members = nodes.join(connected_components(reduce(DataFrame.union, links)), "node")
+    links = _search(nodes, min_cosine, window, recall, seed)
+    members = nodes.join(connected_components(links), "node")
     linked = _count_links(stored(members, "members"), min_cosine, tile_rows=window * _WINDOWS_PER_BLOCK)
 
     per_node = nodes.join(linked, "node", "left").select(
@@ -72,9 +70,7 @@ def embedding_groups(
         F.coalesce("component_id", "id").alias("component_id"),
     )
     component = F.coalesce("component_id", "vec_id")
-    # Unusable vectors get keys of their own, so that they do not all meet in one task.
-    keyed = rows.select("vec_id", F.coalesce("node", F.xxhash64("vec_id").cast("string")).alias("node"))
-    return keyed.join(stored(per_node, "groups"), "node", "left").select(
+    return join_back(rows.drop("vector"), stored(per_node, "groups"), "node", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -99,6 +95,33 @@ def _node() -> Column:
     return F.when(is_usable, F.concat_ws(":", *halves))
 
 
+def _search(nodes: DataFrame, min_cosine: float, window: int, recall: float, seed: int) -> DataFrame:
+    """Run the passes that evenly spread vectors need, and more while too many nodes seem missed."""
+    node_count, found = nodes.count(), []
+    passes = range(pass_count(node_count, min_cosine, window, recall))
+    while True:
+        for first in passes[::_PASSES_PER_SHUFFLE]:
+            part = range(first, min(first + _PASSES_PER_SHUFFLE, passes.stop))
+            found.append(stored(_window_links(nodes, part, min_cosine, window, seed), "links"))
+        links = reduce(DataFrame.union, found)
+        if node_count <= window + 1 or _estimated_recall(links) >= recall:
+            return links.drop("pass")
+        passes = range(passes.stop, passes.stop + _PASSES_PER_SHUFFLE)
+
+
+def _estimated_recall(links: DataFrame) -> float:
+    """Judge how many nodes no pass has linked from how many only one or two have (Chao, 1987)."""
+    sightings = links.select(F.explode(F.array("node", "root")).alias("node"), "pass")
+    seen, once, twice = (
+        sightings.groupBy("node")
+        .agg(F.count_distinct("pass").alias("passes"))
+        .selectExpr("count(*)", "count_if(passes = 1)", "count_if(passes = 2)")
+        .first()
+    )
+    unseen = once * (once - 1) / (2 * (twice + 1))
+    return seen / (seen + unseen) if seen else 1.0
+
+
 def _window_links(
     nodes: DataFrame, passes: range, min_cosine: float, window: int, seed: int
 ) -> DataFrame:
@@ -124,10 +147,12 @@ def _window_links(
             cosines = unit[first : first + window] @ unit[first : first + 2 * window].T
             root = _unite(root, *(first + side for side in np.nonzero(cosines >= min_cosine)))
         joined = np.flatnonzero(root != np.arange(len(block)))
-        return pa.table({"node": block["node"].take(joined), "root": block["node"].take(root[joined])})
+        links = block.select(["pass", "node"]).take(joined)
+        return links.append_column("root", block["node"].take(root[joined]))
 
     keys = F.posexplode(map_texts(sort_keys, "array<bigint>", F.col("vector"))).alias("pass", "key")
-    keyed = stored(nodes.select("node", F.size("vector").alias("length"), keys), "sort-keys")
+    keyed = nodes.select("node", F.size("vector").alias("length"), keys)
+    keyed = stored(keyed.withColumn("pass", F.col("pass") + passes.start), "sort-keys")
     ranked = running_totals(
         keyed, ["pass", "length"], [F.asc("key"), F.asc("node")], {"place": F.lit(1)}
     )
@@ -137,7 +162,7 @@ def _window_links(
         ranked.join(nodes.select("node", "vector"), "node")
         .select("pass", "length", blocks.alias("block"), "place", "node", "vector")
         .groupBy("pass", "length", "block")
-        .applyInArrow(link_block, "node string, root string")
+        .applyInArrow(link_block, "pass int, node string, root string")
     )
 
 
@@ -150,7 +175,7 @@ def _count_links(members: DataFrame, min_cosine: float, tile_rows: int) -> DataF
         F.ceil(F.count_if(~F.col("is_core")) / tile_rows).alias("rim_tiles"),
         F.ceil(F.count_if("is_core") / tile_rows).alias("core_tiles"),
     )
-    placed = placed.join(stored(components, "component-sizes"), "label")
+    placed = join_back(placed, stored(components, "component-sizes"), "label")
 
     def count_in_tiles(rows: pa.Table) -> pa.Table:
         unit, copies = _unit_rows(rows["vector"].combine_chunks()), rows["copies"].to_numpy()
@@ -202,7 +227,7 @@ def _with_core_flag(members: DataFrame, min_cosine: float) -> DataFrame:
         return pa.array(cosines >= core_cosine)
 
     return (
-        members.join(stored(sums.groupBy("label").agg(centre), "centres"), "label")
+        join_back(members, stored(sums.groupBy("label").agg(centre), "centres"), "label")
         .withColumn("is_core", map_texts(is_core, "boolean", F.col("vector"), F.col("centre")))
         .drop("centre")
     )
