@@ -58,8 +58,7 @@ def test_only_the_seed_decides(spark, configured):
 
 
 @pytest.mark.parametrize("shards", [3, 40])
-def test_odd_rows_all_get_a_slot(spark, monkeypatch, shards):
-    monkeypatch.setattr(sharding, "_COPIES_PER_RUN", 4)
+def test_odd_rows_all_get_a_slot(spark, shards):
     docs = documents(spark, ODD_ROWS + [(9, "again")] * 10).withColumn(
         "source", F.expr("string(doc_id % 3)")
     )

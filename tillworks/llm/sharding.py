@@ -14,15 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import lookup_join, shuffle_partitions
+from tillworks.operators.skew import HotKeys, lookup_join, shuffle_partitions
 from tillworks.sinks.files import write_parquet
 from tillworks.workspace import stored
 
 # Bands land on partitions at random, so several small ones balance better than one large one.
 _BANDS_PER_PARTITION = 16
 
-_COPIES_PER_RUN = 100_000
-
 # JSON cuts times to milliseconds by default, which would give different rows one digest.
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -34,8 +32,9 @@ _EXACT_TIMES = {
 def assign_shards(rows: DataFrame, shards: int, stratum: str = "source", seed: int = 0) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` in it, gapless from 0. Columns of these names go.
 
-    Shards differ by at most one row, and the result does not depend on how the input is partitioned.
-    All columns pass through two sorts, so give narrow rows, or use :func:`write_shards`.
+    Shards differ by at most one row. Unless one row is repeated thousands of times, the result does
+    not depend on how the input is partitioned. All columns pass through two sorts, so give narrow
+    rows, or use :func:`write_shards`.
 
     A row is drawn by all its values, so ids may be null or repeated, and wholly repeated rows take
     one slot each. Null is a stratum like any other. An empty table gives no rows.
@@ -49,18 +48,14 @@ def assign_shards(rows: DataFrame, shards: int, stratum: str = "source", seed: i
         F.struct(F.col(stratum).cast("string").alias("name")).alias("stratum"),
         _row_digest(seed).alias("digest"),
     )
-    # Wholly repeated rows draw alike. They are ranked as one, lest they overfill their band.
-    merged = drawn.groupBy("stratum", "digest").agg(
-        F.first("row").alias("row"), F.count("*").alias("copies")
-    )
-    banded = stored(merged.withColumn("band", F.floor(_fraction("digest") * bands)), "drawn")
-    ranked = _ranked(banded, ["stratum"], [_fraction("digest"), F.col("digest")], F.col("copies"))
+    drawn = _with_floods_redrawn(stored(drawn, "drawn"))
+    banded = drawn.withColumn("band", F.floor(_fraction("digest") * bands))
+    ranked = _ranked(banded, ["stratum"], [_fraction("digest"), F.col("digest")])
 
-    rank = F.col("rank") + F.col("copy")
-    fraction = (rank + _fraction(F.lit(seed), "stratum")) / F.col("total")
-    spread = _each_copy(ranked).select("row", "stratum", "digest", fraction.alias("fraction"))
+    fraction = (F.col("rank") + _fraction(F.lit(seed), "stratum")) / F.col("total")
+    spread = ranked.select("row", "stratum", fraction.alias("fraction"))
     banded = stored(spread.withColumn("band", F.floor(F.col("fraction") * bands)), "fractions")
-    interleaved = _ranked(banded, [], ["fraction", "stratum", "digest"], F.lit(1))
+    interleaved = _ranked(banded, [], ["fraction", "stratum"])
 
     return (
         interleaved.withColumn("shard", F.expr(f"rank * {shards} div total"))
@@ -95,29 +90,26 @@ def _fraction(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def _each_copy(rows: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered in ``copy``, in two steps that keep arrays small."""
-    runs = rows.withColumn("run", F.expr(f"explode(sequence(0L, copies - 1, {_COPIES_PER_RUN}))"))
-    run_end = F.least(F.col("run") + _COPIES_PER_RUN, "copies") - 1
-    return runs.withColumn("copy", F.explode(F.sequence("run", run_end)))
+def _with_floods_redrawn(drawn: DataFrame) -> DataFrame:
+    """Wholly repeated rows draw alike. Salt those that are so many that they would overfill a band."""
+    floods = HotKeys.find(drawn, "digest")
+    if not floods.salts:
+        return drawn
+    salt = F.when(floods.salt_count() > 1, F.monotonically_increasing_id())
+    return stored(drawn.withColumn("digest", F.concat_ws(":", "digest", salt)), "redrawn")
 
 
-def _ranked(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: Column
-) -> DataFrame:
-    """Add the weight that precedes each row in its group as ``rank``, and the group's as ``total``.
+def _ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 0, and the group's ``total`` of rows.
 
-    ``band`` must rise with ``order``. Only the bands' subtotals meet in one task.
+    ``band`` must rise with ``order``. Only the bands' sizes meet in one task.
     """
-    subtotals = rows.groupBy(*groups, "band").agg(F.sum(weight).alias("weight"))
     whole_group = Window.partitionBy(F.struct(F.lit(0), *groups))
-    offsets = subtotals.select(
+    offsets = rows.groupBy(*groups, "band").count().select(
         *groups,
         "band",
-        (F.sum("weight").over(whole_group.orderBy("band")) - F.col("weight")).alias("offset"),
-        F.sum("weight").over(whole_group).alias("total"),
+        (F.sum("count").over(whole_group.orderBy("band")) - F.col("count")).alias("offset"),
+        F.sum("count").over(whole_group).alias("total"),
     )
-    in_band = Window.partitionBy(*groups, "band").orderBy(*order)
-    so_far = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rank = F.col("offset") + F.sum(weight).over(so_far) - weight
-    return rows.join(offsets, [*groups, "band"]).withColumn("rank", rank)
+    in_band = F.row_number().over(Window.partitionBy(*groups, "band").orderBy(*order))
+    return rows.join(offsets, [*groups, "band"]).withColumn("rank", F.col("offset") + in_band - 1)
