@@ -87,6 +87,12 @@ def test_extreme_lengths(spark, tokenizer, length):
     assert unpacked_segments(packed, length) == expected_segments(rows, length)
 
 
+def test_a_million_characters_without_a_break(spark, tokenizer):
+    rows = [(1, "a" * 1_100_000 + "'s  \n 12"), (2, " " * 1_100_000 + "x")]
+    packed = pack_documents(documents(spark, rows), tokenizer).toArrow()
+    assert unpacked_segments(packed, 2048) == expected_segments(rows, 2048)
+
+
 def test_partitioning_does_not_matter(spark, tokenizer):
     rows = [(number, prose(number % 7, number)) for number in range(200)]
     assert_same_rows(

@@ -80,6 +80,12 @@ def test_each_occurrence_of_a_word_is_drawn_anew(pieces):
     assert len(set(ids)) > 12
 
 
+@pytest.mark.parametrize("character", "a —")
+def test_a_million_characters_without_a_break(pieces, character):
+    texts = pa.array([character * 1_000_000])
+    assert pieces.decode(pieces.sample(texts, np.array([1]))) == texts.cast(pa.binary())
+
+
 def test_odd_rows_round_trip(spark, model_path):
     encoded = encode_pieces(documents(spark, ODD_ROWS), model_path)
     assert encoded.where("NOT round_trip OR n_pieces != size(piece_ids)").isEmpty()

@@ -20,6 +20,10 @@ import sentencepiece
 
 from tillworks.llm.batches import bounds_of, cut, flatten, lists, ranges, slices
 
+# A longer run, such as one character over and over, is also cut after every so many characters.
+# That bounds its lattice. It loses no text, only the spellings that reach across these cuts.
+MAX_RUN = 4096
+
 # How pieces write a space.
 SPACE_MARK = "\u2581"
 
@@ -80,10 +84,7 @@ class Pieces:
             is_filled = np.diff(bounds) > 0
             data = np.insert(data, bounds[:-1][is_filled], ord(" "))
             bounds = bounds + bounds_of(is_filled)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._is_inner_pair[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, bounds)
 
         # Counting from a text's start, rather than from the slice's, is a shift of its stream.
         streams = seeds.view(np.uint64) - bounds[:-1].view(np.uint64) * _SPLITMIX[0]
@@ -113,6 +114,16 @@ class Pieces:
         table[self._trie_steps] = np.arange(1, len(self._piece_at))
         return table
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._is_inner_pair[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        for run in np.flatnonzero(np.diff(cuts) > MAX_RUN):
+            characters = np.flatnonzero(~_continues_character(data[cuts[run] : cuts[run + 1]]))
+            is_cut[cuts[run] + characters[::MAX_RUN]] = True
+        return np.flatnonzero(is_cut)
+
     def _sample_backward(
         self, runs: pa.Array, end: np.ndarray, stream: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

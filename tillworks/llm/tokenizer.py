@@ -5,11 +5,14 @@ import hashlib
 import json
 import os
 from collections.abc import Callable
+from functools import cache
 from importlib.metadata import version
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -29,6 +32,7 @@ _BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) fo
 
 _REMEMBERED_WORDS = 300_000
 _TEXTS_PER_CALL = 256
+_LONG_WORD = 100_000
 _IDS = pa.list_(pa.int32())
 
 
@@ -93,10 +97,7 @@ def _open_encoder(kind: str, content: bytes) -> Callable[[list[str]], list[list[
         processor = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda texts: processor.encode(texts, num_threads=1)
     if kind == ".tiktoken":
-        encoding = tiktoken.Encoding(
-            "ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=_ranks(content), special_tokens={}
-        )
-        return lambda texts: list(map(encoding.encode_ordinary, texts))
+        return _rank_encoder(_ranks(content))
     # A task has one core, and the library would start a thread for each core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
@@ -107,6 +108,21 @@ def _open_encoder(kind: str, content: bytes) -> Callable[[list[str]], list[list[
     ]
 
 
+def _rank_encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], list[list[int]]]:
+    @cache
+    def encoding(split: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) < _LONG_WORD:
+            return encoding(BYTE_LEVEL_SPLIT).encode_ordinary(text)
+        # The library's own splitting overflows its stack on a very long run of one kind of character.
+        parts = regex.findall(BYTE_LEVEL_SPLIT, text)
+        return list(chain.from_iterable(map(encoding("(?s).+").encode_ordinary, parts)))
+
+    return lambda texts: list(map(encode, texts))
+
+
 def _ranks(content: bytes) -> dict[bytes, int]:
     lines = (line.split(b" ") for line in content.splitlines() if line)
     return {base64.b64decode(token): int(rank) for token, rank in lines}
