@@ -168,7 +168,8 @@ def _estimate(
     pooled = words["predecessors"].to_numpy()
     pooled = np.append(pooled, types - pooled.sum())
     own = np.pad(_by_class(words, "predecessors"), ((0, 0), (0, 1)))
-    is_distinctive, is_in_both = _is_distinctive(own, class_types), own.all(axis=0)
+    is_distinctive = _is_distinctive(own, class_types)
+    is_one_sided = is_distinctive & ~own.all(axis=0)
     counts = np.where(is_distinctive, own * types / np.maximum(class_types, 1)[:, None], pooled)
     kept = np.maximum(counts - DISCOUNT, 0) / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     shared = (pooled + 1) / (types + size)
@@ -182,7 +183,7 @@ def _estimate(
     pooled = own.sum(axis=0)
     is_own = is_distinctive[word] | _is_distinctive(_by_class(bigrams, "seen"), class_types)
     # A class that never has a word cannot know what follows it, so those counts are shared too.
-    is_own &= is_in_both[previous]
+    is_own &= ~is_one_sided[previous]
     counts = np.where(is_own, own * class_tokens.sum() / np.maximum(class_tokens, 1)[:, None], pooled)
 
     def by_previous(values: np.ndarray) -> np.ndarray:

@@ -30,11 +30,17 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_table(spark, data_dir, "documents")
 
 
-def is_held_out() -> Column:
+def _is_held_out() -> Column:
     """Whether a document is in the fifth whose labels are kept from the models, to test them on."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the folder's labelled documents, but for those that are held out."""
+    labels = read_parquet_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.fit(_documents(spark, data_dir), labels)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as packed matrices of token ids, and return the written sequences."""
     output = output or new_folder(spark, "packed")
@@ -90,12 +96,9 @@ def token_counts(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by models that have not seen the held-out labels."""
-    docs = _documents(spark, data_dir)
-    model = toxicity.fit(docs, read_parquet_table(spark, data_dir, "labels").where(~is_held_out()))
+    scores = toxicity_model(spark, data_dir).score(_documents(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return model.score(docs).select(
-        "doc_id", is_held_out().alias("held_out"), "score", predicted, "log_ratio"
-    )
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "log_ratio")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

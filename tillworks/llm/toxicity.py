@@ -90,8 +90,11 @@ def _sample(labels: DataFrame, examples_per_class: int) -> DataFrame:
 
 
 def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Find the cut with the fewest errors, then the spread under which the labels are likeliest."""
-    values, value = np.unique(ratios, return_inverse=True)
+    """Find the cut with the fewest errors, then the spread under which the labels are likeliest.
+
+    The cut lies above 0, so that a text is never toxic merely because both models find it strange.
+    """
+    values, value = np.unique(ratios.clip(min=0), return_inverse=True)
     if len(values) < 2 or labels.min() == labels.max():
         return math.inf, 1.0
     toxic, ordinary = np.bincount(value, labels), np.bincount(value, 1 - labels)
