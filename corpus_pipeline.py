@@ -1,8 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
-``benchmark`` tables, and works on all that the stage before it kept. All but the last return the
-columns that they were given. An empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents``,
+``labels`` and ``benchmark`` tables, and works on all that the stage before it kept. All but the last
+return the columns that they were given, whatever their names. Texts are read whole. Null and repeated
+ids are allowed, and rows are judged by their text. An empty table stays empty.
 """
 
 import argparse
@@ -10,10 +11,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import filesystem
-from tillworks.llm import toxicity
 from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.piece_sampling import encode_pieces
-from tillworks.llm.queries import PIECE_VOCABULARY, is_held_out
+from tillworks.llm.queries import PIECE_VOCABULARY, toxicity_model
 from tillworks.llm.secret_scan import redact_secrets
 from tillworks.llm.simhash import drop_near_duplicates
 from tillworks.llm.tokenizer import vocabulary_path
@@ -25,8 +25,7 @@ from tillworks.workspace import new_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what scores 0.5 or more. Texts without words stay, as all do if there are no labels."""
-    labels = read_parquet_table(spark, sf_dir, "labels").where(~is_held_out())
-    return toxicity.fit(docs, labels).drop_toxic(docs)
+    return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
