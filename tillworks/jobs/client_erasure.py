@@ -50,9 +50,8 @@ def run(
         raise ValueError("the days of inactivity cannot be negative")
     tables = {ORDERS: orders.rstrip("/"), CLIENTS: clients.rstrip("/")}
     work = work or f"{tables[ORDERS]}-erasures"
-    last = max(
-        (int(name.removeprefix("run-")) for name in filesystem.list_names(spark, work)), default=0
-    )
+    runs = (int(name.removeprefix("run-")) for name in filesystem.list_names(spark, work))
+    last = max(runs, default=0)
     folder = f"{work}/run-{last}"
     if filesystem.is_complete(spark, folder) or not filesystem.is_complete(spark, f"{folder}/plan"):
         folder = f"{work}/run-{last + 1}"
@@ -89,13 +88,12 @@ def _read(spark: SparkSession, tables: dict[str, str], name: str) -> DataFrame:
 
 def _mentions(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """The rows of both tables, each with the client that it names."""
-    shared = (MONTH, "delivered_on")
-    orders = _read(spark, tables, ORDERS).select(
-        F.lit(ORDERS).alias("table_name"), *shared, "client_id", "quantity"
-    )
-    return orders.union(
-        _read(spark, tables, CLIENTS).select(F.lit(CLIENTS), *shared, "id", F.lit(None))
+    orders, clients = (
+        _read(spark, tables, name).withColumn("table_name", F.lit(name)) for name in (ORDERS, CLIENTS)
     )
+    shared = ("table_name", MONTH, "delivered_on")
+    listings = clients.select(*shared, "id", F.lit(None))
+    return orders.select(*shared, "client_id", "quantity").union(listings)
 
 
 def _prepare(spark: SparkSession, tables: dict[str, str], days: int, folder: str) -> None:

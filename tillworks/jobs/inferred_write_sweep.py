@@ -56,7 +56,5 @@ def _contents(written: DataFrame) -> list[int]:
     """Count the records in all files and in the fullest one, and then the values in each column."""
     values = (F.count(column).alias(column) for column in written.columns)
     files = written.groupBy("_metadata.file_path").agg(F.count("*").alias("rows"), *values)
-    return [
-        count or 0
-        for count in files.agg(F.sum("rows"), F.max("rows"), *map(F.sum, written.columns)).first()
-    ]
+    counts = files.agg(F.sum("rows"), F.max("rows"), *map(F.sum, written.columns)).first()
+    return [count or 0 for count in counts]

@@ -24,15 +24,13 @@ def run(
     spark: SparkSession, orders: str, clients: str, output: str, *, pattern: str = ALL_SHARDS
 ) -> DataFrame:
     """Publish the current sales with month and country, their summary, and all other order rows."""
+    sold = read_delivery(spark, orders, schemas.CLIENT_ORDERS, pattern)
+    listed = read_delivery(spark, clients, schemas.SHOP_CLIENTS, pattern)
     with (
-        sound_copy(
-            read_delivery(spark, orders, schemas.CLIENT_ORDERS, pattern), output, "orders"
-        ) as sold,
-        sound_copy(
-            read_delivery(spark, clients, schemas.SHOP_CLIENTS, pattern), output, "clients"
-        ) as listed,
+        sound_copy(sold, output, "orders") as order_rows,
+        sound_copy(listed, output, "clients") as client_rows,
     ):
-        return publish(sold, listed, output)
+        return publish(order_rows, client_rows, output)
 
 
 def publish(orders: DataFrame, clients: DataFrame, output: str) -> DataFrame:
@@ -98,14 +96,14 @@ def _with_reason(numbered: DataFrame) -> DataFrame:
         .when(F.col("row_no") != F.col("current_no"), "superseded")
         .when(parse_time(F.col("ordered_at")).isNull(), "bad_time")
     )
-    return lookup_join(numbered, winners, "id", "left").withColumn("reason", reason).drop(
-        "row_no", "current_no"
-    )
+    compared = lookup_join(numbered, winners, "id", "left")
+    return compared.withColumn("reason", reason).drop("row_no", "current_no")
 
 
 def _sales(orders: DataFrame, clients: DataFrame) -> DataFrame:
     located = lookup_join(orders, client_groups(clients).drop("gender"), "client_id", "left")
     typed = {
-        "order_month": F.substring("ordered_at", 1, 7), "ordered_at": parse_time(F.col("ordered_at"))
+        "order_month": F.substring("ordered_at", 1, 7),
+        "ordered_at": parse_time(F.col("ordered_at")),
     }
     return located.select(*orders.columns, "country").withColumns(typed)
