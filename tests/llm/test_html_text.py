@@ -18,6 +18,7 @@ BLOCKS = {
     "<h1>Title</h1><p>one\n  two <b> three</b>!<p>next": "Title\n\none two three!\n\nnext",
     "a<div>b<div>c</div></div>d<span>e</span>": "a\nb\nc\nde",
     "a<br>b<br><br>c</br>d<br><p>e": "a\nb\n\nc\nd\n\ne",
+    "co&shy;op<button>yes</button><button>no</button>": "coop yes no",
     "a</p>b<hr>c": "a\n\nb\n\nc",
     "<pre>\n x\t y\r\n\n  <b>z</b></pre>end": " x\t y\n\n  z\n\nend",
     "<blockquote><p>a<p>b</blockquote><dl><dt>t<dd>d<dt>u</dl>": "  a\n\n  b\n\nt\n  d\nu",
@@ -35,6 +36,7 @@ TABLES = {
         "c\nname  n\na     10\n      2"
     ),
     "<table><td colspan=2>a wide one<td>z<tr><td>b<td>c<td>d": "a wide one  z\nb  c        d",
+    "<table><tr><td>a</td></tr><table><tr><td>b</table>c": "a\n\nb\n\nc",
     "<table><tr><td rowspan=2>aa<td>b<tr><td>c<tr><td>d<td>e": "aa  b\n    c\nd   e",
     "<table><tr><td>日本<td>x<tr><td>é<td>y": "日本  x\né     y",
     "<table><tr><td>a<br>bb<td><table><tr><td>1<td>2<tr><td>3<td>4</table></table>": (
@@ -44,6 +46,7 @@ TABLES = {
 }
 VISIBILITY = {
     "<head><title>t</title><script>if (a<b) x='</p>'</script><meta charset=x>a<!-- <p>b -->c": "ac",
+    "<script><!-- write('<script>x</script>') --></script>a<script><!-- y </script>b": "ab",
     "<p hidden>a<b>b<p>c<div style='DISPLAY : None'>d<div>e</div>f</div>g": "c\n\ng",
     "<div style=visibility:hidden>a<i style='visibility:visible'>b</i>c</div>": "b",
     "<template><p>a</template><noscript>b</noscript><dialog>c</dialog><video>d</video>e": "e",

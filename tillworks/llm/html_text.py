@@ -27,7 +27,8 @@ MAX_ALIGNED_WIDTH = 400
 _GAP = "  "
 _FIXED_SPACE = "\xa0"
 _SPACES = re.compile("  +")
-_AS_SPACES = str.maketrans("\t\n\f\r", "    ")
+# Turns white space into spaces, and drops soft hyphens, which show only where a line is wrapped.
+_AS_SPACES = str.maketrans("\t\n\f\r", "    ", "\xad")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -92,6 +93,10 @@ class _Flow:
             self._end_block(is_spaced)
             self._add_block(element)
             self._end_block(is_spaced)
+        elif element.tag == "button":
+            self._line.append(" ")
+            self.add_content(element)
+            self._line.append(" ")
         else:
             self.add_content(element)
 

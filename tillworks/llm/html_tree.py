@@ -34,7 +34,8 @@ INPUTS_WITHOUT_TEXT = set("checkbox color file hidden image password radio range
 # Deeper elements lose their own box, as in browsers. Their text and line breaks stay.
 MAX_DEPTH = 100
 
-# All that belongs in the head is hidden by its own tag, and anything else starts the body.
+# All that belongs in the head is hidden by its own tag, and anything else starts the body. A page
+# that hides its whole body does so only until it has loaded.
 _WITHOUT_EFFECT = {"html", "head", "body", "colgroup"}
 
 _SCOPE = {"button", "caption", "object", "table", "template", *CELLS}
@@ -61,7 +62,7 @@ _MARKUP = re.compile(
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))",
     re.DOTALL,
 )
-_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in RAW_TEXT}
+_RAW_TEXT_MARKS = {tag: re.compile(rf"<!(?=--)|-->|</?{tag}[\s/>]", re.IGNORECASE) for tag in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]++)\s*+(!)?")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+\d{8,}+;?|(&#)0+(?=\d)")
@@ -106,11 +107,8 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """Give each tag's name, its unparsed attributes, and the text up to the next tag or comment."""
     tag, attributes, start = "", "", 0
     while True:
-        text_end = start
-        if tag in RAW_TEXT and not attributes.endswith("/"):
-            closing = _RAW_TEXT_ENDS[tag].search(html, start)
-            text_end = closing.start() if closing else len(html)
-        markup = _MARKUP.search(html, text_end)
+        is_raw = tag in RAW_TEXT and not attributes.endswith("/")
+        markup = _MARKUP.search(html, _raw_text_end(html, start, tag) if is_raw else start)
         text = html[start : markup and markup.start()]
         yield tag, attributes, text if tag in ("script", "style", "xmp") else _unescape(text)
         if not markup:
@@ -118,6 +116,17 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         tag, attributes, start = (markup[1] or "").lower(), markup[2] or "", markup.end()
 
 
+def _raw_text_end(html: str, start: int, tag: str) -> int:
+    """Find a raw text's end tag. Inside a comment, a script may write another script with its own."""
+    in_comment = in_inner_script = False
+    for mark in _RAW_TEXT_MARKS[tag].finditer(html, start):
+        if mark[0].startswith("</") and not in_inner_script:
+            return mark.start()
+        in_comment = {"<!": True, "-->": False}.get(mark[0], in_comment)
+        in_inner_script = in_comment and mark[0].lower().startswith("<script")
+    return len(html)
+
+
 def _unescape(text: str) -> str:
     # Python refuses to read a number of thousands of digits, and none of eight is a character.
     if "&#" in text:
@@ -164,6 +173,8 @@ class _TreeBuilder:
         """Open an element, after ending and starting those that it implies."""
         if tag in _WITHOUT_EFFECT or (tag in TABLE_PARTS and not self._strays):
             return
+        if tag == "table" and self._open[-1].tag in _TABLE_FRAME:
+            self.end("table")
         if tag in PARAGRAPH_ENDERS:
             self._close({"p"}, _SCOPE)
         if tag in _IMPLIED_ENDS:
