@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillworks import filesystem
 from tillworks.llm.batches import bounds_of, cut, flatten, lists, ranges, slices, whole_text
 from tillworks.llm.tokenizer import Tokenizer
-from tillworks.operators.skew import HotKeys, shuffle_partitions
+from tillworks.operators.skew import HotKeys
 from tillworks.sinks.files import write_json, write_parquet
 from tillworks.sources.files import small_table
 
@@ -37,6 +37,9 @@ POOL_BYTES = 16 << 20
 
 _TOKENS_PER_BATCH = 1 << 19
 
+# Beyond this many pools a task packs several, one after another.
+_MAX_TASKS = 100_000
+
 
 class OpenSequences:
     """Unfilled sequences by their free room, with a segment tree that finds the tightest fit.
@@ -115,7 +118,7 @@ def pack_documents(
         f" doc_ids array<{dict(texts.dtypes)['doc_id']}>, doc_offsets array<bigint>"
     )
     # Pools are dealt to tasks in turn. Hashing would give some tasks several and others none.
-    tasks = min(pools, shuffle_partitions(docs.sparkSession))
+    tasks = min(pools, _MAX_TASKS)
     dealt = salted.select(pool, "doc_id", "text").repartitionById(tasks, "pool")
     return dealt.groupBy("pool").applyInArrow(pack, schema)
 
