@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import SLICE_BYTES, map_texts, whole_text
 from tillworks.llm.rows import join_back, keep_once, row_key
 from tillworks.operators.components import connected_components
+from tillworks.operators.skew import shuffle_partitions
 from tillworks.workspace import stored
 
 SHINGLE_WORDS = 3
@@ -57,6 +58,8 @@ def meeting_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
     variants = (
         fingerprints.select("fingerprint")
         .distinct()
+        # Spark would size these tasks by the fingerprints, not by the many times larger balls.
+        .repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
         .withColumn("mask", ball)
         .selectExpr("fingerprint ^ mask AS variant", "mask")
     )
