@@ -16,12 +16,12 @@ from tillworks.llm import queries, toxicity
 from tillworks.llm.kneser_ney import DISCOUNT, START, fit_class_models, word_ids
 from tillworks.sources.files import small_table
 
-INSULTS = ["grubnik", "Snarfle!", "go away"]
+INSULTS = ["grubnik", "Snarfle!", "vanish forever"]
 
 
 def text_with(phrases, seed):
-    """Both classes use 'go' and 'away'; only the toxic one puts them together."""
-    words = [*prose(60, seed).split(), *phrases, "go on", "far away"]
+    """Both classes use 'vanish' and 'forever'; only the toxic one puts them together."""
+    words = [*prose(60, seed).split(), *phrases, "vanish slowly", "love forever"]
     random.Random(seed).shuffle(words)
     return " ".join(words)
 

@@ -208,9 +208,8 @@ def _prefixes(windows: DataFrame, frequencies: DataFrame, containment: float) ->
         needed,
         F.posexplode("shingles").alias("offset", "shingle"),
     )
-    by_rarity = Window.partitionBy("window").orderBy(
-        F.asc_nulls_first("frequency"), "shingle", "offset"
-    )
+    # A shingle that the corpus lacks has no frequency. It sorts first, and need not be looked for.
+    by_rarity = Window.partitionBy("window").orderBy("frequency", "shingle", "offset")
     return (
         elements.join(stored(frequencies, "frequencies"), "shingle", "left")
         .withColumn("place", F.row_number().over(by_rarity))

@@ -113,16 +113,17 @@ def fit_class_models(
 
 
 def _bigram_counts(examples: DataFrame) -> DataFrame:
-    """Count each bigram by class, and estimate after how many distinct words it stands."""
+    """Count each bigram by class, and estimate in how many distinct contexts it stands."""
 
     def word_back(steps: int) -> Column:
         return F.coalesce(F.get("words", F.col("place") - steps), F.lit(START))
 
     # Both ids travel in one number, which makes the largest shuffle a fifth smaller.
     bigram = F.shiftleft(word_back(1).cast("bigint"), 32) + F.pmod("word", F.lit(1 << 32))
-    tokens = examples.select("label", "words", F.posexplode("words").alias("place", "word")).select(
-        "label", bigram.alias("bigram"), word_back(2).alias("before")
-    )
+    # An ending always follows its stem, so a context has to reach two steps further back.
+    before = F.hash(word_back(2), word_back(3))
+    places = examples.select("label", "words", F.posexplode("words").alias("place", "word"))
+    tokens = places.select("label", bigram.alias("bigram"), before.alias("before"))
     counted = tokens.groupBy("bigram").agg(
         *(F.count_if(F.col("label") == c).alias(f"count_{c}") for c in _CLASSES),
         *(
