@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import filesystem
@@ -23,10 +23,10 @@ def sound_copy(records: DataFrame, output: str, name: str) -> Iterator[DataFrame
 
     If there are broken lines, they go to ``<output>/_set_aside/<name>`` when the block ends well.
     """
-    counted = Observation()
-    with columnar_copy(records.observe(counted, F.count(BROKEN_LINE).alias("broken"))) as copy:
+    with columnar_copy(records) as copy:
         yield sound_rows(copy)
-        if counted.get["broken"]:
+        # The files' statistics answer this without a scan.
+        if copy.where(F.isnotnull(BROKEN_LINE)).count():
             set_broken_lines_aside(copy, output, name)
 
 
@@ -37,7 +37,8 @@ def sound_rows(records: DataFrame) -> DataFrame:
 
 def set_broken_lines_aside(records: DataFrame, output: str, name: str) -> None:
     """Write the other lines unchanged to ``<output>/_set_aside/<name>``, if there are any."""
-    with cached(records.dropna(subset=BROKEN_LINE)) as broken:
+    # Spark reads no JSON for its broken lines alone. The cache makes it parse the other columns too.
+    with cached(records.where(F.isnotnull(BROKEN_LINE))) as broken:
         if count := broken.count():
             path = f"{output}/{SET_ASIDE}/{name}"
             filesystem.claim(records.sparkSession, path, overwrite=True)

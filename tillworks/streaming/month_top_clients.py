@@ -13,6 +13,7 @@ from tillworks.functions.times import month_name
 from tillworks.operators.ranking import best_first, top_k_per_group
 from tillworks.plans.orders import dated_orders
 from tillworks.sinks.store import Load, Store, Table
+from tillworks.sources.files import small_table
 from tillworks.streaming.runner import into_store
 from tillworks.workspace import cached
 
@@ -40,14 +41,16 @@ def _publish(load: Load, batch: DataFrame) -> None:
     leaders = load.read(BOARD).drop("total_spent")
     with cached(batch) as changed:
         load.add(SUMS, changed)
-        is_open = F.col("month").isin(_months_with_a_fall(leaders, changed))
-        short_list = (
+        contenders = (
             _best(changed)
             .unionByName(leaders)
             .groupBy(*SUMS.key)
             .agg(F.max("cents").alias("cents"))
         )
-        board = _best(short_list.where(~is_open).unionByName(load.read(SUMS).where(is_open)))
+        if months := _months_with_a_fall(leaders, changed):
+            all_sums = load.read(SUMS, matching=small_table(load.spark, zip(months), "month string"))
+            contenders = contenders.where(~F.col("month").isin(months)).unionByName(all_sums)
+        board = _best(contenders)
         load.replace(BOARD, board.withColumn("total_spent", to_amount(F.col("cents"))))
 
 
