@@ -30,7 +30,8 @@ def keep_once(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     Rows with equal keys are merged before the one shuffle, so no key is hot in it. If ``wanted`` is
     stored and small, Spark filters by it first, and only the wanted rows are shuffled.
     """
-    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    # Any difference in type, even in which fields may be null, would make the join shuffle again.
+    keyed = rows.select(key.cast(wanted.schema[0].dataType).alias("key"), F.struct("*").alias("row"))
     distinct = keyed.groupBy("key").agg(F.first("row").alias("row"))
     return distinct.join(wanted.toDF("key"), "key", "left_semi").select("row.*")
 
