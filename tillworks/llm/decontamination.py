@@ -104,7 +104,7 @@ def _find(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     n_hit = F.aggregate("passages", F.lit(0).cast("bigint"), lambda n, part: n + part.end - part.start)
-    hits = stored(_merged(passages).join(sources, "key"), "hits")
+    hits = _merged(passages).join(sources, "key")
     return (
         join_back(probes.where(F.isnull("shingle")).select("key", "n_words"), hits, "key", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("passages", "item_ids")})
@@ -211,7 +211,7 @@ def _prefixes(windows: DataFrame, frequencies: DataFrame, containment: float) ->
     # A shingle that the corpus lacks has no frequency. It sorts first, and need not be looked for.
     by_rarity = Window.partitionBy("window").orderBy("frequency", "shingle", "offset")
     return (
-        elements.join(stored(frequencies, "frequencies"), "shingle", "left")
+        join_back(elements, frequencies, "shingle", "left")
         .withColumn("place", F.row_number().over(by_rarity))
         .where("place <= size - needed + 1 AND frequency > 0")
         .drop("place", "frequency")

@@ -70,7 +70,7 @@ def embedding_groups(
         F.coalesce("component_id", "id").alias("component_id"),
     )
     component = F.coalesce("component_id", "vec_id")
-    return join_back(rows.drop("vector"), stored(per_node, "groups"), "node", "left").select(
+    return join_back(rows.drop("vector"), per_node, "node", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -175,7 +175,7 @@ def _count_links(members: DataFrame, min_cosine: float, tile_rows: int) -> DataF
         F.ceil(F.count_if(~F.col("is_core")) / tile_rows).alias("rim_tiles"),
         F.ceil(F.count_if("is_core") / tile_rows).alias("core_tiles"),
     )
-    placed = join_back(placed, stored(components, "component-sizes"), "label")
+    placed = join_back(placed, components, "label")
 
     def count_in_tiles(rows: pa.Table) -> pa.Table:
         unit, copies = _unit_rows(rows["vector"].combine_chunks()), rows["copies"].to_numpy()
@@ -227,7 +227,7 @@ def _with_core_flag(members: DataFrame, min_cosine: float) -> DataFrame:
         return pa.array(cosines >= core_cosine)
 
     return (
-        join_back(members, stored(sums.groupBy("label").agg(centre), "centres"), "label")
+        join_back(members, sums.groupBy("label").agg(centre), "label")
         .withColumn("is_core", map_texts(is_core, "boolean", F.col("vector"), F.col("centre")))
         .drop("centre")
     )

@@ -16,12 +16,15 @@ def row_key() -> Column:
 
 
 def join_back(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join stored ``rows`` to a ``lookup``, salting the hot values of a key of any type."""
+    """Join stored ``rows`` to a ``lookup``, salting the hot values of a key of any type.
+
+    The key's hash is always part of the join. A lookup that was just aggregated is therefore shuffled
+    anew, which lets Spark split the groups that are too small to be salted.
+    """
     hashed, hashed_lookup = (side.withColumn("_hash", F.xxhash64(key)) for side in (rows, lookup))
     hot = HotKeys.find(hashed, "_hash")
-    if not hot.salts:
-        return rows.join(lookup, key, how)
-    return hot.salt(hashed).join(hot.copy(hashed_lookup), [key, SALT], how).drop("_hash", SALT)
+    joined = hot.salt(hashed).join(hot.copy(hashed_lookup), [key, *hot.join_columns], how)
+    return joined.drop("_hash", SALT)
 
 
 def keep_once(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def near_duplicate_groups(
     each keep their row. A row without an id links, but names no group. An empty table gives no rows.
     """
     members = _members(docs, shingle_words, max_distance)
-    names = stored(members.groupBy("label").agg(F.min("key.doc_id").alias("component_id")), "groups")
+    names = members.groupBy("label").agg(F.min("key.doc_id").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return join_back(members, names, "label").select("key.doc_id", digits, "component_id")
 

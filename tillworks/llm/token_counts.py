@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str) -> DataFrame:
         fresh.select("content_digest", _token_count(tokenizer)).write.parquet(folder, mode="append")
 
     hits = _cached(spark, folder).join(wanted, "content_digest", "left_semi")
-    counts = stored(hits.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens")), "counts")
+    counts = hits.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
     return join_back(digests, counts, "content_digest", "left").select("doc_id", "n_bytes", "n_tokens")
 
 
