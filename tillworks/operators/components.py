@@ -5,12 +5,16 @@ joins whichever of itself and its neighbours has the lowest hash. That shrinks c
 by a constant factor, so the steps grow with the logarithm of a component's size, not with its length.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import MIN_HOT_ROWS, HotKeys
 from tillworks.workspace import scratch_folder, stored
 
+_LINKS_PER_FILE = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked ``node`` a ``label``: one member of its component, the same for all of them.
@@ -19,12 +23,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself or to null is no link.
     """
     with scratch_folder(links.sparkSession, "contraction") as folder:
-        return stored(_labels(links.toDF("a", "b"), folder, step=0), "components")
+        return stored(_labels(_distinct(links.toDF("a", "b")), folder, step=0), "components")
+
+
+def _distinct(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _labels(links: DataFrame, folder: str, step: int) -> DataFrame:
-    distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    links = _written(distinct, f"{folder}/links-{step}")
+    links = _written(links, f"{folder}/links-{step}")
     link_count = links.count()
     if link_count == 0:
         return links.toDF("node", "label")
@@ -32,7 +39,10 @@ def _labels(links: DataFrame, folder: str, step: int) -> DataFrame:
     lower = F.expr(f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b)")
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("label"))
     lowest = F.min_by("label", F.xxhash64(F.lit(step), "label"))
-    leaders = _written(ends.groupBy("node").agg(lowest.alias("label")), f"{folder}/leaders-{step}")
+    # The tables shrink with every step, and so does the number of their files.
+    files = math.ceil(link_count / _LINKS_PER_FILE)
+    leaders = ends.groupBy("node").agg(lowest.alias("label")).coalesce(files)
+    leaders = _written(leaders, f"{folder}/leaders-{step}")
     # Only a node with many links can be hot, whether as either end or as a leader.
     salts = HotKeys.find(ends, "node").salts if link_count >= MIN_HOT_ROWS else {}
 
@@ -40,7 +50,7 @@ def _labels(links: DataFrame, folder: str, step: int) -> DataFrame:
         joined = HotKeys(column, salts).join(rows, labels.toDF(column, "new"), "left")
         return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
 
-    merged = relabel(relabel(links, "a", leaders), "b", leaders)
+    merged = _distinct(relabel(relabel(links, "a", leaders), "b", leaders)).coalesce(files)
     return relabel(leaders, "label", _labels(merged, folder, step + 1))
 
 
