@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING
 from tests.support import assert_same_rows, records, tuples
 from tillworks.llm import queries
-from tillworks.llm.embedding_dedup import embedding_groups, pass_count
+from tillworks.llm.embedding_dedup import _candidates, embedding_groups, max_differing_signs, pass_count
 from tillworks.sources.files import small_table
 
 
@@ -87,6 +87,38 @@ def test_recall_holds_where_all_vectors_lean_one_way(spark):
     assert found.where("vec_id = component_id + 3000").count() >= 470
 
 
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_only_similar_neighbours_and_the_ends_of_ranges_fetch_vectors(
+    spark, as_if_large, configured, batch_rows
+):
+    draw, reach, ranges = np.random.default_rng(3), 5, 8
+    bits = draw.random((3000, 128)) < 0.5
+    bits = np.vstack([bits, bits[:400] ^ (draw.random((400, 128)) < 0.08)])
+    keys = [np.packbits(row).tobytes() for row in bits]
+    order = sorted(range(len(keys)), key=keys.__getitem__)
+    similar = {
+        node
+        for place, node in enumerate(order)
+        for other in order[max(place - reach, 0) : place + reach + 1]
+        if other != node and (bits[node] != bits[other]).sum() <= 12
+    }
+    rows = [(node, 4, 0, key) for node, key in enumerate(keys)]
+    keyed = small_table(spark, rows, "node bigint, length int, pass int, key binary")
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        places = dict(tuples(_candidates(keyed, 12, reach).select("node", "place")))
+    assert all(order[place] == node for node, place in places.items())
+    assert len(similar) > 200 and similar <= places.keys()
+    assert len(places) <= len(similar) + 2 * reach * ranges
+
+
+def test_keys_of_linked_vectors_hardly_ever_differ_in_more_signs_than_allowed():
+    draw = np.random.default_rng(4)
+    for cosine in (0.5, 0.95, 0.999):
+        differing = draw.binomial(128, math.acos(cosine) / math.pi, 1_000_000)
+        allowed = max_differing_signs(cosine)
+        assert (differing > allowed).mean() < 1.5e-4 and (differing >= allowed).mean() > 0.5e-4
+
+
 def test_odd_rows(spark):
     unusable = [
         None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]

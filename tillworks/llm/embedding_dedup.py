@@ -1,8 +1,10 @@
 """Near-duplicate embeddings by sorted projection passes (Charikar, 2002; Ravichandran et al., 2005).
 
 1. Equal vectors are merged into one node that remembers its number of copies.
-2. Each pass concatenates the signs of 64 random projections, sorts all nodes by that string, and
-   compares each node's exact cosine with the next ``window`` of them.
+2. Each pass concatenates the signs of 128 random projections, sorts all nodes by that key, and compares
+   each node with at least the next ``window`` of them. Keys are compared first, as the share of signs
+   that differ estimates the angle. Only nodes with a similar neighbour then fetch their vectors, to be
+   verified by the exact cosine.
 3. The verified pairs of all passes are united into components.
 4. A group that is larger than the window is connected by then, but not all its links have been seen.
    They are counted exactly. Members within half the linking angle of their component's centre all
@@ -16,23 +18,25 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import lists, map_texts
+from tillworks.llm.batches import cut, flatten, lists, map_texts
 from tillworks.llm.rows import join_back
 from tillworks.operators.components import connected_components
-from tillworks.operators.ranking import running_totals
 from tillworks.workspace import stored
 
 MIN_COSINE = 0.95
 WINDOW = 256
 RECALL = 0.99
 
-_KEY_BITS = 64
+_KEY_BITS = 128
 _WINDOWS_PER_BLOCK = 4
 
-# Each pass shuffles every vector once, so this bounds the size of one shuffle.
+# The chance that one pass takes a pair at the very threshold for dissimilar, by their keys.
+_KEY_MISS = 1e-4
+
+# Each pass shuffles a key for every vector, so this bounds the size of one shuffle.
 _PASSES_PER_SHUFFLE = 8
 
 
@@ -55,22 +59,22 @@ def embedding_groups(
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("the cosine and the recall must lie between 0 and 1, and the window above 0")
-    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"), _node().alias("node"))
-    distinct = rows.dropna(subset="node").groupBy("node").agg(
+    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"), _digest().alias("digest"))
+    distinct = rows.dropna(subset="digest").groupBy("digest").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("id")
     )
-    nodes = stored(distinct, "vectors")
+    nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     links = _search(nodes, min_cosine, window, recall, seed)
     members = nodes.join(connected_components(links), "node")
     linked = _count_links(stored(members, "members"), min_cosine, tile_rows=window * _WINDOWS_PER_BLOCK)
 
     per_node = nodes.join(linked, "node", "left").select(
-        "node",
+        "digest",
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
     )
     component = F.coalesce("component_id", "vec_id")
-    return join_back(rows.drop("vector"), per_node, "node", "left").select(
+    return join_back(rows.drop("vector"), per_node, "digest", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -87,7 +91,17 @@ def pass_count(vectors: int, min_cosine: float, window: int, recall: float) -> i
     return math.ceil(math.log1p(-recall) / math.log1p(-found_in_one))
 
 
-def _node() -> Column:
+def max_differing_signs(min_cosine: float) -> int:
+    """In how many signs the keys of two linked vectors may differ: a quantile of the binomial."""
+    differs, tail = math.acos(min_cosine) / math.pi, 0.0
+    for signs in range(_KEY_BITS, 0, -1):
+        tail += math.comb(_KEY_BITS, signs) * differs**signs * (1 - differs) ** (_KEY_BITS - signs)
+        if tail > _KEY_MISS:
+            return signs
+    return 0
+
+
+def _digest() -> Column:
     """A 128-bit digest of a usable vector, else null."""
     values = F.col("embedding").cast("array<double>")
     is_usable = F.forall(values, lambda x: F.abs(x) < math.inf) & F.exists(values, lambda x: x != 0)
@@ -127,45 +141,93 @@ def _window_links(
 ) -> DataFrame:
     """Sort the nodes once for each pass, and link the neighbours that are near enough.
 
-    The order is cut into blocks that overlap by one window. A block unites its verified pairs at
-    once, and emits at most one link for each node.
+    The order is cut into windows, each of which meets itself and the next. They are dealt out in
+    overlapping blocks. A block unites its verified pairs at once, and emits at most one link a node.
     """
 
-    def sort_keys(vectors: pa.Array) -> pa.Array:
-        keys = np.zeros((len(vectors), len(passes)), np.int64)
-        for rows, length in _by_length(vectors):
-            unit = _unit_rows(vectors.take(rows))
-            for column, number in enumerate(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((length, _KEY_BITS))
-                keys[rows, column] = np.packbits(unit @ planes > 0).view(">i8")
-        return lists(keys.ravel(), np.arange(len(vectors) + 1) * len(passes))
-
     def link_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("place")
         unit, root = _unit_rows(block["vector"].combine_chunks()), np.arange(len(block))
-        for first in range(0, len(block), window):
-            cosines = unit[first : first + window] @ unit[first : first + 2 * window].T
+        windows = block["place"].to_numpy() // window
+        for number in np.unique(windows):
+            first, middle, end = np.searchsorted(windows, number + np.arange(3))
+            cosines = unit[first:middle] @ unit[first:end].T
             root = _unite(root, *(first + side for side in np.nonzero(cosines >= min_cosine)))
         joined = np.flatnonzero(root != np.arange(len(block)))
         links = block.select(["pass", "node"]).take(joined)
         return links.append_column("root", block["node"].take(root[joined]))
 
-    keys = F.posexplode(map_texts(sort_keys, "array<bigint>", F.col("vector"))).alias("pass", "key")
-    keyed = nodes.select("node", F.size("vector").alias("length"), keys)
-    keyed = stored(keyed.withColumn("pass", F.col("pass") + passes.start), "sort-keys")
-    ranked = running_totals(
-        keyed, ["pass", "length"], [F.asc("key"), F.asc("node")], {"place": F.lit(1)}
-    )
+    keyed = _sort_keys(nodes, passes, seed)
     block_rows = window * _WINDOWS_PER_BLOCK
     blocks = F.expr(f"explode(sequence((place - {window}) div {block_rows}, place div {block_rows}))")
     return (
-        ranked.join(nodes.select("node", "vector"), "node")
+        _candidates(keyed, max_differing_signs(min_cosine), reach=2 * window)
+        .join(nodes.select("node", "vector"), "node")
         .select("pass", "length", blocks.alias("block"), "place", "node", "vector")
         .groupBy("pass", "length", "block")
-        .applyInArrow(link_block, "pass int, node string, root string")
+        .applyInArrow(link_block, "pass int, node bigint, root bigint")
     )
 
 
+def _sort_keys(nodes: DataFrame, passes: range, seed: int) -> DataFrame:
+    """Give each ``node`` its vector's ``length``, and a binary ``key`` for each ``pass``."""
+
+    def signs(vectors: pa.Array) -> pa.Array:
+        keys = np.zeros((len(vectors), len(passes), _KEY_BITS // 8), np.uint8)
+        for rows, length in _by_length(vectors):
+            unit = _unit_rows(vectors.take(rows))
+            for column, number in enumerate(passes):
+                planes = np.random.default_rng([seed, number]).standard_normal((length, _KEY_BITS))
+                keys[rows, column] = np.packbits(unit @ planes > 0, axis=1)
+        values = cut(keys.ravel(), np.arange(0, keys.size + 1, _KEY_BITS // 8)).cast(pa.binary())
+        return lists(values, np.arange(len(vectors) + 1) * len(passes))
+
+    keys = F.posexplode(map_texts(signs, "array<binary>", F.col("vector"))).alias("pass", "key")
+    keyed = nodes.select("node", F.size("vector").alias("length"), keys)
+    return keyed.withColumn("pass", F.col("pass") + passes.start)
+
+
+def _candidates(keyed: DataFrame, max_signs: int, reach: int) -> DataFrame:
+    """Sort the keys, and give the ``place`` of each that has a similar one within ``reach`` places.
+
+    Each task streams through one range of the order. It cannot see all neighbours of the rows at
+    either end, so it passes those on as they are, and no pair is lost at a cut.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, is_candidate, seen = [], np.zeros(0, bool), 0
+        for batch in batches:
+            places = seen + np.arange(len(batch))
+            rows = pa.concat_batches([*held, batch.append_column("place", pa.array(places))])
+            is_candidate = np.append(is_candidate, places < reach)
+            is_candidate |= _has_similar_neighbour(rows["key"], max_signs, reach)
+            done = max(len(rows) - reach, 0)
+            yield rows[:done].filter(is_candidate[:done])
+            held, is_candidate, seen = [rows[done:]], is_candidate[done:], seen + len(batch)
+        yield from held
+
+    order = ["pass", "length", "key", "node"]
+    in_order = keyed.select(order).repartitionByRange(*order).sortWithinPartitions(*order)
+    found = in_order.mapInArrow(scan, "pass int, length int, key binary, node bigint, place bigint")
+    found = stored(found.drop("key").withColumn("range", F.spark_partition_id()), "candidates")
+
+    # The last row of a range is always among them, and so tells its size.
+    sizes = found.groupBy("range").agg((F.max("place") + 1).alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy(F.struct(F.lit(0))).orderBy("range"))
+    offsets = sizes.select("range", (so_far - F.col("size")).alias("offset"))
+    return found.join(F.broadcast(offsets), "range").withColumn("place", F.expr("offset + place"))
+
+
+def _has_similar_neighbour(keys: pa.Array, max_signs: int, reach: int) -> np.ndarray:
+    words = flatten(keys)[0].view(np.uint64).reshape(-1, _KEY_BITS // 64).T.copy()
+    found = np.zeros(len(keys), bool)
+    for step in range(1, min(reach + 1, len(keys))):
+        is_similar = sum(np.bitwise_count(word[step:] ^ word[:-step]) for word in words) <= max_signs
+        found[step:] |= is_similar
+        found[:-step] |= is_similar
+    return found
+
+
 def _count_links(members: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     """Give each member ``node`` its ``component_id``, and its ``links`` to rows with other vectors."""
     placed = stored(_with_core_flag(members, min_cosine), "cores")
@@ -199,7 +261,7 @@ def _count_links(members: DataFrame, min_cosine: float, tile_rows: int) -> DataF
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .select("label", "low", "high", "tile", "node", "copies", "vector")
         .groupBy("label", "low", "high")
-        .applyInArrow(count_in_tiles, "node string, links bigint")
+        .applyInArrow(count_in_tiles, "node bigint, links bigint")
     )
     in_core = placed.selectExpr("node", "if(is_core, core_rows - copies, 0) AS links", "component_id")
     return (
