@@ -1,12 +1,25 @@
 """The command line."""
 
+import json
 from pathlib import Path
 
 import pytest
-
-from tests.support import client, csv_records, deliver, json_records, order, part_files
-from tillworks import cli
+from pyspark.errors import StreamingQueryException
+
+from tests.support import (
+    client,
+    csv_records,
+    deliver,
+    json_records,
+    order,
+    orders_table,
+    part_files,
+    tuples,
+    write_lines,
+)
+from tillworks import cli, commands
 from tillworks.commands import COMMANDS, MENUS
+from tillworks.streaming import distinct_orders, supply_check
 
 
 @pytest.fixture
@@ -73,3 +86,31 @@ def test_a_stream_needs_all_its_folders(run, tmp_path):
     options = ("--output", tmp_path / "copy", "--file-format", "csv")
     assert run("read", "supply-check", tmp_path / "out", *options) == 0
     assert [[*row.values()] for row in csv_records(tmp_path / "copy")] == [["p1", "1", "1", "true"]]
+
+
+def test_a_stream_keeps_each_broken_line_once_and_counts_none(spark, run, tmp_path):
+    # These corrupted lines are made up for the test.
+    broken = ['{"id": "cut', "plain text", "[1]", json.dumps({"id": "o9", "quantity": "many"})]
+    sound = [json.dumps({"id": f"o{n}", "timestamp": "2024-01-01T10:00:00"}) for n in (0, 1)]
+    for day in (0, 1):
+        write_lines(tmp_path / "in" / f"{day}.jsonl.gz", [sound[day], "", " ", *broken[day::2]])
+        assert run("stream", "distinct-orders", tmp_path / "in", tmp_path / "out") == 0
+    passed = distinct_orders.read(spark, str(tmp_path / "out")).select("id", "ordered_at")
+    assert sorted(tuples(passed)) == [(f"o{n}", "2024-01-01T10:00:00") for n in (0, 1)]
+    kept = spark.read.text(f"{tmp_path}/out/_set_aside/input-1/lines")
+    assert sorted(line for (line,) in tuples(kept)) == sorted(broken)
+
+
+def test_a_stream_reads_parquet_too(spark, run, tmp_path):
+    orders_table(spark, order()).write.parquet(str(tmp_path / "in"))
+    folders = tmp_path / "in", tmp_path / "out"
+    assert run("stream", "distinct-orders", *folders, "--pattern", "*.parquet") == 0
+    assert distinct_orders.read(spark, str(tmp_path / "out")).count() == 1
+
+
+def test_a_failed_stream_leaves_nothing_running(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(supply_check, "_upsert", lambda load, changed: 1 / 0)
+    folders = [deliver(tmp_path / name, [order()]) for name in ("orders", "stock")]
+    with pytest.raises(StreamingQueryException):
+        commands.stream(spark, "supply-check", folders, str(tmp_path / "out"), interval="1 hour")
+    assert spark.streams.active == []

@@ -27,7 +27,7 @@ from tillworks.jobs import (
 from tillworks.loads import current_clients, current_orders, feeds, month_folders
 from tillworks.sinks.files import write_csv, write_json, write_parquet
 from tillworks.sources.deliveries import sound_copy
-from tillworks.sources.files import ALL_SHARDS, read_delivery, stream_lines, stream_records
+from tillworks.sources.files import ALL_SHARDS, read_delivery, stream_delivery, stream_lines
 from tillworks.sources.schemas import CLIENT_ORDERS, SHOP_CLIENTS, STOCK_ORDERS
 from tillworks.streaming import (
     discount_list,
@@ -39,6 +39,7 @@ from tillworks.streaming import (
     supply_check,
     unknown_clients,
 )
+from tillworks.streaming.runner import run_on_deliveries
 
 
 class Kept(NamedTuple):
@@ -130,18 +131,20 @@ def stream(
     """Watch folders of delivered files, the orders first, and keep a report current.
 
     With an ``interval``, such as '5 minutes', it runs until it is stopped. Without one, it ends when
-    it has caught up, and goes on from there the next time.
+    it has caught up, and goes on from there the next time. Broken lines are kept, but do not count.
     """
     start, _, inputs = STREAMS[name]
     if len(folders) != len(inputs):
         raise ValueError(f"{name} watches {len(inputs)} folder(s), not {len(folders)}")
-    sources = (
-        stream_records(spark, folder, schema, pattern, files_per_batch)
-        if schema
-        else stream_lines(spark, folder, pattern, files_per_batch)
-        for folder, schema in zip(folders, inputs)
-    )
-    start(*sources, output, interval).awaitTermination()
+    if inputs == (None,):
+        lines = stream_lines(spark, folders[0], pattern, files_per_batch)
+        start(lines, output, interval).awaitTermination()
+    else:
+        deliveries = [
+            stream_delivery(spark, folder, schema, pattern, files_per_batch)
+            for folder, schema in zip(folders, inputs)
+        ]
+        run_on_deliveries(start, deliveries, output, interval)
 
 
 def read(

@@ -1,7 +1,7 @@
 """Folders of delivered files, read at once or as a stream."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -72,6 +72,29 @@ def stream_records(
     return _records(_stream_reader(spark, files_per_batch), folder, schema, pattern)
 
 
+def stream_delivery(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    pattern: str = ALL_SHARDS,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Like :func:`stream_records`, but with the text of each line that does not fit in ``broken_line``.
+
+    A line is judged by all columns of the schema, so that streams which read different ones agree.
+    """
+    schema = f"{schema}, {BROKEN_LINE} string"
+    if pattern.endswith(".parquet"):
+        return stream_records(spark, folder, schema, pattern, files_per_batch)
+    lines = stream_lines(spark, folder, pattern, files_per_batch).where(F.col("raw_line").rlike(r"\S"))
+
+    def parsed(fields: str) -> DataFrame:
+        record = F.from_json("raw_line", fields, {"columnNameOfCorruptRecord": BROKEN_LINE})
+        return lines.select(F.inline(F.array(record)))
+
+    return _under_either_time_name(parsed, schema)
+
+
 def read_lines(spark: SparkSession, folder: str, pattern: str = ALL_SHARDS) -> DataFrame:
     """Read the matching files under ``folder`` unparsed, as ``file_name`` and ``raw_line``.
 
@@ -139,10 +162,14 @@ def _records(reader: Reader, folder: str, schema: str | None, pattern: str) -> D
     )
     if schema is None:
         return reader.load(folder)
+    return _under_either_time_name(lambda fields: reader.schema(fields).load(folder), schema)
+
+
+def _under_either_time_name(load: Callable[[str], DataFrame], schema: str) -> DataFrame:
     if "ordered_at" not in StructType.fromDDL(schema).names:
-        return reader.schema(schema).load(folder)
+        return load(schema)
     # Files straight from the shop call the order time "timestamp"; its exports say "ordered_at".
-    records = reader.schema(f"{schema}, timestamp string").load(folder)
+    records = load(f"{schema}, timestamp string")
     return records.withColumn("ordered_at", F.coalesce("ordered_at", "timestamp")).drop("timestamp")
 
 

@@ -1,12 +1,14 @@
 """Starting a stream so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.sinks.store import Load, apply_load
+from tillworks.sources.deliveries import SET_ASIDE, sound_rows
+from tillworks.sources.files import BROKEN_LINE
 
 # State grows with products, clients or orders, so it is kept off the heap and saved as changes.
 # Counting its rows would cost one more lookup for each write.
@@ -49,6 +51,28 @@ def into_files(
     return _start(stream.sparkSession, writer, output, interval)
 
 
+def run_on_deliveries(
+    start: Callable[..., StreamingQuery],
+    deliveries: Sequence[DataFrame],
+    output: str,
+    interval: str | None,
+) -> None:
+    """Run a stream on the sound rows of each ``stream_delivery``, and wait for its end.
+
+    A stream of their own keeps the broken lines in ``<output>/_set_aside/input-<n>/lines``, so every
+    file is read twice. If any of the streams fails, all stop.
+    """
+    with ExitStack() as started:
+        running = [start(*map(sound_rows, deliveries), output, interval)]
+        started.callback(running[0].stop)
+        for number, delivery in enumerate(deliveries, 1):
+            broken, folder = delivery.select(BROKEN_LINE).dropna(), f"{output}/{SET_ASIDE}"
+            running.append(into_files(broken, f"{folder}/input-{number}", "lines", "text", interval))
+            started.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
 ) -> StreamingQuery:
