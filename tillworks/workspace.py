@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.filesystem import hadoop_path
@@ -68,9 +67,9 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, on_disk: bool = False) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside a ``with`` block; ``on_disk`` keeps them off the heap."""
-    rows.persist(StorageLevel.DISK_ONLY if on_disk else StorageLevel.MEMORY_AND_DISK_DESER)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the actions inside a ``with`` block."""
+    rows.persist()
     try:
         yield rows
     finally:
