@@ -163,3 +163,15 @@ def test_a_scratch_folder_goes_even_after_an_error(spark):
         write_lines(Path(folder, "file.txt"), ["text"])
         raise InterruptedError
     assert Path(folder).parent.exists() and not Path(folder).exists()
+
+
+@pytest.mark.parametrize(("rows", "file_count"), [(0, 1), (99, 1), (250, 3), (5000, 8)])
+def test_a_compact_table_has_only_the_files_that_it_fills(
+    spark, tmp_path, monkeypatch, as_if_large, rows, file_count
+):
+    monkeypatch.setattr(workspace, "ROWS_PER_FILE", 100)
+    shuffled = spark.range(rows).selectExpr("-id AS value").distinct()
+    table = workspace.written(shuffled, f"{tmp_path}/table", compact=True)
+    assert_same_rows(table, [(-value,) for value in range(rows)])
+    assert len(part_files(tmp_path / "table")) == file_count
+    assert not shuffled.storageLevel.useDisk

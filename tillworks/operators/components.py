@@ -5,15 +5,11 @@ joins whichever of itself and its neighbours has the lowest hash. That shrinks c
 by a constant factor, so the steps grow with the logarithm of a component's size, not with its length.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import MIN_HOT_ROWS, HotKeys
-from tillworks.workspace import scratch_folder, stored
-
-_LINKS_PER_FILE = 250_000
+from tillworks.workspace import files_for, scratch_folder, stored, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself or to null is no link.
     """
     with scratch_folder(links.sparkSession, "contraction") as folder:
-        return stored(_labels(_distinct(links.toDF("a", "b")), folder, step=0), "components")
+        labels = _labels(_distinct(links.toDF("a", "b")), folder, step=0)
+        return stored(labels, "components", compact=True)
 
 
 def _distinct(links: DataFrame) -> DataFrame:
@@ -31,7 +28,8 @@ def _distinct(links: DataFrame) -> DataFrame:
 
 
 def _labels(links: DataFrame, folder: str, step: int) -> DataFrame:
-    links = _written(links, f"{folder}/links-{step}")
+    # A written table has a known size. A checkpoint would hand on estimates that grow at each join.
+    links = written(links, f"{folder}/links-{step}", compact=step == 0)
     link_count = links.count()
     if link_count == 0:
         return links.toDF("node", "label")
@@ -40,9 +38,9 @@ def _labels(links: DataFrame, folder: str, step: int) -> DataFrame:
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("label"))
     lowest = F.min_by("label", F.xxhash64(F.lit(step), "label"))
     # The tables shrink with every step, and so does the number of their files.
-    files = math.ceil(link_count / _LINKS_PER_FILE)
+    files = files_for(link_count)
     leaders = ends.groupBy("node").agg(lowest.alias("label")).coalesce(files)
-    leaders = _written(leaders, f"{folder}/leaders-{step}")
+    leaders = written(leaders, f"{folder}/leaders-{step}")
     # Only a node with many links can be hot, whether as either end or as a leader.
     salts = HotKeys.find(ends, "node").salts if link_count >= MIN_HOT_ROWS else {}
 
@@ -52,9 +50,3 @@ def _labels(links: DataFrame, folder: str, step: int) -> DataFrame:
 
     merged = _distinct(relabel(relabel(links, "a", leaders), "b", leaders)).coalesce(files)
     return relabel(leaders, "label", _labels(merged, folder, step + 1))
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    """A written table has a known size. A checkpoint would hand on estimates that grow at each join."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,12 +9,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# So many narrow rows make a file of a few megabytes.
+ROWS_PER_FILE = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared folder. Only a single-machine session may leave it unset."""
@@ -53,7 +57,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def written(rows: DataFrame, path: str, compact: bool = False) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, and read them from there.
+
+    Each task leaves a file, and a wide shuffle with a small result leaves thousands of nearly empty
+    ones. With ``compact``, the same tasks compute the rows, but these are counted first and written
+    to only as many files as they fill. Use it for narrow tables that may be of any size.
+    """
+    if compact:
+        with cached(rows, StorageLevel.DISK_ONLY):
+            return written(rows.coalesce(files_for(rows.count())), path)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def files_for(row_count: int) -> int:
+    """The number of files that so many narrow rows fill; at least one."""
+    return row_count // ROWS_PER_FILE + 1
+
+
+def stored(rows: DataFrame, label: str, compact: bool = False) -> DataFrame:
     """Compute ``rows`` now, as a Parquet table in the shared folder that goes when Spark ends.
 
     Unlike a checkpoint, the table is read column by column and has a known size. Spark therefore
@@ -61,15 +84,17 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder)
+    table = written(rows, folder, compact)
     _remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return table
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside a ``with`` block."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:
@@ -77,16 +102,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def columnar_copy(rows: DataFrame) -> Iterator[DataFrame]:
+def columnar_copy(rows: DataFrame, compact: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` as Parquet in a scratch folder for the actions inside a ``with`` block.
 
     Compressed JSON is then unpacked and parsed once. Each later pass reads only its own columns, can
     skip row groups, and is not tied to one task for each input file.
     """
-    spark = rows.sparkSession
-    with scratch_folder(spark, "columns") as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    with scratch_folder(rows.sparkSession, "columns") as folder:
+        yield written(rows, f"{folder}/rows", compact)
 
 
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
