@@ -76,7 +76,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """Drop the rows that :func:`find_contamination` calls contaminated; all others stay unchanged."""
     found = _find(docs, items, window_words, min_containment, words_per_hit)
-    return drop_keys(docs, row_key(), stored(found.where("contaminated").select("key"), "contaminated"))
+    contaminated = stored(found.where("contaminated").select("key"), "contaminated", compact=True)
+    return drop_keys(docs, row_key(), contaminated)
 
 
 def _find(
@@ -85,16 +86,16 @@ def _find(
     if not 0 < containment <= 1:
         raise ValueError("the containment must be above 0 and at most 1")
     texts = docs.select(row_key(), whole_text().alias("text"))
-    windows = stored(_item_windows(items, window_words), "windows")
+    windows = stored(_item_windows(items, window_words), "windows", compact=True)
     width = F.least("length", F.lit(SHINGLE_WORDS))
     widths, longest = windows.agg(F.collect_set(width), F.max("length")).first()
 
     all_shingles = _wanted(windows.select(F.explode("shingles").alias("shingle")), widths)
     frequencies = _union(_frequencies(texts, part) for part in all_shingles)
-    prefixes = stored(_prefixes(windows, frequencies, containment), "prefixes")
+    prefixes = stored(_prefixes(windows, frequencies, containment), "prefixes", compact=True)
     probes = _union(_probes(texts, part, longest or 0) for part in _wanted(prefixes, widths))
     probes = stored(probes, "probes")
-    occurrences = stored(_verified(probes, prefixes), "occurrences")
+    occurrences = stored(_verified(probes, prefixes), "occurrences", compact=True)
 
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     passages = occurrences.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))

@@ -100,7 +100,7 @@ def fit_class_models(
     """Fit both models to all rows of ``words``, from :func:`word_ids`, and ``label``, 0 or 1."""
     with (
         columnar_copy(_bigram_counts(examples)) as bigrams,
-        columnar_copy(_word_counts(bigrams)) as words,
+        columnar_copy(_word_counts(bigrams), compact=True) as words,
     ):
         totals = bigrams.agg(
             F.count("*").alias("types"),

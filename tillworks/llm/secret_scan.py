@@ -136,7 +136,7 @@ def common_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> list[str]:
                 yield pa.record_batch([word, n], ["word", "n"]).filter(is_word)
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n bigint")
-    with columnar_copy(partial.groupBy("word").agg(F.sum("n").alias("n"))) as counts:
+    with columnar_copy(partial.groupBy("word").agg(F.sum("n").alias("n")), compact=True) as counts:
         frequent = most_frequent(counts, F.col("n"), limit)
     return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
 

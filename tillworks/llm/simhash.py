@@ -82,7 +82,7 @@ def near_duplicate_groups(
     empty texts have fingerprint 0 and link like any other; long texts count whole. Repeated rows
     each keep their row. A row without an id links, but names no group. An empty table gives no rows.
     """
-    members = _members(docs, shingle_words, max_distance)
+    members = stored(_members(docs, shingle_words, max_distance), "members")
     names = members.groupBy("label").agg(F.min("key.doc_id").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return join_back(members, names, "label").select("key.doc_id", digits, "component_id")
@@ -98,17 +98,17 @@ def drop_near_duplicates(
     """
     members = _members(docs, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("key")
-    keepers = stored(members.groupBy("label").agg(first).select("key"), "keepers")
+    keepers = stored(members.groupBy("label").agg(first).select("key"), "keepers", compact=True)
     return keep_once(docs, row_key(), keepers)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Store each row's ``key`` and ``fingerprint``, and the ``label`` that its group shares."""
+    """Give each row's ``key`` and ``fingerprint``, and the ``label`` that its group shares."""
     of_text = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     fingerprints = stored(docs.select(row_key(), of_text), "fingerprints")
     labels = connected_components(meeting_pairs(fingerprints, max_distance))
     labelled = join_back(fingerprints, labels.toDF("fingerprint", "label"), "fingerprint", "left")
-    return stored(labelled.withColumn("label", F.coalesce("label", "fingerprint")), "members")
+    return labelled.withColumn("label", F.coalesce("label", "fingerprint"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -83,9 +83,8 @@ def _sample(labels: DataFrame, examples_per_class: int) -> DataFrame:
     per_id = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     sizes = per_id.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     class_size = F.when(F.col("label") == 0, sizes[0]).otherwise(sizes[1])
-    sample = stored(
-        per_id.where(F.pmod(F.xxhash64("doc_id"), class_size) < examples_per_class), "labels"
-    )
+    is_drawn = F.pmod(F.xxhash64("doc_id"), class_size) < examples_per_class
+    sample = stored(per_id.where(is_drawn), "labels", compact=True)
     return F.broadcast(sample) if sample.count() <= _MAX_BROADCAST_LABELS else sample
 
 
