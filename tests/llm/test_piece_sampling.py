@@ -1,6 +1,7 @@
 """Spellings are drawn with their exact probabilities, reproducibly, and decode to their text."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -130,3 +131,16 @@ def test_whole_table_in_one_pass(spark, medium_dir, library):
     assert_same_rows(
         decoded, [(row["doc_id"], row["text"]) for row in records(medium_dir, "documents")]
     )
+
+
+def test_many_distinct_words_take_little_memory_and_ignore_their_neighbours(pieces):
+    letters = np.random.default_rng(0).choice(list("etaoinsr"), (200, 500, 9))
+    texts, seeds = [" ".join(map("".join, words)) for words in letters], np.arange(200)
+    alone = pieces.sample(pa.array(texts[-1:]), seeds[-1:])
+    tracemalloc.start()
+    together = pieces.sample(pa.array(texts), seeds)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * sum(map(len, texts))
+    assert together[-1] == alone[0]
+    assert pieces.decode(together).to_pylist() == [text.encode() for text in texts]

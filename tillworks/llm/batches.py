@@ -35,13 +35,13 @@ def map_texts(
     return over_slices(F.struct(text, *others))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts, or lists of their 32-bit ids, into runs of about ``SLICE_BYTES``. No text is cut."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut texts, or lists of their 32-bit ids, into runs of about ``size`` bytes. No text is cut."""
     if pa.types.is_list(texts.type):
         bounds = 4 * texts.offsets.to_numpy().astype(np.int64)
     else:
         _, bounds = flatten(texts)
-    firsts = np.flatnonzero(np.diff(bounds[:-1] // SLICE_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
 

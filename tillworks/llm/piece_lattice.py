@@ -32,6 +32,9 @@ _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 _RUN_START = -1
 
+# A lattice takes some 300 times the bytes of its runs, so it is built for this many at a time.
+_LATTICE_BYTES = 64 << 10
+
 
 class _Lattice(NamedTuple):
     """Edges sorted by where they end, then by length. A position is named by its longest edge."""
@@ -92,7 +95,7 @@ class Pieces:
         for part in slices(runs):
             ends = cuts[1:][part]
             text = bounds.searchsorted(ends) - 1
-            for end, piece in self._sample_backward(runs[part], ends, streams[text]):
+            for end, piece in self._sample_runs(runs[part], ends, streams[text]):
                 ending_at[end] = piece
         ends = np.flatnonzero(ending_at >= 0)
         return lists(ending_at[ends], np.searchsorted(ends, bounds, "right"))
@@ -124,13 +127,22 @@ class Pieces:
             is_cut[cuts[run] + characters[::MAX_RUN]] = True
         return np.flatnonzero(is_cut)
 
-    def _sample_backward(
+    def _sample_runs(
         self, runs: pa.Array, end: np.ndarray, stream: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Draw the last piece of every run, then the one before it, and so on. Give ends and pieces."""
+        """Filter each distinct run once, and draw a spelling for every place where it stands."""
         coded = runs.dictionary_encode()
-        lattice = self._filter_forward(coded.dictionary)
-        edge = lattice.run_end[coded.indices.to_numpy()]
+        run = coded.indices.to_numpy()
+        for part in slices(coded.dictionary, _LATTICE_BYTES):
+            lattice = self._filter_forward(coded.dictionary[part])
+            places = np.flatnonzero((part.start <= run) & (run < part.stop))
+            last_edge = lattice.run_end[run[places] - part.start]
+            yield from self._sample_backward(lattice, last_edge, end[places], stream[places])
+
+    def _sample_backward(
+        self, lattice: _Lattice, edge: np.ndarray, end: np.ndarray, stream: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Draw the last piece of every run, then the one before it, and so on. Give ends and pieces."""
         while len(edge):
             edge = _draw(lattice.chance, edge, _uniform(stream, end))
             piece = lattice.piece[edge]
