@@ -50,6 +50,15 @@ def test_sources_of_one_row_are_spread_too(spark):
     )
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_sources_with_fewer_and_more_rows_than_there_are_bands(spark, configured, partitions):
+    mixture = {f"site{size}": size for size in (1, 2, 15, 16, 17, 32, 47, 48, 49, 97)}
+    with configured({"spark.sql.shuffle.partitions": str(partitions)}):
+        places = tuples(assign_shards(mixed(spark, mixture), 5).select("shard", "slot"))
+    assert len(places) == sum(mixture.values())
+    assert_even_and_gapless(places, 5)
+
+
 def test_only_the_seed_decides(spark, configured):
     first = set(tuples(assign_shards(mixed(spark, MIXTURE), 4)))
     with configured({"spark.sql.shuffle.partitions": "3"}):

@@ -6,7 +6,8 @@ by that fraction and cut into equal runs. Any stretch of a shard then holds each
 The phase is drawn for each source, which keeps the many small ones from meeting at one half.
 
 Only built-in Spark functions are used. Both sort keys are uniform, so each ranking is cut into even
-bands by value, and no source or shard is ever sorted by one task.
+bands by value, and no source or shard is ever sorted by one task. The sizes of the second ranking's
+bands follow from those of the sources, so the rows pass straight from one sort into the next.
 """
 
 from collections.abc import Sequence
@@ -50,12 +51,18 @@ def assign_shards(rows: DataFrame, shards: int, stratum: str = "source", seed: i
     )
     drawn = _with_floods_redrawn(stored(drawn, "drawn"))
     banded = drawn.withColumn("band", F.floor(_fraction("digest") * bands))
-    ranked = _ranked(banded, ["stratum"], [_fraction("digest"), F.col("digest")])
-
-    fraction = (F.col("rank") + _fraction(F.lit(seed), "stratum")) / F.col("total")
-    spread = ranked.select("row", "stratum", fraction.alias("fraction"))
-    banded = stored(spread.withColumn("band", F.floor(F.col("fraction") * bands)), "fractions")
-    interleaved = _ranked(banded, [], ["fraction", "stratum"])
+    sizes = banded.groupBy("stratum", "band").count()
+    ranked = _ranked(banded, sizes, ["stratum"], [_fraction("digest"), F.col("digest")])
+
+    phase = _fraction(F.lit(seed), "stratum")
+    spread = ranked.select(
+        "row",
+        "stratum",
+        ((F.col("rank") + phase) / F.col("total")).alias("fraction"),
+        _spread_band(F.col("rank"), phase, bands).alias("band"),
+    )
+    strata = sizes.groupBy("stratum").agg(F.sum("count").alias("total"))
+    interleaved = _ranked(spread, _spread_sizes(strata, phase, bands), [], ["fraction", "stratum"])
 
     return (
         interleaved.withColumn("shard", F.expr(f"rank * {shards} div total"))
@@ -99,13 +106,37 @@ def _with_floods_redrawn(drawn: DataFrame) -> DataFrame:
     return stored(drawn.withColumn("digest", F.concat_ws(":", "digest", salt)), "redrawn")
 
 
-def _ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _spread_band(rank: Column, phase: Column, bands: int) -> Column:
+    """The band of the fraction ``(rank + phase) / total``, worked out in whole numbers."""
+    return F.call_function("div", rank * bands + F.floor(phase * bands), F.col("total"))
+
+
+def _spread_sizes(strata: DataFrame, phase: Column, bands: int) -> DataFrame:
+    """Give the ``count`` of rows in each :func:`_spread_band`, from each stratum's ``total`` alone."""
+    total, step, band = F.col("total"), F.col("step"), F.col("band")
+
+    def ranks_below(edge: Column) -> Column:
+        return F.call_function("div", edge * total - F.floor(phase * bands) + bands - 1, F.lit(bands))
+
+    # A stratum reaches every band, or else one for each of its rows.
+    return (
+        strata.withColumn("step", F.explode(F.sequence(F.lit(0), F.least(total, F.lit(bands)) - 1)))
+        .withColumn("band", F.when(total < bands, _spread_band(step, phase, bands)).otherwise(step))
+        .groupBy("band")
+        .agg(F.sum(ranks_below(band + 1) - ranks_below(band)).alias("count"))
+    )
+
+
+def _ranked(
+    rows: DataFrame, sizes: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Add each row's ``rank`` in its group, from 0, and the group's ``total`` of rows.
 
-    ``band`` must rise with ``order``. Only the bands' sizes meet in one task.
+    ``band`` must rise with ``order``, and ``sizes`` has the ``count`` of rows in each band of each
+    group. Only those sizes meet in one task.
     """
     whole_group = Window.partitionBy(F.struct(F.lit(0), *groups))
-    offsets = rows.groupBy(*groups, "band").count().select(
+    offsets = sizes.select(
         *groups,
         "band",
         (F.sum("count").over(whole_group.orderBy("band")) - F.col("count")).alias("offset"),
