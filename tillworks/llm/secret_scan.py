@@ -61,15 +61,23 @@ RULES = (
 # A value that only points to where the secret is kept, such as ${DB_PASSWORD} or <your key>.
 _POINTER = re.compile(r"\$?\{.*\}|\$[A-Z_]+|%\w+%|<.*>|\[.*\]|[a-z_.]+[(\[]")
 
-_SECRETS = "array<struct<kind string, start bigint, end bigint, bits double, patterns array<string>>>"
+_SECRETS = (
+    "array<struct<kind string, start bigint, end bigint, value_start bigint,"
+    " bits double, patterns array<string>>>"
+)
 
 
 class Secret(NamedTuple):
-    """A span in code points, its end excluded. A credential also has a guess cost and its patterns."""
+    """A span in code points, its end excluded. A credential also has a guess cost and its patterns.
+
+    A known shape spans its whole match, so an assignment begins with its keyword. The part to keep
+    secret runs from ``value_start`` to the end. A credential spans only its value.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     bits: float | None = None
     patterns: list[str] | None = None
 
@@ -98,7 +106,7 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame, words: Sequence[str] | None = None, min_bits: float = MIN_BITS
 ) -> DataFrame:
-    """Replace what :func:`find_secrets` finds by ``MASK``, once for each stretch of overlapping spans.
+    """Replace the values that :func:`find_secrets` finds by ``MASK``, once for those that overlap.
 
     Every row stays. One without secrets is unchanged, also if its text is null. In the others,
     ``n_chars`` follows the new text if the table has that column.
@@ -152,20 +160,20 @@ def _scan(texts: pa.Array, guesser: Guesser, min_bits: float) -> list[list[Secre
 
 def _matches(rule: Rule, text: str, guesser: Guesser, min_bits: float) -> Iterator[Secret]:
     for match in re.finditer(rule.pattern, text, re.ASCII):
-        value, span = match[match.lastindex], match.span(match.lastindex)
+        value, (start, end) = match[match.lastindex], match.span(match.lastindex)
         if rule != CREDENTIAL:
             if len(value) >= rule.min_length:
-                yield Secret(rule.kind, *span)
+                yield Secret(rule.kind, *match.span(), start)
         elif not _POINTER.fullmatch(value):
             segments = guesser.cheapest(value)
             if (bits := total_bits(segments)) >= min_bits:
-                yield Secret(rule.kind, *span, bits, [part.pattern for part in segments])
+                yield Secret(rule.kind, start, end, start, bits, [part.pattern for part in segments])
 
 
 def _masked(text: str, secrets: Sequence[Secret]) -> str:
     parts, done = [], 0
-    for secret in secrets:
-        if secret.start >= done:
-            parts += [text[done : secret.start], MASK]
+    for secret in sorted(secrets, key=lambda secret: secret.value_start):
+        if secret.value_start >= done:
+            parts += [text[done : secret.value_start], MASK]
         done = max(done, secret.end)
     return "".join([*parts, text[done:]])
