@@ -108,6 +108,20 @@ def plan(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, and count the rows that all its shuffles write."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(count(children.apply(at)) for at in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

@@ -13,6 +13,7 @@ from tests.support import (
     csv_records,
     order,
     orders_table,
+    shuffled_rows,
     snapshot,
     write_lines,
 )
@@ -24,6 +25,7 @@ from tillworks.jobs import (
     inferred_write_sweep,
     sales_mart,
 )
+from tillworks.operators.skew import HotKeys
 from tillworks.sinks.attempts import Attempt
 
 LATER = date(2024, 2, 1)
@@ -57,6 +59,44 @@ def test_a_mart_that_doubles_a_sale_is_not_published(spark, tmp_path, monkeypatc
     assert not (tmp_path / "mart").exists()
 
 
+def test_the_summary_does_not_shuffle_a_sale_for_each_level(spark):
+    sales = spark.range(2000).selectExpr(
+        "'2024-01' AS order_month",
+        "'peru' AS country",
+        "string(id % 100) AS product_id",
+        "string(id div 100) AS client_id",
+        "1L AS quantity",
+        "1D AS total",
+    )
+    assert 0 < shuffled_rows(sales_mart.summarise(sales)) < 2 * 2000
+
+
+def test_the_summary_equals_a_plain_cube_with_a_best_seller_and_nulls(spark):
+    sales = spark.range(40_000).selectExpr(
+        "string(nullif(id % 7, 0)) AS order_month",
+        "string(nullif(id % 3, 0)) AS country",
+        "if(id % 2 = 0, 'best', string(nullif(id % 11, 0))) AS product_id",
+        "string(nullif(pmod(hash(id), 2000), 0)) AS client_id",
+        "nullif(id % 5, 0) - 2 AS quantity",
+        "id % 13 / 4 AS total",
+    )
+    assert list(HotKeys.find(sales, "product_id").salts) == ["best"]
+    figures = [F.count("*"), F.count_distinct("client_id"), F.sum("quantity"), F.sum("total")]
+    wanted = sales.cube(*sales_mart.DIMENSIONS).agg(*figures, F.grouping_id())
+    summary = sales_mart.summarise(sales)
+    assert_same_rows(summary.select(*summary.columns[1:], "level"), wanted)
+
+
+def test_an_id_that_fills_the_table_is_sold_once(spark, tmp_path):
+    versions = spark.range(20_000).selectExpr("id % 500 AS quantity")
+    orders = versions.crossJoin(orders_table(spark, order()).drop("quantity"))
+    assert HotKeys.find(orders, "id").salts
+    summary = sales_mart.publish(orders, clients_table(spark, client()), f"{tmp_path}/mart")
+    assert_same_rows(summary.where("level = 7"), [(7, None, None, None, 1, 1, 499, 1.0)])
+    set_aside = spark.read.parquet(f"{tmp_path}/mart/set_aside")
+    assert_same_rows(set_aside.groupBy("reason").count(), [("superseded", 19_999)])
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Stored tables whose last day is 730 days after 1 February 2022."""

@@ -1,24 +1,33 @@
 """A cleaned sales table and its summary with all subtotals, which account for every order row."""
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks import filesystem
 from tillworks.functions.money import to_amount
-from tillworks.functions.times import parse_time
-from tillworks.operators.skew import lookup_join
+from tillworks.functions.times import parse_time, time_text
+from tillworks.operators.skew import SALT, HotKeys, lookup_join
 from tillworks.plans.clients import client_groups
 from tillworks.plans.orders import PRECEDENCE, with_cents
 from tillworks.sinks.files import write_parquet
 from tillworks.sources import schemas
 from tillworks.sources.deliveries import sound_copy
 from tillworks.sources.files import ALL_SHARDS, read_delivery
-from tillworks.workspace import columnar_copy
+from tillworks.workspace import columnar_copy, files_for
 
 DIMENSIONS = ("order_month", "country", "product_id")
 
+# What a subtotal adds to its level, by the columns that it keeps apart.
+_KEPT = {0: ("country", "order_month"), 2: ("order_month",), 4: ("country",), 6: ()}
+
+_SUMS = ("order_count", "units", "cents")
+
 
 def run(
     spark: SparkSession, orders: str, clients: str, output: str, *, pattern: str = ALL_SHARDS
@@ -43,10 +52,7 @@ def publish(orders: DataFrame, clients: DataFrame, output: str) -> DataFrame:
     spark = orders.sparkSession
     filesystem.claim(spark, output)
     draft = f"{output.rstrip('/')}-draft-{uuid.uuid4().hex[:12]}"
-    with (
-        columnar_copy(orders.withColumn("row_no", F.monotonically_increasing_id())) as numbered,
-        columnar_copy(_with_reason(numbered)) as judged,
-    ):
+    with _judged(orders) as judged:
         sales = _sales(judged.where(F.isnull("reason")).drop("reason"), clients)
         write_parquet(
             sales.hint("rebalance", "order_month"), f"{draft}/sales", partition_by=["order_month"]
@@ -66,44 +72,90 @@ def publish(orders: DataFrame, clients: DataFrame, output: str) -> DataFrame:
 
 
 def summarise(sales: DataFrame) -> DataFrame:
-    """Orders, buyers, units and revenue under each subset of the ``DIMENSIONS``.
+    """Orders, buyers, units and revenue of stored ``sales`` under each subset of the ``DIMENSIONS``.
 
-    ``level`` adds 4 if months are merged, 2 if countries are and 1 if products are. Sales are reduced
-    to one row for each buyer in the finest groups before they are repeated for the eight levels.
+    ``level`` adds 4 if months are merged, 2 if countries are and 1 if products are. An ordinary
+    product's sales are shuffled once, to a task that works out all its subtotals. The sales of a best
+    seller, and those of all products together, are summed for each buyer and spread by buyer instead.
     """
-    finest = with_cents(sales).groupBy(*DIMENSIONS, "client_id").agg(
-        F.count("*").alias("rows"), F.sum("quantity").alias("units"), F.sum("cents").alias("cents")
-    )
-    figures = {
-        "order_count": F.sum("rows"),
-        "buyers": F.count_distinct("client_id"),
-        "units": F.zeroifnull(F.sum("units")),
-        "revenue": to_amount(F.zeroifnull(F.sum("cents"))),
-    }
-    levels = finest.cube(*DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("level"),
-        *(value.alias(name) for name, value in figures.items()),
+    is_hot = HotKeys.find(sales, "product_id").salt_count() > 1
+    tasks = max(files_for(sales.count()), sales.sparkSession.sparkContext.defaultParallelism)
+    ordinary = _with_sums(sales.where(~is_hot).repartition(tasks, "product_id"))
+    best_sellers = _per_buyer(sales.where(is_hot))
+    no_product = F.lit(None).cast(sales.schema["product_id"].dataType)
+    together = _per_buyer(sales.withColumn("product_id", no_product))
+    return _subtotals(ordinary, 0).union(_subtotals(best_sellers, 0)).union(_subtotals(together, 1))
+
+
+def _with_sums(sales: DataFrame) -> DataFrame:
+    return with_cents(sales).withColumns({"order_count": F.lit(1), "units": F.col("quantity")})
+
+
+def _per_buyer(sales: DataFrame) -> DataFrame:
+    groups = _with_sums(sales).groupBy(*DIMENSIONS, "client_id")
+    return groups.agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
+def _subtotals(rows: DataFrame, level: int) -> DataFrame:
+    """Each product's figures by month and country, at ``level``, and with either or both merged.
+
+    One row of each buyer is marked in each group, so that buyers add up like the other figures. A
+    distinct count would shuffle every row once for each level.
+    """
+
+    def group(weight: int, kept: Sequence[str]) -> Column:
+        order = [*kept, *(name for name in _KEPT[0] if name not in kept)]
+        purchases = Window.partitionBy("product_id", "client_id").orderBy(*order)
+        repeats = (F.lag(name).over(purchases).eqNullSafe(F.col(name)) for name in ("client_id", *kept))
+        return F.struct(
+            F.lit(level + weight).alias("level"),
+            *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in _KEPT[0]),
+            (F.isnotnull("client_id") & ~reduce(and_, repeats)).alias("is_new_buyer"),
+        )
+
+    groups = F.array(*(group(weight, kept) for weight, kept in _KEPT.items()))
+    return (
+        rows.withColumn("groups", groups)
+        .select("product_id", *_SUMS, F.inline("groups"))
+        .groupBy("level", *DIMENSIONS)
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            F.count_if("is_new_buyer").alias("buyers"),
+            F.zeroifnull(F.sum("units")).alias("units"),
+            to_amount(F.zeroifnull(F.sum("cents"))).alias("revenue"),
+        )
     )
-    return levels.select("level", *DIMENSIONS, *figures)
 
 
-def _with_reason(numbered: DataFrame) -> DataFrame:
-    """An aggregate picks each id's current row, since a window would sort a hot id in one task."""
-    current = F.max(F.struct(*PRECEDENCE, "row_no"))["row_no"].alias("current_no")
-    winners = with_cents(numbered.dropna(subset="id")).groupBy("id").agg(current)
-    reason = (
-        F.when(F.isnull("id"), "no_id")
-        .when(F.col("row_no") != F.col("current_no"), "superseded")
-        .when(parse_time(F.col("ordered_at")).isNull(), "bad_time")
+@contextmanager
+def _judged(orders: DataFrame) -> Iterator[DataFrame]:
+    """All orders with their ``reason``, null for a sale, for the actions inside a ``with`` block.
+
+    The rows that have an id are shuffled once. A hot id is salted, so that no task sorts all its rows,
+    and the best rows of its salts are then compared with each other.
+    """
+    named = orders.dropna(subset="id")
+    hot = HotKeys.find(named, "id")
+    reason = F.when(~F.col("is_current"), "superseded").when(
+        parse_time(F.col("ordered_at")).isNull(), "bad_time"
     )
-    compared = lookup_join(numbered, winners, "id", "left")
-    return compared.withColumn("reason", reason).drop("row_no", "current_no")
+
+    def judge(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        rivals = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, [*PRECEDENCE, "total"]))
+        gathered = with_cents(rows.repartition(*keys))
+        ranked = gathered.withColumn("is_current", F.row_number().over(rivals) == 1)
+        return ranked.withColumn("reason", reason).drop("is_current", "cents", SALT)
+
+    with columnar_copy(judge(hot.salt(named), hot.join_columns)) as judged:
+        if hot.salts:
+            is_open = (hot.salt_count() > 1) & ~F.col("reason").eqNullSafe("superseded")
+            judged = judged.where(~is_open).unionByName(judge(judged.where(is_open), ["id"]))
+        yield judged.unionByName(orders.where(F.isnull("id")).withColumn("reason", F.lit("no_id")))
 
 
 def _sales(orders: DataFrame, clients: DataFrame) -> DataFrame:
-    located = lookup_join(orders, client_groups(clients).drop("gender"), "client_id", "left")
-    typed = {
-        "order_month": F.substring("ordered_at", 1, 7),
-        "ordered_at": parse_time(F.col("ordered_at")),
-    }
-    return located.select(*orders.columns, "country").withColumns(typed)
+    """Times are parsed before the join, as they take less room in its shuffle than their text."""
+    timed = orders.withColumn("ordered_at", parse_time(F.col("ordered_at")))
+    located = lookup_join(timed, client_groups(clients).drop("gender"), "client_id", "left")
+    month = F.substring(time_text(F.col("ordered_at")), 1, 7)
+    return located.select(*orders.columns, "country").withColumn("order_month", month)
