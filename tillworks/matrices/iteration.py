@@ -16,19 +16,22 @@ _STEPS_PER_CHECKPOINT = 5
 # If cells differ by more than this factor, several unscaled steps in a row could underflow.
 _SAFE_SPREAD = 1e30
 
-# The longest vector that may be broadcast: 16 MB of indices and weights.
+# The most that all steps together may broadcast, through the driver: 16 MB of indices and weights.
 MAX_BROADCAST_WEIGHTS = 1_000_000
 
 
 @contextmanager
-def multiplier(cells: DataFrame) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
+def multiplier(
+    cells: DataFrame, steps: int = _STEPS_PER_CHECKPOINT
+) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
     """Lay a matrix out once, and yield ``multiply(vector, times)``, which checkpoints its result.
 
-    The matrix stays cached, with its hubs salted, and no step moves it. If it has few enough indices,
-    it lies by row and the vector is broadcast. Otherwise it lies by column, and a step shuffles the
-    vector and partial sums. A vector may name only indices of the matrix; absent weights are zero.
+    The matrix stays cached, with its hubs salted, and no step moves it. If the vector is short enough
+    to be broadcast for all the ``steps`` that the caller may take, the matrix lies by row. Otherwise it
+    lies by column, a step shuffles the vector and partial sums, and no weight reaches the driver.
+    A vector may name only indices of the matrix; absent weights are zero.
     """
-    is_short = indices(cells).count() <= MAX_BROADCAST_WEIGHTS
+    is_short = indices(cells).count() * steps <= MAX_BROADCAST_WEIGHTS
     with laid_out(cells, "row_index" if is_short else "col_index") as matrix:
 
         def weighted_cells(vector: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def power_iteration(cells: DataFrame, steps: int = 20) -> DataFrame:
     strides = [min(stride, steps - 1 - done) for done in range(0, steps - 1, stride)] + [1]
 
     vector = indices(cells).withColumn("weight", F.lit(1.0))
-    with multiplier(cells.withColumn("cell_value", F.col("cell_value") / unit)) as multiply:
+    with multiplier(cells.withColumn("cell_value", F.col("cell_value") / unit), steps) as multiply:
         for times in strides:
             vector = multiply(vector, times)
             largest = vector.agg(F.max("weight")).first()[0] or 0.0
@@ -79,7 +82,7 @@ def steady_state(
     That is when no weight moves by ``tolerance`` of its own size between two checkpoints.
     """
     vector = start
-    with multiplier(chances) as multiply:
+    with multiplier(chances, max_steps) as multiply:
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
             previous, vector = vector, multiply(vector, _STEPS_PER_CHECKPOINT)
             if _largest_change(vector, previous) < tolerance:

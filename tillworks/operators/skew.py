@@ -116,10 +116,13 @@ class LaidOut:
 
     rows: DataFrame
     hot: HotKeys
+    partitions: int
 
     def join(self, lookup: DataFrame) -> DataFrame:
         """An inner :func:`lookup_join` in which only the lookup is shuffled."""
-        return self.rows.join(self.hot.copy(lookup).hint("merge"), self.hot.join_columns).drop(SALT)
+        # If the lookup already lay in more partitions, Spark would move the rows to it instead.
+        placed = self.hot.copy(lookup).repartition(self.partitions, *self.hot.join_columns)
+        return self.rows.join(placed.hint("merge"), self.hot.join_columns).drop(SALT)
 
 
 @contextmanager
@@ -131,4 +134,4 @@ def laid_out(rows: DataFrame, key: str) -> Iterator[LaidOut]:
     with cached(placed.sortWithinPartitions(*hot.join_columns)) as in_place:
         # Spark relies on the layout of a cache only once it is filled.
         in_place.count()
-        yield LaidOut(in_place, hot)
+        yield LaidOut(in_place, hot, partitions)
